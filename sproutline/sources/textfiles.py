@@ -1,0 +1,49 @@
+"""Text files under names of our choosing, which Spark's own text writer cannot give."""
+
+import itertools
+import uuid
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from sproutline.sources import storage
+
+
+def write_named_files(rows: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write rows of ``(target, text)`` to the files ``<folder>/<target>``.
+
+    The rows of one target must be adjacent, in order and in one partition. They are streamed out
+    a batch at a time, under a hidden name that is changed once the file is complete. A reader
+    never sees half a file, and a retried task puts the same content in the same place.
+    """
+    filesystem, base = storage.arrow_location(rows.sparkSession, folder)
+    filesystem.create_dir(base)
+
+    def runs(batches):
+        for batch in batches:
+            targets = pc.run_end_encode(batch["target"])
+            offsets = [0, *targets.run_ends.to_pylist()]
+            texts = pa.ListArray.from_arrays(offsets, batch["text"])
+            joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
+            yield from zip(targets.values.to_pylist(), joined)
+
+    def put_in_place(draft, path):
+        try:
+            filesystem.move(draft, path)
+        except OSError:
+            # HDFS does not rename onto an existing file, but lets one be written again.
+            filesystem.copy_file(draft, path)
+            filesystem.delete_file(draft)
+
+    def write_partition(batches):
+        for target, chunks in itertools.groupby(runs(batches), key=lambda run: run[0]):
+            draft = f"{base}/.{uuid.uuid4().hex}.draft"
+            with filesystem.open_output_stream(draft, compression=compression) as stream:
+                for _, chunk in chunks:
+                    stream.write(chunk.as_buffer())
+            put_in_place(draft, f"{base}/{target}")
+        yield from ()
+
+    written = rows.select("target", "text").mapInArrow(write_partition, "target string")
+    written.write.format("noop").mode("append").save()
