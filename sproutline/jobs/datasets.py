@@ -1,10 +1,34 @@
-"""Restoring a dataset's tables as the files, lists and series of a site."""
+"""Between a site, where the jobs run on files, and a dataset, where the reports run on tables."""
 
 from pyspark.sql import DataFrame
 
+from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.operators.numbering import PART_LINES, arrange_in_parts
+from sproutline.operators.parsing import line_events
+from sproutline.operators.serving import with_legacy_columns
 from sproutline.site import Site
-from sproutline.sources import archive, lists
+from sproutline.sources import archive, lists, schemas
+from sproutline.sources.dataset import SERIES_TABLES, Dataset
+
+
+def capture(site: Site, data: Dataset) -> None:
+    """Write a site's landed files, lists and series as a new dataset. No table may exist yet."""
+    spark = site.spark
+    archive.read_numbered_lines(spark, site.landing_dir).write.parquet(data.path("archive_lines"))
+    events = line_events(data.lines(), schemas.EVENT).drop("line_id", "line")
+    events.write.parquet(data.path("archive_events"))
+
+    for table, path, column in [
+        ("saved_urls", site.ledger_dir, "url"),
+        ("coming_urls", site.pending_list, "url"),
+        ("todo_paths", site.todo_list, "path"),
+    ]:
+        entries = archive.read_numbered_lines(spark, path).select("line_id", "line")
+        entries.toDF("line_no", column).write.parquet(data.path(table))
+
+    for grain in (DAY, WEEK, MONTH):
+        series = with_legacy_columns(site.series(grain).read(), grain)
+        series.write.parquet(data.path(SERIES_TABLES[grain.name]))
 
 
 def restore_files(

@@ -87,12 +87,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
-    """Parse ``[<text>, <end mark>]``: only after exactly one whole value is the mark second."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
-    values = F.from_json(wrapped, f"array<{object_type}>", json_text.STRICT_JSON)
-    is_whole = (F.size("_values") == 2) & F.get("_values", 1)[_END].isNotNull()
-    parsed = with_column_once(lines, "_values", values)
-    return parsed.select(*lines.columns, F.when(is_whole, F.get("_values", 0)).alias("event"))
+    """Parse each line as the first element of an array whose second is an end mark.
+
+    Only after exactly one whole value does the parser find the mark in that place. It recovers
+    from errors inside the fields that it reads, though, syntax errors included. So the few lines
+    with any error are parsed again with no fields, which checks their syntax alone.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":1}}]}}'))
+    options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+
+    def parsed_as(element_type: str) -> Column:
+        return F.from_json(wrapped, f"values array<{element_type}>, error string", options)
+
+    values = F.col("_parsed.values")
+    ends_at_mark = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    is_sound = F.when(F.isnull("_parsed.error"), True).otherwise(parsed_as("struct<>").error.isNull())
+    event = F.when(ends_at_mark, F.when(is_sound, F.get(values, 0)))
+    parsed = with_column_once(lines, "_parsed", parsed_as(object_type))
+    return parsed.select(*lines.columns, event.alias("event"))
 
 
 def _without_nested_text(path: list[str], data_type: DataType) -> Column:

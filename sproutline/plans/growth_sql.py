@@ -124,6 +124,16 @@ SELECT period, n,
     (SELECT sum(n) FROM daily o WHERE o.period <= d.period)::BIGINT AS n_total
 FROM dense d"""
 
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+WITH {EVENTS},
+years AS (SELECT year(ts)::INT AS event_year, count(*) AS total FROM dated_creations GROUP BY 1),
+weekdays AS (SELECT *, unnest(range(1, 8))::INT AS weekday FROM years),
+slots AS (SELECT *, unnest(range(24))::INT AS hour_of_day FROM weekdays)
+SELECT event_year, weekday, hour_of_day, count(ts) AS n, count(ts) / total AS year_share
+FROM slots LEFT JOIN dated_creations
+    ON year(ts) = event_year AND isodow(ts) = weekday AND hour(ts) = hour_of_day
+GROUP BY event_year, weekday, hour_of_day, total"""
+
 DAILY_COUNT_ANOMALIES_SQL = f"""
 {_DENSE},
 peers AS (SELECT period + 7 * unnest(range(1, 9))::INT AS period, n FROM daily),

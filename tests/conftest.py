@@ -4,6 +4,7 @@ import pytest
 
 from sproutline.session import build_session
 from sproutline.site import Site
+from tests.factory import odd_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,17 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def datasets(spark, data_root, tmp_path_factory):
+    """Dataset folders: two sizes of sample, one of odd rows that the tests build, an empty one."""
+    return {
+        "sample": f"{data_root}/sf0.01",
+        "large": f"{data_root}/sf0.1",
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     return Site(spark, str(tmp_path / "site"))

@@ -1,14 +1,37 @@
-"""Every query that SQL can state must return what that SQL returns."""
+"""Every query runs on sample, odd and empty data, and returns what its SQL returns."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sproutline.plans.catalog import all_queries, equivalent_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same, rows, run_sql
+
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, datasets):
+    """The selected cases, started a few at a time since one small query leaves most cores idle."""
+
+    def run(name, dataset):
+        result = QUERIES[name](spark.newSession(), datasets[dataset])
+        return result.columns, rows(result)
 
-QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(QUERIES[name]))
+def test_query(results, datasets, name, dataset):
+    columns, actual = results[name, dataset].result()
+    sql = equivalent_sql(QUERIES[name])
+    if sql:
+        expected_columns, expected = run_sql(datasets[dataset], sql)
+        assert columns == expected_columns
+        assert_same(actual, expected)
+    if dataset != "empty":
+        assert actual
