@@ -40,3 +40,8 @@ def matched_key(kind: str = REPOSITORY) -> Column:
     """Which payload key names ``kind``: ``object``, ``ref_type``, ``both`` or null."""
     old, new = (names_kind(kind, [key]) for key in KIND_KEYS)
     return F.when(old & new, "both").when(old, "object").when(new, "ref_type")
+
+
+def declares_bot(login: Column) -> Column:
+    """Whether a login ends as those of automated accounts conventionally do."""
+    return login.rlike(r"(?i)(\[bot\]|[-_]bot)\z")

@@ -1,5 +1,8 @@
 """Questions about JSON text that ``from_json`` alone cannot answer."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from sproutline.functions.names import trimmed
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_MARK = "s"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def is_blank(line: Column | str) -> Column:
@@ -21,11 +24,20 @@ def may_hold_word(line: Column, word: str) -> Column:
     """A cheap test that is true for every line with a JSON string equal to ``word``.
 
     ``word`` consists of the letters a to z, so it stands there either as it is or with an escape
-    from ``\\u0061`` to ``\\u007a``.
+    such as ``\\u0061``.
     """
     if not (word.isascii() and word.isalpha() and word.islower()):
         raise ValueError(f"Expected lower-case ASCII letters, got {word!r}")
-    return line.rlike(rf'"{word}"') | line.rlike(r"\\u00[67]")
+    return line.rlike(rf'"{word}"') | line.contains("\\u00")
+
+
+def hide_nested_values(json: Column, keys: Iterable[str]) -> Column:
+    """Rename ``keys`` wherever their value is an object or an array, so that no schema finds them.
+
+    Spark would otherwise read such a value into a string field as its JSON text.
+    """
+    any_key = "|".join(map(re.escape, sorted(keys)))
+    return F.regexp_replace(json, rf'"(?=\s*+:\s*+[\[{{])(?<="(?:{any_key})")', '_"')
 
 
 def mark_strings(json: Column | str) -> Column:

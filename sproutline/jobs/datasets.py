@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
-from sproutline.operators.numbering import PART_LINES, arrange_in_parts
+from sproutline.operators.numbering import arrange_in_parts
 from sproutline.operators.parsing import line_events
 from sproutline.operators.serving import with_legacy_columns
 from sproutline.site import Site
@@ -32,7 +32,7 @@ def capture(site: Site, data: Dataset) -> None:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, gzip: bool = False, part_lines: int = PART_LINES
+    lines: DataFrame, folder: str, gzip: bool = False, part_lines: int | None = None
 ) -> None:
     """Write a table of lines as the files that they came from."""
     archive.write_parts(arrange_in_parts(lines, part_lines=part_lines), folder, gzip)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators import files
-from sproutline.operators.numbering import PART_LINES
 from sproutline.sources import archive
 from sproutline.sources.tables import VersionedFolder
 
@@ -14,7 +13,7 @@ SHARD_COUNTS = range(6, 61, 6)
 
 
 def compact_days(
-    lines: DataFrame, output: VersionedFolder, part_lines: int = PART_LINES
+    lines: DataFrame, output: VersionedFolder, part_lines: int | None = None
 ) -> DataFrame:
     """Replace ``output`` with one file per day, itself an archive that every job can read.
 
@@ -30,7 +29,7 @@ def reshard_largest_file(
     lines: DataFrame,
     output: VersionedFolder,
     shard_counts: Sequence[int] = SHARD_COUNTS,
-    part_lines: int = PART_LINES,
+    part_lines: int | None = None,
 ) -> DataFrame:
     """Split the file with the most lines into contiguous shards, once for each shard count.
 

@@ -8,7 +8,7 @@ from those which timing, names and activity go with automation, and decides the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.events import PUSH, has_type
+from sproutline.functions.events import PUSH, declares_bot, has_type
 from sproutline.functions.times import hour_number
 from sproutline.models.logistic import fit_probability
 from sproutline.operators.events import activity, creations, dated
@@ -19,8 +19,6 @@ from sproutline.scratch import materialize
 SURELY_AUTOMATED_PEAK = 20
 SURELY_HUMAN_PEAK = 2
 
-_BOT_LOGIN = r"(?i)(\[bot\]|[-_]bot)\z"
-
 # Features are rounded, so that the many similar accounts merge into few training examples.
 _FEATURES = {
     "peak": "round(ln(peak_per_hour), 1)",
@@ -50,7 +48,8 @@ def score_creators(events: DataFrame) -> DataFrame:
     features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
     label = F.when(evidence != "model", evidence != "unhurried")
     accounts = profiles.withColumns({**features, "evidence": evidence, "label": label})
-    score = fit_probability(accounts.where("label is not null"), list(features), "label")
+    certain = accounts.where("label is not null")
+    score = fit_probability(certain, list(features), "label", balanced=True)
     return accounts.select(
         "actor_id",
         "n_creations",
@@ -88,7 +87,7 @@ def _profiles(events: DataFrame) -> DataFrame:
         "n_numbered_names": creations_with(F.col("repo_name").rlike(r"\d\z")),
     }
     login = F.when(F.col("is_creation"), F.col("actor_login"))
-    marks = {"has_bot_login": login.rlike(_BOT_LOGIN), "has_numbered_login": login.rlike(r"\d{3}")}
+    marks = {"has_bot_login": declares_bot(login), "has_numbered_login": login.rlike(r"\d{3}")}
     hours = (
         dated(activity(events))
         .where("actor_id is not null")

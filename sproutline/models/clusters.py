@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.events import ISSUES, PUSH, WATCH, has_type
 from sproutline.operators.events import flatten
-from sproutline.scratch import materialize, materialize_measured
+from sproutline.scratch import materialize, materialize_counted
 
 SHARES = ("creation_share", "push_share", "issues_share", "watch_share")
 
@@ -34,10 +34,9 @@ def cluster_points(points: DataFrame, k: int = 4, starts: int = 2) -> DataFrame:
     points, weighted by their accounts, which has the same optimum at a fraction of the cost.
     """
     points = materialize(points, "creator-points")
-    distinct, size = materialize_measured(
-        points.groupBy(*SHARES).agg(F.count("*").alias("weight")), "distinct-points", n=F.count("*")
-    )
-    if size["n"] <= k:
+    weighted = points.groupBy(*SHARES).agg(F.count("*").alias("weight"))
+    distinct, n_distinct = materialize_counted(weighted, "distinct-points")
+    if n_distinct <= k:
         centres = sorted(distinct.select(*SHARES).take(k))
     else:
         centres = sorted(map(tuple, _best_model(distinct, k, starts).clusterCenters()))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from sproutline.scratch import materialize_measured
 
+_PENALTY = 0.001
+
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.001
+    examples: DataFrame, features: Sequence[str], label: str, balanced: bool = False
 ) -> Column:
     """Learn a boolean ``label`` from numeric ``features``; return the predicted probability.
 
     Equal examples are merged into weighted ones first, so the optimizer's passes are short. If
-    only one outcome occurs, or none, the prediction is a constant that leans towards it.
+    only one outcome occurs, or none, the prediction is a constant that leans towards it. With
+    ``balanced``, both outcomes weigh the same in all, however rare one of them is.
     """
     weighted, seen = materialize_measured(
         examples.groupBy(*features, label).agg(F.count("*").alias("weight")),
@@ -28,11 +31,12 @@ def fit_probability(
         return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
 
     values = [F.col(name).cast("double") for name in features]
+    boost = (seen["total"] - seen["positive"]) / seen["positive"] if balanced else 1.0
     training = weighted.select(
         array_to_vector(F.array(*values)).alias("features"),
         F.col(label).cast("double").alias("label"),
-        "weight",
+        (F.col("weight") * F.when(F.col(label), boost).otherwise(1.0)).alias("weight"),
     )
-    model = LogisticRegression(weightCol="weight", regParam=penalty).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

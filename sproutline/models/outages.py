@@ -8,7 +8,7 @@ hour or per day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sproutline.functions.periods import WEEK, DAY, growth_rate
+from sproutline.functions.periods import DAY, WEEK, growth_rate
 from sproutline.functions.times import hour_of_day, utc_date
 from sproutline.operators.calendar import hour_spine
 from sproutline.operators.growth import base_value

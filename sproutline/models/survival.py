@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutline.functions.events import declares_bot
 from sproutline.functions.times import hour_number, utc_date
 from sproutline.models.logistic import fit_probability
 from sproutline.operators.events import creations, dated
@@ -15,7 +16,7 @@ from sproutline.scratch import materialize
 # A repository counts as used if it is pushed to within this time.
 HORIZON = timedelta(days=30)
 
-_FEATURES = ("in_organization", "has_description", "is_private", "follows_another", "haste")
+_FEATURES = ("in_organization", "has_description", "is_private", "by_bot", "is_hurried", "haste")
 
 
 def predict_survival(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -45,6 +46,7 @@ def _birth_features(events: DataFrame, last_day: date) -> DataFrame:
         F.isnotnull("org_id").alias("in_organization"),
         F.expr("coalesce(description != '', false)").alias("has_description"),
         F.expr("public <=> false").alias("is_private"),
+        declares_bot(F.col("actor_login")).eqNullSafe(True).alias("by_bot"),
     )
     born = materialize(
         dated(creations(events))
@@ -63,9 +65,7 @@ def _birth_features(events: DataFrame, last_day: date) -> DataFrame:
         .where("n_this_hour > 1")
     )
     paced = join_lookup(born, pace, ["actor_id", "birth_time"], spread_by=["repo_id"], how="left")
-    return paced.withColumns(
-        {
-            "follows_another": F.isnotnull("n_this_hour"),
-            "haste": F.round(F.zeroifnull(F.log("n_this_hour")), 1),
-        }
-    )
+    # Haste is a sign of spam, except in a declared bot, for which it is ordinary work.
+    hurried = F.isnotnull("n_this_hour") & ~F.col("by_bot")
+    haste = F.when(hurried, F.round(F.log("n_this_hour"), 1)).otherwise(0.0)
+    return paced.withColumns({"is_hurried": hurried, "haste": haste})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sproutline.functions import names
 from sproutline.functions.events import is_creation
 from sproutline.functions.times import hour_of_day, utc_date
-from sproutline.operators.numbering import PART_LINES, arrange_in_parts, with_line_offset
+from sproutline.operators.numbering import arrange_in_parts, with_line_offset
 from sproutline.operators.parsing import parse_lines
 
 
@@ -65,7 +65,7 @@ def file_contents(lines: DataFrame) -> DataFrame:
     )
 
 
-def combine_into_days(lines: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+def combine_into_days(lines: DataFrame, part_lines: int | None = None) -> DataFrame:
     """Move the lines of hourly files to their day's ``file_name``, and give each its ``offset``.
 
     A day's lines are ordered by hour, then by the name of the file they came from, then as they
@@ -85,7 +85,7 @@ def combine_into_days(lines: DataFrame, part_lines: int = PART_LINES) -> DataFra
 
 
 def split_into_shards(
-    file_lines: DataFrame, n_lines: int, shard_counts: Sequence[int], part_lines: int = PART_LINES
+    file_lines: DataFrame, n_lines: int, shard_counts: Sequence[int], part_lines: int | None = None
 ) -> DataFrame:
     """For each of ``shard_counts``, give every line of one file a contiguous ``shard``.
 

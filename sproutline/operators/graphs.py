@@ -3,38 +3,36 @@
 Each pass is stored in the shared scratch folder, so a lost executor costs part of one pass.
 """
 
-import functools
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.operators.joins import HOT_KEY_ROWS, join_lookup
-from sproutline.scratch import materialize, materialize_measured
+from sproutline.operators.joins import join_lookup
+from sproutline.scratch import materialize_counted
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
-    """Add to rows of ``node, parent`` the ``root`` that following parents leads to, and its ``depth``.
+    """Add to rows of ``node, parent`` the ``root`` that parents lead to, and the ``depth`` below it.
 
     Each pass replaces a node's known ancestor by that ancestor's own, doubling the distance. A node
-    is settled once its ancestor has no parent or is itself settled. Depths have no gaps, so if
-    a pass settles nothing, all that is left runs in circles; those nodes get nulls.
+    is done once its ancestor has no parent or is itself done. Depths have no gaps, so if a pass
+    finishes no node, all that is left runs in circles; those nodes get nulls.
     """
-    start = parents.selectExpr("node", "parent", "parent as ancestor", "1L as depth", "false as done")
-    state, n_open = _store_counting(start, "not done")
+    start = parents.selectExpr("*", "parent as ancestor", "1L as depth", "false as done")
+    state, n_open = materialize_counted(start, "ancestors", where="not done")
     while n_open:
-        ahead = state.selectExpr(
-            "node as ancestor", "ancestor as further", "depth as further_depth", "done as further_done"
-        )
-        advanced = _join(state.where("not done"), n_open, ahead, "ancestor", "node", "left").selectExpr(
+        ahead = state.selectExpr("node as ancestor", "struct(ancestor, depth, done) as ahead")
+        joined = join_lookup(state.where("not done"), ahead, ["ancestor"], ["node"], "left", n_open)
+        advanced = joined.selectExpr(
             "node",
             "parent",
-            "coalesce(further, ancestor) as ancestor",
-            "depth + coalesce(further_depth, 0) as depth",
-            "coalesce(further_done, true) as done",
+            "coalesce(ahead.ancestor, ancestor) as ancestor",
+            "depth + coalesce(ahead.depth, 0) as depth",
+            "coalesce(ahead.done, true) as done",
         )
         n_open_before = n_open
-        state, n_open = _store_counting(state.where("done").unionByName(advanced), "not done")
+        state, n_open = materialize_counted(
+            state.where("done").unionByName(advanced), "ancestors", where="not done"
+        )
         if n_open == n_open_before:
             break
     return state.selectExpr(
@@ -43,54 +41,48 @@ def trace_roots(parents: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected edges ``a, b`` with a ``component``, which is one of its nodes.
+    """Label each ``node`` of undirected edges ``a, b`` with a ``component``, one of its own nodes.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node moves to the first of itself and its neighbours in a
-    new hash order, and nodes with the same destination merge. The graph shrinks by a constant
-    factor per pass whatever its shape. Nodes without an edge to another node are left out.
+    This is randomized contraction (after Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Each pass merges nodes that are near one another, and so shrinks
+    the graph by a constant factor whatever its shape. When no edge is left, the merges are traced
+    back from the last to the first. Nodes without an edge to another node are left out.
     """
-    graph, n_edges = _store_counting(_both_ways(edges), "true")
-    moves = []
-    for pass_no in itertools.count():
-        if not n_edges:
-            break
-        order = functools.partial(F.xxhash64, F.lit(pass_no))
-        nearer = F.when(order("b") < order("a"), F.col("b")).otherwise(F.col("a"))
-        move = materialize(
-            graph.groupBy(F.col("a").alias("node")).agg(F.min_by(nearer, order(nearer)).alias("to")),
-            "moves",
-        )
-        moves.append(move)
-        contracted = graph.where("a < b")
+    graph, n_edges = materialize_counted(_distinct_edges(edges), "edges")
+    merges = []
+    while n_edges:
+        merge, n_nodes = materialize_counted(_merge_step(graph, n_edges, len(merges)), "merges")
+        merges.append((merge, n_nodes))
         for end, other in [("a", "b"), ("b", "a")]:
-            moved = _join(contracted, n_edges, move.withColumnRenamed("node", end), end, other)
-            contracted = moved.select(F.col("to").alias(end), other)
-        graph, n_edges = _store_counting(_both_ways(contracted), "true")
-
-    labels = graph.selectExpr("a as node", "b as component")
-    for move in reversed(moves):
-        later = labels.withColumnRenamed("node", "to")
-        labels = join_lookup(move, later, ["to"], ["node"], "left").selectExpr(
-            "node", "coalesce(component, to) as component"
-        )
+            moved = join_lookup(graph, merge.toDF(end, "into"), [end], [other], n_rows=n_edges)
+            graph = moved.select(F.col("into").alias(end), other)
+        graph, n_edges = materialize_counted(_distinct_edges(graph), "edges")
+
+    labels = graph.toDF("node", "component")
+    for merge, n_nodes in reversed(merges):
+        later = labels.toDF("into", "component")
+        traced = join_lookup(merge, later, ["into"], ["node"], "left", n_nodes)
+        labels = traced.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    directions = "inline(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))"
-    return edges.where("a != b").selectExpr(directions).distinct()
+def _merge_step(graph: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    """For each ``node``, the nearby one that it merges ``into``.
+
+    Every node picks its first neighbour in a hash order, and merges into the earlier of that pick
+    and the pick's own. Looking two steps ahead collapses a star, the commonest shape, at once.
+    """
 
+    def order(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-def _store_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    stored, measures = materialize_measured(rows, "graph", n=F.count_if(F.expr(condition)))
-    return stored, measures["n"]
+    ends = graph.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
+    picks = ends.groupBy("node").agg(F.min_by("neighbour", order("neighbour")).alias("pick"))
+    onward = picks.toDF("pick", "next_pick")
+    earlier = F.when(order("next_pick") < order("pick"), F.col("next_pick")).otherwise(F.col("pick"))
+    both = join_lookup(picks, onward, ["pick"], ["node"], n_rows=2 * n_edges)
+    return both.select("node", earlier.alias("into"))
 
 
-def _join(
-    rows: DataFrame, n_rows: int, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join with hot keys salted, unless there are too few rows for any key to be hot."""
-    if n_rows <= HOT_KEY_ROWS:
-        return rows.join(lookup, key, how)
-    return join_lookup(rows, lookup, [key], [spread_by], how)
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()

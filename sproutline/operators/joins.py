@@ -23,14 +23,19 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    n_rows: int | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join to a lookup of any size, salting the hot keys.
 
     A counting pass over the key columns finds those keys. Their rows are salted with a hash of
     the ``spread_by`` columns, and their lookup rows are repeated once per salt. The salt depends
-    on the data alone, so a retried task sends every row where it went before.
+    on the data alone, so a retried task sends every row where it went before. A caller who knows
+    a bound ``n_rows`` on the rows saves the counting pass when no key can be hot.
     """
+    if n_rows is not None and n_rows <= hot_key_rows:
+        return rows.join(lookup, list(keys), how)
+
     key_hash = F.xxhash64(*keys)
     heaviest = (
         rows.groupBy(key_hash.alias("key_hash"))

@@ -5,37 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About 150 MB of typical events: the most that one task sorts or writes of one file.
-PART_LINES = 250_000
+from sproutline.scratch import materialize
 
-# A block's neighbours within this many blocks are summed by one task.
+# The limits of a part's length: about 30 MB and 600 MB of typical events.
+MIN_PART_LINES = 50_000
+MAX_PART_LINES = 1_000_000
+
+_BLOCKS_PER_PART = 8
 _BLOCKS_PER_SECTION = 2**24
 
 
 def arrange_in_parts(
-    lines: DataFrame, order_by: Sequence[str] = (), part_lines: int = PART_LINES
+    lines: DataFrame, order_by: Sequence[str] = (), part_lines: int | None = None
 ) -> DataFrame:
     """Cut each file into consecutive parts of about ``part_lines`` lines, and sort each part.
 
     A file's lines are ordered by ``order_by`` and then by the unique ``line_id``. The new column
-    ``part_start`` is the number of the file's lines that precede the part.
+    ``part_start`` is the number of the file's lines that precede the part. By default, parts are
+    as long as still leaves several for each core.
 
     Lines are first counted in blocks of neighbouring ids, which reads no text. Running totals of
     those counts place each block in a part. The text is then shuffled once, by part, so a file
     with a third of all lines is spread as evenly as the rest.
     """
-    block_key = ["file_name", *order_by, "block"]
-    blocked = lines.withColumn("block", _quotient(F.col("line_id"), max(part_lines // 8, 1)))
-    blocks = blocked.groupBy(*block_key).agg(F.count("*").alias("n"))
-    placed = _with_offsets(blocks, order_by)
-    same_part = Window.partitionBy("file_name", _quotient(F.col("offset"), part_lines))
-    parts = placed.select(*block_key, F.min("offset").over(same_part).alias("part_start"))
-    return (
-        blocked.join(parts, block_key)
-        .drop("block")
-        .repartition("file_name", "part_start")
-        .sortWithinPartitions("file_name", "part_start", *order_by, "line_id")
-    )
+    lengths = lines.groupBy("file_name").count()
+    longest, total = lengths.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    fair_share = total // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    part_lines = part_lines or min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
+    if longest <= part_lines:
+        part, parted = ["file_name"], lines.withColumn("part_start", F.lit(0).cast("bigint"))
+    else:
+        part, parted = ["file_name", "part_start"], _with_part_start(lines, order_by, part_lines)
+    return parted.repartition(*part).sortWithinPartitions(*part, *order_by, "line_id")
 
 
 def with_line_offset(arranged: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +48,19 @@ def with_line_offset(arranged: DataFrame, order_by: Sequence[str] = ()) -> DataF
     return arranged.withColumn("offset", F.col("part_start") + F.row_number().over(part) - 1)
 
 
+def _with_part_start(lines: DataFrame, order_by: Sequence[str], part_lines: int) -> DataFrame:
+    block_key = ["file_name", *order_by, "block"]
+    block_ids = max(part_lines // _BLOCKS_PER_PART, 1)
+    blocked = lines.withColumn("block", _quotient(F.col("line_id"), block_ids))
+    blocks = materialize(blocked.groupBy(*block_key).agg(F.count("*").alias("n")), "blocks")
+    same_part = Window.partitionBy("file_name", _quotient(F.col("offset"), part_lines))
+    parts = _with_offsets(blocks, order_by).select(
+        *block_key, F.min("offset").over(same_part).alias("part_start")
+    )
+    later_parts = materialize(parts.where("part_start > 0"), "parts")
+    return blocked.join(later_parts, block_key, "left").fillna(0, ["part_start"]).drop("block")
+
+
 def _with_offsets(blocks: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add the number of a file's lines before each block.
 

@@ -5,9 +5,11 @@ it takes the first value of a line and ignores the rest, turns an array into sev
 keeps the fields before a syntax error. So files are read as text and parsed here.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from sproutline.functions import json_text
 from sproutline.functions.events import REPOSITORY, is_creation
@@ -20,10 +22,10 @@ _END = "_end_of_line"
 def parse_lines(lines: DataFrame, schema: str = schemas.COUNTING) -> DataFrame:
     """Add the struct ``event``, which is null unless the line is an event.
 
-    Fields outside the schema are skipped. A field of the wrong type is null and spoils no other.
+    Fields outside the schema are skipped. A string field takes any value, as its text. Any other
+    field of the wrong type is null, and spoils no other.
     """
-    parsed = _parse(lines, F.col("line"), f"struct<{schema}, {_END} string>")
-    return parsed.withColumn("event", F.col("event").dropFields(_END))
+    return _parse_struct(lines, F.col("line"), schema)
 
 
 def parse_marked_fields(lines: DataFrame) -> DataFrame:
@@ -64,16 +66,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse whole events, and give each line a ``status``.
 
     The status is ``dated``, ``undated``, ``malformed`` or ``blank``. The event's fields become
-    columns, followed by ``n_commits``, ``created_time`` and ``event_date``.
+    columns, followed by ``n_commits``, ``created_time`` and ``event_date``. Here an object or an
+    array in place of a string is null.
     """
-    parsed = parse_lines(lines, schemas.RAW_EVENT)
-    fields = [
-        _without_nested_text([field.name], field.dataType).alias(field.name)
-        for field in parsed.schema["event"].dataType
-    ]
-    typed = parsed.select(
+    string_keys = set(_string_keys(StructType.fromDDL(schemas.RAW_EVENT)))
+    text = json_text.hide_nested_values(F.col("line"), string_keys)
+    typed = _parse_struct(lines, text, schemas.RAW_EVENT).select(
         *lines.columns,
-        *fields,
+        "event.*",
         _commit_count().alias("n_commits"),
         F.isnotnull("event").alias("is_event"),
     )
@@ -86,6 +86,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return with_time(typed).withColumn("status", status).drop("is_event")
 
 
+def _parse_struct(lines: DataFrame, text: Column, schema: str) -> DataFrame:
+    parsed = _parse(lines, text, f"struct<{schema}, {_END} string>")
+    return parsed.withColumn("event", F.col("event").dropFields(_END))
+
+
 def _parse(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
     """Parse each line as the first element of an array whose second is an end mark.
 
@@ -107,20 +112,15 @@ def _parse(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
     return parsed.select(*lines.columns, event.alias("event"))
 
 
-def _without_nested_text(path: list[str], data_type: DataType) -> Column:
-    """A field of ``event``, with null wherever an object or array stood in place of a string.
-
-    Spark gives such a value as its JSON text. Only a string that starts with a bracket can be
-    one, and only then is the line looked at again.
-    """
-    value = F.col(".".join(["event", *path]))
-    if isinstance(data_type, StructType):
-        fields = [_without_nested_text([*path, f.name], f.dataType).alias(f.name) for f in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, StringType):
-        is_string = json_text.marked_value("line", path).startswith(json_text.STRING_MARK)
-        return F.when(~F.substring(value, 1, 1).isin("{", "[") | is_string, value)
-    return value
+def _string_keys(data_type: DataType) -> Iterator[str]:
+    """The names of the string fields at any depth."""
+    if isinstance(data_type, ArrayType):
+        yield from _string_keys(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            if isinstance(field.dataType, StringType):
+                yield field.name
+            yield from _string_keys(field.dataType)
 
 
 def _commit_count() -> Column:

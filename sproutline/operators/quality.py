@@ -8,7 +8,7 @@ from sproutline.functions.events import KIND_KEYS, REPOSITORY, is_creation, matc
 from sproutline.functions.names import file_day
 from sproutline.functions.periods import DAY, MONTH, growth_rate
 from sproutline.functions.times import event_time
-from sproutline.operators.events import activity, creations, dated, with_time
+from sproutline.operators.events import activity, creations, dated, with_column_once, with_time
 from sproutline.operators.growth import base_value
 from sproutline.operators.parsing import (
     counting_fields,
@@ -20,9 +20,19 @@ from sproutline.sources import schemas
 
 
 def first_events(lines: DataFrame, n: int) -> DataFrame:
-    """The counting fields of the ``n`` events with the smallest ``line_id``."""
-    events = parse_lines(lines).where("event is not null")
-    return events.select("line_id", *counting_fields()).orderBy("line_id").limit(n)
+    """The counting fields of the ``n`` events with the smallest ``line_id``.
+
+    Nearly all lines are events, so the answer is usually among the first few lines, and a filter
+    on their ids skips the rest of the text. Only where it is not are all lines parsed.
+    """
+
+    def first_of(candidates: DataFrame) -> DataFrame:
+        events = parse_lines(candidates).where("event is not null")
+        return events.select("line_id", *counting_fields()).orderBy("line_id").limit(n)
+
+    first_ids = lines.select("line_id").orderBy("line_id").limit(10 * n)
+    head = first_of(lines.where(F.col("line_id") <= first_ids.agg(F.max("line_id")).first()[0]))
+    return head if head.count() == n else first_of(lines)
 
 
 def payload_shapes(lines: DataFrame) -> DataFrame:
@@ -60,29 +70,39 @@ def line_quality(lines: DataFrame) -> DataFrame:
 
 
 def field_types(lines: DataFrame) -> DataFrame:
-    """For each key of events and of their payloads: the JSON types it has had, and when."""
+    """For each key of events and of their payloads: the JSON types it has had, and when.
+
+    Events are first counted by their outline, the keys and the first character of each value.
+    There are far fewer outlines than events, and only they are taken apart into fields.
+    """
+    payload_text = F.col("event")[f"{json_text.STRING_MARK}payload"]
+    payload = F.when(payload_text.startswith("{"), F.from_json(payload_text, "map<string, string>"))
+    objects = with_column_once(parse_marked_fields(lines), "payload", payload)
+
+    def outline(parent: str) -> Column:
+        initials = F.transform(F.map_values(parent), lambda value: F.substring(value, 1, 1))
+        return F.struct(F.map_keys(parent).alias("keys"), initials.alias("initials")).alias(parent)
 
-    def typed_keys(parent: str, fields: Column) -> Column:
-        described = F.transform(
-            F.map_entries(fields),
-            lambda entry: F.struct(
+    def fields(parent: str) -> Column:
+        described = F.zip_with(
+            f"{parent}.keys",
+            f"{parent}.initials",
+            lambda key, initial: F.struct(
                 F.lit(parent).alias("parent"),
-                F.substr(entry.key, F.lit(len(json_text.STRING_MARK) + 1)).alias("field_name"),
-                json_text.marked_type(entry.value).alias("json_type"),
+                F.substr(key, F.lit(len(json_text.STRING_MARK) + 1)).alias("field_name"),
+                json_text.marked_type(initial).alias("json_type"),
             ),
         )
         return F.coalesce(F.array_distinct(described), F.array())
 
-    payload_text = F.col("event")[f"{json_text.STRING_MARK}payload"]
-    payload = F.when(payload_text.startswith("{"), F.from_json(payload_text, "map<string, string>"))
-    keys = F.concat(typed_keys("event", F.col("event")), typed_keys("payload", payload))
+    outlines = objects.groupBy(
+        outline("event"), outline("payload"), file_day("file_name").alias("file_day")
+    ).agg(F.count("*").alias("n"))
     return (
-        parse_marked_fields(lines)
-        .withColumn("file_day", file_day("file_name"))
-        .select("file_day", F.inline(keys))
+        outlines.select("file_day", "n", F.inline(F.concat(fields("event"), fields("payload"))))
         .groupBy("parent", "field_name", "json_type")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("n").alias("n"),
             F.min("file_day").alias("first_day"),
             F.max("file_day").alias("last_day"),
         )

@@ -13,7 +13,7 @@ from sproutline.operators.events import activity, creations, dated, with_time
 from sproutline.operators.growth import base_value
 from sproutline.operators.joins import join_lookup
 from sproutline.operators.ranking import lower_median, top_per_group
-from sproutline.scratch import materialize
+from sproutline.scratch import materialize, materialize_counted
 
 REGISTER_SCHEMA = """repo_id bigint, repo_name string, named_time timestamp, created_time timestamp,
     first_seen timestamp, last_seen timestamp, n_events bigint"""
@@ -164,15 +164,10 @@ def communities(events: DataFrame) -> DataFrame:
     An account ties each of its repositories to its smallest one. That connects what all pairs
     would, with one edge per link.
     """
-    links = materialize(
-        events.where(has_type(PUSH))
-        .selectExpr("actor.id as actor_id", "repo.id as repo_id")
-        .where("actor_id is not null and repo_id is not null")
-        .distinct(),
-        "links",
-    )
+    pushes = events.where(has_type(PUSH)).selectExpr("actor.id as actor_id", "repo.id as repo_id")
+    links, n_links = materialize_counted(pushes.dropna().distinct(), "links")
     anchors = links.groupBy("actor_id").agg(F.min("repo_id").alias("anchor"))
-    tied = materialize(join_lookup(links, anchors, ["actor_id"], spread_by=["repo_id"]), "ties")
+    tied = materialize(join_lookup(links, anchors, ["actor_id"], ["repo_id"], n_rows=n_links), "ties")
     components = graphs.connected_components(tied.selectExpr("repo_id as a", "anchor as b"))
 
     # Every account has exactly one anchor, so it is counted there.
@@ -188,5 +183,5 @@ def communities(events: DataFrame) -> DataFrame:
         F.count("*").alias("n_repos"),
         F.sum("n_anchored").alias("n_actors"),
     )
-    described = join_lookup(members, totals, ["component"], spread_by=["repo_id"])
+    described = join_lookup(members, totals, ["component"], ["repo_id"], n_rows=n_links)
     return described.select("repo_id", "community_id", "n_repos", "n_actors")

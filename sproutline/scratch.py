@@ -8,6 +8,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sproutline.session import is_local
 
@@ -42,6 +43,12 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also count the rows that meet a condition."""
+    stored, measures = materialize_measured(rows, label, n=F.count_if(F.expr(where)))
+    return stored, measures["n"]
+
+
 @functools.cache
 def _local_root() -> str:
     """A temporary folder that this process makes, and removes when it exits."""

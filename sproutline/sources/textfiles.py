@@ -1,5 +1,6 @@
 """Text files under names of our choosing, which Spark's own text writer cannot give."""
 
+import gzip
 import itertools
 import uuid
 
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from sproutline.sources import storage
 
+_GZIP_LEVEL = 3
 
-def write_named_files(rows: DataFrame, folder: str, compression: str | None = None) -> None:
+
+def write_named_files(rows: DataFrame, folder: str, compress: bool = False) -> None:
     """Write rows of ``(target, text)`` to the files ``<folder>/<target>``.
 
     The rows of one target must be adjacent, in order and in one partition. They are streamed out
@@ -39,9 +42,11 @@ def write_named_files(rows: DataFrame, folder: str, compression: str | None = No
     def write_partition(batches):
         for target, chunks in itertools.groupby(runs(batches), key=lambda run: run[0]):
             draft = f"{base}/.{uuid.uuid4().hex}.draft"
-            with filesystem.open_output_stream(draft, compression=compression) as stream:
+            with filesystem.open_output_stream(draft, compression=None) as stream:
                 for _, chunk in chunks:
-                    stream.write(chunk.as_buffer())
+                    # Gzip members may follow one another, so each chunk is compressed on its own.
+                    data = chunk.as_buffer()
+                    stream.write(gzip.compress(data, _GZIP_LEVEL, mtime=0) if compress else data)
             put_in_place(draft, f"{base}/{target}")
         yield from ()
 

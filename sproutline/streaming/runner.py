@@ -36,8 +36,9 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", site.progress_dir(name)).trigger(**trigger)
-    with session_settings(site.spark, {**storage.listing_settings(site.spark), **(state or {})}):
-        query = writer.start()
-    if not every:
-        query.awaitTermination()
+    with session_settings(site.spark, storage.listing_settings(site.spark)):
+        with session_settings(site.spark, state or {}):
+            query = writer.start()
+        if not every:
+            query.awaitTermination()
     return query
