@@ -50,7 +50,8 @@ def _best_model(distinct: DataFrame, k: int, starts: int) -> KMeansModel:
     for seed in range(_MAX_STARTS):
         # The default start can find fewer than k centres among very few points.
         start = "k-means||" if seed < starts else "random"
-        model = KMeans(k=k, seed=seed, weightCol="weight", initMode=start, maxIter=100).fit(training)
+        kmeans = KMeans(k=k, seed=seed, weightCol="weight", initMode=start, maxIter=100)
+        model = kmeans.fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             models.append(model)
         if len(models) == starts:
@@ -62,6 +63,6 @@ def _best_model(distinct: DataFrame, k: int, starts: int) -> KMeansModel:
 
 def _nearest(centres: list[tuple[float, ...]]) -> Column:
     distances = F.array(
-        *(sum((F.col(name) - float(c)) ** 2 for name, c in zip(SHARES, centre)) for centre in centres)
+        *(sum((F.col(s) - float(c)) ** 2 for s, c in zip(SHARES, centre)) for centre in centres)
     ).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -158,9 +158,10 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     horizon = days_between(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
     drift = F.col("slope") * (day - F.col("level_day"))
     bounded_drift = F.greatest(F.least(drift, F.lit(_MAX_DRIFT)), F.lit(-_MAX_DRIFT))
-    predicted = F.exp(F.col("level") + bounded_drift + F.zeroifnull(F.get("effects", F.weekday("period"))))
+    effect = F.zeroifnull(F.get("effects", F.weekday("period")))
+    predicted = F.zeroifnull(F.exp(F.col("level") + bounded_drift + effect))
     return (
         model.withColumn("period", F.explode(horizon))
         .join(daily, "period", "left")
-        .select("period", F.zeroifnull("n").alias("n_actual"), F.zeroifnull(predicted).alias("n_forecast"))
+        .select("period", F.zeroifnull("n").alias("n_actual"), predicted.alias("n_forecast"))
     )

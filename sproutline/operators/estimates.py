@@ -22,13 +22,14 @@ _TRACKED_ACTORS = 10_000
 
 def daily_actor_sketches(events: DataFrame) -> DataFrame:
     """Per day: the events that have an account, and sketches of the accounts and the creators."""
+    creator_id = F.when(F.col("is_creation"), F.col("actor_id"))
     return (
         _attributed(events)
         .groupBy(F.col("event_date").alias("period"))
         .agg(
             F.count("*").alias("n_events"),
             F.hll_sketch_agg("actor_id", _SKETCH_BITS).alias("actors"),
-            F.hll_sketch_agg(F.expr("if(is_creation, actor_id, null)"), _SKETCH_BITS).alias("creators"),
+            F.hll_sketch_agg(creator_id, _SKETCH_BITS).alias("creators"),
         )
     )
 

@@ -11,7 +11,7 @@ from sproutline.scratch import materialize_counted
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
-    """Add to rows of ``node, parent`` the ``root`` that parents lead to, and the ``depth`` below it.
+    """Add to rows of ``node, parent`` the ``root`` that parents lead to, and the node's ``depth``.
 
     Each pass replaces a node's known ancestor by that ancestor's own, doubling the distance. A node
     is done once its ancestor has no parent or is itself done. Depths have no gaps, so if a pass
@@ -73,13 +73,14 @@ def _merge_step(graph: DataFrame, n_edges: int, seed: int) -> DataFrame:
     and the pick's own. Looking two steps ahead collapses a star, the commonest shape, at once.
     """
 
-    def order(node: str) -> Column:
+    def order(node: Column | str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     ends = graph.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
     picks = ends.groupBy("node").agg(F.min_by("neighbour", order("neighbour")).alias("pick"))
     onward = picks.toDF("pick", "next_pick")
-    earlier = F.when(order("next_pick") < order("pick"), F.col("next_pick")).otherwise(F.col("pick"))
+    pick, next_pick = F.col("pick"), F.col("next_pick")
+    earlier = F.when(order(pick) < order(next_pick), pick).otherwise(next_pick)
     both = join_lookup(picks, onward, ["pick"], ["node"], n_rows=2 * n_edges)
     return both.select("node", earlier.alias("into"))
 

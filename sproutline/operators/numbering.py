@@ -29,7 +29,7 @@ def arrange_in_parts(
     with a third of all lines is spread as evenly as the rest.
     """
     lengths = lines.groupBy("file_name").count()
-    longest, total = lengths.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    longest, total = lengths.agg(F.max("count"), F.sum("count")).fillna(0).first()
     fair_share = total // (4 * lines.sparkSession.sparkContext.defaultParallelism)
     part_lines = part_lines or min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
     if longest <= part_lines:

@@ -106,7 +106,8 @@ def _parse(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
 
     values = F.col("_parsed.values")
     ends_at_mark = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
-    is_sound = F.when(F.isnull("_parsed.error"), True).otherwise(parsed_as("struct<>").error.isNull())
+    has_sound_syntax = parsed_as("struct<>").error.isNull()
+    is_sound = F.when(F.isnull("_parsed.error"), True).otherwise(has_sound_syntax)
     event = F.when(ends_at_mark, F.when(is_sound, F.get(values, 0)))
     parsed = with_column_once(lines, "_parsed", parsed_as(object_type))
     return parsed.select(*lines.columns, event.alias("event"))

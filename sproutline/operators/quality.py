@@ -36,7 +36,7 @@ def first_events(lines: DataFrame, n: int) -> DataFrame:
 
 
 def payload_shapes(lines: DataFrame) -> DataFrame:
-    """Events and files per set of payload keys; the set is null where there is no payload object."""
+    """Events and files per set of payload keys, which is null without a payload object."""
     keys = F.array_join(F.sort_array(F.array_distinct(F.map_keys("payload"))), ",")
     return (
         line_events(lines, "payload map<string, string>")

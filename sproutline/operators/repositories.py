@@ -85,11 +85,15 @@ def rolling_active(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Data
     their start and length before they are spread over days, so no event is ever multiplied.
     """
     active_days = (
-        dated(activity(events)).where("repo_id is not null").select("repo_id", "event_date").distinct()
+        dated(activity(events))
+        .where("repo_id is not null")
+        .select("repo_id", "event_date")
+        .distinct()
     )
     following = F.lead("event_date").over(Window.partitionBy("repo_id").orderBy("event_date"))
+    length = F.least(F.datediff(following, "event_date"), F.lit(max(spans)))
     stretches = (
-        active_days.withColumn("length", F.least(F.datediff(following, "event_date"), F.lit(max(spans))))
+        active_days.withColumn("length", length)
         .groupBy("event_date", "length")
         .agg(F.count("*").alias("n"))
     )
@@ -167,7 +171,8 @@ def communities(events: DataFrame) -> DataFrame:
     pushes = events.where(has_type(PUSH)).selectExpr("actor.id as actor_id", "repo.id as repo_id")
     links, n_links = materialize_counted(pushes.dropna().distinct(), "links")
     anchors = links.groupBy("actor_id").agg(F.min("repo_id").alias("anchor"))
-    tied = materialize(join_lookup(links, anchors, ["actor_id"], ["repo_id"], n_rows=n_links), "ties")
+    anchored = join_lookup(links, anchors, ["actor_id"], ["repo_id"], n_rows=n_links)
+    tied = materialize(anchored, "ties")
     components = graphs.connected_components(tied.selectExpr("repo_id as a", "anchor as b"))
 
     # Every account has exactly one anchor, so it is counted there.

@@ -91,7 +91,8 @@ def repair(stored: DataFrame) -> DataFrame:
     )
     rate_holds = F.abs(F.col("stored_rate") - F.col("growth_rate")) <= RATE_TOLERANCE
     reason = F.when(F.col("n_stored") > 1, "repeated").when(rate_holds, None).otherwise("rate")
-    return with_growth(days).select("period", "n", "growth_rate", "n_stored", reason.alias("reason"))
+    rated = with_growth(days)
+    return rated.select("period", "n", "growth_rate", "n_stored", reason.alias("reason"))
 
 
 def fill_holes(stored: DataFrame, counted: DataFrame) -> DataFrame:

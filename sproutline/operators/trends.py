@@ -132,7 +132,7 @@ def growth_by_kind(events: DataFrame) -> DataFrame:
 
 
 def organization_growth(events: DataFrame) -> DataFrame:
-    """Each organization's monthly creations, running total and growth; null is 'no organization'."""
+    """Monthly creations, running total and growth per organization; null stands for none."""
     monthly = count_by_period(dated(creations(events)), MONTH, ["org_id"])
     so_far = Window.partitionBy("org_id").orderBy("period")
     return with_growth(monthly.withColumn("n_total", F.sum("n").over(so_far)), MONTH, ["org_id"])
@@ -227,7 +227,8 @@ def work_growth(events: DataFrame) -> DataFrame:
     issues = changes.selectExpr(
         "'issues_' || payload.action as measure", "payload.issue.id as item", "created_at"
     )
-    monthly = _count_first_sightings(commits).union(_count_first_sightings(dated(with_time(issues))))
+    issues = dated(with_time(issues))
+    monthly = _count_first_sightings(commits).union(_count_first_sightings(issues))
     return with_growth(monthly, MONTH, ["measure"])
 
 

@@ -46,7 +46,8 @@ made AS (
         ts - lag(ts) OVER (PARTITION BY actor.id ORDER BY ts) > INTERVAL 600 SECOND AS starts_run
     FROM dated_creations WHERE actor.id IS NOT NULL AND repo.id IS NOT NULL),
 runs AS (
-    SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY actor_id ORDER BY ts) AS run FROM made)
+    SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY actor_id ORDER BY ts) AS run
+    FROM made)
 SELECT actor_id, min(ts) AS first_time, max(ts) AS last_time, count(DISTINCT repo_id) AS n_repos
 FROM runs GROUP BY actor_id, run HAVING n_repos >= 5"""
 

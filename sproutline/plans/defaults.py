@@ -1,4 +1,4 @@
-"""What queries assume unless they are told otherwise. Nothing in the library reads the clock."""
+"""What queries assume unless they are told otherwise. No query reads the clock."""
 
 from datetime import datetime, timezone
 

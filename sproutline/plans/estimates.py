@@ -8,7 +8,7 @@ from sproutline.sources.dataset import Dataset
 
 
 def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate accounts and creators by day, month and year from them."""
+    """Accounts and creators by day, month and year, estimated from one stored sketch per day."""
     sketches = estimates.daily_actor_sketches(Dataset(spark, data_dir).events())
     return estimates.distinct_actors(scratch_site(spark).table("actor_sketches").replace(sketches))
 

@@ -60,7 +60,8 @@ fields AS (
         unnest(json_type(body, '$.*')) AS kind
     FROM objects)
 SELECT parent, field_name,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(kind) END AS json_type,
     count(*) AS n, min(file_day) AS first_day, max(file_day) AS last_day
 FROM fields GROUP BY 1, 2, 3"""

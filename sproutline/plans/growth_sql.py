@@ -1,6 +1,15 @@
 """The results of :mod:`sproutline.plans.growth` in DuckDB SQL."""
 
-from sproutline.plans.common_sql import DATE, EVENTS, LEDGER, counts, growth, named_day, rate, start_of
+from sproutline.plans.common_sql import (
+    DATE,
+    EVENTS,
+    LEDGER,
+    counts,
+    growth,
+    named_day,
+    rate,
+    start_of,
+)
 
 _DAILY = f"WITH {EVENTS}, daily AS {counts('dated_creations')}"
 
@@ -27,7 +36,8 @@ WITH {EVENTS}, {LEDGER},
 hours AS (
     SELECT hour, hour - INTERVAL 7 DAY IN (SELECT hour FROM ledger) AS is_shared,
         (SELECT count(*) FROM creations WHERE date_trunc('hour', ts) = hour) AS n,
-        (SELECT count(*) FROM creations WHERE date_trunc('hour', ts) = hour - INTERVAL 7 DAY) AS base
+        (SELECT count(*) FROM creations
+            WHERE date_trunc('hour', ts) = hour - INTERVAL 7 DAY) AS base
     FROM (SELECT DISTINCT hour FROM ledger)),
 days AS (
     SELECT CAST(hour AS DATE) AS period, count(*) FILTER (is_shared) AS n_hours,
@@ -164,7 +174,7 @@ terms AS (
         regexp_extract_all(lower(payload.description), '[\pL\pM\p{{Nd}}]+'))) AS term
     FROM dated_creations),
 monthly AS (SELECT period, term, count(*) AS n FROM terms GROUP BY ALL)
-SELECT period, CAST(row_number() OVER (PARTITION BY period ORDER BY n DESC, term) AS INT) AS position,
+SELECT period, row_number() OVER (PARTITION BY period ORDER BY n DESC, term)::INT AS position,
     term, n, growth_rate
 FROM ({growth("monthly", "1 MONTH", "term")})
 QUALIFY position <= 20"""

@@ -21,7 +21,8 @@ waits AS (
         ON repo.id = repo_id AND ts >= birth
     GROUP BY repo_id, birth)
 SELECT {start_of("month", "birth")} AS period, count(*) AS n_repos, count(wait) AS n_pushed,
-    count(*) FILTER (wait <= 3600) AS n_within_hour, count(*) FILTER (wait <= 86400) AS n_within_day,
+    count(*) FILTER (wait <= 3600) AS n_within_hour,
+    count(*) FILTER (wait <= 86400) AS n_within_day,
     quantile_disc(wait, 0.5) AS median_wait
 FROM waits GROUP BY 1"""
 

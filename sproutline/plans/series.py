@@ -42,7 +42,7 @@ def history_then_present(
     target_day: date = TARGET_DAY,
     first_new_file: str = "2018-12",
 ) -> DataFrame:
-    """Run ``history`` on the older files and ``present`` once the rest are in; return the months."""
+    """Run ``history`` on the older files, then ``present`` on all, and return the months."""
     site, lines = scratch_site(spark), Dataset(spark, data_dir).lines()
     is_old = F.col("file_name") < first_new_file
     restore_files(lines.where(is_old), site.landing_dir)
@@ -78,7 +78,7 @@ def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_creations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add late creations to the closed days of the daily table, and return the days that changed."""
+    """Add late creations to the daily table's closed days, and return the days that changed."""
     data = Dataset(spark, data_dir)
     return maintenance.merge_late(_site_with_daily(data).series(DAY), data.events())
 

@@ -16,7 +16,7 @@ from sproutline.plans.common_sql import (
 
 
 def refreshed(creations: str) -> str:
-    """Tables ``fresh`` and ``merged``: the counts of a refresh, and ``stored`` with them applied."""
+    """Tables ``fresh`` and ``merged``: a refresh's counts, and ``stored`` with them applied."""
     return f"""
 fresh AS (
     SELECT day AS period, count(*) AS n FROM {creations}
@@ -119,10 +119,11 @@ WITH series(grain, period, n, rate) AS (
     UNION ALL SELECT 'month', * FROM stored_monthly)
 SELECT grain,
     row_number() OVER (
-        PARTITION BY grain ORDER BY CAST(period AS DATE), n NULLS FIRST, rate NULLS FIRST) AS position,
+        PARTITION BY grain ORDER BY period::DATE, n NULLS FIRST, rate NULLS FIRST) AS position,
     CAST(period AS DATE) AS period, n, {percent("rate")} AS label
 FROM series WHERE period IS NOT NULL"""
 
 LATEST_DAY_HEADLINE_SQL = f"""
 WITH {STORED}
-SELECT *, format('{{:,}}', n) AS label FROM stored WHERE period = (SELECT max(period) FROM stored)"""
+SELECT *, format('{{:,}}', n) AS label FROM stored
+WHERE period = (SELECT max(period) FROM stored)"""

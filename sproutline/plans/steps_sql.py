@@ -108,7 +108,8 @@ SELECT url, regexp_extract(url, '([^/]*)[.]gz$', 1) AS object_name FROM {_FILE_U
 
 HOUR_SPINE_SQL = f"""
 WITH {COVERED_HOURS}
-SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS archive_hour FROM covered"""
+SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS archive_hour
+FROM covered"""
 
 COMPLETE_DAY_CUTOFF_SQL = f"""
 WITH {EVENTS}
@@ -136,7 +137,7 @@ UNION ALL SELECT {hour_url("hour")} FROM unlisted WHERE hour IS NOT NULL"""
 
 SINK_APPEND_SQL = f"""
 FROM ({MONTHLY_MOM_GROWTH_SQL})
-UNION ALL SELECT CAST(month_created_at_1 AS DATE), count_1, monthly_increase_rate FROM stored_monthly"""
+UNION ALL SELECT month_created_at_1::DATE, count_1, monthly_increase_rate FROM stored_monthly"""
 
 SINK_OVERWRITE_SQL = MONTHLY_MOM_GROWTH_SQL
 

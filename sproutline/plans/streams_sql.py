@@ -40,7 +40,7 @@ GROUP BY 1, 2"""
 
 STREAM_DAY_COMPLETENESS_SQL = f"""
 WITH {LEDGER},
-days AS (SELECT CAST(hour AS DATE) AS period, list(DISTINCT hour(hour)) AS seen FROM ledger GROUP BY 1)
+days AS (SELECT hour::DATE AS period, list(DISTINCT hour(hour)) AS seen FROM ledger GROUP BY 1)
 SELECT period, len(seen) AS n_hours, len(seen) = 24 AS is_complete,
     coalesce(array_to_string([h FOR h IN range(24) IF NOT list_contains(seen, h)], ','), '')
         AS missing_hours

@@ -46,7 +46,7 @@ class Database:
     def in_memory(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database inside this process, for trials and tests."""
         if not is_local(spark):
-            raise RuntimeError(f"Executors cannot reach an in-memory database: set {SETTINGS_PREFIX}url")
+            raise RuntimeError(f"Executors need a database on a server: set {SETTINGS_PREFIX}url")
         system = spark._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -49,7 +49,7 @@ def keep_day_completeness(site: Site, every: str | None = None) -> StreamingQuer
             "period",
             "cast(bit_count(seen) as bigint) as n_hours",
             "bit_count(seen) = 24 as is_complete",
-            "array_join(cast(filter(sequence(0, 23), h -> getbit(seen, h) = 0) as array<string>), ',')"
+            "concat_ws(',', filter(sequence(0, 23), h -> getbit(seen, h) = 0)::array<string>)"
             " as missing_hours",
         )
         day_completeness(site).replace(described)

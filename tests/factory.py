@@ -74,7 +74,7 @@ def write_files(folder, files):
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
         content = "".join(f"{line}\n" for line in lines).encode()
-        (Path(folder) / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        Path(folder, name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
 
 def read_files(folder):
@@ -147,7 +147,7 @@ ODD_LINES = [
     f'{{"repo":{{"id":99999999999999999999,"name":"big"}},"actor":{{"id":3}},{_CREATION[1:]}',
     '{"Type":"CreateEvent","type":7,"created_at":false,"payload":{"object":1,"Object":null}}',
     '{"id":{"a":1},"payload":{"description":["x"],"commits":[1,{"sha":2},null]},"public":true}',
-    '{"id":"{1}","payload":{"description":"[wip] \\"a\\"\\n\\u00e9","commits":"[1]"},"org":{"id":5}}',
+    '{"id":"{1}","payload":{"description":"[a] \\"id\\":{\\n","commits":"[1]"},"org":{"id":5}}',
     '{"payload":{"commits":{"sha":"a"},"é":1.5e3,"😀":true,"～":[],"a,b":{},"":null},"id":null}',
     '{"payload":{"commits":[{"author":"plain","sha":"a"},{"sha":"b"}],"issue":3},"repo":{"id":-4}}',
 ]
@@ -172,7 +172,7 @@ def odd_tables(seed=0, n_events=2500):
     ledger = [_odd_url(rng, h) for h in hours if h < "2019-01-04" and rng.random() < 0.95]
     ledger += ["bundle2016-02-29.json", "x/2018-12-02-5.json.gz"] + rng.sample(ledger, 30)
     pending = [_odd_url(rng, hour) for hour in hours if "2019-01-02" < hour < "2019-01-09"]
-    todo = ["a/2019-01-0*", " b/2019-01-0*\t", "2019-01-05*", "*-1*.json", "", " ", "c/", "re?ry.json"]
+    todo = ["a/2019-01-0*", " b/2019-01-0*\t", "2019-01-05*", "*-1*.json", "", " ", "c/", "re?ry*"]
     todo += ["2018_11*", "2018%", "RETRY.json", "*[x]{y}*", "_hidden.json", "1999*", "*\\*"]
     return {
         "archive_events": events,
@@ -203,11 +203,12 @@ def _odd_event(rng, days):
     def maybe(value):
         return value if rng.random() < 0.9 else None
 
+    commits = [maybe({"sha": maybe(str(rng.randrange(900)))}) for _ in range(rng.randrange(3))]
     payload = {
         "object": rng.choice(kinds),
         "ref_type": rng.choice(kinds),
         "description": maybe(" ".join(rng.choices(words, k=3) + [f"w{rng.randrange(40)}"])),
-        "commits": maybe([maybe({"sha": maybe(f"{rng.randrange(900)}")}) for _ in range(rng.randrange(3))]),
+        "commits": maybe(commits),
         "action": rng.choice(["opened", "closed", "Closed", None]),
         "issue": maybe({"id": some_id(200)}),
         "forkee": maybe({"id": some_id(300)}),
@@ -218,7 +219,7 @@ def _odd_event(rng, days):
         "type": rng.choice(types + ["Event", "createevent", "PushEvent ", None]),
         "created_at": rng.choice(BAD_TIMES) if rng.random() < 0.05 else moment.isoformat() + zone,
         "public": rng.choice([True, True, True, False, None]),
-        "repo": maybe({"id": some_id(300), "name": maybe(rng.choice(["o/a", "o/b", "o/😀", "o/～"]))}),
+        "repo": maybe({"id": some_id(300), "name": maybe("o/" + rng.choice("ab😀～"))}),
         "actor": maybe({"id": some_id(250), "login": maybe("someone")}),
         "org": rng.choice([None, {"id": some_id(9), "login": "org"}]),
         "payload": maybe(payload),

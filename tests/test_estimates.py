@@ -66,7 +66,8 @@ def test_heavy_actors_are_all_found_and_light_ones_are_not(spark, data_dir):
     for month, actor, n, n_month in exact:
         if (month, actor) in found:
             estimate, total = found.pop((month, actor))
-            assert total == n_month and n >= 0.004 * n_month and abs(estimate - n) <= 0.001 * n_month
+            assert total == n_month and n >= 0.004 * n_month
+            assert abs(estimate - n) <= 0.001 * n_month
         else:
             assert n < 0.005 * n_month
     assert not found
@@ -83,7 +84,8 @@ def test_heavy_actors_stand_out_among_more_accounts_than_the_sketch_holds(spark)
 
 def test_the_sample_estimates_every_month(spark, data_dir):
     _, exact = run_sql(data_dir, f"WITH {LINES} FROM {counts('line_creations', 'month')}")
-    sampled = {row[0]: row[1:] for row in rows(estimates.sampled_monthly_creations(spark, data_dir))}
+    sample = estimates.sampled_monthly_creations(spark, data_dir)
+    sampled = {row[0]: row[1:] for row in rows(sample)}
     for month, truth in exact:
         if month:
             n_sampled, estimate = sampled.pop(month, (0, 0))

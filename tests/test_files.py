@@ -74,7 +74,8 @@ def test_compaction_orders_hours_as_numbers_and_a_rerun_replaces_it(spark, tmp_p
 
     layout.compact_days(lines_frame(spark, files), output, part_lines=8)
     day = [line for name in reversed(names) for line in numbered(name, 7)]
-    assert whole_files(output.current()) == {"2019-01-01.json": day, "retry.json": files["retry.json"]}
+    expected = {"2019-01-01.json": day, "retry.json": files["retry.json"]}
+    assert whole_files(output.current()) == expected
 
     layout.compact_days(lines_frame(spark, {"2019-01-01-3.json": ["only"]}), output)
     assert read_files(output.current()) == {"2019-01-01.json": ["only"]}

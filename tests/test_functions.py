@@ -94,7 +94,8 @@ def test_names_give_their_first_hour(check):
 
 
 def test_a_url_parses_back_to_its_hour_all_through_a_leap_year(spark):
-    hours = spark.range(366 * 24).select(times.hour_on(F.lit(date(2016, 1, 1)), F.col("id")).alias("h"))
+    hour = times.hour_on(F.lit(date(2016, 1, 1)), F.col("id"))
+    hours = spark.range(366 * 24).select(hour.alias("h"))
     url = names.hour_url("h", "http://host.example/")
     assert hours.where(~names.url_hour(url).eqNullSafe(F.col("h"))).isEmpty()
     assert hours.select(url).take(10)[-1][0] == "http://host.example/2016-01-01-9.json.gz"

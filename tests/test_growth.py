@@ -95,7 +95,8 @@ def test_written_dates_keep_an_evening_event_on_its_local_day(events):
 
 def test_the_feed_orders_repeated_periods_with_nulls_first_and_nan_last(spark):
     day = date(2019, 1, 1)
-    stored = [(day, 5, float("nan")), (day, 5, 0.5), (day, 5, None), (day, None, 0.1), (None, 9, 0.0)]
+    stored = [(day, 5, float("nan")), (day, 5, 0.5), (day, 5, None), (day, None, 0.1)]
+    stored += [(None, 9, 0.0)]
     feed = serving.chart_feed({WEEK: frame(spark, stored, schemas.SERIES)})
     assert rows(feed, "position", "n", "label") == [
         (1, None, "10.0%"),

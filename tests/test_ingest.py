@@ -18,6 +18,11 @@ def url(hour):
     return f"{BASE_URL}{hour}.json.gz"
 
 
+def set_pending(site, urls):
+    path = Path(site.pending_list)
+    write_files(path.parent, {path.name: urls})
+
+
 def pending_list(site):
     return Path(site.pending_list).read_text().splitlines()
 
@@ -33,7 +38,7 @@ def pending_list(site):
     ],
 )
 def test_the_pending_list_is_replaced_in_order(site, ledger, run_time, expected):
-    write_files(Path(site.pending_list).parent, {Path(site.pending_list).name: ["left over"]})
+    set_pending(site, ["left over"])
     if ledger:
         write_files(site.ledger_dir, {"old.txt": map(url, ledger)})
     ingest.plan_new_hours(site, run_time)
@@ -50,10 +55,10 @@ def test_missing_hours_include_holes_but_not_whole_days(site):
 
 def test_landing_stores_lines_unchanged_and_records_only_successes(site):
     lines = ["{}", "", "{}", "not json\r", "é😀" * 40_000]
-    source = {"2019-01-01-1": lines, "2019-01-01-01": ["padded"], "2019-01-01-2": ["x"], "2019-01-01-4": []}
-    write_files(site.source_dir, {f"{hour}.json.gz": text for hour, text in source.items()})
+    source = {"1": lines, "01": ["padded"], "2": ["x"], "4": []}
+    write_files(site.source_dir, {f"2019-01-01-{h}.json.gz": text for h, text in source.items()})
     write_files(site.ledger_dir, {"old.txt": [url("2019-01-01-2")]})
-    Path(site.pending_list).write_text("".join(url(f"2019-01-01-{h}") + "\n" for h in (1, 1, 2, 3, 4)))
+    set_pending(site, [url(f"2019-01-01-{hour}") for hour in (1, 1, 2, 3, 4)])
 
     report = ingest.landing_report(site, ingest.land_pending(site))
 
@@ -63,7 +68,8 @@ def test_landing_stores_lines_unchanged_and_records_only_successes(site):
         ("2019-01-01-3.json", "missing", 0),
         ("2019-01-01-4.json", "landed", 0),
     ]
-    assert read_files(site.landing_dir) == {"2019-01-01-01.json": ["padded"], "2019-01-01-1.json": lines}
+    landed = read_files(site.landing_dir)
+    assert landed == {"2019-01-01-01.json": ["padded"], "2019-01-01-1.json": lines}
     assert rows(ingest.read_ledger(site)) == [(url(f"2019-01-01-{h}"),) for h in (1, 2, 4)]
     assert pending_list(site) == []
 
@@ -72,7 +78,7 @@ def test_a_cut_off_download_is_neither_landed_nor_recorded(site):
     write_files(site.source_dir, {"2019-01-01-1.json.gz": map(str, range(50_000))})
     download = Path(site.source_dir) / "2019-01-01-1.json.gz"
     download.write_bytes(download.read_bytes()[:-500])
-    write_files(Path(site.pending_list).parent, {Path(site.pending_list).name: [url("2019-01-01-1")]})
+    set_pending(site, [url("2019-01-01-1")])
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         ingest.land_pending(site)
@@ -84,7 +90,7 @@ def test_a_cut_off_download_is_neither_landed_nor_recorded(site):
 
 def prepare_night(spark, root):
     site = Site(spark, str(root), first_day=date(2019, 1, 26))
-    on_time, too_early = creation_line("2019-01-26T01:00:00Z"), creation_line("2019-02-02T05:00:00Z")
+    on_time, too_early = map(creation_line, ["2019-01-26T01:00:00Z", "2019-02-02T05:00:00Z"])
     files = {
         "2019-01-26-1.json.gz": [on_time, too_early],
         "2019-02-02-23.json.gz": [creation_line("2019-02-02T23:00:00Z")],
@@ -97,7 +103,8 @@ def prepare_night(spark, root):
 def assert_night_is_done(site):
     assert list(read_files(site.landing_dir)) == ["2019-01-26-1.json", "2019-02-02-23.json"]
     assert rows(ingest.read_ledger(site)) == [(url("2019-01-26-1"),), (url("2019-02-02-23"),)]
-    assert rows(site.series(DAY).read()) == [(date(2019, 1, 26), 1, 0.0), (date(2019, 2, 2), 2, 1.0)]
+    daily = rows(site.series(DAY).read())
+    assert daily == [(date(2019, 1, 26), 1, 0.0), (date(2019, 2, 2), 2, 1.0)]
     for grain in (WEEK, MONTH):
         assert rows(site.series(grain).read(), "n", "growth_rate") == [(1, 0.0), (2, 1.0)]
 

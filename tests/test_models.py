@@ -32,7 +32,8 @@ def series_by_type(data_dir):
         f"""WITH {EVENTS} SELECT type, day, count(*) FROM dated_events
         WHERE type IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
-    return {key: [row[1:] for row in group] for key, group in itertools.groupby(counted, lambda r: r[0])}
+    groups = itertools.groupby(counted, key=lambda row: row[0])
+    return {kind: [row[1:] for row in group] for kind, group in groups}
 
 
 def daily_frame(spark, values):
@@ -158,7 +159,8 @@ def test_survival_outcomes_are_pushes_within_thirty_days(spark, data_dir):
 
 def test_no_later_event_changes_a_survival_probability(spark, datasets):
     events = Dataset(spark, datasets["sample"]).events()
-    earlier = events.where(event_time(events.created_at) < event_time(F.lit("2018-10-09T12:30:00Z")))
+    moment = event_time(F.lit("2018-10-09T12:30:00Z"))
+    earlier = events.where(event_time(events.created_at) < moment)
     span = date(2018, 10, 1), date(2018, 12, 31)
     with_all, with_earlier = (
         dict(rows(survival.predict_survival(seen, *span), "repo_id", "probability"))
@@ -207,7 +209,8 @@ def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
         for n in range(n_creations):
             name = f"x/offer{n}" if is_spam and actor % 2 else "x/tool"
             text = "notes" if rng.random() < (0.1 if is_spam else 0.7) else None
-            yield creation(start + timedelta(seconds=30 * n), text, repo=n, actor=actor, repo_name=name)
+            moment = start + timedelta(seconds=30 * n)
+            yield creation(moment, text, repo=n, actor=actor, repo_name=name)
         for _ in range(n_pushes):
             yield event(start + timedelta(hours=rng.randrange(500)), actor=actor)
 
@@ -216,7 +219,8 @@ def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
     sizes |= {actor: (rng.randint(9, 19), rng.randrange(2)) for actor in range(2000, 2030)}
     sizes |= {actor: (rng.randint(20, 60), 0) for actor in range(2030, 2040)}
     records = [record for actor, size in sizes.items() for record in account(actor, *size)]
-    records += [creation(datetime(2018, 1, 1), actor=3000, login="helper[bot]"), creation(datetime(2018, 1, 1))]
+    records += [creation(datetime(2018, 1, 1), actor=3000, login="helper[bot]")]
+    records += [creation(datetime(2018, 1, 1))]
     events = events_frame(spark, records)
 
     scores = automation.score_creators(events)
@@ -227,7 +231,8 @@ def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
     flagged = sum(n for (n,) in rows(scores.where("is_automated"), "n_creations"))
     total = sum(n for n, _ in sizes.values()) + 2
     days = automation.growth_without_automated(events, scores)
-    assert rows(days.groupBy().sum("n_all", "n_automated", "n")) == [(total, flagged, total - flagged)]
+    totals = days.groupBy().sum("n_all", "n_automated", "n")
+    assert rows(totals) == [(total, flagged, total - flagged)]
 
 
 def test_outage_losses_are_close_to_the_creations_of_held_out_hours(spark, datasets):

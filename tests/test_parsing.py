@@ -44,7 +44,8 @@ def damaged_lines():
         line = WHOLE
         for _ in range(rng.choice([1, 1, 2, 3])):
             at = rng.randrange(len(line) + 1)
-            line = line[:at] + rng.choice(['', *'{}[]",:\\ 0x']) + line[at + rng.choice([0, 1, 1, 9]) :]
+            inserted, n_removed = rng.choice(["", *'{}[]",:\\ 0x']), rng.choice([0, 1, 1, 9])
+            line = line[:at] + inserted + line[at + n_removed :]
         lines.append(line)
     return lines + ODD_LINES
 
@@ -60,7 +61,9 @@ def test_events_are_exactly_the_lines_with_one_json_object(spark):
 def test_the_text_search_before_parsing_loses_no_creation(spark):
     def is_creation(record):
         payload = (record or {}).get("payload")
-        kinds = [payload.get(key) for key in ("object", "ref_type")] if isinstance(payload, dict) else []
+        if not isinstance(payload, dict):
+            return False
+        kinds = [payload.get("object"), payload.get("ref_type")]
         return "repository" in kinds and record.get("type") in ("CreateEvent", "Event")
 
     word = "repository"

@@ -51,7 +51,11 @@ def test_times_are_parsed_once_per_event(spark, datasets):
 
 @pytest.mark.parametrize(
     "query",
-    [creators.top_creators_by_month, repositories.trending_repositories, growth.description_term_trends],
+    [
+        creators.top_creators_by_month,
+        repositories.trending_repositories,
+        growth.description_term_trends,
+    ],
 )
 def test_top_lists_are_cut_before_their_shuffle(spark, datasets, query):
     assert "WindowGroupLimit Exchange" in " ".join(operators(query(spark, datasets["sample"])))

@@ -18,7 +18,8 @@ def results(request, spark, datasets):
         result = QUERIES[name](spark.newSession(), datasets[dataset])
         return result.columns, rows(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

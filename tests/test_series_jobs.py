@@ -12,7 +12,7 @@ from tests.factory import creation, creation_line, events_frame, frame, write_fi
 from tests.faults import stopped_at
 
 DAYS = [datetime(2019, 1, 10, 12) + timedelta(days=n) for n in range(30) if n != 11]
-FILES = {f"{day:%Y-%m-%d}-12.json": [creation_line(day)] * (1 + day.day % 4) + ["{"] for day in DAYS}
+FILES = {f"{day:%F}-12.json": [creation_line(day)] * (1 + day.day % 4) + ["{"] for day in DAYS}
 
 
 def january(day):

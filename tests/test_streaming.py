@@ -21,7 +21,9 @@ def deliver(site, table, number, records):
     """Add a file to a table in the site's inbox, and return the table as a stream."""
     inbox = Dataset(site.spark, f"{site.root}/inbox")
     Path(inbox.path(table)).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(records, TABLE_SCHEMAS[table]), f"{inbox.path(table)}/{number}.parquet")
+    draft = Path(inbox.path(table), ".draft")
+    pq.write_table(arrow_table(records, TABLE_SCHEMAS[table]), draft)
+    draft.rename(draft.with_name(f"{number}.parquet"))
     return inbox.stream(table)
 
 
@@ -45,7 +47,10 @@ STREAMS = {
     "daily_counts": (series.keep_daily_counts, streams_sql.STREAM_DAILY_COUNTS_SQL),
     "headline": (series.keep_headline, streams_sql.STREAM_LATEST_DAY_SQL),
     "sliding_activity": (series.keep_sliding_activity, streams_sql.STREAM_SLIDING_ACTIVITY_SQL),
-    "hourly_counts": (series.keep_distinct_hourly_counts, streams_sql.STREAM_DISTINCT_CREATIONS_SQL),
+    "hourly_counts": (
+        series.keep_distinct_hourly_counts,
+        streams_sql.STREAM_DISTINCT_CREATIONS_SQL,
+    ),
     "first_push": (first_push.match_first_pushes, streams_sql.STREAM_FIRST_PUSH_SQL),
     "growth": (series.keep_growth_series, streams_sql.STREAM_GROWTH_UPSERT_SQL),
 }
@@ -115,7 +120,10 @@ def test_an_hour_fetched_later_completes_its_day(site):
     def urls(hours):
         return [f"http://data.example.org/2019-01-01-{hour}.json.gz" for hour in hours]
 
-    deliveries = [(set(range(24)) - {2, 9, 10}, (21, False, "2,9,10")), ([0, "02", 9, 10], (24, True, ""))]
+    deliveries = [
+        (set(range(24)) - {2, 9, 10}, (21, False, "2,9,10")),
+        ([0, "02", 9, 10], (24, True, "")),
+    ]
     for number, (hours, expected) in enumerate(deliveries):
         write_files(site.ledger_dir, {f"{number}.txt": urls(hours)})
         arrivals.keep_day_completeness(site)

@@ -49,7 +49,8 @@ def test_a_commit_record_is_never_replaced(spark, tmp_path):
 
 
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
-    assert scratch.scratch_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert scratch.scratch_dir(spark, "x").startswith(f"{shared}/x-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -107,5 +108,6 @@ def test_the_register_is_the_same_for_any_batches(spark, tmp_path, batches):
     with stopped_at(storage, "create_record"):
         register.merge_batch(site, events_frame(spark, events))
     for files in batches:
-        register.merge_batch(site, events_frame(spark, [e for e in events if e["file_name"] in files]))
+        batch = [record for record in events if record["file_name"] in files]
+        register.merge_batch(site, events_frame(spark, batch))
     assert rows(register.read_register(site)) == [(1, "o/new", days[1], days[0], days[3], 5)]
