@@ -139,6 +139,12 @@ def _show(args: argparse.Namespace) -> None:
     _deliver(_site(args).table(args.table).read(), args)
 
 
+def _obsolete(args: argparse.Namespace) -> None:
+    """Print the folders of a table's earlier versions, which can be removed."""
+    for folder in _site(args).table(args.table).obsolete():
+        print(folder)
+
+
 def _fetch(args: argparse.Namespace) -> None:
     """Print or save a table of the database."""
     _deliver(_database(args).read(args.table), args)
@@ -197,9 +203,12 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, site)
     follow.add_argument("table", choices=["series", *_EVENT_STREAMS, *_SITE_STREAMS])
     follow.add_argument("--every", help="keep running at this interval, such as '60 seconds'")
-    command("export", _export, site).add_argument("--prefix", default="", help="of table names")
+    command("export", _export, site).add_argument(
+        "--prefix", default="creations_", help="what the table names start with"
+    )
     command("capture", _capture, site, data)
     command("show", _show, site, output).add_argument("table")
+    command("obsolete", _obsolete, site).add_argument("table")
     command("fetch", _fetch, output).add_argument("table")
     command("query", _query, data, output).add_argument(
         "name", choices=catalog.all_queries(), metavar="NAME"

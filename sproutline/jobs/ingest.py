@@ -29,7 +29,8 @@ def plan_new_hours(site: Site, run_time: datetime) -> DataFrame:
 
 def plan_missing_hours(site: Site, run_time: datetime) -> DataFrame:
     """Replace the pending list with every hour that the ledger lacks, old holes included."""
-    hours = ledger.missing_hours(read_ledger(site), run_time, site.base_url, site.first_day)
+    covered = ledger.hours_covered_by_ledger(read_ledger(site))
+    hours = ledger.missing_hours(covered, run_time, site.base_url, site.first_day)
     lists.replace_list(hours, site.pending_list, "url", order_by="archive_hour")
     return hours
 

@@ -20,8 +20,9 @@ def merge_batch(site: Site, events: DataFrame) -> None:
     """
     register = _table(site)
     merged_files = register.receipts()
-    unseen = join_small(events, merged_files, ["file_name"], ["id", "created_at"], "left_anti")
-    records = combine_register_entries(register.read().unionByName(register_entries(unseen)))
+    entries, spread_by = register_entries(events), ["repo_id", "first_seen"]
+    unseen = join_small(entries, merged_files, ["file_name"], spread_by, "left_anti")
+    records = combine_register_entries(register.read().unionByName(unseen.drop("file_name")))
     register.replace(records, receipts=merged_files.union(events.select("file_name")).distinct())
 
 

@@ -39,10 +39,10 @@ def hours_covered_by_files(files: DataFrame) -> DataFrame:
     return _covered_hours(distinct, names.file_hour("file_name"), names.file_whole_day("file_name"))
 
 
-def last_ingested_hour(ledger: DataFrame, first_day: date = ARCHIVE_START) -> DataFrame:
-    """One row with the greatest hour in the ledger, or else the hour before ``first_day``."""
-    latest = F.coalesce(F.max(names.url_hour("url")), hour_on(F.lit(first_day), -1))
-    return ledger.agg(latest.alias("archive_hour"))
+def last_ingested_hour(hours: DataFrame, first_day: date = ARCHIVE_START) -> DataFrame:
+    """One row with the greatest ``archive_hour``, or else the hour before ``first_day``."""
+    latest = F.coalesce(F.max("archive_hour"), hour_on(F.lit(first_day), -1))
+    return hours.agg(latest.alias("archive_hour"))
 
 
 def pending_hours(
@@ -51,20 +51,19 @@ def pending_hours(
     """The hours after the last fetched one, through the end of yesterday, with their urls."""
     following = hour_from_number(hour_number("archive_hour") + 1)
     cutoff = complete_day_cutoff(F.lit(as_utc(run_time)))
-    hours = hour_spine(last_ingested_hour(ledger, first_day), following, cutoff)
+    hours = hour_spine(last_ingested_hour(listed_hours(ledger), first_day), following, cutoff)
     return hours.withColumn("url", names.hour_url("archive_hour", base_url))
 
 
 def missing_hours(
-    ledger: DataFrame, run_time: datetime, base_url: str, first_day: date = ARCHIVE_START
+    covered: DataFrame, run_time: datetime, base_url: str, first_day: date = ARCHIVE_START
 ) -> DataFrame:
-    """Every hour from ``first_day`` through yesterday that the ledger lacks, with its url.
+    """Every hour from ``first_day`` through yesterday that is not ``covered``, with its url.
 
     ``is_hole`` marks those that the nightly job has already passed, and so will never fetch.
     """
     cutoff = complete_day_cutoff(F.lit(as_utc(run_time)))
-    expected = hour_spine(ledger.sparkSession.range(1), hour_on(F.lit(first_day), 0), cutoff)
-    covered = hours_covered_by_ledger(ledger)
+    expected = hour_spine(covered.sparkSession.range(1), hour_on(F.lit(first_day), 0), cutoff)
     is_hole = F.col("archive_hour") < covered.agg(F.max("archive_hour")).scalar()
     return expected.join(covered, "archive_hour", "left_anti").select(
         "archive_hour",

@@ -110,7 +110,7 @@ def rolling_active(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Data
 
 
 def register_entries(events: DataFrame) -> DataFrame:
-    """Each dated event of a repository as a register record of its own."""
+    """Each dated event of a repository as a register record of its own, with its file."""
     return (
         dated(activity(events))
         .where("repo_id is not null")
@@ -122,6 +122,7 @@ def register_entries(events: DataFrame) -> DataFrame:
             "created_time as first_seen",
             "created_time as last_seen",
             "1L as n_events",
+            "file_name",
         )
     )
 

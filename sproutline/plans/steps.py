@@ -161,18 +161,19 @@ def parse_archive_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_archive_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The url of each hour that the files cover."""
-    hours = ledger.hours_covered_by_files(Dataset(spark, data_dir).lines())
-    return hours.withColumn("url", names.hour_url("archive_hour", BASE_URL))
+    return _file_hours(spark, data_dir).withColumn("url", names.hour_url("archive_hour", BASE_URL))
 
 
 def archive_object_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's url, and the name under which that url is stored again."""
-    return _file_urls(spark, data_dir).withColumn("object_name", names.url_object_name("url"))
+    """The name under which each ledger url is stored, and the lines of the file of that name."""
+    urls = Dataset(spark, data_dir).ledger().withColumn("file_name", names.url_object_name("url"))
+    landed = urls.join(count_lines(spark, data_dir), "file_name", "left")
+    return landed.selectExpr("url", "file_name as object_name", "n_lines")
 
 
 def hour_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from the first that the files cover to the last."""
-    hours = ledger.hours_covered_by_files(Dataset(spark, data_dir).lines())
+    hours = _file_hours(spark, data_dir)
     span = hours.agg(F.min("archive_hour").alias("first"), F.max("archive_hour").alias("last"))
     return calendar.hour_spine(span, F.col("first"), F.col("last"))
 
@@ -186,12 +187,12 @@ def complete_day_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_ingested_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where fetching would resume, going by the landed files instead of the ledger."""
-    return ledger.last_ingested_hour(_file_urls(spark, data_dir))
+    return ledger.last_ingested_hour(_file_hours(spark, data_dir))
 
 
 def anti_join_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours still to fetch, going by the landed files instead of the ledger."""
-    return ledger.missing_hours(format_archive_url(spark, data_dir), RUN_TIME, BASE_URL)
+    return ledger.missing_hours(_file_hours(spark, data_dir), RUN_TIME, BASE_URL)
 
 
 # Lists
@@ -295,5 +296,5 @@ def _file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).lines().select("file_name").distinct()
 
 
-def _file_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _file_names(spark, data_dir).select(names.object_url("file_name", BASE_URL).alias("url"))
+def _file_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.hours_covered_by_files(Dataset(spark, data_dir).lines())

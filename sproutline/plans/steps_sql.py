@@ -13,7 +13,6 @@ from sproutline.plans.common_sql import (
     MATCHED_FILES,
     STORED,
     TARGET_DAY,
-    URL_HOUR,
     counts,
     growth_by_grain,
     hour_url,
@@ -27,9 +26,6 @@ from sproutline.plans.files_sql import COUNTING_FIELDS, RECORD_SHAPES_SQL
 from sproutline.plans.growth_sql import DAILY_WOW_GROWTH_SQL, MONTHLY_MOM_GROWTH_SQL
 from sproutline.plans.series_sql import percent
 
-_FILE_URLS = """
-(SELECT DISTINCT 'http://data.example.org/' || file_name || '.gz' AS url FROM archive_lines)"""
-
 
 def _with_base(series: str, back: str = "7 DAY") -> str:
     return f"""SELECT a.*, b.n AS n_base
@@ -104,7 +100,10 @@ FORMAT_ARCHIVE_URL_SQL = f"""
 WITH {COVERED_HOURS} SELECT hour AS archive_hour, {hour_url("hour")} AS url FROM covered"""
 
 ARCHIVE_OBJECT_NAME_SQL = f"""
-SELECT url, regexp_extract(url, '([^/]*)[.]gz$', 1) AS object_name FROM {_FILE_URLS}"""
+SELECT url, object_name, n_lines
+FROM (SELECT url, regexp_replace({trimmed("url")}, '^.*/|[.]gz$', '', 'g') AS object_name
+    FROM saved_urls)
+LEFT JOIN ({COUNT_LINES_SQL}) ON file_name = object_name"""
 
 HOUR_SPINE_SQL = f"""
 WITH {COVERED_HOURS}
@@ -117,7 +116,8 @@ SELECT DISTINCT date_trunc('hour', ts) AS event_hour, day - INTERVAL 1 HOUR AS c
 FROM dated_events"""
 
 LAST_INGESTED_HOUR_SQL = f"""
-SELECT coalesce(max({URL_HOUR}), TIMESTAMP '2011-02-11 23:00') AS archive_hour FROM {_FILE_URLS}"""
+WITH {COVERED_HOURS}
+SELECT coalesce(max(hour), TIMESTAMP '2011-02-11 23:00') AS archive_hour FROM covered"""
 
 ANTI_JOIN_MISSING_HOURS_SQL = f"WITH {COVERED_HOURS} {hours_missing_from('covered')}"
 

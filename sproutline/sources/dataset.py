@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.functions.periods import Grain
 from sproutline.sources import schemas
-from sproutline.sources.storage import ANY_FILE_AGE
+from sproutline.sources.storage import FILE_STREAM_OPTIONS
 
 SERIES_TABLES = {"day": "stored_daily", "week": "stored_weekly", "month": "stored_monthly"}
 
@@ -42,7 +42,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that picks up files as they are added to it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
         # A stream takes a folder or a pattern. As a pattern, the path may also be a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

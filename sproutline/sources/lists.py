@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.names import trimmed
 from sproutline.sources import schemas, storage
-from sproutline.sources.textfiles import write_named_files
+from sproutline.sources.textfiles import write_empty_file, write_named_files
 
 
 def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 def stream_list(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """The entries of a list that is kept as a folder, as a stream that picks up added ones."""
-    return _entries(spark.readStream.options(**storage.ANY_FILE_AGE).text(folder), column)
+    return _entries(spark.readStream.options(**storage.FILE_STREAM_OPTIONS).text(folder), column)
 
 
 def replace_list(entries: DataFrame, path: str, column: str, order_by: str) -> None:
@@ -29,19 +29,15 @@ def replace_list(entries: DataFrame, path: str, column: str, order_by: str) -> N
     download tools can take as it is.
     """
     folder, name = posixpath.split(path)
-    lines = entries.select(order_by, F.concat(column, F.lit("\n")).alias("text"))
-    opening = entries.sparkSession.range(0, 1, numPartitions=1).select(F.lit("").alias("text"))
-    ordered = (
-        lines.unionByName(opening, allowMissingColumns=True)
-        .repartition(1)
-        .sortWithinPartitions(order_by)
-    )
-    write_named_files(ordered.withColumn("target", F.lit(name)), folder or ".")
+    ordered = entries.repartition(1).sortWithinPartitions(order_by)
+    lines = ordered.select(F.lit(name).alias("target"), F.col(column).alias("line"))
+    if not write_named_files(lines, folder or "."):
+        clear_list(entries.sparkSession, path)
 
 
 def clear_list(spark: SparkSession, path: str) -> None:
     """Leave a list file empty."""
-    replace_list(schemas.empty(spark, "entry string"), path, "entry", order_by="entry")
+    write_empty_file(spark, path)
 
 
 def append_to_list(entries: DataFrame, folder: str, column: str, order_by: str) -> None:

@@ -4,15 +4,22 @@ Paths resolve through the cluster's Hadoop configuration, exactly as they do for
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-# By default a file stream skips files whose modification time is a week behind the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FILE_STREAM_OPTIONS = {
+    # By default, files whose modification time is a week behind the newest one are skipped.
+    "maxFileAge": "36500d",
+    # A long backlog is taken in several batches, so that a stop does not lose all progress.
+    "maxBytesPerTrigger": str(2**40),
+}
 
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The file systems that tasks write to through Arrow, by Hadoop's name and by Arrow's. In an
+# object store a rename copies the data, so it must not be left to a single process.
+_ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
 
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
@@ -26,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest file name that a path pattern matches. Hadoop sorts the matches by name."""
     filesystem, location = _resolve(spark, pattern)
@@ -56,14 +68,50 @@ def create_record(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """A path as an Arrow file system, which can be sent to tasks, and a place in it."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.create(location, True).close()
+
+
+def rename_onto(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, in place of any earlier file of that name."""
+    filesystem, source = _resolve(spark, draft)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(source, hadoop.Path(path), options)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder for the length of a block."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        filesystem, location = _resolve(spark, path)
+        filesystem.delete(location, True)
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str] | None:
+    """A path as an Arrow file system, which can be sent to tasks, and a place in it.
+
+    That is offered for mounted folders, S3 and Google Cloud Storage. All others give None.
+    """
     filesystem, location = _resolve(spark, path)
     uri = filesystem.makeQualified(location).toUri()
     scheme, rest = uri.toASCIIString().split(":", 1)
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), uri.getPath()
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    if scheme in _ARROW_SCHEMES:
+        return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{rest}")
+    return None
 
 
 def _resolve(spark: SparkSession, path: str):

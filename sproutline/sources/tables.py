@@ -2,8 +2,8 @@
 
 Spark's overwrite mode deletes before it writes, so a stop in between loses the table. Here new
 content goes to a subfolder of its own, and a small numbered record in ``commits/`` then points
-readers to it. Nothing is deleted: subfolders that the newest record does not name may be left to
-a retention rule. One job at a time may write to a table.
+readers to it. Nothing is deleted; ``obsolete`` tells the operator what can go. One job at a time
+may write to a table.
 """
 
 import json
@@ -43,6 +43,17 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been committed at {self.path}")
         return f"{self.path}/{commit['data']}"
 
+    def obsolete(self) -> list[str]:
+        """The subfolders of earlier versions that the committed content does not need."""
+        commit = self._last_commit()
+
+        def is_obsolete(name: str) -> bool:
+            version = int(name.split("-")[1])
+            return version < commit.get("version", 0) and name != commit.get("receipts")
+
+        subfolders = storage.matching_paths(self.spark, f"{self.path}/{{data,receipts}}-*")
+        return [path for path in subfolders if is_obsolete(path.rpartition("/")[2])]
+
     @contextmanager
     def replacement(self) -> Iterator[str]:
         """Yield a new subfolder, which becomes the content if the block ends without an error."""

@@ -2,53 +2,96 @@
 
 import gzip
 import itertools
+import posixpath
 import uuid
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sproutline.sources import storage
 
 _GZIP_LEVEL = 3
 
 
-def write_named_files(rows: DataFrame, folder: str, compress: bool = False) -> None:
-    """Write rows of ``(target, text)`` to the files ``<folder>/<target>``.
+def write_named_files(rows: DataFrame, folder: str, compress: bool = False) -> int:
+    """Write rows of ``target, line`` to the files ``<folder>/<target>``; return how many files.
 
-    The rows of one target must be adjacent, in order and in one partition. They are streamed out
-    a batch at a time, under a hidden name that is changed once the file is complete. A reader
-    never sees half a file, and a retried task puts the same content in the same place.
+    The rows of one target must be adjacent, in order and in one partition. All files are first
+    written to a hidden folder, and only those of tasks that succeeded are then renamed. So a reader
+    never sees half a file, and a retried task or a rerun puts the same content in the same place.
     """
-    filesystem, base = storage.arrow_location(rows.sparkSession, folder)
-    filesystem.create_dir(base)
+    spark = rows.sparkSession
+    write = _write_with_arrow if storage.arrow_location(spark, folder) else _write_with_hadoop
+    storage.make_folder(spark, folder)
+    with storage.staging_folder(spark, folder) as staging:
+        return write(rows, staging, folder, compress)
+
+
+def write_empty_file(spark: SparkSession, path: str) -> None:
+    """Make a file empty, creating it if need be."""
+    location = storage.arrow_location(spark, path)
+    if location:
+        filesystem, file = location
+        filesystem.create_dir(posixpath.dirname(file))
+        filesystem.open_output_stream(file, compression=None).close()
+    else:
+        storage.create_empty(spark, path)
+
+
+def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool) -> int:
+    """Tasks stream out the files a batch at a time, and tasks of a second stage rename them."""
+    filesystem, drafts = storage.arrow_location(rows.sparkSession, staging)
+    _, destination = storage.arrow_location(rows.sparkSession, folder)
 
     def runs(batches):
         for batch in batches:
             targets = pc.run_end_encode(batch["target"])
-            offsets = [0, *targets.run_ends.to_pylist()]
-            texts = pa.ListArray.from_arrays(offsets, batch["text"])
+            texts = pa.ListArray.from_arrays([0, *targets.run_ends.to_pylist()], batch["text"])
             joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
             yield from zip(targets.values.to_pylist(), joined)
 
-    def put_in_place(draft, path):
-        try:
-            filesystem.move(draft, path)
-        except OSError:
-            # HDFS does not rename onto an existing file, but lets one be written again.
-            filesystem.copy_file(draft, path)
-            filesystem.delete_file(draft)
-
-    def write_partition(batches):
+    def write(batches):
+        attempt, targets = f"{drafts}/{uuid.uuid4().hex}", []
+        filesystem.create_dir(attempt)
         for target, chunks in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            draft = f"{base}/.{uuid.uuid4().hex}.draft"
-            with filesystem.open_output_stream(draft, compression=None) as stream:
+            with filesystem.open_output_stream(f"{attempt}/{target}", compression=None) as stream:
                 for _, chunk in chunks:
                     # Gzip members may follow one another, so each chunk is compressed on its own.
                     data = chunk.as_buffer()
                     stream.write(gzip.compress(data, _GZIP_LEVEL, mtime=0) if compress else data)
-            put_in_place(draft, f"{base}/{target}")
-        yield from ()
+            targets.append(target)
+        yield pa.record_batch({"draft": pa.array([f"{attempt}/{t}" for t in targets], pa.string())})
+
+    def rename(batches):
+        for batch in batches:
+            for draft in filesystem.get_file_info(batch["draft"].to_pylist()):
+                path = f"{destination}/{draft.base_name}"
+                renamed_by_earlier_attempt = (
+                    not draft.is_file and filesystem.get_file_info(path).is_file
+                )
+                if not renamed_by_earlier_attempt:
+                    filesystem.move(draft.path, path)
+            yield batch
+
+    texts = rows.select("target", F.concat("line", F.lit("\n")).alias("text"))
+    # Python cannot tell the end of its input from a failure of the task that feeds it. Only the
+    # output of a task that succeeded crosses a shuffle, so the renames must stand behind one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    written = texts.mapInArrow(write, "draft string").repartition(cores, "draft")
+    return written.mapInArrow(rename, "draft string").count()
+
 
-    written = rows.select("target", "text").mapInArrow(write_partition, "target string")
-    written.write.format("noop").mode("append").save()
+def _write_with_hadoop(rows: DataFrame, staging: str, folder: str, compress: bool) -> int:
+    """Spark writes a subfolder per target, and the one file of each is then renamed."""
+    ordered = rows.withColumn("place", F.monotonically_increasing_id())
+    writer = ordered.sortWithinPartitions("target", "place").select("target", "line").write
+    options = {"compression": "gzip" if compress else "none", "maxRecordsPerFile": 0}
+    writer.partitionBy("target").options(**options).text(staging)
+    drafts = storage.matching_paths(rows.sparkSession, f"{staging}/target=*/part-*")
+    for draft in drafts:
+        target = unquote(draft.split("/")[-2].removeprefix("target="))
+        storage.rename_onto(rows.sparkSession, draft, f"{folder}/{target}")
+    return len(drafts)

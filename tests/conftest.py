@@ -9,15 +9,18 @@ from tests.factory import odd_tables, write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    shared = tmp_path_factory.mktemp("shared")
     session = build_session(
         "sproutline-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.hadoop.fs.viewfs.mounttable.test.link./shared": shared.as_uri(),
             # A zone with a half-hour offset and summer time shows any dependence on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -34,6 +34,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows(table.read()) == [(0,)]
 
 
+def test_obsolete_folders_are_those_that_no_reader_needs(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.obsolete() == []
+    table.replace(spark.range(1), receipts=spark.sql("select 'a.json' as file_name"))
+    superseded = table.current()
+    table.replace(spark.range(2))
+    with table.replacement() as unfinished:
+        Path(unfinished).mkdir()
+        assert table.obsolete() == [f"file:{superseded}"]
+        assert rows(table.receipts()) == [("a.json",)]
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path), "n int").read().columns == ["n"]
     with pytest.raises(FileNotFoundError):
