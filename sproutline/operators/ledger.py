@@ -6,7 +6,7 @@ operator reduces them to distinct hours first, so that later steps are bounded b
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
@@ -16,9 +16,12 @@ from sproutline.functions.times import (
     complete_day_cutoff,
     hour_from_number,
     hour_number,
+    hour_of_day,
     hour_on,
 )
 from sproutline.operators.calendar import hour_spine
+from sproutline.operators.events import with_column_once
+from sproutline.operators.files import file_line_counts
 from sproutline.operators.parsing import parse_lines
 
 
@@ -99,6 +102,26 @@ def outage_ranges(files: DataFrame) -> DataFrame:
     )
 
 
+def hourly_volumes(
+    lines: DataFrame, days: int = 14, min_peers: int = 7, least_share: float = 0.25
+) -> DataFrame:
+    """Each landed hour's lines against the median of that time of day in the ``days`` before.
+
+    An hour ``is_thin`` if it has less than ``least_share`` of that. Hours with fewer than
+    ``min_peers`` such days to compare with have no verdict.
+    """
+    hours = _by_file_hour(file_line_counts(lines)).agg(F.sum("n_lines").alias("n_lines"))
+    earlier = (
+        Window.partitionBy(hour_of_day("archive_hour"))
+        .orderBy(hour_number("archive_hour"))
+        .rangeBetween(-24 * days, -24)
+    )
+    has_peers = F.count("*").over(earlier) >= min_peers
+    usual = F.when(has_peers, F.percentile("n_lines", 0.5).over(earlier))
+    compared = hours.withColumn("usual", usual)
+    return compared.withColumn("is_thin", F.col("n_lines") < least_share * F.col("usual"))
+
+
 def reconcile_with_files(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Per hour, what the ledger lists and what has landed, and a ``status`` for the pair."""
     entries = listed_hours(ledger).groupBy("archive_hour").agg(F.count("*").alias("n_entries"))
@@ -107,14 +130,10 @@ def reconcile_with_files(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("n_lines"), F.count("event").alias("n_events"))
     )
-    landed = (
-        files.groupBy(names.file_hour("file_name").alias("archive_hour"))
-        .agg(
-            F.count("*").alias("n_files"),
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_events").alias("n_events"),
-        )
-        .where("archive_hour is not null")
+    landed = _by_file_hour(files).agg(
+        F.count("*").alias("n_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_events").alias("n_events"),
     )
     status = (
         F.when(F.col("n_files") == 0, "not_landed")
@@ -129,6 +148,12 @@ def reconcile_with_files(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _by_file_hour(files: DataFrame) -> GroupedData:
+    """Group the hourly files by hour, parsing each name once and not once for each of its lines."""
+    named = with_column_once(files, "archive_hour", names.file_hour("file_name"))
+    return named.where("archive_hour is not null").groupBy("archive_hour")
+
+
 def _covered_hours(rows: DataFrame, hour: Column, whole_day: Column) -> DataFrame:
     ranges = rows.select(
         F.coalesce(hour, hour_on(whole_day, 0)).alias("first"),

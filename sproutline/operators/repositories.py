@@ -10,7 +10,7 @@ from sproutline.functions.periods import MONTH, WEEK
 from sproutline.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between, utc_date
 from sproutline.operators import graphs
 from sproutline.operators.events import activity, creations, dated, with_time
-from sproutline.operators.growth import base_value
+from sproutline.operators.growth import base_value, count_by_period, with_growth
 from sproutline.operators.joins import join_lookup
 from sproutline.operators.ranking import lower_median, top_per_group
 from sproutline.scratch import materialize, materialize_counted
@@ -25,6 +25,30 @@ def births(events: DataFrame) -> DataFrame:
     return identified.groupBy("repo_id").agg(F.min("created_time").alias("birth_time"))
 
 
+def growth_by_origin(events: DataFrame) -> DataFrame:
+    """Monthly growth of distinct new repositories, by how each is known to have come about.
+
+    The ``origin`` is ``created`` for one with a creation event, else ``forked`` for one made by a
+    fork event, else ``unknown``. It counts in the month of its earliest event of that kind.
+    """
+    origins = ["created", "forked", "unknown"]
+    fork_id = F.when(has_type(FORK), F.col("payload.forkee.id"))
+    sightings = dated(activity(events.withColumn("fork_id", fork_id))).selectExpr(
+        "stack(2, repo_id, if(is_creation, 'created', 'unknown'), fork_id, 'forked') as (id, kind)",
+        "event_date",
+    )
+    firsts = (
+        sightings.where("id is not null")
+        .groupBy("id")
+        .agg(*(F.expr(f"min(if(kind = '{o}', event_date, null))").alias(o) for o in origins))
+    )
+    known = firsts.select(
+        F.coalesce(*(F.when(F.isnotnull(origin), origin) for origin in origins)).alias("origin"),
+        F.coalesce(*origins).alias("event_date"),
+    )
+    return with_growth(count_by_period(known, MONTH, ["origin"]), MONTH, ["origin"])
+
+
 def push_delays(events: DataFrame, born: DataFrame) -> DataFrame:
     """Each push at or after its repository's birth, with its date and ``delay`` in seconds."""
     pushes = events.where(has_type(PUSH)).selectExpr("repo.id as repo_id", "created_at")

@@ -117,8 +117,8 @@ def late_creations(stored: DataFrame, events: DataFrame) -> DataFrame:
     The last stored day divides the two: it is still open, and its own files have been read.
     """
     last_day = stored.agg(F.max("period")).scalar()
-    later_files = events.where(names.file_day("file_name") > last_day)
-    late = creations(later_files).where(F.col("event_date") < last_day)
+    is_late = (F.col("event_date") < last_day) & (names.file_day("file_name") > last_day)
+    late = creations(events).where(is_late)
     return count_by_period(late, keys=["file_name"])
 
 
@@ -137,6 +137,19 @@ def add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def audit(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each period's stored count beside a recount, with a ``status`` for the pair."""
+    status = (
+        F.when(F.isnull("n_stored"), "not_stored")
+        .when(F.isnull("n_new"), "not_in_archive")
+        .when(F.col("n_stored") == F.col("n_new"), "equal")
+        .otherwise("different")
+    )
+    return _side_by_side(stored, counted).select(
+        "period", "n_stored", F.col("n_new").alias("n_counted"), status.alias("status")
+    )
+
+
 def reconcile_grains(daily: DataFrame, coarser: Mapping[Grain, DataFrame]) -> DataFrame:
     """Set the sums of a stored daily series beside the stored series of coarser grains."""
     days = greatest_counts(daily.dropna(subset=["period", "n"]))

@@ -63,6 +63,11 @@ def archive_outage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.outage_ranges(Dataset(spark, data_dir).lines())
 
 
+def thin_archive_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's lines against the usual number, to find files that landed but were cut short."""
+    return ledger.hourly_volumes(Dataset(spark, data_dir).lines())
+
+
 def reconcile_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger against the files, to find transfers that failed yet were recorded."""
     data = Dataset(spark, data_dir)

@@ -75,6 +75,16 @@ SELECT min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS n_hours,
     count(*) FILTER (in_whole_day) // 24 AS n_whole_days
 FROM runs GROUP BY run"""
 
+THIN_ARCHIVE_HOURS_SQL = f"""
+WITH hours AS (
+    SELECT {FILE_HOUR} AS archive_hour, count(*) AS n_lines FROM archive_lines GROUP BY 1),
+peers AS (SELECT archive_hour + to_days(unnest(range(1, 15))) AS archive_hour, n_lines FROM hours),
+compared AS (
+    SELECT archive_hour, h.n_lines, if(count(p.n_lines) >= 7, median(p.n_lines), NULL) AS usual
+    FROM hours h LEFT JOIN peers p USING (archive_hour) WHERE archive_hour IS NOT NULL
+    GROUP BY 1, 2)
+SELECT *, n_lines < 0.25 * usual AS is_thin FROM compared"""
+
 RECONCILE_LEDGER_FILES_SQL = f"""
 WITH {LINES}, {LEDGER},
 entries AS (SELECT hour, count(*) AS n FROM ledger GROUP BY 1),

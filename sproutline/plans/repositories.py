@@ -17,6 +17,11 @@ def upsert_repository_register(spark: SparkSession, data_dir: str, n_batches: in
     return register.read_register(site)
 
 
+def new_repositories_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New repositories by month as created, forked or just seen: what creation counts miss."""
+    return repositories.growth_by_origin(Dataset(spark, data_dir).events())
+
+
 def time_to_first_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of each month's new repositories, how many ever get code, and how long that takes."""
     return repositories.first_push_summary(Dataset(spark, data_dir).events())

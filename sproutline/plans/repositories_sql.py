@@ -1,6 +1,6 @@
 """The results of :mod:`sproutline.plans.repositories` in DuckDB SQL."""
 
-from sproutline.plans.common_sql import EVENTS, start_of
+from sproutline.plans.common_sql import EVENTS, growth, start_of
 
 UPSERT_REPOSITORY_REGISTER_SQL = f"""
 WITH {EVENTS}
@@ -10,6 +10,16 @@ SELECT repo.id AS repo_id,
     count(*) AS n_events
 FROM dated_events WHERE repo.id IS NOT NULL GROUP BY 1"""
 
+NEW_REPOSITORIES_BY_ORIGIN_SQL = f"""
+WITH {EVENTS},
+sightings AS (
+    SELECT repo.id AS id, 'created' AS origin, day FROM dated_creations
+    UNION ALL SELECT payload.forkee.id, 'forked', day FROM dated_events WHERE type = 'ForkEvent'
+    UNION ALL SELECT repo.id, 'unknown', day FROM dated_events),
+firsts AS (SELECT DISTINCT ON (id) * FROM sightings WHERE id IS NOT NULL ORDER BY origin, day),
+monthly AS (SELECT origin, {start_of("month")} AS period, count(*) AS n FROM firsts GROUP BY ALL)
+{growth("monthly", "1 MONTH", "origin")}"""
+
 TIME_TO_FIRST_PUSH_SQL = f"""
 WITH {EVENTS},
 births AS (

@@ -83,6 +83,12 @@ def merge_late_creations(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_late(_site_with_daily(data).series(DAY), data.events())
 
 
+def audit_stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days against a recount from the events, to decide whether to rebuild history."""
+    data = Dataset(spark, data_dir)
+    return stored.audit(data.series(DAY), count_creations(data.events()))
+
+
 def reconcile_stored_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored weeks and months agree with the sums of the stored days."""
     data = Dataset(spark, data_dir)

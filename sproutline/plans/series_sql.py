@@ -90,6 +90,13 @@ merged AS (
     FROM stored s FULL JOIN late l USING (period))
 FROM ({growth("merged")}) WHERE n_added > 0 OR period - 7 IN (SELECT period FROM late)"""
 
+AUDIT_STORED_SERIES_SQL = f"""
+WITH {EVENTS}, {STORED}
+SELECT coalesce(s.period, c.period) AS period, s.n AS n_stored, c.n AS n_counted,
+    CASE WHEN s.n IS NULL THEN 'not_stored' WHEN c.n IS NULL THEN 'not_in_archive'
+        WHEN s.n = c.n THEN 'equal' ELSE 'different' END AS status
+FROM stored s FULL JOIN {counts("creations")} c ON s.period IS NOT DISTINCT FROM c.period"""
+
 RECONCILE_STORED_GRAINS_SQL = f"""
 WITH {STORED},
 from_days AS (
