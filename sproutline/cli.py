@@ -36,6 +36,13 @@ _SITE_STREAMS = {
     "streamed_creations": arrivals.append_new_creations,
     "day_completeness": arrivals.keep_day_completeness,
 }
+# The tables that are appended to, not replaced, each with its reader.
+_APPENDED_TABLES = {
+    "streamed_creations": arrivals.streamed_creations,
+    "push_matches": first_push.first_pushes,
+    "events": lambda site: EventTable.of(site).events(),
+    "quarantine": lambda site: EventTable.of(site).quarantine(),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,7 +64,7 @@ def _present(args: argparse.Namespace) -> None:
 
 def _nightly(args: argparse.Namespace) -> None:
     """List the new hours, land them, and extend the series through yesterday."""
-    ingest.nightly(_site(args), args.run_time)
+    ingest.nightly(_site(args), args.run_time, args.download)
 
 
 def _pending(args: argparse.Namespace) -> None:
@@ -68,22 +75,22 @@ def _pending(args: argparse.Namespace) -> None:
 
 def _land(args: argparse.Namespace) -> None:
     """Land the hours on the pending list."""
-    ingest.land_pending(_site(args)).groupBy("status").count().show()
+    ingest.land_pending(_site(args), args.download).groupBy("status").count().show()
 
 
 def _repair(args: argparse.Namespace) -> None:
     """Remove repeated days and stale rates from the daily series."""
-    _deliver(maintenance.repair_series(_site(args).series(DAY)), args)
+    _correct_days(args, maintenance.repair_series)
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Fill the holes in the daily series from a dataset's events."""
-    _deliver(maintenance.backfill_holes(_site(args).series(DAY), _data(args).events()), args)
+    _correct_days(args, maintenance.backfill_holes, _data(args).events())
 
 
 def _merge_late(args: argparse.Namespace) -> None:
     """Add a dataset's late creations to the closed days of the daily series."""
-    _deliver(maintenance.merge_late(_site(args).series(DAY), _data(args).events()), args)
+    _correct_days(args, maintenance.merge_late, _data(args).events())
 
 
 def _register(args: argparse.Namespace) -> None:
@@ -93,7 +100,7 @@ def _register(args: argparse.Namespace) -> None:
 
 def _land_events(args: argparse.Namespace) -> None:
     """Land a dataset's lines in the typed event table."""
-    EventTable(_spark(args), _site(args).table_dir("events")).land(_data(args).lines())
+    EventTable.of(_site(args)).land(_data(args).lines())
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -129,6 +136,11 @@ def _export(args: argparse.Namespace) -> None:
     series.export(_site(args), _database(args), args.prefix)
 
 
+def _adopt(args: argparse.Namespace) -> None:
+    """Start the stored series from the daily table of an existing dashboard database."""
+    series.adopt(_site(args), _database(args), args.table)
+
+
 def _capture(args: argparse.Namespace) -> None:
     """Write a site as a new dataset, on which the queries run."""
     datasets.capture(_site(args), _data(args))
@@ -136,7 +148,9 @@ def _capture(args: argparse.Namespace) -> None:
 
 def _show(args: argparse.Namespace) -> None:
     """Print or save a table of a site."""
-    _deliver(_site(args).table(args.table).read(), args)
+    site = _site(args)
+    reader = _APPENDED_TABLES.get(args.table)
+    _deliver(reader(site) if reader else site.table(args.table).read(), args)
 
 
 def _obsolete(args: argparse.Namespace) -> None:
@@ -152,7 +166,9 @@ def _fetch(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query on a dataset."""
-    _deliver(catalog.all_queries()[args.name](_spark(args), args.data), args)
+    query = catalog.all_queries()[args.name]
+    options = {option.name: getattr(args, option.name) for option in catalog.options(query)}
+    _deliver(query(_spark(args), args.data, **options), args)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -163,7 +179,7 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc)
-    site, data, output, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    site, data, output, clock, web = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     site.add_argument("--root", required=True, help="the site's folder")
     site.add_argument("--source", help="folder of gzip files (default: ROOT/source)")
     site.add_argument("--landing", help="folder of landed files (default: ROOT/landing)")
@@ -173,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new folder to write the result to, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="UTC")
+    web.add_argument("--download", action="store_true", help="fetch files from the base url")
 
     parser = argparse.ArgumentParser(prog="sproutline")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -186,11 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     command("present", _present, site).add_argument(
         "--target-day", type=date.fromisoformat, default=last_complete_day(now)
     )
-    command("nightly", _nightly, site, clock)
+    command("nightly", _nightly, site, clock, web)
     command("pending", _pending, site, clock).add_argument(
         "--holes", action="store_true", help="also list the hours missed in the past"
     )
-    command("land", _land, site)
+    command("land", _land, site, web)
     command("repair", _repair, site, output)
     command("backfill", _backfill, site, data, output)
     command("merge-late", _merge_late, site, data, output)
@@ -206,14 +223,20 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, site).add_argument(
         "--prefix", default="creations_", help="what the table names start with"
     )
+    command("adopt", _adopt, site).add_argument("table")
     command("capture", _capture, site, data)
     command("show", _show, site, output).add_argument("table")
     command("obsolete", _obsolete, site).add_argument("table")
     command("fetch", _fetch, output).add_argument("table")
-    command("query", _query, data, output).add_argument(
-        "name", choices=catalog.all_queries(), metavar="NAME"
-    )
     command("list", _list)
+
+    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in catalog.all_queries().items():
+        added = queries.add_parser(name, description=_summary(query), parents=[data, output])
+        for option in catalog.options(query):
+            convert = getattr(option.annotation, "fromisoformat", option.annotation)
+            flag = "--" + option.name.replace("_", "-")
+            added.add_argument(flag, type=convert, default=option.default, help="%(default)s")
     return parser
 
 
@@ -236,6 +259,13 @@ def _database(args: argparse.Namespace) -> Database:
     return database
 
 
+def _correct_days(args: argparse.Namespace, job: Callable, *inputs: DataFrame) -> None:
+    site = _site(args)
+    changed_days = job(site.series(DAY), *inputs)
+    series.rebuild_from_days(site)
+    _deliver(changed_days, args)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

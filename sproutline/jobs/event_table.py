@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sproutline.operators.joins import join_small
 from sproutline.operators.parsing import classify_lines
+from sproutline.site import Site
 from sproutline.sources import schemas
 from sproutline.sources.tables import VersionedTable, read_appended
 
@@ -29,6 +30,10 @@ class EventTable:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def of(cls, site: Site) -> "EventTable":
+        return cls(site.spark, site.table_dir("events"))
+
     def land(self, lines: DataFrame) -> None:
         """Land whole files, given as ``line_id, file_name, line``, in place of any earlier copy.
 

@@ -13,6 +13,8 @@ from sproutline.operators.files import file_line_counts
 from sproutline.scratch import materialize
 from sproutline.site import Site
 from sproutline.sources import archive, lists
+from sproutline.sources.downloads import download_lines
+from sproutline.sources.textfiles import write_named_files
 
 
 def read_ledger(site: Site) -> DataFrame:
@@ -35,18 +37,26 @@ def plan_missing_hours(site: Site, run_time: datetime) -> DataFrame:
     return hours
 
 
-def land_pending(site: Site) -> DataFrame:
+def land_pending(site: Site, download: bool = False) -> DataFrame:
     """Decompress the pending hours into the landing zone, record them and empty the list.
 
+    The files come from the site's source folder or, with ``download``, from under its base url.
     The order makes a stop harmless. An hour reaches the ledger only after its files are stored,
     and one that was stored but not recorded is landed again, in place of the first copy.
 
     Returns each pending ``archive_hour`` with its ``status``: ``landed``, ``skipped`` if the
-    ledger already had it, or ``missing`` if the source has no file for it.
+    ledger already had it, or ``missing`` if there is no file for it.
     """
-    work = materialize(_landing_work(site), "landing-work")
-    to_land = work.where("status = 'landed'")
-    archive.copy_decompressed(to_land, site.landing_dir)
+    pending = ledger.listed_hours(lists.read_list(site.spark, site.pending_list, "url")).distinct()
+    recorded = ledger.listed_hours(read_ledger(site)).distinct().withColumn("known", F.lit(True))
+    hours = pending.join(recorded, "archive_hour", "left")
+    if download:
+        _download(site, hours.where("known is null"))
+        work = _with_status(hours, archive.list_files(site.spark, site.landing_dir))
+    else:
+        offered = archive.list_files(site.spark, site.source_dir)
+        work = _with_status(hours, offered.where(F.col("path").endswith(".gz")))
+        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
 
     url = F.when(F.col("status") == "landed", names.hour_url("archive_hour", site.base_url))
     outcome = work.select("archive_hour", "status").distinct().withColumn("ledger_url", url)
@@ -80,29 +90,31 @@ def landing_report(site: Site, outcome: DataFrame) -> DataFrame:
     )
 
 
-def nightly(site: Site, run_time: datetime) -> DataFrame:
+def nightly(site: Site, run_time: datetime, download: bool = False) -> DataFrame:
     """List the new hours, land them, and refresh the series through yesterday.
 
     A stage that fails raises, so no later one starts. Each takes its input from storage, so the
     cure for any stop is to run the job again. Returns the new daily counts.
     """
     plan_new_hours(site, run_time)
-    land_pending(site)
+    land_pending(site, download)
     return series.refresh(site, last_complete_day(run_time))
 
 
-def _landing_work(site: Site) -> DataFrame:
-    """Each pending hour with its status, once for each ``path`` that the source has for it."""
-    pending = ledger.listed_hours(lists.read_list(site.spark, site.pending_list, "url")).distinct()
-    recorded = ledger.listed_hours(read_ledger(site)).distinct().withColumn("known", F.lit(True))
-    offered = (
-        archive.list_files(site.spark, site.source_dir)
-        .where(F.col("path").endswith(".gz"))
-        .select(names.file_hour("file_name").alias("archive_hour"), "path")
+def _download(site: Site, hours: DataFrame) -> None:
+    files = hours.select(
+        names.hour_object_name("archive_hour").alias("target"),
+        names.hour_url("archive_hour", site.base_url).alias("url"),
     )
+    write_named_files(download_lines(files), site.landing_dir)
+
+
+def _with_status(hours: DataFrame, files: DataFrame) -> DataFrame:
+    """Each hour with its status, once for each ``path`` that ``files`` has for it.
+
+    The result is stored, because the lists that it comes from are about to change.
+    """
+    paths = files.select(names.file_hour("file_name").alias("archive_hour"), "path")
     status = F.when(F.col("known"), "skipped").when(F.isnull("path"), "missing").otherwise("landed")
-    return (
-        pending.join(recorded, "archive_hour", "left")
-        .join(offered, "archive_hour", "left")
-        .select("archive_hour", "path", status.alias("status"))
-    )
+    work = hours.join(paths, "archive_hour", "left").withColumn("status", status)
+    return materialize(work, "landing-work")

@@ -1,6 +1,6 @@
 """Corrections to the stored daily series. Each job returns the days that it changed.
 
-The weekly and monthly series follow at the next refresh, which rebuilds them from the days.
+Afterwards, :func:`sproutline.jobs.series.rebuild_from_days` brings the weeks and months in line.
 """
 
 from pyspark.sql import DataFrame

@@ -1,6 +1,7 @@
 """The register: one stored record per repository, kept up to date batch by batch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sproutline.operators.joins import join_small
 from sproutline.operators.repositories import (
@@ -20,7 +21,7 @@ def merge_batch(site: Site, events: DataFrame) -> None:
     """
     register = _table(site)
     merged_files = register.receipts()
-    entries, spread_by = register_entries(events), ["repo_id", "first_seen"]
+    entries, spread_by = register_entries(events), ["repo_id", F.spark_partition_id()]
     unseen = join_small(entries, merged_files, ["file_name"], spread_by, "left_anti")
     records = combine_register_entries(register.read().unionByName(unseen.drop("file_name")))
     register.replace(records, receipts=merged_files.union(events.select("file_name")).distinct())

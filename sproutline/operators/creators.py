@@ -110,7 +110,7 @@ def bursts(
         .where(F.col("n_creations") >= min_repos)
     )
     return (
-        join_lookup(made, long_runs, ["actor_id", "slot"], spread_by=["repo_id", "created_time"])
+        join_lookup(made, long_runs, ["actor_id", "slot"], ["repo_id", F.spark_partition_id()])
         .groupBy("actor_id", "first_time", "last_time")
         .agg(F.count_distinct("repo_id").alias("n_repos"))
         .where(F.col("n_repos") >= min_repos)

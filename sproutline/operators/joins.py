@@ -6,7 +6,7 @@ join. ``how`` may be inner, left, left_semi or left_anti.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is worth spreading over several tasks.
@@ -21,17 +21,17 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     n_rows: int | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join to a lookup of any size, salting the hot keys.
 
-    A counting pass over the key columns finds those keys. Their rows are salted with a hash of
-    the ``spread_by`` columns, and their lookup rows are repeated once per salt. The salt depends
-    on the data alone, so a retried task sends every row where it went before. A caller who knows
-    a bound ``n_rows`` on the rows saves the counting pass when no key can be hot.
+    A counting pass over the key columns finds those keys; a known bound ``n_rows`` saves it when
+    no key can be hot. Their rows are salted with a hash of ``spread_by``, and their lookup rows
+    are repeated once per salt. Where rows may be exact copies, ``spread_by`` should include the
+    partition id. Unlike a random salt, that sends a retried task's rows where they went before.
     """
     if n_rows is not None and n_rows <= hot_key_rows:
         return rows.join(lookup, list(keys), how)
@@ -59,7 +59,7 @@ def join_small(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:

@@ -56,7 +56,7 @@ def push_delays(events: DataFrame, born: DataFrame) -> DataFrame:
         pushes.where("repo_id is not null"),
         born.select("repo_id", "birth_time"),
         ["repo_id"],
-        spread_by=["created_at"],
+        spread_by=["created_at", F.spark_partition_id()],
     )
     delay = seconds_between("birth_time", "created_time").alias("delay")
     return with_time(matched).select("repo_id", "event_date", delay).where("delay >= 0")

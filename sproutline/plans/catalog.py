@@ -50,6 +50,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def options(query: Query) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the dataset. Each has a type and a default."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the dataset's tables for what a query returns by default, if there is any."""
     module_name = f"{query.__module__}_sql"

@@ -60,7 +60,4 @@ class Dataset:
 
     def series(self, grain: Grain) -> DataFrame:
         """A stored series as ``period, n, growth_rate``, with any repeated periods."""
-        period, count, rate = schemas.LEGACY_COLUMNS[grain.name]
-        return self.table(SERIES_TABLES[grain.name]).selectExpr(
-            f"cast({period} as date) as period", f"{count} as n", f"{rate} as growth_rate"
-        )
+        return schemas.from_legacy_columns(self.table(SERIES_TABLES[grain.name]), grain.name)

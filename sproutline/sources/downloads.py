@@ -1,0 +1,43 @@
+"""Reading gzip files straight from their urls."""
+
+import gzip
+import urllib.error
+import urllib.request
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# The publisher's server, not the cluster, is what limits a download.
+CONNECTIONS = 16
+
+_TIMEOUT_SECONDS = 120
+_BATCH_BYTES = 2**23
+
+
+def download_lines(files: DataFrame, connections: int = CONNECTIONS) -> DataFrame:
+    """For rows of ``target, url``, the decompressed lines of each file as ``target, line``.
+
+    Tasks stream the files, so each file's lines are adjacent, in order and in one partition. A
+    file that does not exist gives no rows. Any other fault, such as a cut-off transfer, fails the
+    task, which Spark then tries again.
+    """
+
+    def batches_of(url):
+        try:
+            response = urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS)
+        except urllib.error.URLError as error:
+            if getattr(error, "code", None) == 404 or isinstance(error.reason, FileNotFoundError):
+                return
+            raise
+        with response, gzip.open(response) as text:
+            while lines := text.readlines(_BATCH_BYTES):
+                yield [line.removesuffix(b"\n") for line in lines]
+
+    def download(batches):
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for lines in batches_of(file["url"]):
+                yield pa.record_batch({"target": [file["target"]] * len(lines), "line": lines})
+
+    spread = files.select("target", "url").repartition(connections, "url")
+    raw = spread.mapInArrow(download, "target string, line binary")
+    return raw.selectExpr("target", "cast(line as string) as line")

@@ -45,3 +45,9 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nothing = spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row")
     return nothing.select("row.*").limit(0)
+
+
+def from_legacy_columns(series: DataFrame, grain_name: str) -> DataFrame:
+    """A series with the dashboard's column names as ``period, n, growth_rate``."""
+    period, count, rate = LEGACY_COLUMNS[grain_name]
+    return series.selectExpr(f"{period}::date as period", f"{count} as n", f"{rate} as growth_rate")

@@ -4,6 +4,9 @@ The archive delivers events weeks late, so these streams set no watermark and dr
 state holds totals, and each batch writes totals, so a batch that is replayed doubles nothing.
 """
 
+from collections.abc import Callable, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,7 +75,8 @@ def keep_distinct_hourly_counts(
     in the state. Creations without an id cannot be recognized, and all count.
     """
     found = dated(creations(events)).select("id", "created_time")
-    distinct = found.where("id is not null").dropDuplicates().union(found.where("id is null"))
+    identified = _without_nearby_copies(found.where("id is not null")).dropDuplicates()
+    distinct = identified.union(found.where("id is null"))
     hour = hour_start("created_time").alias("event_hour")
     counts = distinct.groupBy(hour).agg(F.count("*").alias("n"))
     return _keep(site, "hourly_counts", counts, every, LARGE_STATE)
@@ -93,7 +97,28 @@ def keep_growth_series(site: Site, lines: DataFrame, every: str | None = None) -
     return run_stream(site, "growth_series", writer, every, CALENDAR_STATE)
 
 
-def _keep(site, name, totals, every, state, finish=lambda rows: rows) -> StreamingQuery:
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch of a task's rows.
+
+    Deduplication of a stream has no such step of its own before the shuffle, and would send
+    every copy of a much-repeated event to one task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def _keep(
+    site: Site,
+    name: str,
+    totals: DataFrame,
+    every: str | None,
+    state: Mapping[str, object],
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> StreamingQuery:
     """After each batch, replace a table with ``finish`` of all totals so far."""
 
     def replace(all_totals: DataFrame, _batch_id: int) -> None:

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 
@@ -60,12 +61,20 @@ def test_captured_lists_and_series_can_be_queried(installed, capsys, name, shown
     assert shown in capsys.readouterr().out
 
 
-def test_export_fills_the_dashboard_tables(spark, installed, capsys):
+def test_a_query_takes_its_parameters_as_options(installed, capsys):
+    options = ["--target-day", "2019-01-09", "--landing", "s3a://files"]
+    main(["query", "pending_day_globs", "--data", installed[1], *options])
+    globs = re.findall(r"s3a:[^|]*", capsys.readouterr().out)
+    assert globs == ["s3a://files/2019-01-08*", "s3a://files/2019-01-09*"]
+
+
+def test_exported_tables_can_be_fetched_and_adopted(spark, installed, site, capsys):
     database = Database.in_memory(spark)
     with session_settings(spark, {"spark.sproutline.jdbc.url": database.url}):
         main(["export", "--root", installed[0].root, "--prefix", "repos_"])
         main(["fetch", "repos_monthly"])
-    assert rows(database.read("repos_daily")) == SERIES
+        main(["adopt", "repos_daily", "--root", site.root])
+    assert rows(database.read("repos_daily")) == rows(site.series(DAY).read()) == SERIES
     assert "month_created_at_1" in capsys.readouterr().out
 
 
@@ -77,12 +86,14 @@ def test_maintenance_leaves_a_sound_series_alone(installed):
     assert rows(site.series(DAY).read()) == SERIES
 
 
-def test_derived_tables_are_built_from_a_dataset(spark, installed):
+def test_derived_tables_are_built_from_a_dataset(installed, capsys):
     site, data = installed
     for command in ("register", "land-events"):
         main([command, "--root", site.root, "--data", data])
     assert rows(site.table("repositories").read(), "repo_id", "n_events") == [(1, 2), (2, 3)]
-    assert EventTable(spark, site.table_dir("events")).events().count() == 5
+    assert EventTable.of(site).events().count() == 5
+    main(["show", "quarantine", "--root", site.root])
+    assert "|malformed|" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

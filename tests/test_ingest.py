@@ -1,3 +1,5 @@
+import dataclasses
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 
@@ -74,14 +76,36 @@ def test_landing_stores_lines_unchanged_and_records_only_successes(site):
     assert pending_list(site) == []
 
 
-def test_a_cut_off_download_is_neither_landed_nor_recorded(site):
+def serving_its_source(site):
+    """The site with its source folder as its base url."""
+    return dataclasses.replace(site, base_url=f"{Path(site.source_dir).as_uri()}/")
+
+
+def test_downloaded_files_land_byte_for_byte(site):
+    site = serving_its_source(site)
+    # Made-up lines: several batches of them, then a carriage return and bytes that are no UTF-8.
+    content = b"".join(b"%d %s\n" % (n, b"x" * 999) for n in range(20_000)) + b"\n\r\xff\n"
+    Path(site.source_dir).mkdir(parents=True)
+    Path(site.source_dir, "2019-01-01-1.json.gz").write_bytes(gzip.compress(content))
+    set_pending(site, [url("2019-01-01-1"), url("2019-01-01-2")])
+
+    outcome = ingest.land_pending(site, download=True)
+
+    assert [status for _, status, _ in rows(outcome)] == ["landed", "missing"]
+    assert Path(site.landing_dir, "2019-01-01-1.json").read_bytes() == content
+    assert rows(ingest.read_ledger(site)) == [(f"{site.base_url}2019-01-01-1.json.gz",)]
+
+
+@pytest.mark.parametrize("download", [False, True])
+def test_a_cut_off_file_is_neither_landed_nor_recorded(site, download):
+    site = serving_its_source(site)
     write_files(site.source_dir, {"2019-01-01-1.json.gz": map(str, range(50_000))})
-    download = Path(site.source_dir) / "2019-01-01-1.json.gz"
-    download.write_bytes(download.read_bytes()[:-500])
+    file = Path(site.source_dir) / "2019-01-01-1.json.gz"
+    file.write_bytes(file.read_bytes()[:-500])
     set_pending(site, [url("2019-01-01-1")])
 
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ingest.land_pending(site)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|EOFError"):
+        ingest.land_pending(site, download)
 
     assert read_files(site.landing_dir) == {}
     assert rows(ingest.read_ledger(site)) == []

@@ -19,7 +19,7 @@ SHUFFLE_ONLY = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.
 @pytest.fixture
 def skewed(spark):
     key = "case when id < 1500 then 7 when id < 2000 then null else id end as key"
-    return spark.range(3000).selectExpr(key, "id")
+    return spark.range(0, 3000, numPartitions=60).selectExpr(key, "id")
 
 
 @pytest.fixture
@@ -35,9 +35,11 @@ def test_spread_joins_equal_the_plain_join(skewed, lookup, how):
         assert rows(join_small(skewed, lookup, ["key"], ["id"], how, limit)) == expected
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, lookup):
+@pytest.mark.parametrize("are_copies", [False, True])
+def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, lookup, are_copies):
+    spread_by = [F.spark_partition_id() if are_copies else "id"]
     with session_settings(spark, SHUFFLE_ONLY):
-        joined = join_lookup(skewed, lookup, ["key"], ["id"], "left", hot_key_rows=100)
+        joined = join_lookup(skewed, lookup, ["key"], spread_by, "left", hot_key_rows=100)
         placed = rows(joined.select(F.spark_partition_id(), "value"))
     per_task = Counter(task for task, _ in placed)
     assert max(per_task.values()) < 3000 / 4

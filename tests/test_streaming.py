@@ -85,6 +85,14 @@ def test_late_events_never_move_a_running_headline_back(site):
         query.stop()
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(site):
+    copies = [creation(datetime(2019, 1, 1, 5, 30), id="1")] * 30_000
+    query = series.keep_distinct_hourly_counts(site, deliver(site, "archive_events", 0, copies))
+    assert rows(table_reader("hourly_counts")(site)) == [(datetime(2019, 1, 1, 5), 1)]
+    (state,) = [op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_push_moves_a_match_earlier_across_the_hour(site):
     def push(hour, minute, second=0, repo=1):
         return event(datetime(2019, 1, 1, hour, minute, second), repo=repo)
