@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.events import PUSH, declares_bot, has_type
-from sproutline.functions.times import hour_number
+from sproutline.functions.times import hour_number, hour_of_day
 from sproutline.models.logistic import fit_probability
 from sproutline.operators.events import activity, creations, dated
 from sproutline.operators.growth import count_by_period, with_growth
@@ -88,11 +88,15 @@ def _profiles(events: DataFrame) -> DataFrame:
     }
     login = F.when(F.col("is_creation"), F.col("actor_login"))
     marks = {"has_bot_login": declares_bot(login), "has_numbered_login": login.rlike(r"\d{3}")}
+    # Only creations are told apart by hour, so all else shrinks to one row per account and task.
+    creating_hour = F.when(F.col("is_creation"), hour_number("created_time"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("created_time"))
     hours = (
         dated(activity(events))
         .where("actor_id is not null")
-        .groupBy("actor_id", hour_number("created_time").alias("hour"))
+        .groupBy("actor_id", creating_hour)
         .agg(
+            F.bit_or(hour_bit).alias("hours_of_day"),
             *(count.alias(name) for name, count in counts.items()),
             *((F.count_if(mark) > 0).alias(name) for name, mark in marks.items()),
         )
@@ -102,6 +106,6 @@ def _profiles(events: DataFrame) -> DataFrame:
         *(F.bool_or(name).alias(name) for name in marks),
         F.max("n_creations").alias("peak_per_hour"),
         F.count_if(F.col("n_creations") > 0).alias("n_creating_hours"),
-        F.expr("bit_or(shiftleft(1, cast(pmod(hour, 24) as int))) as hours_of_day"),
+        F.bit_or("hours_of_day").alias("hours_of_day"),
     )
     return accounts.where("n_creations > 0")

@@ -102,6 +102,7 @@ BAD_TIMES = [
 ]
 
 _ODD_FILE_NAMES = [
+    "",
     "retry.json",
     "_hidden.json",
     ".dotted.json",
