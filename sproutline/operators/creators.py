@@ -12,7 +12,7 @@ from sproutline.operators.events import creations, dated
 from sproutline.operators.growth import base_value, count_by_period, with_growth
 from sproutline.operators.joins import join_lookup
 from sproutline.operators.ranking import top_per_group
-from sproutline.scratch import materialize
+from sproutline.scratch import materialize_counted
 
 BURST_GAP_SECONDS = 600
 BURST_REPOSITORIES = 5
@@ -86,7 +86,8 @@ def bursts(
     """
     slot = F.floor(F.unix_seconds("created_time") / gap_seconds).alias("slot")
     identified = dated(creations(events)).where("actor_id is not null and repo_id is not null")
-    made = materialize(identified.select("actor_id", slot, "repo_id", "created_time"), "creations")
+    distinct = identified.select("actor_id", slot, "repo_id", "created_time").distinct()
+    made, n_made = materialize_counted(distinct, "creations")
 
     by_slot = Window.partitionBy("actor_id").orderBy("slot")
     pause = F.unix_seconds("first_time") - F.unix_seconds(F.lag("last_time").over(by_slot))
@@ -109,8 +110,9 @@ def bursts(
         )
         .where(F.col("n_creations") >= min_repos)
     )
+    spread_by = ["repo_id", "created_time"]
     return (
-        join_lookup(made, long_runs, ["actor_id", "slot"], ["repo_id", F.spark_partition_id()])
+        join_lookup(made, long_runs, ["actor_id", "slot"], spread_by, n_rows=n_made)
         .groupBy("actor_id", "first_time", "last_time")
         .agg(F.count_distinct("repo_id").alias("n_repos"))
         .where(F.col("n_repos") >= min_repos)

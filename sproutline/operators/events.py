@@ -74,8 +74,8 @@ def deduplicate(events: DataFrame) -> DataFrame:
     """Keep one whole record per id, with its ``created_time`` and ``n_copies``.
 
     The earliest record wins, then the smallest file name, then the smallest type. Records without
-    an id are never merged, and bypass the shuffle. This is an aggregate, not a window, so each
-    task sends on a single copy of an id however often it is repeated.
+    an id are never merged, only packed evenly. This is an aggregate, not a window, so each task
+    sends on a single copy of an id however often it is repeated.
     """
     timed = with_time(events).drop("event_date")
     preference = F.struct(
@@ -89,4 +89,4 @@ def deduplicate(events: DataFrame) -> DataFrame:
         .select("id", "kept.*", "n_copies")
     )
     anonymous = timed.where("id is null").withColumn("n_copies", F.lit(1).cast("bigint"))
-    return identified.unionByName(anonymous)
+    return identified.unionByName(anonymous.hint("rebalance"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.scratch import materialize
+from sproutline.session import core_count
 
 # The limits of a part's length: about 30 MB and 600 MB of typical events.
 MIN_PART_LINES = 50_000
@@ -30,7 +31,7 @@ def arrange_in_parts(
     """
     lengths = lines.groupBy("file_name").count()
     longest, total = lengths.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    fair_share = total // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    fair_share = total // (4 * core_count(lines.sparkSession))
     part_lines = part_lines or min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
     if longest <= part_lines:
         part, parted = ["file_name"], lines.withColumn("part_start", F.lit(0).cast("bigint"))

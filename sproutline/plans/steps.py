@@ -20,8 +20,7 @@ from sproutline.operators.growth import count_creations, creation_growth, with_b
 from sproutline.operators.parsing import counting_view
 from sproutline.plans.defaults import LANDING_URL, RUN_TIME, TARGET_DAY, scratch_site
 from sproutline.site import BASE_URL
-from sproutline.sources import archive, lists
-from sproutline.sources.database import Database
+from sproutline.sources import archive, lists, schemas, tables
 from sproutline.sources.dataset import Dataset
 
 # Choosing events
@@ -233,12 +232,11 @@ def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the months counted from the events to the stored ones in a database table."""
-    data = Dataset(spark, data_dir)
-    database = Database.from_settings(spark) or Database.in_memory(spark)
-    database.replace(data.series(MONTH), "monthly_runs")
-    database.append(creation_growth(data.events(), MONTH), "monthly_runs")
-    return database.read("monthly_runs")
+    """Append the months counted from the events to the stored ones, keeping both."""
+    data, folder = Dataset(spark, data_dir), scratch_site(spark).table_dir("monthly_runs")
+    tables.append(data.series(MONTH), folder)
+    tables.append(creation_growth(data.events(), MONTH), folder)
+    return tables.read_appended(spark, folder, schemas.SERIES)
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

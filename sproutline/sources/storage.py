@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from sproutline.session import core_count
+
 FILE_STREAM_OPTIONS = {
     # By default, files whose modification time is a week behind the newest one are skipped.
     "maxFileAge": "36500d",
@@ -24,8 +26,7 @@ _ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings under which Spark looks up many paths with one task per core, not per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}
 
 
 def exists(spark: SparkSession, path: str) -> bool:

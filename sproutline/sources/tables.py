@@ -21,6 +21,11 @@ from sproutline.sources import schemas, storage
 _RECEIPTS = "file_name string"
 
 
+def append(rows: DataFrame, folder: str) -> None:
+    """Add rows to a plain Parquet table, which is created if it does not exist."""
+    rows.write.mode("append").parquet(folder)
+
+
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A plain Parquet table that is only ever appended to; empty before the first append."""
     if not storage.exists(spark, folder):

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.session import core_count
 from sproutline.sources import storage
 
 _GZIP_LEVEL = 3
@@ -79,7 +80,7 @@ def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool
     texts = rows.select("target", F.concat("line", F.lit("\n")).alias("text"))
     # Python cannot tell the end of its input from a failure of the task that feeds it. Only the
     # output of a task that succeeded crosses a shuffle, so the renames must stand behind one.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     written = texts.mapInArrow(write, "draft string").repartition(cores, "draft")
     return written.mapInArrow(rename, "draft string").count()
 

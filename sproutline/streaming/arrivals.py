@@ -24,7 +24,8 @@ def append_new_creations(site: Site, every: str | None = None) -> StreamingQuery
     """
     lines = archive.stream_lines(site.spark, site.landing_dir)
     found = line_creations(lines, schemas.IDENTIFIED)
-    rows = found.selectExpr("id", "created_time", "repo.id as repo_id")
+    # Without rebalancing, every input split would leave a tiny file of its own.
+    rows = found.selectExpr("id", "created_time", "repo.id as repo_id").hint("rebalance")
     writer = rows.writeStream.format("parquet").option("path", site.table_dir("streamed_creations"))
     return run_stream(site, "streamed_creations", writer, every)
 

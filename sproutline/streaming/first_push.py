@@ -13,7 +13,7 @@ from sproutline.functions.events import PUSH, has_type
 from sproutline.functions.times import HOUR_SECONDS, hour_number, seconds_between
 from sproutline.operators.events import activity, dated
 from sproutline.site import Site
-from sproutline.sources.tables import read_appended
+from sproutline.sources.tables import append, read_appended
 from sproutline.streaming.runner import LARGE_STATE, run_stream
 
 _MATCHES = "repo_id bigint, created_time timestamp, push_time timestamp"
@@ -37,10 +37,10 @@ def match_first_pushes(site: Site, events: DataFrame, every: str | None = None)
         F.expr("min(if(hours_back = 1, second, null)) as push_of_next_hour"),
     )
 
-    def append(changed_hours: DataFrame, _batch_id: int) -> None:
-        _matches(changed_hours).write.mode("append").parquet(site.table_dir("push_matches"))
+    def record(changed_hours: DataFrame, _batch_id: int) -> None:
+        append(_matches(changed_hours), site.table_dir("push_matches"))
 
-    writer = hours.writeStream.outputMode("update").foreachBatch(append)
+    writer = hours.writeStream.outputMode("update").foreachBatch(record)
     return run_stream(site, "push_matches", writer, every, LARGE_STATE)
 
 
