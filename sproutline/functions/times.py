@@ -23,6 +23,15 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp"))
 
 
+def may_fall_between(text: Column, first_day: date, last_day: date) -> Column:
+    """A cheap test that is true for every time text whose UTC date lies in the span.
+
+    It compares text, so a Parquet scan can skip by it. An offset moves a date by at most a day.
+    """
+    day = timedelta(days=1)
+    return (text >= str(first_day - day)) & (text < str(last_day + 2 * day))
+
+
 def written_date(text: Column) -> Column:
     """The date as the sender wrote it, whatever time or offset follows."""
     return F.regexp_extract(text, rf"\A({DATE_PATTERN})(?:[T ]|\z)", 1).try_cast("date")

@@ -1,6 +1,6 @@
 """Growth of creations and other activity, cut and compared in different ways."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,14 @@ from sproutline.functions.periods import (
     YEAR,
     growth_rate,
 )
-from sproutline.functions.times import hour_number, hour_of_day, hour_start, utc_date, written_date
+from sproutline.functions.times import (
+    hour_number,
+    hour_of_day,
+    hour_start,
+    may_fall_between,
+    utc_date,
+    written_date,
+)
 from sproutline.operators.calendar import fill_calendar
 from sproutline.operators.events import activity, creations, dated, with_time
 from sproutline.operators.growth import count_by_period, growth_at_grains, value_before, with_growth
@@ -93,8 +100,12 @@ def policy_effect(events: DataFrame, month: date) -> DataFrame:
     months = [_months_before(month, distance) for distance in (13, 12, 1, 0)]
     count_names = [f"n_{_MONTH_NAMES[m.month - 1]}_{m.year}" for m in months]
     period = MONTH.start(F.col("event_date"))
+    near_old, near_new = (
+        may_fall_between(F.col("created_at"), first, second + timedelta(days=30))
+        for first, second in (months[:2], months[2:])
+    )
     counts = (
-        creations(events)
+        creations(events.where(near_old | near_new))
         .where("public")
         .groupBy(F.expr("if(org_id is null, 'personal', 'organization')").alias("owner"))
         .agg(*(F.count_if(period == m).alias(name) for m, name in zip(months, count_names)))

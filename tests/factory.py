@@ -160,12 +160,13 @@ def odd_tables(seed=0, n_events=2500):
     days = [date(2018, 10, 1) + timedelta(days=n) for n in range(128) if rng.random() < 0.85]
     days += [day - timedelta(days=364) for day in days[50:90]] + [date(2016, 2, 29)]
     events = [_odd_event(rng, days) for _ in range(n_events)]
-    events += _bursts() + _fork_circles() + rng.sample(events, n_events // 20)
+    events += _bursts() + _boundaries() + _fork_circles() + rng.sample(events, n_events // 20)
 
     ordinary = [(e["file_name"], _json_line(rng, e)) for e in rng.sample(events, n_events // 5)]
     homes = ["2019-01-05-3.json", "2019-01-05-03.json", "2018-11-20.json"]
     named = ordinary + [(name, line) for name in homes for line in ODD_LINES]
     named += [(name, _CREATION) for name in _ODD_FILE_NAMES] + [("2018-12-02-5.json", "cut {")]
+    named += _margin_lines() + _thinning_files()
     rng.shuffle(named)
     line_ids = sorted(rng.sample(range(-(2**61), 2**61), len(named)))
 
@@ -175,13 +176,14 @@ def odd_tables(seed=0, n_events=2500):
     pending = [_odd_url(rng, hour) for hour in hours if "2019-01-02" < hour < "2019-01-09"]
     todo = ["a/2019-01-0*", " b/2019-01-0*\t", "2019-01-05*", "*-1*.json", "", " ", "c/", "re?ry*"]
     todo += ["2018_11*", "2018%", "RETRY.json", "*[x]{y}*", "_hidden.json", "1999*", "*\\*"]
+    last_stored = date(2018, 12, 27)
     return {
         "archive_events": events,
         "archive_lines": [(number, *row) for number, row in zip(line_ids, named)],
         "saved_urls": list(enumerate(ledger)),
         "coming_urls": list(enumerate(pending + pending[:9])),
         "todo_paths": list(enumerate(todo)),
-        "stored_daily": _odd_series(rng, [d for d in days if d < date(2018, 12, 28)]),
+        "stored_daily": _odd_series(rng, [d for d in days if d < last_stored] + [last_stored]),
         "stored_weekly": _odd_series(rng, _times(days[::5]), counts=[None, 0, 4, 90]),
         "stored_monthly": _odd_series(rng, _times(days[::20])),
     }
@@ -238,6 +240,27 @@ def _bursts():
     ]
 
 
+def _boundaries():
+    """Waits at and just past an hour and a day, bulk without an account, and a tie in an id."""
+    born = datetime(2018, 11, 15, 12)
+    records = [creation(born)] * 6 + [event(born, kind, id="tied") for kind in (None, "WatchEvent")]
+    for repo, wait in enumerate([3600, 3601, 86400, 86401, 30 * 86400, 30 * 86400 + 1], start=3000):
+        records += [creation(born, repo=repo), event(born + timedelta(seconds=wait), repo=repo)]
+    return records
+
+
+def _margin_lines():
+    """A creation inside the window of a refresh, in files one and two days outside it."""
+    days = ["2018-12-25", "2018-12-26", "2019-02-03", "2019-02-04"]
+    return [(f"{day}-7.json", creation_line("2019-01-20T00:00:00Z")) for day in days]
+
+
+def _thinning_files():
+    """One time of day whose files hold eight lines for a week, then two, then one."""
+    sizes = enumerate([8] * 7 + [2, 1], start=10)
+    return [(f"2018-10-{day}-15.json", "{}") for day, size in sizes for _ in range(size)]
+
+
 def _fork_circles():
     links = [(2001, 2002), (2002, 2003), (2003, 2001), (2003, 2004), (2005, 2005)]
     return [event(None, "ForkEvent", repo=a, payload={"forkee": {"id": b}}) for a, b in links]

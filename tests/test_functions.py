@@ -46,6 +46,19 @@ def test_utc_date_rounds_down_on_both_sides_of_1970(check):
     )
 
 
+def test_the_text_test_for_a_span_allows_for_offsets(check):
+    check(
+        lambda text: times.may_fall_between(text, date(2019, 1, 1), date(2019, 1, 31)),
+        "string",
+        {
+            "2018-12-30T23:59:59-18:00": False,
+            "2018-12-31T06:00:00-18:00": True,
+            "2019-02-01T17:59:59+18:00": True,
+            "2019-02-02T00:00:00+18:00": False,
+        },
+    )
+
+
 def test_written_date_ignores_the_offset(check):
     day = date(2012, 1, 31)
     cases = {"2012-01-31T23:30:00-08:00": day, "2012-01-31 junk": day, "2012-01-31": day}

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sproutline.operators.parsing import classify_lines, counting_view, line_creations, line_events
-from sproutline.operators.quality import field_types
+from sproutline.operators.quality import field_types, first_events, payload_shapes
 from sproutline.sources import schemas
 from tests.compare import rows
 from tests.factory import ODD_LINES, lines_frame
@@ -88,6 +88,17 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
     assert kept == [("dated", date(2019, 1, 6), 5, 1)]
 
 
+def test_a_key_that_an_object_repeats_counts_once(spark):
+    lines = lines_frame(spark, {"a.json": ['{"payload":{"b":1,"a":{"x":1,"x":2},"b":2}}']})
+    assert rows(payload_shapes(lines)) == [("a,b", 1, 1)]
+    assert rows(field_types(lines), "field_name", "n") == [("a", 1), ("b", 1), ("payload", 1)]
+
+
+def test_the_first_events_are_found_behind_any_amount_of_junk(spark):
+    lines = lines_frame(spark, {"a.json": ["{}"] + ["junk"] * 500 + ["{}"] * 5})
+    assert rows(first_events(lines, 3), "line_id") == [(0,), (501,), (502,)]
+
+
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
 JSON_TYPES |= {dict: "object", type(None): "null"}
 TEXT = st.text('{["\\: ts1é😀', max_size=6)

@@ -65,6 +65,17 @@ def test_a_bad_mode_or_a_missing_day_is_refused_before_any_write(site, mode):
     assert not Path(site.root).exists()
 
 
+@pytest.mark.parametrize(
+    ("stored", "target", "expected"),
+    [([3, 21], 24, [21, 22, 23, 24]), ([22, 24, 28], 24, [24]), ([28], 13, [12, 13])],
+)
+def test_the_todo_list_starts_at_the_last_day_not_after_the_target(site, stored, target, expected):
+    daily_table(site, [(date(2011, 2, day), 1, 0.0) for day in stored] + [(None, 1, 0.0)])
+    series.plan_refresh(site, date(2011, 2, target))
+    patterns = [f"{site.landing_dir}/2011-02-{day}*" for day in expected]
+    assert Path(site.todo_list).read_text().splitlines() == patterns
+
+
 def test_a_refresh_opens_only_the_files_near_its_window(site):
     daily_table(site, [(january(1), 4, None), (january(8), 1, None), (None, 2, None)])
     near = {"2019-01-07-23.json": [creation_line("2019-01-08T00:00:01Z")] * 6}
