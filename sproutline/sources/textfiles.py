@@ -45,7 +45,7 @@ def write_empty_file(spark: SparkSession, path: str) -> None:
 def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool) -> int:
     """Tasks stream out the files a batch at a time, and tasks of a second stage rename them."""
     filesystem, drafts = storage.arrow_location(rows.sparkSession, staging)
-    _, destination = storage.arrow_location(rows.sparkSession, folder)
+    _, final = storage.arrow_location(rows.sparkSession, folder)
 
     def runs(batches):
         for batch in batches:
@@ -64,25 +64,29 @@ def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool
                     data = chunk.as_buffer()
                     stream.write(gzip.compress(data, _GZIP_LEVEL, mtime=0) if compress else data)
             targets.append(target)
-        yield pa.record_batch({"draft": pa.array([f"{attempt}/{t}" for t in targets], pa.string())})
+        if targets:
+            yield pa.record_batch({"attempt": [attempt] * len(targets), "target": targets})
 
     def rename(batches):
         for batch in batches:
-            for draft in filesystem.get_file_info(batch["draft"].to_pylist()):
-                path = f"{destination}/{draft.base_name}"
-                renamed_by_earlier_attempt = (
-                    not draft.is_file and filesystem.get_file_info(path).is_file
-                )
-                if not renamed_by_earlier_attempt:
-                    filesystem.move(draft.path, path)
+            for file in batch.to_pylist():
+                draft, path = (f"{place}/{file['target']}" for place in (file["attempt"], final))
+                try:
+                    filesystem.move(draft, path)
+                except OSError:
+                    # Harmless only if an earlier attempt of this task has made the same move.
+                    old, new = filesystem.get_file_info([draft, path])
+                    if old.is_file or not new.is_file:
+                        raise
             yield batch
 
     texts = rows.select("target", F.concat("line", F.lit("\n")).alias("text"))
+    written = texts.mapInArrow(write, "attempt string, target string")
     # Python cannot tell the end of its input from a failure of the task that feeds it. Only the
-    # output of a task that succeeded crosses a shuffle, so the renames must stand behind one.
-    cores = core_count(rows.sparkSession)
-    written = texts.mapInArrow(write, "draft string").repartition(cores, "draft")
-    return written.mapInArrow(rename, "draft string").count()
+    # output of a task that succeeded crosses a shuffle, so the renames stand behind one. Its key
+    # is the target, which stays the same when a lost task's files are written again.
+    succeeded = written.repartition(core_count(rows.sparkSession), "target")
+    return succeeded.mapInArrow(rename, written.schema).count()
 
 
 def _write_with_hadoop(rows: DataFrame, staging: str, folder: str, compress: bool) -> int:
