@@ -232,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in catalog.all_queries().items():
-        added = queries.add_parser(name, description=_summary(query), parents=[data, output])
+        added = queries.add_parser(name, description=query.__doc__, parents=[data, output])
         for option in catalog.options(query):
             convert = getattr(option.annotation, "fromisoformat", option.annotation)
             flag = "--" + option.name.replace("_", "-")

@@ -7,25 +7,44 @@ from sproutline.sources.dataset import Dataset
 
 
 def top_creators_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most prolific creators, and how much of the month they account for."""
+    """Each month's ten most prolific creators, and how much of the month they account for.
+
+    One row per ``period`` and ``position``, with ``actor_id``, its creations ``n`` and its
+    ``month_share``.
+    """
     return creators.top_creators(Dataset(spark, data_dir).events())
 
 
 def growth_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each month differs from the last: creators who are new, back, still there or gone."""
+    """Why each month differs from the last: creators who are new, back, still there or gone.
+
+    For each ``period``, ``n`` less ``n_before`` equals ``from_new`` plus ``from_returning`` plus
+    ``from_continuing`` less ``from_lost``.
+    """
     return creators.growth_sources(Dataset(spark, data_dir).events())
 
 
 def creator_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's first-time creators come back in later months."""
+    """How many of each month's first-time creators come back in later months.
+
+    One row per ``cohort`` and ``months_later``. ``retention`` is the active ``n_creators`` over the
+    ``cohort_size``.
+    """
     return creators.cohort_retention(Dataset(spark, data_dir).events())
 
 
 def creation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of five or more repositories that one account made at most ten minutes apart."""
+    """Runs of five or more repositories that one account made at most ten minutes apart.
+
+    Each run has its ``actor_id``, ``first_time``, ``last_time`` and ``n_repos``.
+    """
     return creators.bursts(Dataset(spark, data_dir).events())
 
 
 def growth_without_bulk_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily growth without accounts on the days when they made five or more repositories."""
+    """Daily growth without accounts on the days when they made five or more repositories.
+
+    Each ``period`` has the creations ``n_bulk`` that were taken out, the rest ``n``, and the
+    ``growth_rate`` of the rest.
+    """
     return creators.growth_without_bulk(Dataset(spark, data_dir).events())

@@ -8,21 +8,36 @@ from sproutline.sources.dataset import Dataset
 
 
 def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts and creators by day, month and year, estimated from one stored sketch per day."""
+    """Accounts and creators by day, month and year, estimated from one stored sketch per day.
+
+    Each ``grain`` and ``period`` has the exact ``n_events``, and ``n_actors`` and ``n_creators``
+    with a standard error under 1%.
+    """
     sketches = estimates.daily_actor_sketches(Dataset(spark, data_dir).events())
     return estimates.distinct_actors(scratch_site(spark).table("actor_sketches").replace(sketches))
 
 
 def approx_push_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the repositories are that each month's pushes go to, as three quantiles."""
+    """How old the repositories are that each month's pushes go to, as three quantiles.
+
+    Each ``period`` has the exact ``n_pushes``, and ``p50``, ``p90`` and ``p99`` in seconds, whose
+    ranks are off by at most 0.01%.
+    """
     return estimates.push_delay_quantiles(Dataset(spark, data_dir).events())
 
 
 def approx_heavy_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with half a percent or more of a month's events, which can bend its trends."""
+    """The accounts with half a percent or more of a month's events, which can bend its trends.
+
+    Each ``period`` and ``actor_id`` has ``n_estimate``, off by less than 0.1% of the month's exact
+    total ``n_month``.
+    """
     return estimates.heavy_actors(Dataset(spark, data_dir).events())
 
 
 def sampled_monthly_creations(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The monthly series estimated from a random tenth of the raw lines."""
+    """The monthly series estimated from a random tenth of the raw lines.
+
+    Each ``period`` has the creations ``n_sampled``, and ten times that as ``n_estimate``.
+    """
     return estimates.sampled_monthly_counts(Dataset(spark, data_dir).lines(), seed=seed)

@@ -9,28 +9,49 @@ from sproutline.sources.dataset import Dataset
 
 
 def extract_creations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all creations as a small flat table, so that later questions need no archive scan."""
+    """Store all creations as a small flat table, so that later questions need no archive scan.
+
+    Each has its ``id``, ``created_time``, ``event_date``, ``event_month``, ``repo_id``,
+    ``repo_name``, ``actor_id`` and ``org_id``, and in ``matched_by`` the payload key that found it.
+    """
     found = creation_table(Dataset(spark, data_dir).events())
     return scratch_site(spark).table("creations").replace(found.hint("rebalance"))
 
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one whole record per event id, so that redelivered files inflate no count."""
+    """Store one whole record per event id, so that redelivered files inflate no count.
+
+    Returns each kept record's ``id``, ``type``, ``created_time`` and ``file_name``, and the
+    ``n_copies`` that it stands for.
+    """
     kept = deduplicate(Dataset(spark, data_dir).events())
     table = scratch_site(spark).table("distinct_events").replace(kept)
     return table.select("id", "type", "created_time", "file_name", "n_copies")
 
 
 def payload_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, what each API version's key would count alone, and where the two disagree."""
+    """By month, what each API version's key would count alone, and where the two disagree.
+
+    Of the ``n`` creations of a ``period``, the old key finds ``n_object``, the new one
+    ``n_ref_type`` and both ``n_both``. In ``n_conflict`` of them the other key names something
+    else.
+    """
     return quality.payload_versions(Dataset(spark, data_dir).events())
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late events arrive, which tells how far back a refresh should read."""
+    """How many days late events arrive, which tells how far back a refresh should read.
+
+    Each ``lag_days`` has ``n_events``, ``n_creations``, and ``share_arrived``: the part of all
+    events that is no later.
+    """
     return quality.arrival_lags(Dataset(spark, data_dir).events())
 
 
 def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much late files changed each day's figures after they were first published."""
+    """How much late files changed each day's figures after they were first published.
+
+    Each ``period`` has ``n_first`` and ``growth_first`` from the files up to that day, and
+    ``n_final`` and ``growth_final`` from all.
+    """
     return quality.restatements(Dataset(spark, data_dir).events())

@@ -15,14 +15,22 @@ from sproutline.sources.tables import VersionedFolder
 
 
 def scan_json_glob(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
-    """Read the files that match a pattern, and show each line as the counting jobs see it."""
+    """Read the files that match a pattern, and show each line as the counting jobs see it.
+
+    Every line but a blank one gives ``created_at``, ``type``, ``payload_object`` and
+    ``payload_ref_type``. All are null for a malformed line.
+    """
     folder = scratch_dir(spark, "archive")
     restore_files(Dataset(spark, data_dir).lines(), folder)
     return counting_view(archive.read_lines(spark, folder, pattern))
 
 
 def scan_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read just the files on the to-do list, each once, and count their events and creations."""
+    """Read just the files on the to-do list, each once, and count their events and creations.
+
+    Each ``file_name`` has the number ``n_patterns`` of patterns that name it, ``n_events`` and
+    ``n_creations``.
+    """
     data, site = Dataset(spark, data_dir), scratch_site(spark)
     restore_files(data.lines(), site.landing_dir)
     lists.replace_list(data.table("todo_paths"), site.todo_list, "path", order_by="line_no")
@@ -32,32 +40,56 @@ def scan_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """A first look at the archive: its first events, as the counting jobs see them."""
+    """A first look at the archive: its first events, as the counting jobs see them.
+
+    Each has its ``line_id``, ``created_at``, ``type``, ``payload_object`` and ``payload_ref_type``.
+    """
     return quality.first_events(Dataset(spark, data_dir).lines(), n)
 
 
 def count_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and bytes of each file, to spot those that are cut short or too large."""
+    """The lines and bytes of each file, to spot those that are cut short or too large.
+
+    Each ``file_name`` has ``n_lines``, ``n_bytes`` with line ends, and the bytes of its
+    ``longest_line``.
+    """
     return files.file_sizes(Dataset(spark, data_dir).lines())
 
 
 def record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of keys that payloads have, which show the API versions in the archive."""
+    """The sets of keys that payloads have, which show the API versions in the archive.
+
+    ``payload_keys`` lists one set, sorted and joined by commas, with its ``n`` events and
+    ``n_files``.
+    """
     return quality.payload_shapes(Dataset(spark, data_dir).lines())
 
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the broken lines and missing fields that the series pass over in silence."""
+    """Day by day, the broken lines and missing fields that the series pass over in silence.
+
+    Each ``file_day`` has ``n_lines``, made up of ``n_blank``, ``n_malformed`` and ``n_events``. Of
+    the events, ``n_undated``, ``n_no_id``, ``n_no_type`` and ``n_no_payload`` lack something.
+    """
     return quality.line_quality(Dataset(spark, data_dir).lines())
 
 
 def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each field came, went or changed its JSON type, so that schemas can follow."""
+    """When each field came, went or changed its JSON type, so that schemas can follow.
+
+    One row per ``parent`` (event or payload), ``field_name`` and ``json_type``, with its ``n``
+    events and the ``first_day`` and ``last_day`` of their files.
+    """
     return quality.field_types(Dataset(spark, data_dir).lines())
 
 
 def land_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all lines in a typed table divided by date or in quarantine, and read both back."""
+    """Land all lines in a typed table divided by date or in quarantine, and read both back.
+
+    Every ``line_id`` has a ``status``: dated, undated, malformed or blank. Events also show
+    ``event_date``, ``id``, ``type``, ``public``, ``repo_id``, ``actor_id``, ``org_id``,
+    ``description`` and ``n_commits``.
+    """
     table = EventTable(spark, scratch_dir(spark, "events"))
     table.land(Dataset(spark, data_dir).lines())
     events = table.events().selectExpr(
@@ -78,12 +110,19 @@ def land_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the small hourly files into day files, and tell where each line went."""
+    """Combine the small hourly files into day files, and tell where each line went.
+
+    Every ``line_id`` has its ``day_file`` and its ``position`` there, from 1.
+    """
     output = VersionedFolder(spark, scratch_dir(spark, "days"))
     return layout.compact_days(Dataset(spark, data_dir).lines(), output)
 
 
 def reshard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the largest file into 6, 12, ... 60 shards, to try which file size reads best."""
+    """Split the largest file into 6, 12, ... 60 shards, to try which file size reads best.
+
+    One row per ``n_shards`` and ``shard``, with ``n_lines``, ``first_line_id``, ``last_line_id``
+    and ``n_bytes``.
+    """
     output = VersionedFolder(spark, scratch_dir(spark, "shards"))
     return layout.reshard_largest_file(Dataset(spark, data_dir).lines(), output)

@@ -13,89 +13,158 @@ from sproutline.sources.dataset import Dataset
 
 
 def daily_wow_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories created each day, and the growth since the same weekday a week before."""
+    """Repositories created each day, and the growth since the same weekday a week before.
+
+    Each day with creations is a ``period``, with their number ``n`` and its ``growth_rate``.
+    Undated creations share a null period.
+    """
     return creation_growth(Dataset(spark, data_dir).events(), DAY)
 
 
 def weekly_wow_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the weekly table: repositories created each week, and growth on the week before."""
+    """Store the weekly table: repositories created each week, and growth on the week before.
+
+    Returns the stored rows: the week's Monday as ``period``, null for undated creations, with ``n``
+    and ``growth_rate``. Partial weeks are not scaled up.
+    """
     weekly = creation_growth(Dataset(spark, data_dir).events(), WEEK)
     return scratch_site(spark).series(WEEK).replace(weekly)
 
 
 def monthly_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories created each month, and the growth on the calendar month before."""
+    """Repositories created each month, and the growth on the calendar month before.
+
+    The ``period`` is the month's first day, or null for undated creations, with ``n`` and
+    ``growth_rate``. A month that follows an empty one has no base.
+    """
     return creation_growth(Dataset(spark, data_dir).events(), MONTH)
 
 
 def written_date_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table as older readers know it: their column names, and the sender's own dates."""
+    """The daily table as older readers know it: their column names, and the sender's own dates.
+
+    ``date_created_at_1`` is the date as written, with any offset ignored. ``count_1`` and
+    ``weekly_increase_rate`` are its count and growth.
+    """
     return with_legacy_columns(trends.growth_by_written_date(Dataset(spark, data_dir).events()))
 
 
 def coverage_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily growth over the hours fetched in both weeks, so that an outage is no decline."""
+    """Daily growth over the hours fetched in both weeks, so that an outage is no decline.
+
+    For each ``period`` in the ledger, ``n_hours`` is the number of such shared hours. ``n`` and
+    ``n_base`` are the creations in them, that day and a week earlier, and give the ``growth_rate``.
+    """
     data = Dataset(spark, data_dir)
     return trends.growth_over_shared_hours(data.events(), data.ledger())
 
 
 def public_distinct_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily growth of new public repositories, unaffected by redelivered events."""
+    """Daily growth of new public repositories, unaffected by redelivered events.
+
+    A repository adds to ``n`` once, in the ``period`` of its first public creation; ``growth_rate``
+    is week over week.
+    """
     return trends.public_repository_growth(Dataset(spark, data_dir).events())
 
 
 def free_private_repos_effect(
     spark: SparkSession, data_dir: str, month: date = date(2019, 1, 1)
 ) -> DataFrame:
-    """Whether public creations grew less than a year before once private ones became free."""
+    """Whether public creations grew less than a year before once private ones became free.
+
+    For each ``segment`` of owners there are four counts, named like ``n_jan_2019``: the given month
+    and the one before, in that year and the year before. ``effect`` is ``growth_after`` less
+    ``growth_before``.
+    """
     return trends.policy_effect(Dataset(spark, data_dir).events(), month)
 
 
 def growth_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event type's daily count, share of the day and growth, to see what drives activity."""
+    """Every event type's daily count, share of the day and growth, to see what drives activity.
+
+    One row per ``type`` and ``period``, with ``n``, ``day_share`` and ``growth_rate``. Misspelt and
+    missing types stay apart, which makes them visible.
+    """
     return trends.growth_by_type(Dataset(spark, data_dir).events())
 
 
 def growth_by_created_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New repositories, branches and tags by day, week, month, quarter and year, with growth."""
+    """New repositories, branches and tags by day, week, month, quarter and year, with growth.
+
+    One row per ``kind``, ``grain`` and ``period``, with ``n`` and ``growth_rate``. A day is
+    compared with a week earlier, and every other period with the one before it.
+    """
     return trends.growth_by_kind(Dataset(spark, data_dir).events())
 
 
 def org_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organization's new repositories by month, with its running total and growth."""
+    """Each organization's new repositories by month, with its running total and growth.
+
+    One row per ``org_id`` and ``period``, with ``n``, ``n_total`` and ``growth_rate``. Personal
+    repositories form the series with a null id.
+    """
     return trends.organization_growth(Dataset(spark, data_dir).events())
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days and months against a year before, which takes the season out of growth."""
+    """Days and months against a year before, which takes the season out of growth.
+
+    One row per ``grain`` and ``period``, with ``n``, the count ``n_base`` of 52 weeks or 12 months
+    earlier, and ``growth_rate``.
+    """
     return trends.year_over_year(trends.daily_creations(Dataset(spark, data_dir).events()))
 
 
 def month_to_date_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's month so far against as much of the month before, to judge a month under way."""
+    """Each day's month so far against as much of the month before, to judge a month under way.
+
+    For each ``period`` with creations: ``n_to_date``, the previous month's ``n_base`` through the
+    same day number, and ``growth_rate``.
+    """
     return trends.month_to_date(trends.daily_creations(Dataset(spark, data_dir).events()))
 
 
 def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Creations for every calendar day, with moving averages and a running total, for charts."""
+    """Creations for every calendar day, with moving averages and a running total, for charts.
+
+    Every ``period`` from the first creation to the last has ``n``, the trailing means ``avg_7`` and
+    ``avg_28``, and ``n_total``.
+    """
     return trends.dense_with_averages(trends.daily_creations(Dataset(spark, data_dir).events()))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week repositories are created, year by year."""
+    """When in the week repositories are created, year by year.
+
+    Each ``event_year`` has a row for every ``weekday`` (Monday is 1) and ``hour_of_day``, with
+    ``n`` and its ``year_share``.
+    """
     return trends.weekly_rhythm(Dataset(spark, data_dir).events())
 
 
 def daily_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days far above or below what is usual for their weekday, such as spam waves and outages."""
+    """Days far above or below what is usual for their weekday, such as spam waves and outages.
+
+    For each ``period`` with enough earlier weeks: its count ``n``, their median ``usual``, the
+    ``score``, and a ``verdict`` of high, low or normal.
+    """
     return trends.weekday_anomalies(trends.daily_creations(Dataset(spark, data_dir).events()))
 
 
 def commit_and_issue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly growth of commits and issues, to see whether work grows as repositories do."""
+    """Monthly growth of commits and issues, to see whether work grows as repositories do.
+
+    The ``measure`` is commits, issues_opened or issues_closed. Each item adds to ``n`` in the
+    ``period`` when it was first seen so; ``growth_rate`` is month over month.
+    """
     return trends.work_growth(Dataset(spark, data_dir).events())
 
 
 def description_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What new repositories are about: each month's twenty commonest words, and their growth."""
+    """What new repositories are about: each month's twenty commonest words, and their growth.
+
+    One row per ``period`` and ``position``, with the lower-cased ``term``, the number ``n`` of
+    descriptions that hold it, and its ``growth_rate``.
+    """
     return trends.description_terms(Dataset(spark, data_dir).events())

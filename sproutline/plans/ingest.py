@@ -19,19 +19,31 @@ from sproutline.sources.dataset import Dataset
 def pending_archive_hours(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Write the list of files to fetch: from the last landed hour to the end of yesterday."""
+    """Write the list of files to fetch: from the last landed hour to the end of yesterday.
+
+    Returns each ``archive_hour`` with its ``url``.
+    """
     return ingest.plan_new_hours(_site_with_ledger(Dataset(spark, data_dir)), run_time)
 
 
 def missing_archive_hours(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Write a list of every file that the ledger lacks, so that old holes get fetched too."""
+    """Write a list of every file that the ledger lacks, so that old holes get fetched too.
+
+    Returns each ``archive_hour`` with its ``url``, and ``is_hole`` if a later hour has been
+    fetched.
+    """
     return ingest.plan_missing_hours(_site_with_ledger(Dataset(spark, data_dir)), run_time)
 
 
 def land_gzip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the gzip files on the pending list, and report what became of each hour."""
+    """Land the gzip files on the pending list, and report what became of each hour.
+
+    Each ``archive_hour`` has its ``object_name`` and a ``status``: landed, skipped or missing. A
+    landed one also has ``n_lines``, read back from storage, and the ``ledger_url`` that was
+    recorded.
+    """
     data = Dataset(spark, data_dir)
     site = _site_with_ledger(data)
     lists.replace_list(data.table("coming_urls"), site.pending_list, "url", order_by="line_no")
@@ -43,6 +55,8 @@ def nightly_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
     """One night's work: list new hours, land them, refresh the series. Returns the recounted days.
 
     The night starts with every file at the source, and those in the ledger already landed.
+
+    Each recounted ``period`` has ``n`` and ``growth_rate`` as they now stand in the daily table.
     """
     data = Dataset(spark, data_dir)
     site = _site_with_ledger(data)
@@ -54,22 +68,37 @@ def nightly_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 
 def normalize_ledger(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
-    """Each ledger line's hour, stored name and canonical url. Nulls expose the bad lines."""
+    """Each ledger line's hour, stored name and canonical url. Nulls expose the bad lines.
+
+    One row per ``line_no``, with ``archive_hour``, ``object_name`` and ``canonical_url``.
+    """
     return ledger.normalize(Dataset(spark, data_dir).ledger(), base_url)
 
 
 def archive_outage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time without any file, in which the series undercount."""
+    """The stretches of time without any file, in which the series undercount.
+
+    Each stretch has its ``first_hour`` and ``last_hour``, its length ``n_hours``, and the
+    ``n_whole_days`` inside it.
+    """
     return ledger.outage_ranges(Dataset(spark, data_dir).lines())
 
 
 def thin_archive_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's lines against the usual number, to find files that landed but were cut short."""
+    """Each hour's lines against the usual number, to find files that landed but were cut short.
+
+    Each ``archive_hour`` has ``n_lines``, the median ``usual`` of that time of day over two weeks,
+    and ``is_thin`` if it has less than a quarter of that.
+    """
     return ledger.hourly_volumes(Dataset(spark, data_dir).lines())
 
 
 def reconcile_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger against the files, to find transfers that failed yet were recorded."""
+    """The ledger against the files, to find transfers that failed yet were recorded.
+
+    Each ``archive_hour`` has ``n_entries`` in the ledger, ``n_files`` and ``n_lines`` in the
+    archive, and a ``status``: ok, not_landed, not_listed or unreadable.
+    """
     data = Dataset(spark, data_dir)
     return ledger.reconcile_with_files(data.ledger(), data.lines())
 

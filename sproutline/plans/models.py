@@ -11,26 +11,41 @@ from sproutline.sources.dataset import Dataset
 
 
 def smoothed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event type's daily level, with the swing between weekdays smoothed out."""
+    """Each event type's daily level, with the swing between weekdays smoothed out.
+
+    Each ``type`` and ``period`` has its count ``n``, the count ``expected`` from earlier days, and
+    the updated ``smooth_level`` and ``weekday_factor``.
+    """
     typed = Dataset(spark, data_dir).events().where("type is not null")
     return series.smooth(daily_counts_by_type(typed), ["type"])
 
 
 def fit_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event type's long-run yearly growth and its weekend dip, on the log scale."""
+    """Each event type's long-run yearly growth and its weekend dip, on the log scale.
+
+    Each ``type`` with enough days has ``n_days``, ``intercept``, ``yearly_slope`` and
+    ``weekend_effect``.
+    """
     typed = Dataset(spark, data_dir).events().where("type is not null")
     return series.fit_trend(daily_counts_by_type(typed), ["type"])
 
 
 def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eras of the daily series: the stretches between lasting shifts of its level."""
+    """The eras of the daily series: the stretches between lasting shifts of its level.
+
+    Each has its ``first_day`` and ``last_day``, its ``n_days`` with creations, and their geometric
+    mean ``typical_n``.
+    """
     return series.level_segments(daily_creations(Dataset(spark, data_dir).events()))
 
 
 def forecast_daily_creations(
     spark: SparkSession, data_dir: str, first_day: date = date(2018, 11, 19)
 ) -> DataFrame:
-    """Four weeks of creations foreseen from the days before, beside what really happened."""
+    """Four weeks of creations foreseen from the days before, beside what really happened.
+
+    Each ``period`` has ``n_actual`` and ``n_forecast``.
+    """
     daily = materialize(daily_creations(Dataset(spark, data_dir).events()), "daily-counts")
     return series.forecast(daily, first_day)
 
@@ -41,28 +56,48 @@ def predict_repository_survival(
     first_day: date = date(2018, 10, 1),
     last_day: date = date(2018, 12, 31),
 ) -> DataFrame:
-    """Each new repository's chance of getting code within 30 days, to tell real growth early."""
+    """Each new repository's chance of getting code within 30 days, to tell real growth early.
+
+    Each ``repo_id`` born in the span has its ``probability``, and the real outcome ``was_pushed``.
+    """
     return survival.predict_survival(Dataset(spark, data_dir).events(), first_day, last_day)
 
 
 def cluster_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Creators in four groups, by how much they create, push, file issues and watch."""
+    """Creators in four groups, by how much they create, push, file issues and watch.
+
+    Each ``actor_id`` has its ``n_events`` and a ``cluster_id`` from 0 to 3, rising with the group's
+    share of creations.
+    """
     points = clusters.creator_points(Dataset(spark, data_dir).events())
     return clusters.cluster_points(points).select("actor_id", "n_events", "cluster_id")
 
 
 def automated_creator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each creator's likelihood of being a bot or a spammer, and what the verdict rests on."""
+    """Each creator's likelihood of being a bot or a spammer, and what the verdict rests on.
+
+    Each ``actor_id`` has ``n_creations``, its ``peak_per_hour``, the ``score``, ``is_automated``
+    and the ``evidence``: login, burst, unhurried or model.
+    """
     return automation.score_creators(Dataset(spark, data_dir).events())
 
 
 def detect_automated_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which creators are bots or spammers, and give the daily growth without them."""
+    """Learn which creators are bots or spammers, and give the daily growth without them.
+
+    Of the ``n_all`` creations of a ``period``, ``n_automated`` are by such accounts. ``n`` is the
+    rest, and ``growth_rate`` its growth.
+    """
     events = Dataset(spark, data_dir).events()
     return automation.growth_without_automated(events, automation.score_creators(events))
 
 
 def estimate_outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series with an estimate of the creations of never archived hours added back."""
+    """The daily series with an estimate of the creations of never archived hours added back.
+
+    Each ``period`` has ``n_hours_missing``, ``n_observed``, the estimate ``n_lost``, their sum
+    ``n_corrected`` and its ``growth_rate``. ``is_interpolated`` warns that no archived hour lies
+    within two weeks.
+    """
     data = Dataset(spark, data_dir)
     return outages.corrected_daily_series(data.events(), data.ledger())

@@ -10,7 +10,11 @@ from sproutline.sources.dataset import Dataset
 
 
 def upsert_repository_register(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
-    """Build the register of repositories, with their current names, from batches of files."""
+    """Build the register of repositories, with their current names, from batches of files.
+
+    Each ``repo_id`` has its latest ``repo_name``, its ``created_time`` if known, ``first_seen``,
+    ``last_seen`` and ``n_events``.
+    """
     site = scratch_site(spark)
     for batch in file_batches(Dataset(spark, data_dir).events(), n_batches):
         register.merge_batch(site, batch)
@@ -18,30 +22,53 @@ def upsert_repository_register(spark: SparkSession, data_dir: str, n_batches: in
 
 
 def new_repositories_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New repositories by month as created, forked or just seen: what creation counts miss."""
+    """New repositories by month as created, forked or just seen: what creation counts miss.
+
+    One row per ``origin`` and ``period``, with the number ``n`` of distinct repositories and its
+    ``growth_rate``.
+    """
     return repositories.growth_by_origin(Dataset(spark, data_dir).events())
 
 
 def time_to_first_push(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of each month's new repositories, how many ever get code, and how long that takes."""
+    """Of each month's new repositories, how many ever get code, and how long that takes.
+
+    Of the ``n_repos`` born in a ``period``, ``n_pushed`` got a push, ``n_within_hour`` and
+    ``n_within_day`` soon. ``median_wait`` is exact, in seconds.
+    """
     return repositories.first_push_summary(Dataset(spark, data_dir).events())
 
 
 def trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's ten repositories that gained the most active accounts."""
+    """Each week's ten repositories that gained the most active accounts.
+
+    One row per ``period`` and ``position``, with ``repo_id`` and its distinct accounts: ``n`` that
+    week and ``n_before`` the week before.
+    """
     return repositories.weekly_risers(Dataset(spark, data_dir).events())
 
 
 def rolling_active_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of repositories in use each day, and in the 7 and 28 days up to it."""
+    """The exact number of repositories in use each day, and in the 7 and 28 days up to it.
+
+    Each ``period`` with events has ``active_1``, ``active_7`` and ``active_28``.
+    """
     return repositories.rolling_active(Dataset(spark, data_dir).events())
 
 
 def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forks, which have no creation event, each traced back to its original."""
+    """Forks, which have no creation event, each traced back to its original.
+
+    Each ``repo_id`` has its ``parent_id``, the original ``root_id``, its ``depth`` below it, and
+    the ``family_size`` of forks under that original.
+    """
     return repositories.fork_families(Dataset(spark, data_dir).events())
 
 
 def repository_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories grouped by shared pushers, to count independent communities."""
+    """Repositories grouped by shared pushers, to count independent communities.
+
+    Each ``repo_id`` has the smallest id of its group as ``community_id``, and the group's
+    ``n_repos`` and ``n_actors``.
+    """
     return repositories.communities(Dataset(spark, data_dir).events())

@@ -18,7 +18,10 @@ from sproutline.sources.dataset import Dataset
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored series from all raw files, and return the daily and the monthly table."""
+    """Build the stored series from all raw files, and return the daily and the monthly table.
+
+    One row per ``grain`` and ``period``, with ``n`` and ``growth_rate``.
+    """
     site = scratch_site(spark)
     restore_files(Dataset(spark, data_dir).lines(), site.landing_dir)
     series.build_history(site)
@@ -28,7 +31,10 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(
     spark: SparkSession, data_dir: str, target_day: date = TARGET_DAY
 ) -> DataFrame:
-    """Extend the stored daily series through the target day from recent files, and return it."""
+    """Extend the stored daily series through the target day from recent files, and return it.
+
+    Each ``period`` appears once, with its recounted or kept ``n`` and a recomputed ``growth_rate``.
+    """
     data = Dataset(spark, data_dir)
     site = _site_with_daily(data)
     restore_files(data.lines(), site.landing_dir)
@@ -42,7 +48,11 @@ def history_then_present(
     target_day: date = TARGET_DAY,
     first_new_file: str = "2018-12",
 ) -> DataFrame:
-    """Run ``history`` on the older files, then ``present`` on all, and return the months."""
+    """Run ``history`` on the older files, then ``present`` on all, and return the months.
+
+    The monthly table has ``period``, ``n`` and ``growth_rate``. Files count as older if their names
+    sort before ``first_new_file``.
+    """
     site, lines = scratch_site(spark), Dataset(spark, data_dir).lines()
     is_old = F.col("file_name") < first_new_file
     restore_files(lines.where(is_old), site.landing_dir)
@@ -55,42 +65,69 @@ def history_then_present(
 def pending_day_globs(
     spark: SparkSession, data_dir: str, target_day: date = TARGET_DAY, landing: str = LANDING_URL
 ) -> DataFrame:
-    """Write the to-do list of the next refresh: a path pattern for each day that it must count."""
+    """Write the to-do list of the next refresh: a path pattern for each day that it must count.
+
+    Returns each ``period`` from the last stored day through the target, with its ``path_glob``.
+    """
     site = _site_with_daily(Dataset(spark, data_dir), landing=landing)
     return series.plan_refresh(site, target_day)
 
 
 def processed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days with files have a stored count, and where a refresh for each would resume."""
+    """Which days with files have a stored count, and where a refresh for each would resume.
+
+    One row per ``period`` that starts a file name, with ``n_files``, ``is_processed`` and
+    ``last_processed_day``.
+    """
     data = Dataset(spark, data_dir)
     return stored.file_day_progress(data.lines(), data.series(DAY))
 
 
 def repair_stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rid the daily table of repeated days and stale rates, and return the repaired days."""
+    """Rid the daily table of repeated days and stale rates, and return the repaired days.
+
+    Each such ``period`` has its new ``n`` and ``growth_rate``, the number ``n_stored`` of rows that
+    it had, and the ``reason``: repeated or rate.
+    """
     return maintenance.repair_series(_site_with_daily(Dataset(spark, data_dir)).series(DAY))
 
 
 def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes in the daily table from the events, and return the days that changed."""
+    """Fill the holes in the daily table from the events, and return the days that changed.
+
+    Each such ``period`` has its new ``n`` and ``growth_rate``. The ``reason`` is filled, or rerated
+    for a day whose base was filled.
+    """
     data = Dataset(spark, data_dir)
     return maintenance.backfill_holes(_site_with_daily(data).series(DAY), data.events())
 
 
 def merge_late_creations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add late creations to the daily table's closed days, and return the days that changed."""
+    """Add late creations to the daily table's closed days, and return the days that changed.
+
+    Each such ``period`` has ``n_added`` and its new ``n`` and ``growth_rate``. Nothing is added to
+    a day that changed only because its base did.
+    """
     data = Dataset(spark, data_dir)
     return maintenance.merge_late(_site_with_daily(data).series(DAY), data.events())
 
 
 def audit_stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored days against a recount from the events, to decide whether to rebuild history."""
+    """The stored days against a recount from the events, to decide whether to rebuild history.
+
+    Each ``period`` has ``n_stored``, ``n_counted`` and a ``status``: equal, different, not_stored
+    or not_in_archive.
+    """
     data = Dataset(spark, data_dir)
     return stored.audit(data.series(DAY), count_creations(data.events()))
 
 
 def reconcile_stored_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the stored weeks and months agree with the sums of the stored days."""
+    """Whether the stored weeks and months agree with the sums of the stored days.
+
+    For each ``grain`` and ``period``: its ``n_days`` stored days and their sum ``n_from_days``, the
+    coarser table's ``n_stored``, and the ``difference``.
+    """
     data = Dataset(spark, data_dir)
     coarser = {grain: data.series(grain) for grain in (WEEK, MONTH)}
     return stored.reconcile_grains(data.series(DAY), coarser)
@@ -101,6 +138,8 @@ def publish_series_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one in the ``spark.sproutline.jdbc.*`` settings, whose tables ``daily`` and
     ``monthly`` are changed. Without such settings, a local session uses one in its own memory.
+
+    Returns every row of both tables, as ``table_name``, ``period``, ``n`` and ``growth_rate``.
     """
     data = Dataset(spark, data_dir)
     database = Database.from_settings(spark) or Database.in_memory(spark)
@@ -118,13 +157,21 @@ def publish_series_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three stored series as a chart needs them: oldest first, with percentage labels."""
+    """The three stored series as a chart needs them: oldest first, with percentage labels.
+
+    Every dated stored row has its ``grain``, its ``position`` on the axis, ``period``, ``n``, and
+    its stored rate as a ``label`` such as 6.2%.
+    """
     data = Dataset(spark, data_dir)
     return serving.chart_feed({grain: data.series(grain) for grain in (DAY, WEEK, MONTH)})
 
 
 def latest_day_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figure at the top of the dashboard: the newest stored day's new repositories."""
+    """The figure at the top of the dashboard: the newest stored day's new repositories.
+
+    At most one row: the ``period``, its greatest stored count ``n``, and a ``label`` such as
+    23,607.
+    """
     return serving.headline(Dataset(spark, data_dir).series(DAY))
 
 

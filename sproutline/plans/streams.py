@@ -12,7 +12,10 @@ from sproutline.streaming import arrivals, first_push, series
 
 
 def stream_new_files(spark: SparkSession, data_dir: str, n_runs: int = 2) -> DataFrame:
-    """Collect the creations of raw files over several runs, each taking only the new files."""
+    """Collect the creations of raw files over several runs, each taking only the new files.
+
+    Returns the output table: each creation's ``id``, ``created_time`` and ``repo_id``.
+    """
     site = scratch_site(spark)
     for delivery in file_batches(Dataset(spark, data_dir).lines(), n_runs):
         restore_files(delivery, site.landing_dir)
@@ -21,49 +24,71 @@ def stream_new_files(spark: SparkSession, data_dir: str, n_runs: int = 2) -> Dat
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily creation counts that take in every event, however late it comes."""
+    """Daily creation counts that take in every event, however late it comes.
+
+    Returns the kept table: each ``period`` with its count ``n``.
+    """
     site = scratch_site(spark)
     series.keep_daily_counts(site, Dataset(spark, data_dir).stream("archive_events"))
     return series.output_table(site, "daily_counts").read()
 
 
 def stream_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline, kept current from the stream."""
+    """The dashboard's headline, kept current from the stream.
+
+    At most one row: the newest ``period``, its count ``n`` and that count as a ``label``.
+    """
     site = scratch_site(spark)
     series.keep_headline(site, Dataset(spark, data_dir).stream("archive_events"))
     return series.output_table(site, "headline").read()
 
 
 def stream_growth_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily, weekly and monthly series, kept current from a stream of raw lines."""
+    """The stored daily, weekly and monthly series, kept current from a stream of raw lines.
+
+    One row per ``grain`` and ``period``, with ``n`` and ``growth_rate``.
+    """
     site = scratch_site(spark)
     series.keep_growth_series(site, Dataset(spark, data_dir).stream("archive_lines"))
     return stack_grains({grain: site.series(grain).read() for grain in (DAY, WEEK, MONTH)})
 
 
 def stream_distinct_creations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly creation counts that a redelivered event does not raise."""
+    """Hourly creation counts that a redelivered event does not raise.
+
+    Each ``event_hour`` has its count ``n``. A repeat is a creation with the same id and instant.
+    """
     site = scratch_site(spark)
     series.keep_distinct_hourly_counts(site, Dataset(spark, data_dir).stream("archive_events"))
     return series.output_table(site, "hourly_counts").read()
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day totals of each event type, which hold every weekday once and so run smoothly."""
+    """Seven-day totals of each event type, which hold every weekday once and so run smoothly.
+
+    One row per window, from ``first_day`` through ``last_day``, and ``type``, with its count ``n``.
+    """
     site = scratch_site(spark)
     series.keep_sliding_activity(site, Dataset(spark, data_dir).stream("archive_events"))
     return series.output_table(site, "sliding_activity").read()
 
 
 def stream_first_push(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories that get code within an hour of their creation, found as events arrive."""
+    """The repositories that get code within an hour of their creation, found as events arrive.
+
+    Each ``repo_id`` and ``created_time`` has its ``first_push_time`` and ``wait_seconds``.
+    """
     site = scratch_site(spark)
     first_push.match_first_pushes(site, Dataset(spark, data_dir).stream("archive_events"))
     return first_push.first_pushes(site)
 
 
 def stream_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days have all 24 hours in the growing ledger, and so are ready to be counted."""
+    """Which days have all 24 hours in the growing ledger, and so are ready to be counted.
+
+    Each ``period`` has ``n_hours``, ``is_complete``, and its ``missing_hours`` as text such as
+    2,9,10.
+    """
     site = scratch_site(spark)
     restore_ledger(Dataset(spark, data_dir).ledger(), site)
     arrivals.keep_day_completeness(site)

@@ -51,3 +51,11 @@ def test_the_nightly_run_works_on_any_hadoop_file_system(spark):
         assert rows(site.series(DAY).read()) == [(date(2019, 1, 1), 20, 0.0)]
         assert ingest.read_ledger(site).count() == 1
         assert lists.read_list(spark, site.pending_list, "url").isEmpty()
+
+
+def test_a_list_keeps_its_order_on_any_hadoop_file_system(spark):
+    path = f"{hadoop_only_folder()}/list.txt"
+    entries = spark.range(500).selectExpr("-id as place", "cast(id as string) as entry")
+    lists.replace_list(entries, path, "entry", order_by="place")
+    written = [line for _, _, line in rows(archive.read_numbered_lines(spark, path))]
+    assert written == [str(number) for number in reversed(range(500))]

@@ -1,9 +1,11 @@
 """Every query runs on sample, odd and empty data, and returns what its SQL returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from sproutline.plans import steps
 from sproutline.plans.catalog import all_queries, equivalent_sql
 from tests.compare import assert_same, rows, run_sql
 
@@ -18,10 +20,10 @@ def results(request, spark, datasets):
         result = QUERIES[name](spark.newSession(), datasets[dataset])
         return result.columns, rows(result)
 
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    cases = dict.fromkeys((params["name"], params["dataset"]) for params in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -36,3 +38,11 @@ def test_query(results, datasets, name, dataset):
         assert_same(actual, expected)
     if dataset != "empty":
         assert actual
+
+
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("name", [n for n in QUERIES if QUERIES[n].__module__ != steps.__name__])
+def test_the_docstring_names_every_column(results, name, dataset):
+    columns, _ = results[name, dataset].result()
+    fixed_names = [column for column in columns if not re.fullmatch(r"n_[a-z]{3}_\d{4}", column)]
+    assert [column for column in fixed_names if f"``{column}``" not in QUERIES[name].__doc__] == []

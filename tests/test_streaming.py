@@ -11,6 +11,7 @@ import pytest
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.operators.serving import stack_grains
 from sproutline.plans import streams_sql
+from sproutline.sources import storage
 from sproutline.sources.dataset import TABLE_SCHEMAS, Dataset
 from sproutline.streaming import arrivals, first_push, series
 from tests.compare import assert_matches_sql, rows
@@ -72,6 +73,14 @@ def test_restarts_replays_and_arrival_order_change_nothing(site, datasets, name)
     assert_matches_sql(READERS.get(name, table_reader(name))(site), datasets["odd"], sql)
 
 
+def test_a_long_backlog_is_caught_up_in_several_batches(site, monkeypatch):
+    monkeypatch.setitem(storage.FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    for number in range(3):
+        stream = deliver(site, "archive_events", number, [creation(datetime(2019, 1, 9))])
+    assert series.keep_daily_counts(site, stream).lastProgress.batchId == 2
+    assert rows(table_reader("daily_counts")(site)) == [(date(2019, 1, 9), 3)]
+
+
 def test_late_events_never_move_a_running_headline_back(site):
     stream = deliver(site, "archive_events", 0, [creation(datetime(2019, 1, 9))] * 1200)
     query = series.keep_headline(site, stream, every="100 milliseconds")
