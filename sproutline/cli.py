@@ -14,6 +14,7 @@ from sproutline.jobs import datasets, ingest, layout, maintenance, register, ser
 from sproutline.jobs.event_table import EventTable
 from sproutline.operators.parsing import line_events
 from sproutline.plans import catalog
+from sproutline.scratch import materialize
 from sproutline.session import build_session
 from sproutline.site import BASE_URL, Site
 from sproutline.sources import archive, schemas
@@ -33,6 +34,7 @@ _EVENT_STREAMS = {
 }
 # The streams that find their input in the site by themselves.
 _SITE_STREAMS = {
+    "archive_events": arrivals.append_new_events,
     "streamed_creations": arrivals.append_new_creations,
     "day_completeness": arrivals.keep_day_completeness,
 }
@@ -78,6 +80,12 @@ def _land(args: argparse.Namespace) -> None:
     ingest.land_pending(_site(args), args.download).groupBy("status").count().show()
 
 
+def _record(args: argparse.Namespace) -> None:
+    """Add to the ledger the hours that are already in the landing zone."""
+    site = _site(args)
+    ingest.record_landed(site, archive.list_files(site.spark, site.landing_dir))
+
+
 def _repair(args: argparse.Namespace) -> None:
     """Remove repeated days and stale rates from the daily series."""
     _correct_days(args, maintenance.repair_series)
@@ -99,8 +107,10 @@ def _register(args: argparse.Namespace) -> None:
 
 
 def _land_events(args: argparse.Namespace) -> None:
-    """Land a dataset's lines in the typed event table."""
-    EventTable.of(_site(args)).land(_data(args).lines())
+    """Load landed files into the typed event table, in place of any earlier copy of them."""
+    site = _site(args)
+    lines = archive.read_numbered_lines(site.spark, site.landing_dir, args.pattern)
+    EventTable.of(site).land(materialize(lines, "lines"))
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -143,7 +153,7 @@ def _adopt(args: argparse.Namespace) -> None:
 
 def _capture(args: argparse.Namespace) -> None:
     """Write a site as a new dataset, on which the queries run."""
-    datasets.capture(_site(args), _data(args))
+    datasets.capture(_site(args), _data(args), args.pattern)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -179,13 +189,15 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc)
-    site, data, output, clock, web = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    site, data, files, output, clock, web = option_groups
     site.add_argument("--root", required=True, help="the site's folder")
     site.add_argument("--source", help="folder of gzip files (default: ROOT/source)")
     site.add_argument("--landing", help="folder of landed files (default: ROOT/landing)")
     site.add_argument("--base-url", default=BASE_URL, help="what urls in the lists start with")
     site.add_argument("--first-day", type=date.fromisoformat, default=ARCHIVE_START)
     data.add_argument("--data", required=True, help="the dataset's folder")
+    files.add_argument("--pattern", default="*", help="which landed files, such as '2019-01-*'")
     output.add_argument("--output", help="a new folder to write the result to, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="UTC")
@@ -208,11 +220,12 @@ def _parser() -> argparse.ArgumentParser:
         "--holes", action="store_true", help="also list the hours missed in the past"
     )
     command("land", _land, site, web)
+    command("record", _record, site)
     command("repair", _repair, site, output)
     command("backfill", _backfill, site, data, output)
     command("merge-late", _merge_late, site, data, output)
     command("register", _register, site, data)
-    command("land-events", _land_events, site, data)
+    command("land-events", _land_events, site, files)
     command("compact", _compact, data).add_argument("folder")
     reshard = command("reshard", _reshard, data)
     reshard.add_argument("folder")
@@ -224,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
         "--prefix", default="creations_", help="what the table names start with"
     )
     command("adopt", _adopt, site).add_argument("table")
-    command("capture", _capture, site, data)
+    command("capture", _capture, site, data, files)
     command("show", _show, site, output).add_argument("table")
     command("obsolete", _obsolete, site).add_argument("table")
     command("fetch", _fetch, output).add_argument("table")

@@ -11,10 +11,11 @@ from sproutline.sources import archive, lists, schemas
 from sproutline.sources.dataset import SERIES_TABLES, Dataset
 
 
-def capture(site: Site, data: Dataset) -> None:
-    """Write a site's landed files, lists and series as a new dataset. No table may exist yet."""
+def capture(site: Site, data: Dataset, pattern: str = "*") -> None:
+    """Write a site's lists, series and the landed files that match a glob as a new dataset."""
     spark = site.spark
-    archive.read_numbered_lines(spark, site.landing_dir).write.parquet(data.path("archive_lines"))
+    lines = archive.read_numbered_lines(spark, site.landing_dir, pattern)
+    lines.write.parquet(data.path("archive_lines"))
     events = line_events(data.lines(), schemas.EVENT).drop("line_id", "line")
     events.write.parquet(data.path("archive_events"))
 

@@ -55,6 +55,11 @@ class Site:
         """The path patterns to count next."""
         return f"{self.root}/lists/todo_paths.txt"
 
+    @property
+    def dataset_dir(self) -> str:
+        """A dataset whose events a stream keeps current."""
+        return f"{self.root}/dataset"
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 

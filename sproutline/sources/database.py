@@ -74,15 +74,19 @@ class Database:
 
         rows.limit(0).write.jdbc(self.url, table, "ignore", properties)
         numbered = rows.withColumn("copy_no", copy_no)
-        numbered.write.jdbc(self.url, staging, "errorifexists", properties)
-        with self._transaction() as statement:
-            if replace:
-                statement.executeUpdate(f"DELETE FROM {table}")
-            statement.executeUpdate(
-                f"INSERT INTO {table} ({columns}) "
-                f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
-            )
-            statement.executeUpdate(f"DROP TABLE {staging}")
+        numbered.limit(0).write.jdbc(self.url, staging, "errorifexists", properties)
+        try:
+            numbered.write.jdbc(self.url, staging, "append", properties)
+            with self._transaction() as statement:
+                if replace:
+                    statement.executeUpdate(f"DELETE FROM {table}")
+                statement.executeUpdate(
+                    f"INSERT INTO {table} ({columns}) "
+                    f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
+                )
+        finally:
+            with self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {staging}")
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """Derby has no NaN or infinity, so there such a value is stored as null."""

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sproutline.functions.times import hour_of_day, utc_date
 from sproutline.operators.ledger import listed_hours
-from sproutline.operators.parsing import line_creations
+from sproutline.operators.parsing import line_creations, line_events
 from sproutline.site import Site
 from sproutline.sources import archive, lists, schemas
+from sproutline.sources.dataset import Dataset
 from sproutline.sources.tables import VersionedTable, read_appended
 from sproutline.streaming.runner import CALENDAR_STATE, run_stream
 
@@ -35,6 +36,18 @@ def streamed_creations(site: Site) -> DataFrame:
     return read_appended(site.spark, site.table_dir("streamed_creations"), _CREATIONS)
 
 
+def append_new_events(site: Site, every: str | None = None) -> StreamingQuery:
+    """Append the events of newly landed files, exactly once, to the site's own dataset.
+
+    That lets the queries on events run on current data, with each raw file parsed only once.
+    """
+    lines = archive.stream_lines(site.spark, site.landing_dir)
+    events = line_events(lines, schemas.EVENT).drop("line")
+    path = Dataset(site.spark, site.dataset_dir).path("archive_events")
+    writer = events.writeStream.format("parquet").option("path", path)
+    return run_stream(site, "archive_events", writer, every)
+
+
 def keep_day_completeness(site: Site, every: str | None = None) -> StreamingQuery:
     """Keep the table ``day_completeness``: which hours of each day the ledger still lacks.
 

@@ -47,6 +47,14 @@ def test_modes_are_taken_in_any_case(site):
     assert rows(site.series(DAY).read()) == SERIES
 
 
+def test_only_hours_after_the_recorded_files_are_listed_and_landed(site):
+    write_files(site.landing_dir, {"2019-01-01-22.json": ["old"]})
+    write_files(site.source_dir, {f"2019-01-01-{hour}.json.gz": ["new"] for hour in (22, 23)})
+    for command in (["record"], ["pending", "--run-time", "2019-01-02"], ["land"]):
+        main([*command, "--root", site.root])
+    assert list(read_files(site.landing_dir).values()) == [["old"], ["new"]]
+
+
 def test_a_query_on_a_captured_site_gives_its_stored_series(spark, installed, tmp_path):
     site, data = installed
     main(["query", "daily_wow_growth", "--data", data, "--output", f"{tmp_path}/result"])
@@ -86,10 +94,11 @@ def test_maintenance_leaves_a_sound_series_alone(installed):
     assert rows(site.series(DAY).read()) == SERIES
 
 
-def test_derived_tables_are_built_from_a_dataset(installed, capsys):
+def test_the_register_and_the_event_table_are_built(installed, capsys):
     site, data = installed
-    for command in ("register", "land-events"):
-        main([command, "--root", site.root, "--data", data])
+    main(["register", "--root", site.root, "--data", data])
+    for pattern in ("*", "2019-01-08-*"):
+        main(["land-events", "--root", site.root, "--pattern", pattern])
     assert rows(site.table("repositories").read(), "repo_id", "n_events") == [(1, 2), (2, 3)]
     assert EventTable.of(site).events().count() == 5
     main(["show", "quarantine", "--root", site.root])
@@ -114,6 +123,14 @@ def test_a_followed_table_can_be_shown(installed, capsys):
     assert "|2019-01-08|3  |3    |" in capsys.readouterr().out
 
 
+def test_queries_see_the_events_that_a_stream_has_added(site, tmp_path):
+    for name, lines in FILES.items():
+        write_files(site.landing_dir, {name: lines})
+        main(["follow", "archive_events", "--root", site.root])
+    main(["query", "daily_wow_growth", "--data", site.dataset_dir, "--output", f"{tmp_path}/out"])
+    assert rows(site.spark.read.parquet(f"{tmp_path}/out")) == SERIES
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

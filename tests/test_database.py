@@ -54,6 +54,8 @@ def test_a_failed_replacement_keeps_the_old_rows(database, series):
     with pytest.raises(Exception, match="unknown"):
         database.replace(series.withColumnRenamed("n", "unknown"), "daily")
     assert rows(database.read("daily")) == ordered(SERIES)
+    user_tables = database.read("sys.systables").where("tabletype = 'T'")
+    assert rows(user_tables, "tablename") == [("DAILY",)]
 
 
 def test_the_address_and_credentials_are_settings(spark):
