@@ -40,6 +40,7 @@ _SITE_STREAMS = {
 }
 # The tables that are appended to, not replaced, each with its reader.
 _APPENDED_TABLES = {
+    "archive_events": lambda site: Dataset(site.spark, site.dataset_dir).events(),
     "streamed_creations": arrivals.streamed_creations,
     "push_matches": first_push.first_pushes,
     "events": lambda site: EventTable.of(site).events(),

@@ -25,6 +25,8 @@ class EventTable:
     days of other files' events. Instead every row carries the ``batch`` that landed it, and a
     small table names the one valid batch of each file. Readers see only those rows. Committing
     that table is the last step, so a batch that was stopped is never seen at all.
+
+    A row's key is its ``file_name`` and ``line_id``; files of different batches may share ids.
     """
 
     spark: SparkSession

@@ -67,8 +67,11 @@ def land_pending(site: Site, download: bool = False) -> DataFrame:
 
 
 def record_landed(site: Site, files: DataFrame) -> None:
-    """Add to the ledger the hours of landed files that it lacks, as after a copy made by hand."""
-    hours = files.select(names.file_hour("file_name").alias("archive_hour")).dropna().distinct()
+    """Add to the ledger the hours of landed files that it lacks, as after a copy made by hand.
+
+    A whole-day file is recorded as its 24 hours, which would otherwise be landed and counted again.
+    """
+    hours = ledger.hours_covered_by_files(files)
     unlisted = hours.join(ledger.listed_hours(read_ledger(site)), "archive_hour", "left_anti")
     entries = unlisted.withColumn("url", names.hour_url("archive_hour", site.base_url))
     lists.append_to_list(entries, site.ledger_dir, "url", order_by="archive_hour")

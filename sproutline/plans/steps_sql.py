@@ -5,7 +5,6 @@ from sproutline.plans.common_sql import (
     COVERED_HOURS,
     EVENTS,
     FILE_DAY,
-    FILE_HOUR,
     FIRST_DAY,
     LANDING_URL,
     LEDGER,
@@ -130,10 +129,10 @@ SELECT {COUNTING_FIELDS} FROM lines SEMI JOIN matched USING (file_name) WHERE NO
 SINK_MANIFEST_SQL = f"SELECT path_glob AS path FROM ({DAY_SPINE_GLOBS_SQL})"
 
 APPEND_LEDGER_SQL = f"""
-WITH {LEDGER},
-unlisted AS (SELECT {FILE_HOUR} AS hour FROM archive_lines EXCEPT FROM ledger)
+WITH {LEDGER}, {COVERED_HOURS},
+unlisted AS (FROM covered EXCEPT FROM ledger)
 SELECT {trimmed("url")} AS url FROM saved_urls WHERE {trimmed("url")} <> ''
-UNION ALL SELECT {hour_url("hour")} FROM unlisted WHERE hour IS NOT NULL"""
+UNION ALL SELECT {hour_url("hour")} FROM unlisted"""
 
 SINK_APPEND_SQL = f"""
 FROM ({MONTHLY_MOM_GROWTH_SQL})

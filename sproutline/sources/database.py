@@ -84,9 +84,11 @@ class Database:
                     f"INSERT INTO {table} ({columns}) "
                     f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
                 )
-        finally:
+                statement.executeUpdate(f"DROP TABLE {staging}")
+        except Exception:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
+            raise
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """Derby has no NaN or infinity, so there such a value is stored as null."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.functions.periods import Grain
 from sproutline.sources import schemas
-from sproutline.sources.storage import FILE_STREAM_OPTIONS
+from sproutline.sources.storage import FILE_STREAM_OPTIONS, is_folder
 
 SERIES_TABLES = {"day": "stored_daily", "week": "stored_weekly", "month": "stored_monthly"}
 
@@ -43,7 +43,9 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that picks up files as they are added to it."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
-        # A stream takes a folder or a pattern. As a pattern, the path may also be a single file.
+        if is_folder(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
+        # A stream takes a folder or a pattern, so a single file has to be spelt as a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def events(self) -> DataFrame:

@@ -34,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]

@@ -55,6 +55,14 @@ def test_only_hours_after_the_recorded_files_are_listed_and_landed(site):
     assert list(read_files(site.landing_dir).values()) == [["old"], ["new"]]
 
 
+def test_the_hours_of_a_recorded_whole_day_file_are_not_landed_again(site):
+    write_files(site.landing_dir, {"2019-01-01.json": FILES["2019-01-01-5.json"]})
+    write_files(site.source_dir, {f"{name}.gz": lines for name, lines in FILES.items()})
+    for command in (["history"], ["record"], ["nightly", "--run-time", "2019-01-09"]):
+        main([*command, "--root", site.root])
+    assert rows(site.series(DAY).read()) == SERIES
+
+
 def test_a_query_on_a_captured_site_gives_its_stored_series(spark, installed, tmp_path):
     site, data = installed
     main(["query", "daily_wow_growth", "--data", data, "--output", f"{tmp_path}/result"])
@@ -130,6 +138,12 @@ def test_queries_see_the_events_that_a_stream_has_added(site, tmp_path):
     main(["query", "daily_wow_growth", "--data", site.dataset_dir, "--output", f"{tmp_path}/out"])
     assert rows(site.spark.read.parquet(f"{tmp_path}/out")) == SERIES
 
+    # A stopped batch leaves files like this one, which the sink's log does not list.
+    logged = next(Path(site.dataset_dir).glob("*/part-*"))
+    logged.with_name("part-unlogged.parquet").write_bytes(logged.read_bytes())
+    streamed = all_queries()["stream_daily_counts"](site.spark, site.dataset_dir)
+    assert rows(streamed) == [row[:2] for row in SERIES]
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
