@@ -13,6 +13,7 @@ from sproutline.functions.times import ARCHIVE_START, last_complete_day
 from sproutline.jobs import datasets, ingest, layout, maintenance, register, series
 from sproutline.jobs.event_table import EventTable
 from sproutline.operators.parsing import line_events
+from sproutline.operators.stored import is_from_later_file
 from sproutline.plans import catalog
 from sproutline.scratch import materialize
 from sproutline.session import build_session
@@ -67,7 +68,7 @@ def _present(args: argparse.Namespace) -> None:
 
 def _nightly(args: argparse.Namespace) -> None:
     """List the new hours, land them, and extend the series through yesterday."""
-    ingest.nightly(_site(args), args.run_time, args.download)
+    ingest.nightly(_site(args), args.run_time, args.download, args.merge_late)
 
 
 def _pending(args: argparse.Namespace) -> None:
@@ -89,17 +90,25 @@ def _record(args: argparse.Namespace) -> None:
 
 def _repair(args: argparse.Namespace) -> None:
     """Remove repeated days and stale rates from the daily series."""
-    _correct_days(args, maintenance.repair_series)
+    site = _site(args)
+    _finish_correction(site, maintenance.repair_series(site.series(DAY)), args)
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Fill the holes in the daily series from a dataset's events."""
-    _correct_days(args, maintenance.backfill_holes, _data(args).events())
+    """Fill the holes in the daily series from a dataset's events.
+
+    Files after the last stored day are left to ``merge-late``, which would add them again.
+    """
+    site = _site(args)
+    daily = site.series(DAY)
+    events = _data(args).events().where(~is_from_later_file(daily.read()))
+    _finish_correction(site, maintenance.backfill_holes(daily, events), args)
 
 
 def _merge_late(args: argparse.Namespace) -> None:
-    """Add a dataset's late creations to the closed days of the daily series."""
-    _correct_days(args, maintenance.merge_late, _data(args).events())
+    """Add the late creations of newly landed files to closed days; run it before ``present``."""
+    site = _site(args)
+    _finish_correction(site, maintenance.merge_late_files(site), args)
 
 
 def _register(args: argparse.Namespace) -> None:
@@ -216,7 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     command("present", _present, site).add_argument(
         "--target-day", type=date.fromisoformat, default=last_complete_day(now)
     )
-    command("nightly", _nightly, site, clock, web)
+    command("nightly", _nightly, site, clock, web).add_argument(
+        "--merge-late", action="store_true", help="also add late arrivals to closed days"
+    )
     command("pending", _pending, site, clock).add_argument(
         "--holes", action="store_true", help="also list the hours missed in the past"
     )
@@ -224,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command("record", _record, site)
     command("repair", _repair, site, output)
     command("backfill", _backfill, site, data, output)
-    command("merge-late", _merge_late, site, data, output)
+    command("merge-late", _merge_late, site, output)
     command("register", _register, site, data)
     command("land-events", _land_events, site, files)
     command("compact", _compact, data).add_argument("folder")
@@ -273,9 +284,7 @@ def _database(args: argparse.Namespace) -> Database:
     return database
 
 
-def _correct_days(args: argparse.Namespace, job: Callable, *inputs: DataFrame) -> None:
-    site = _site(args)
-    changed_days = job(site.series(DAY), *inputs)
+def _finish_correction(site: Site, changed_days: DataFrame, args: argparse.Namespace) -> None:
     series.rebuild_from_days(site)
     _deliver(changed_days, args)
 

@@ -67,7 +67,7 @@ def url_object_name(url: Column | str) -> Column:
 
 def object_url(object_name: Column | str, base_url: str) -> Column:
     """The url from which a stored file is fetched."""
-    return F.concat(F.lit(base_url), object_name, F.lit(".gz"))
+    return F.concat(F.lit(base_url.rstrip("/") + "/"), object_name, F.lit(".gz"))
 
 
 def hour_url(hour: Column | str, base_url: str) -> Column:

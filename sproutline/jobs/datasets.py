@@ -1,6 +1,7 @@
 """Between a site, where the jobs run on files, and a dataset, where the reports run on tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.operators.numbering import arrange_in_parts
@@ -19,12 +20,13 @@ def capture(site: Site, data: Dataset, pattern: str = "*") -> None:
     events = line_events(data.lines(), schemas.EVENT).drop("line_id", "line")
     events.write.parquet(data.path("archive_events"))
 
+    without_return = F.rtrim("line", F.lit("\r"))
     for table, path, column in [
         ("saved_urls", site.ledger_dir, "url"),
         ("coming_urls", site.pending_list, "url"),
         ("todo_paths", site.todo_list, "path"),
     ]:
-        entries = archive.read_numbered_lines(spark, path).select("line_id", "line")
+        entries = archive.read_numbered_lines(spark, path).select("line_id", without_return)
         entries.toDF("line_no", column).write.parquet(data.path(table))
 
     for grain in (DAY, WEEK, MONTH):

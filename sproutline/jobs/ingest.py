@@ -1,21 +1,25 @@
 """Bringing new hourly files into the landing zone, and the nightly job built on that."""
 
+import logging
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
 from sproutline.functions.times import last_complete_day
-from sproutline.jobs import series
+from sproutline.jobs import maintenance, series
 from sproutline.operators import ledger
 from sproutline.operators.files import file_line_counts
-from sproutline.scratch import materialize
+from sproutline.scratch import materialize_counted
 from sproutline.site import Site
-from sproutline.sources import archive, lists
-from sproutline.sources.downloads import download_lines
+from sproutline.sources import archive, gzip_files, lists
 from sproutline.sources.textfiles import write_named_files
 
+_LOG = logging.getLogger(__name__)
+
 
 def read_ledger(site: Site) -> DataFrame:
     """The urls of the landed hours."""
@@ -45,18 +49,12 @@ def land_pending(site: Site, download: bool = False) -> DataFrame:
     and one that was stored but not recorded is landed again, in place of the first copy.
 
     Returns each pending ``archive_hour`` with its ``status``: ``landed``, ``skipped`` if the
-    ledger already had it, or ``missing`` if there is no file for it.
+    ledger already had it, or ``missing`` if there is no intact file for it.
     """
     pending = ledger.listed_hours(lists.read_list(site.spark, site.pending_list, "url")).distinct()
     recorded = ledger.listed_hours(read_ledger(site)).distinct().withColumn("known", F.lit(True))
     hours = pending.join(recorded, "archive_hour", "left")
-    if download:
-        _download(site, hours.where("known is null"))
-        work = _with_status(hours, archive.list_files(site.spark, site.landing_dir))
-    else:
-        offered = archive.list_files(site.spark, site.source_dir)
-        work = _with_status(hours, offered.where(F.col("path").endswith(".gz")))
-        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
+    work = _land_downloads(site, hours) if download else _land_from_source(site, hours)
 
     url = F.when(F.col("status") == "landed", names.hour_url("archive_hour", site.base_url))
     outcome = work.select("archive_hour", "status").distinct().withColumn("ledger_url", url)
@@ -93,23 +91,53 @@ def landing_report(site: Site, outcome: DataFrame) -> DataFrame:
     )
 
 
-def nightly(site: Site, run_time: datetime, download: bool = False) -> DataFrame:
+def nightly(
+    site: Site, run_time: datetime, download: bool = False, merge_late: bool = False
+) -> DataFrame:
     """List the new hours, land them, and refresh the series through yesterday.
 
+    With ``merge_late``, creations in the new files that belong to closed days are added to those
+    days. That must come before the refresh, after which the files no longer count as new.
+
     A stage that fails raises, so no later one starts. Each takes its input from storage, so the
-    cure for any stop is to run the job again. Returns the new daily counts.
+    cure for any stop is to run the job again. Returns the recounted days.
     """
     plan_new_hours(site, run_time)
     land_pending(site, download)
+    if merge_late:
+        maintenance.merge_late_files(site)
     return series.refresh(site, last_complete_day(run_time))
 
 
-def _download(site: Site, hours: DataFrame) -> None:
-    files = hours.select(
+def _land_from_source(site: Site, hours: DataFrame) -> DataFrame:
+    """Files are checked only after a copy has failed, so a sound night reads each just once."""
+    offered = archive.list_files(site.spark, site.source_dir).where(F.col("path").endswith(".gz"))
+    work = _with_status(hours, offered)
+    try:
+        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        damaged = archive.damaged_files(work.where("status = 'landed'"))
+        bad_hours = damaged.select(names.file_hour("file_name").alias("bad_hour"))
+        sound = offered.join(bad_hours, names.file_hour("file_name") == bad_hours.bad_hour, "anti")
+        work = _with_status(hours, sound)
+        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
+    return work
+
+
+def _land_downloads(site: Site, hours: DataFrame) -> DataFrame:
+    """A file in the landing zone is always whole, so its hour is not fetched again."""
+    present = archive.list_files(site.spark, site.landing_dir)
+    is_present = names.file_hour("file_name") == F.col("archive_hour")
+    absent = hours.where("known is null").join(present, is_present, "anti")
+    wanted = absent.select(
         names.hour_object_name("archive_hour").alias("target"),
         names.hour_url("archive_hour", site.base_url).alias("url"),
     )
-    write_named_files(download_lines(files), site.landing_dir)
+    intact = gzip_files.with_integrity(gzip_files.download(wanted)).where("is_intact")
+    write_named_files(gzip_files.decompressed_lines(intact), site.landing_dir)
+    return _with_status(hours, archive.list_files(site.spark, site.landing_dir))
 
 
 def _with_status(hours: DataFrame, files: DataFrame) -> DataFrame:
@@ -120,4 +148,7 @@ def _with_status(hours: DataFrame, files: DataFrame) -> DataFrame:
     paths = files.select(names.file_hour("file_name").alias("archive_hour"), "path")
     status = F.when(F.col("known"), "skipped").when(F.isnull("path"), "missing").otherwise("landed")
     work = hours.join(paths, "archive_hour", "left").withColumn("status", status)
-    return materialize(work, "landing-work")
+    work, n_missing = materialize_counted(work, "landing-work", where="status = 'missing'")
+    if n_missing:
+        _LOG.warning("No intact file was found for %d pending hours", n_missing)
+    return work

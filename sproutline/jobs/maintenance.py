@@ -5,9 +5,13 @@ Afterwards, :func:`sproutline.jobs.series.rebuild_from_days` brings the weeks an
 
 from pyspark.sql import DataFrame
 
+from sproutline.functions.periods import DAY
 from sproutline.operators import stored
 from sproutline.operators.growth import count_creations
-from sproutline.scratch import materialize
+from sproutline.operators.parsing import line_events
+from sproutline.scratch import materialize, materialize_counted
+from sproutline.site import Site
+from sproutline.sources import archive
 from sproutline.sources.tables import VersionedTable
 
 
@@ -19,7 +23,10 @@ def repair_series(daily: VersionedTable) -> DataFrame:
 
 
 def backfill_holes(daily: VersionedTable, events: DataFrame) -> DataFrame:
-    """Count the days missing inside the series from ``events``, and re-rate the days after them."""
+    """Count the days missing inside the series from ``events``, and re-rate the days after them.
+
+    Where :func:`merge_late` is used too, leave the files after the last stored day to that job.
+    """
     before = daily.read()
     changes = materialize(stored.fill_holes(before, count_creations(events)), "filled-days")
     daily.replace(stored.upsert(before, changes))
@@ -34,8 +41,17 @@ def merge_late(daily: VersionedTable, events: DataFrame) -> DataFrame:
     """
     before, applied = daily.read(), daily.receipts()
     unapplied = stored.late_creations(before, events).join(applied, "file_name", "left_anti")
-    late = materialize(unapplied, "late-creations")
+    late, n_late = materialize_counted(unapplied, "late-creations")
     changes = stored.add_counts(before, late)
-    receipts = applied.unionByName(late.select("file_name").distinct())
-    daily.replace(stored.upsert(before, changes), receipts)
+    if n_late:
+        receipts = applied.unionByName(late.select("file_name").distinct())
+        daily.replace(stored.upsert(before, changes), receipts)
     return changes
+
+
+def merge_late_files(site: Site) -> DataFrame:
+    """Run :func:`merge_late` on the landed files after the last stored day, opening no others."""
+    daily = site.series(DAY)
+    landed = archive.list_files(site.spark, site.landing_dir)
+    later = landed.where(stored.is_from_later_file(daily.read()))
+    return merge_late(daily, line_events(archive.read_listed(later)))

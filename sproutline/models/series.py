@@ -37,17 +37,17 @@ def smooth(
         series = series.sort_values("period")
         level, factors, steps = float(series["n"].iloc[0]), [1.0] * 7, []
         for day, n in zip(series["period"], series["n"]):
-            factor = factors[day.weekday()]
+            factor = factors[day % 7]
             expected = level * factor
             level = level_weight * n / factor + (1 - level_weight) * level
-            factors[day.weekday()] = factor_weight * n / level + (1 - factor_weight) * factor
-            steps.append((expected, level, factors[day.weekday()]))
+            factors[day % 7] = factor_weight * n / level + (1 - factor_weight) * factor
+            steps.append((expected, level, factors[day % 7]))
         series[["expected", "smooth_level", "weekday_factor"]] = steps
         return series
 
-    counts = daily.select(*keys, "period", "n")
+    counts = daily.select(*keys, F.unix_date("period").alias("period"), "n")
     schema = f"{counts.schema.toDDL()}, expected double, smooth_level double, weekday_factor double"
-    return counts.groupBy(*keys).applyInPandas(smooth_one, schema)
+    return _as_dates(counts.groupBy(*keys).applyInPandas(smooth_one, schema), "period")
 
 
 def level_segments(daily: DataFrame, max_cuts: int = 8, min_days: int = 14) -> DataFrame:
@@ -82,8 +82,9 @@ def level_segments(daily: DataFrame, max_cuts: int = 8, min_days: int = 14) -> D
             }
         )
 
-    schema = "first_day date, last_day date, n_days bigint, typical_n double"
-    return daily.select("period", "n").groupBy().applyInPandas(segment, schema)
+    counts = daily.select(F.unix_date("period").alias("period"), "n")
+    schema = "first_day int, last_day int, n_days bigint, typical_n double"
+    return _as_dates(counts.groupBy().applyInPandas(segment, schema), "first_day", "last_day")
 
 
 def fit_trend(
@@ -165,3 +166,8 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
         .join(daily, "period", "left")
         .select("period", F.zeroifnull("n").alias("n_actual"), predicted.alias("n_forecast"))
     )
+
+
+def _as_dates(rows: DataFrame, *columns: str) -> DataFrame:
+    """Days pass through pandas as numbers, because Spark has dates that Python lacks."""
+    return rows.withColumns({name: F.date_from_unix_date(name) for name in columns})

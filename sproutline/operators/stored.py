@@ -8,14 +8,15 @@ changes the rate of the day a week later, so counts are merged first and rates c
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
+from sproutline.functions.events import is_creation
 from sproutline.functions.periods import DAY, Grain
 from sproutline.functions.times import ARCHIVE_START
 from sproutline.operators.calendar import day_spine
-from sproutline.operators.events import creations
+from sproutline.operators.events import with_time
 from sproutline.operators.growth import base_value, count_by_period, with_growth
 
 # A stored rate further than this from the recomputed one is stale.
@@ -111,14 +112,19 @@ def fill_holes(stored: DataFrame, counted: DataFrame) -> DataFrame:
     return changes.where("reason is not null")
 
 
+def is_from_later_file(stored: DataFrame) -> Column:
+    """Whether a row's ``file_name`` is that of a day after the last stored one. Never null."""
+    return (names.file_day("file_name") > stored.agg(F.max("period")).scalar()).eqNullSafe(True)
+
+
 def late_creations(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Creations of closed days that came in later files, counted by ``file_name`` and day.
 
     The last stored day divides the two: it is still open, and its own files have been read.
     """
-    last_day = stored.agg(F.max("period")).scalar()
-    is_late = (F.col("event_date") < last_day) & (names.file_day("file_name") > last_day)
-    late = creations(events).where(is_late)
+    is_closed = F.col("event_date") < stored.agg(F.max("period")).scalar()
+    found = with_time(events.where(is_creation()).select("file_name", "created_at"))
+    late = found.where(is_closed & is_from_later_file(stored))
     return count_by_period(late, keys=["file_name"])
 
 

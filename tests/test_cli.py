@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from sproutline.cli import main
-from sproutline.functions.periods import DAY
+from sproutline.functions.periods import DAY, MONTH
 from sproutline.jobs.event_table import EventTable
 from sproutline.plans.catalog import all_queries
 from sproutline.session import session_settings
 from sproutline.site import Site
 from sproutline.sources.database import Database
+from sproutline.sources.dataset import Dataset
 from tests.compare import rows
 from tests.factory import creation_line, read_files, write_files
 
@@ -89,17 +90,28 @@ def test_exported_tables_can_be_fetched_and_adopted(spark, installed, site, caps
     with session_settings(spark, {"spark.sproutline.jdbc.url": database.url}):
         main(["export", "--root", installed[0].root, "--prefix", "repos_"])
         main(["fetch", "repos_monthly"])
-        main(["adopt", "repos_daily", "--root", site.root])
+        with pytest.raises(ValueError, match="2019-01-08"):
+            main(["adopt", "repos_daily", "--root", site.root])
+        main(["adopt", "repos_daily", "--root", site.root, "--landing", installed[0].landing_dir])
     assert rows(database.read("repos_daily")) == rows(site.series(DAY).read()) == SERIES
     assert "month_created_at_1" in capsys.readouterr().out
 
 
-def test_maintenance_leaves_a_sound_series_alone(installed):
-    site, data = installed
-    main(["repair", "--root", site.root])
-    for command in ("backfill", "merge-late"):
-        main([command, "--root", site.root, "--data", data])
-    assert rows(site.series(DAY).read()) == SERIES
+def test_corrections_in_turn_count_a_late_creation_once(site):
+    write_files(site.landing_dir, FILES)
+    main(["history", "--root", site.root])
+    in_hole = [creation_line("2019-01-05T00:00:00Z")]
+    write_files(site.landing_dir, {"2019-01-05-0.json": in_hole, "2019-01-09-0.json": in_hole})
+    write_files(site.ledger_dir, {"old.txt": ["2019-01-05-0.json.gz\r"]})
+    data = f"{site.root}/data"
+
+    for command in (["capture", "--data", data], ["repair"], ["backfill", "--data", data]):
+        main([*command, "--root", site.root])
+    main(["merge-late", "--root", site.root])
+
+    assert rows(site.series(DAY).read()) == sorted([*SERIES, (date(2019, 1, 5), 2, 0.0)])
+    assert rows(site.series(MONTH).read(), "n") == [(7,)]
+    assert rows(Dataset(site.spark, data).ledger(), "url") == [("2019-01-05-0.json.gz",)]
 
 
 def test_the_register_and_the_event_table_are_built(installed, capsys):

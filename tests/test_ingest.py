@@ -78,7 +78,7 @@ def test_landing_stores_lines_unchanged_and_records_only_successes(site):
 
 def serving_its_source(site):
     """The site with its source folder as its base url."""
-    return dataclasses.replace(site, base_url=f"{Path(site.source_dir).as_uri()}/")
+    return dataclasses.replace(site, base_url=Path(site.source_dir).as_uri())
 
 
 def test_downloaded_files_land_byte_for_byte(site):
@@ -93,23 +93,35 @@ def test_downloaded_files_land_byte_for_byte(site):
 
     assert [status for _, status, _ in rows(outcome)] == ["landed", "missing"]
     assert Path(site.landing_dir, "2019-01-01-1.json").read_bytes() == content
-    assert rows(ingest.read_ledger(site)) == [(f"{site.base_url}2019-01-01-1.json.gz",)]
+    assert rows(ingest.read_ledger(site)) == [(f"{site.base_url}/2019-01-01-1.json.gz",)]
 
 
 @pytest.mark.parametrize("download", [False, True])
-def test_a_cut_off_file_is_neither_landed_nor_recorded(site, download):
+def test_damaged_files_are_left_out_and_hold_up_no_others(site, download, caplog):
     site = serving_its_source(site)
+    hours = [f"2019-01-01-{hour}" for hour in range(4)]
+    write_files(site.source_dir, {f"{hour}.json.gz": map(str, range(50_000)) for hour in hours})
+    # Made-up damage: a file that is cut off, one with a wrong checksum, one that is not gzip.
+    whole = Path(site.source_dir, f"{hours[0]}.json.gz").read_bytes()
+    for hour, content in zip(hours[1:], [whole[:-500], whole[:-8] + bytes(8), b"<html>"]):
+        Path(site.source_dir, f"{hour}.json.gz").write_bytes(content)
+    set_pending(site, map(url, hours))
+
+    outcome = ingest.land_pending(site, download)
+
+    assert [status for _, status, _ in rows(outcome)] == ["landed"] + ["missing"] * 3
+    assert read_files(site.landing_dir) == {"2019-01-01-0.json": list(map(str, range(50_000)))}
+    assert ingest.read_ledger(site).count() == 1
+    assert "3 pending hours" in caplog.text
+
+
+def test_a_copy_that_fails_halfway_publishes_nothing(site):
     write_files(site.source_dir, {"2019-01-01-1.json.gz": map(str, range(50_000))})
     file = Path(site.source_dir) / "2019-01-01-1.json.gz"
     file.write_bytes(file.read_bytes()[:-500])
-    set_pending(site, [url("2019-01-01-1")])
-
-    with pytest.raises(Exception, match="FAILED_READ_FILE|EOFError"):
-        ingest.land_pending(site, download)
-
-    assert read_files(site.landing_dir) == {}
-    assert rows(ingest.read_ledger(site)) == []
-    assert pending_list(site) == [url("2019-01-01-1")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        archive.copy_decompressed(archive.list_files(site.spark, site.source_dir), site.landing_dir)
+    assert list(Path(site.landing_dir).iterdir()) == []
 
 
 def prepare_night(spark, root):
@@ -158,3 +170,14 @@ def test_the_nightly_run_recovers_from_a_stop_at_any_stage(spark, tmp_path, owne
         assert site.series(DAY).read().isEmpty()
     ingest.nightly(site, RUN_TIME)
     assert_night_is_done(site)
+
+
+def test_nights_that_merge_late_arrivals_add_up_to_the_whole_history(spark, tmp_path):
+    site = Site(spark, str(tmp_path), first_day=date(2019, 1, 1))
+    for day in (1, 2, 3, 4):
+        lines = [creation_line(datetime(2019, 1, earlier)) for earlier in range(1, day + 1)]
+        write_files(site.source_dir, {f"2019-01-0{day}-5.json.gz": lines})
+    for night in (2, 3, 4, 4, 5):
+        ingest.nightly(site, datetime(2019, 1, night), merge_late=True)
+    expected = [(date(2019, 1, day), 5 - day) for day in (1, 2, 3, 4)]
+    assert rows(site.series(DAY).read(), "period", "n") == expected

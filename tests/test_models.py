@@ -71,6 +71,11 @@ def test_a_flat_series_has_exactly_no_trend_and_weekdays_alone_no_fit(spark):
     ]
 
 
+def test_a_date_beyond_those_of_python_stops_no_model(spark):
+    daily = spark.sql("select date_add(date'9999-12-31', 1) as period, 1L as n, 'a' as type")
+    assert series.smooth(daily, ["type"]).count() == series.level_segments(daily).count() == 1
+
+
 def brute_force_segments(days):
     y = np.log([n for _, n in days])
 

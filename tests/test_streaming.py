@@ -9,13 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
+from sproutline.jobs.series import publish
 from sproutline.operators.serving import stack_grains
 from sproutline.plans import streams_sql
 from sproutline.sources import storage
 from sproutline.sources.dataset import TABLE_SCHEMAS, Dataset
 from sproutline.streaming import arrivals, first_push, series
 from tests.compare import assert_matches_sql, rows
-from tests.factory import arrow_table, creation, creation_line, event, odd_tables, write_files
+from tests.factory import (
+    arrow_table,
+    creation,
+    creation_line,
+    event,
+    frame,
+    odd_tables,
+    write_files,
+)
 
 
 def deliver(site, table, number, records):
@@ -94,6 +103,13 @@ def test_late_events_never_move_a_running_headline_back(site):
         query.stop()
 
 
+def test_the_growth_stream_keeps_counts_from_files_that_it_never_saw(site):
+    publish(site, frame(site.spark, [(date(2019, 1, 1), 500)], "period date, n bigint"))
+    lines = [(day, "a.json", creation_line(datetime(2019, 1, day))) for day in (1, 2)]
+    series.keep_growth_series(site, deliver(site, "archive_lines", 0, lines))
+    assert [n for _, n, _ in rows(site.series(DAY).read())] == [500, 1]
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(site):
     copies = [creation(datetime(2019, 1, 1, 5, 30), id="1")] * 30_000
     query = series.keep_distinct_hourly_counts(site, deliver(site, "archive_events", 0, copies))
