@@ -112,7 +112,7 @@ def _merge_late(args: argparse.Namespace) -> None:
 
 
 def _register(args: argparse.Namespace) -> None:
-    """Merge a dataset's events into the table of repositories."""
+    """Merge a dataset's events into the table of repositories, once no file is half loaded."""
     register.merge_batch(_site(args), _data(args).events())
 
 

@@ -76,36 +76,47 @@ def growth_without_automated(events: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _profiles(events: DataFrame) -> DataFrame:
-    def creations_with(condition: Column) -> Column:
-        return F.count_if(F.col("is_creation") & condition)
-
-    counts = {
-        "n_events": F.count("*"),
-        "n_creations": F.count_if("is_creation"),
-        "n_pushes": F.count_if(has_type(PUSH)),
-        "n_described": creations_with(F.col("description") != ""),
-        "n_numbered_names": creations_with(F.col("repo_name").rlike(r"\d\z")),
-    }
-    login = F.when(F.col("is_creation"), F.col("actor_login"))
-    marks = {"has_bot_login": declares_bot(login), "has_numbered_login": login.rlike(r"\d{3}")}
-    # Only creations are told apart by hour, so all else shrinks to one row per account and task.
-    creating_hour = F.when(F.col("is_creation"), hour_number("created_time"))
+    """Per account, counts in which a redelivered creation is one creation."""
+    counts = ["n_events", "n_creations", "n_pushes", "n_described", "n_numbered_names"]
+    marks = ["has_bot_login", "has_numbered_login"]
+    totals = [
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.bool_or(name).alias(name) for name in marks),
+        F.bit_or("hours_of_day").alias("hours_of_day"),
+    ]
+    hours = _acts(events).groupBy("actor_id", hour_number("creation_time")).agg(*totals)
+    accounts = hours.groupBy("actor_id").agg(
+        *totals,
+        F.max("n_creations").alias("peak_per_hour"),
+        F.count_if(F.col("n_creations") > 0).alias("n_creating_hours"),
+    )
+    return accounts.where("n_creations > 0")
+
+
+def _acts(events: DataFrame) -> DataFrame:
+    """One row for each distinct creation of an account, and one for all its other events."""
+
+    def of_creation(column: str) -> Column:
+        return F.when(F.col("is_creation"), F.col(column))
+
+    def ever(condition: Column) -> Column:
+        return F.count_if(condition) > 0
+
+    is_creation = ever(F.col("is_creation"))
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("created_time"))
-    hours = (
+    act = ["actor_id", of_creation("created_time").alias("creation_time"), of_creation("repo_id")]
+    return (
         dated(activity(events))
         .where("actor_id is not null")
-        .groupBy("actor_id", creating_hour)
+        .groupBy(*act)
         .agg(
+            F.when(is_creation, 1).otherwise(F.count("*")).alias("n_events"),
+            is_creation.cast("int").alias("n_creations"),
+            F.count_if(has_type(PUSH)).alias("n_pushes"),
+            ever(of_creation("description") != "").cast("int").alias("n_described"),
+            ever(of_creation("repo_name").rlike(r"\d\z")).cast("int").alias("n_numbered_names"),
+            ever(declares_bot(of_creation("actor_login"))).alias("has_bot_login"),
+            ever(of_creation("actor_login").rlike(r"\d{3}")).alias("has_numbered_login"),
             F.bit_or(hour_bit).alias("hours_of_day"),
-            *(count.alias(name) for name, count in counts.items()),
-            *((F.count_if(mark) > 0).alias(name) for name, mark in marks.items()),
         )
     )
-    accounts = hours.groupBy("actor_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.bool_or(name).alias(name) for name in marks),
-        F.max("n_creations").alias("peak_per_hour"),
-        F.count_if(F.col("n_creations") > 0).alias("n_creating_hours"),
-        F.bit_or("hours_of_day").alias("hours_of_day"),
-    )
-    return accounts.where("n_creations > 0")

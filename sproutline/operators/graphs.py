@@ -53,9 +53,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         merge, n_nodes = materialize_counted(_merge_step(graph, n_edges, len(merges)), "merges")
         merges.append((merge, n_nodes))
-        for end, other in [("a", "b"), ("b", "a")]:
-            moved = join_lookup(graph, merge.toDF(end, "into"), [end], [other], n_rows=n_edges)
-            graph = moved.select(F.col("into").alias(end), other)
+        # Once one end is relabelled, a star's edges are all alike, so they are told apart before.
+        graph = graph.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            moved = join_lookup(graph, merge.toDF(end, "into"), [end], ["edge"], n_rows=n_edges)
+            graph = moved.drop(end).withColumnRenamed("into", end)
         graph, n_edges = materialize_counted(_distinct_edges(graph), "edges")
 
     labels = graph.toDF("node", "component")

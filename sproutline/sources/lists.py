@@ -1,37 +1,36 @@
-"""Lists of urls and paths, kept as text with one entry per line."""
+"""Lists of urls and paths, kept as text with one entry per line.
+
+A list has about one entry for each hour of the calendar at most, so it is written as a single file
+that other tools can take as it is.
+"""
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.functions.names import trimmed
 from sproutline.sources import schemas, storage
-from sproutline.sources.textfiles import write_empty_file, write_named_files
+from sproutline.sources.textfiles import LINE_END, write_empty_file, write_named_files
 
 
 def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
     """The trimmed, non-empty lines of a file or a folder of files. A missing list is empty."""
     if not storage.exists(spark, path):
         return schemas.empty(spark, f"{column} string")
-    return _entries(spark.read.text(path), column)
+    return _entries(spark.read.options(**LINE_END).text(path), column)
 
 
 def stream_list(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """The entries of a list that is kept as a folder, as a stream that picks up added ones."""
-    return _entries(spark.readStream.options(**storage.FILE_STREAM_OPTIONS).text(folder), column)
+    reader = spark.readStream.options(**LINE_END, **storage.FILE_STREAM_OPTIONS)
+    return _entries(reader.text(folder), column)
 
 
 def replace_list(entries: DataFrame, path: str, column: str, order_by: str) -> None:
-    """Replace a list file with one line per row, or with an empty file if there are none.
-
-    A list has at most one entry for each hour of the calendar, so it stays a single file that
-    download tools can take as it is.
-    """
-    folder, name = posixpath.split(path)
-    ordered = entries.repartition(1).sortWithinPartitions(order_by)
-    lines = ordered.select(F.lit(name).alias("target"), F.col(column).alias("line"))
-    if not write_named_files(lines, folder or "."):
+    """Replace a list file with one line per row, or with an empty file if there are none."""
+    if not _write_entries(entries, path, column, order_by):
         clear_list(entries.sparkSession, path)
 
 
@@ -42,8 +41,15 @@ def clear_list(spark: SparkSession, path: str) -> None:
 
 def append_to_list(entries: DataFrame, folder: str, column: str, order_by: str) -> None:
     """Add entries to a list that is kept as a folder. Earlier files are never touched."""
-    ordered = entries.hint("rebalance").sortWithinPartitions(order_by)
-    ordered.select(column).write.mode("append").text(folder)
+    _write_entries(entries, f"{folder}/{uuid.uuid4().hex}.txt", column, order_by)
+
+
+def _write_entries(entries: DataFrame, path: str, column: str, order_by: str) -> bool:
+    """Write a file if there are entries, and tell whether there were."""
+    folder, name = posixpath.split(path)
+    ordered = entries.repartition(1).sortWithinPartitions(order_by)
+    lines = ordered.select(F.lit(name).alias("target"), F.col(column).alias("line"))
+    return write_named_files(lines, folder or ".") > 0
 
 
 def _entries(text: DataFrame, column: str) -> DataFrame:

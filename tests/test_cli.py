@@ -102,7 +102,7 @@ def test_corrections_in_turn_count_a_late_creation_once(site):
     main(["history", "--root", site.root])
     in_hole = [creation_line("2019-01-05T00:00:00Z")]
     write_files(site.landing_dir, {"2019-01-05-0.json": in_hole, "2019-01-09-0.json": in_hole})
-    write_files(site.ledger_dir, {"old.txt": ["2019-01-05-0.json.gz\r"]})
+    write_files(site.ledger_dir, {"old.txt": ["2019-01-05-0.json.gz"]})
     data = f"{site.root}/data"
 
     for command in (["capture", "--data", data], ["repair"], ["backfill", "--data", data]):

@@ -106,8 +106,8 @@ def test_only_the_star_is_special_in_a_pattern(spark):
     assert rows(matched) == [("a.json", 1), ("a_%\\.json", 2), ("ab.json", 2)]
 
 
-def test_a_missing_list_is_empty_and_entries_are_trimmed(spark, tmp_path):
+def test_a_missing_list_is_empty_and_only_spaces_and_tabs_are_trimmed(spark, tmp_path):
     path = str(tmp_path / "todo.txt")
     assert rows(lists.read_list(spark, path, "path")) == []
     Path(path).write_text(" a \t\n\n\t\nb\r\nb")
-    assert rows(lists.read_list(spark, path, "path")) == [("a",), ("b",), ("b",)]
+    assert rows(lists.read_list(spark, path, "path")) == [("a",), ("b",), ("b\r",)]

@@ -240,6 +240,12 @@ def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
     assert rows(totals) == [(total, flagged, total - flagged)]
 
 
+def test_a_redelivered_creation_does_not_make_a_burst(spark):
+    copies = events_frame(spark, [creation(datetime(2018, 1, 1), repo=1, actor=1)] * 50)
+    scores = automation.score_creators(copies)
+    assert rows(scores, "n_creations", "is_automated") == [(1, False)]
+
+
 def test_outage_losses_are_close_to_the_creations_of_held_out_hours(spark, datasets):
     data = Dataset(spark, datasets["large"])
     hidden = r"2018-(02-0[5-9]-|06-1\d-1\d|08-2[56]-|11-\d[16]-)"

@@ -119,6 +119,14 @@ def test_backfill_fills_only_holes_and_only_once(site):
     assert rows(table.read()) == expected
 
 
+def test_late_creations_that_history_has_counted_are_not_merged_again(site):
+    first, fifth = (creation_line(datetime(2019, 1, day)) for day in (1, 5))
+    write_files(site.landing_dir, {"2019-01-05.json": [first, fifth], "2019-01-06-0.json": [first]})
+    series.build_history(site)
+    maintenance.merge_late_files(site)
+    assert rows(site.series(DAY).read(), "period", "n") == [(january(1), 2), (january(5), 1)]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_late_files_are_added_exactly_once(site, after_commit):
     table = daily_table(site, [(january(1), 3, 0.0), (january(8), 10, 7 / 3), (None, 1, 0.0)])
