@@ -174,9 +174,14 @@ def _show(args: argparse.Namespace) -> None:
 
 
 def _obsolete(args: argparse.Namespace) -> None:
-    """Print the folders of a table's earlier versions, which can be removed."""
-    for folder in _site(args).table(args.table).obsolete():
-        print(folder)
+    """Print what is left of a table's earlier versions, and can be removed."""
+    site = _site(args)
+    if args.table == "events":
+        paths = (row.path for row in EventTable.of(site).obsolete().toLocalIterator())
+    else:
+        paths = site.table(args.table).obsolete()
+    for path in paths:
+        print(path)
 
 
 def _fetch(args: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ from sproutline.sources.tables import VersionedTable, read_appended
 _EVENTS = f"""line_id bigint, file_name string, status string, {schemas.RAW_EVENT},
     n_commits int, created_time timestamp, batch string, event_date date"""
 _QUARANTINE = f"{schemas.LINES}, reason string, batch string, event_date date"
+_BATCHES = "file_name string, batch string"
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,18 @@ class EventTable:
         """The blank and malformed lines, with their text, file and ``reason``."""
         return self._read("quarantine", _QUARANTINE).drop("event_date")
 
+    def obsolete(self) -> DataFrame:
+        """The ``path`` of each Parquet file that holds no valid row, and so can be removed."""
+        keys = ["file_name", "batch"]
+        rows = self.spark.read.schema(_BATCHES).parquet(f"{self.path}/rows")
+        contents = rows.select(F.col("_metadata.file_path").alias("path"), *keys).distinct()
+        needed = contents.join(self._valid_batches().read(), keys, "left_semi")
+        return contents.select("path").subtract(needed.select("path"))
+
     def _read(self, area: str, schema: str) -> DataFrame:
         rows = read_appended(self.spark, f"{self.path}/rows/area={area}", schema)
         valid = self._valid_batches().read()
-        keys = ["file_name", "batch"]
-        return join_small(rows, valid, keys, spread_by=["line_id"], how="left_semi").drop("batch")
+        return join_small(rows, valid, valid.columns, ["line_id"], "left_semi").drop("batch")
 
     def _valid_batches(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/files", "file_name string, batch string")
+        return VersionedTable(self.spark, f"{self.path}/files", _BATCHES)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators import files
+from sproutline.operators.numbering import arrange_in_parts, with_line_offset
 from sproutline.sources import archive
 from sproutline.sources.tables import VersionedFolder
+from sproutline.sources.textfiles import write_named_files
 
 SHARD_COUNTS = range(6, 61, 6)
 
@@ -34,19 +36,22 @@ def reshard_largest_file(
     """Split the file with the most lines into contiguous shards, once for each shard count.
 
     ``output`` is replaced with files named ``<n_shards>-<file>-<shard>.json``, so that one pattern
-    reads one layout. Returns the size and the ends of each shard.
+    reads one layout. The text is shuffled and sorted once, and each task then writes its lines to
+    all layouts at the same time. Returns the size and the ends of each shard.
     """
     largest = files.file_line_counts(lines).orderBy(F.desc("n_lines"), "file_name").first()
     file_name, n_lines = largest or ("", 0)
     file_lines = lines.where(F.col("file_name") == file_name)
-    sharded = files.split_into_shards(file_lines, n_lines, shard_counts, part_lines)
-
-    stem = F.lit(file_name.removesuffix(".json"))
-    shard_parts = sharded.sortWithinPartitions("n_shards", "offset").select(
-        F.concat(F.concat_ws("-", "n_shards", stem, "shard"), F.lit(".json")).alias("file_name"),
-        F.greatest(F.col("part_start") - F.col("shard_start"), F.lit(0)).alias("part_start"),
-        "line",
-    )
+    measured = file_lines.withColumn("n_bytes", F.octet_length("line") + 1)
+    numbered = with_line_offset(arrange_in_parts(measured, part_lines=part_lines))
+    layouts = sorted(set(shard_counts))
+
+    def target(n_shards: int) -> Column:
+        shard, shard_start = files.shard_of_line(n_lines, n_shards)
+        prefix = archive.encoded_name(F.lit(f"{n_shards}-{file_name.removesuffix('.json')}-"))
+        suffix = archive.part_suffix(F.col("part_start") - shard_start)
+        return F.concat(prefix, shard.cast("string"), F.lit(".json"), suffix).alias(f"of{n_shards}")
+
     with output.replacement() as folder:
-        archive.write_parts(shard_parts, folder)
-    return files.shard_summary(sharded)
+        write_named_files(numbered.select("line", *map(target, layouts)), folder)
+    return files.shard_summary(numbered, n_lines, layouts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
@@ -84,35 +84,29 @@ def combine_into_days(lines: DataFrame, part_lines: int | None = None) -> DataFr
     return with_line_offset(arrange_in_parts(moved, order, part_lines), order)
 
 
-def split_into_shards(
-    file_lines: DataFrame, n_lines: int, shard_counts: Sequence[int], part_lines: int | None = None
-) -> DataFrame:
-    """For each of ``shard_counts``, give every line of one file a contiguous ``shard``.
+def shard_of_line(n_lines: int, n_shards: int) -> tuple[Column, Column]:
+    """The shard that holds a line's ``offset``, and the offset at which that shard starts.
 
-    Shards are of equal length, and the last also takes the remainder. ``shard_start`` is the
-    offset of the shard's first line. Lines are repeated only after their one shuffle.
+    Shards are contiguous and of equal length, and the last also takes the remainder.
     """
-    numbered = with_line_offset(arrange_in_parts(file_lines, part_lines=part_lines))
-    layouts = [
-        F.struct(
-            F.lit(n_shards).alias("n_shards"),
-            F.lit(max(n_lines // n_shards, 1)).cast("bigint").alias("shard_size"),
-        )
-        for n_shards in shard_counts
-    ]
-    return (
-        numbered.select("*", F.inline(F.array(*layouts)))
-        .withColumn("shard", F.expr("cast(least(offset div shard_size, n_shards - 1) as int)"))
-        .withColumn("shard_start", F.col("shard") * F.col("shard_size"))
-        .drop("shard_size")
-    )
+    size = max(n_lines // n_shards, 1)
+    shard = F.expr(f"least(offset div {size}, {n_shards - 1})")
+    return shard.cast("int"), shard * size
 
 
-def shard_summary(sharded: DataFrame) -> DataFrame:
-    """The size and the first and last line of each shard."""
-    return sharded.groupBy("n_shards", "shard").agg(
-        F.count("*").alias("n_lines"),
-        F.min("line_id").alias("first_line_id"),
-        F.max("line_id").alias("last_line_id"),
-        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+def shard_summary(numbered: DataFrame, n_lines: int, shard_counts: Sequence[int]) -> DataFrame:
+    """The size and the ends of each shard, from one file's ``line_id, offset, n_bytes``."""
+    shards = [
+        F.struct(F.lit(n).alias("n_shards"), shard_of_line(n_lines, n)[0].alias("shard"))
+        for n in shard_counts
+    ]
+    return (
+        numbered.select("line_id", "n_bytes", F.inline(F.array(*shards)))
+        .groupBy("n_shards", "shard")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
     )

@@ -3,6 +3,8 @@
 Each pass is stored in the shared scratch folder, so a lost executor costs part of one pass.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     finishes no node, all that is left runs in circles; those nodes get nulls.
     """
     start = parents.selectExpr("*", "parent as ancestor", "1L as depth", "false as done")
-    state, n_open = materialize_counted(start, "ancestors", where="not done")
+    latest, n_open = materialize_counted(start, "ancestors")
+    state, finished = latest, []
     while n_open:
         ahead = state.selectExpr("node as ancestor", "struct(ancestor, depth, done) as ahead")
-        joined = join_lookup(state.where("not done"), ahead, ["ancestor"], ["node"], "left", n_open)
+        open_nodes = latest.where("not done")
+        joined = join_lookup(open_nodes, ahead, ["ancestor"], ["node"], "left", n_open)
         advanced = joined.selectExpr(
             "node",
             "parent",
@@ -30,9 +34,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             "coalesce(ahead.done, true) as done",
         )
         n_open_before = n_open
-        state, n_open = materialize_counted(
-            state.where("done").unionByName(advanced), "ancestors", where="not done"
-        )
+        finished.append(latest.where("done"))
+        latest, n_open = materialize_counted(advanced, "ancestors", where="not done")
+        state = functools.reduce(DataFrame.unionByName, finished, latest)
         if n_open == n_open_before:
             break
     return state.selectExpr(

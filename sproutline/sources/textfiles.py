@@ -1,7 +1,6 @@
 """Text files under names of our choosing, which Spark's own text writer cannot give."""
 
 import gzip
-import itertools
 import posixpath
 import uuid
 from urllib.parse import unquote
@@ -21,11 +20,12 @@ _GZIP_LEVEL = 3
 
 
 def write_named_files(rows: DataFrame, folder: str, compress: bool = False) -> int:
-    """Write rows of ``target, line`` to the files ``<folder>/<target>``; return how many files.
+    """Write each row's ``line`` to the file of ``folder`` that each of its other columns names.
 
-    The rows of one target must be adjacent, in order and in one partition. All files are first
+    The rows of one file must be adjacent, in order and in one partition. All files are first
     written to a hidden folder, and only those of tasks that succeeded are then renamed. So a reader
     never sees half a file, and a retried task or a rerun puts the same content in the same place.
+    Returns the number of files.
     """
     spark = rows.sparkSession
     write = _write_with_arrow if storage.arrow_location(spark, folder) else _write_with_hadoop
@@ -49,24 +49,33 @@ def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool
     """Tasks stream out the files a batch at a time, and tasks of a second stage rename them."""
     filesystem, drafts = storage.arrow_location(rows.sparkSession, staging)
     _, final = storage.arrow_location(rows.sparkSession, folder)
+    name_columns = rows.drop("line").columns
 
-    def runs(batches):
-        for batch in batches:
-            targets = pc.run_end_encode(batch["target"])
-            texts = pa.ListArray.from_arrays([0, *targets.run_ends.to_pylist()], batch["text"])
-            joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
-            yield from zip(targets.values.to_pylist(), joined)
+    def runs(names, texts):
+        encoded = pc.run_end_encode(names)
+        grouped = pa.ListArray.from_arrays([0, *encoded.run_ends.to_pylist()], texts)
+        joined = pc.binary_join(grouped, pa.scalar("", texts.type))
+        for target, chunk in zip(encoded.values.to_pylist(), joined):
+            # Gzip members may follow one another, so each chunk is compressed on its own.
+            data = chunk.as_buffer()
+            yield target, gzip.compress(data, _GZIP_LEVEL, mtime=0) if compress else data
 
     def write(batches):
         attempt, targets = f"{drafts}/{uuid.uuid4().hex}", []
         filesystem.create_dir(attempt)
-        for target, chunks in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            with filesystem.open_output_stream(f"{attempt}/{target}", compression=None) as stream:
-                for _, chunk in chunks:
-                    # Gzip members may follow one another, so each chunk is compressed on its own.
-                    data = chunk.as_buffer()
-                    stream.write(gzip.compress(data, _GZIP_LEVEL, mtime=0) if compress else data)
-            targets.append(target)
+        open_targets, streams = {}, {}
+        for batch in batches:
+            for column in name_columns:
+                for target, data in runs(batch[column], batch["line"]):
+                    if open_targets.get(column) != target:
+                        if column in streams:
+                            streams[column].close()
+                        streams[column] = filesystem.open_output_stream(f"{attempt}/{target}", None)
+                        open_targets[column] = target
+                        targets.append(target)
+                    streams[column].write(data)
+        for stream in streams.values():
+            stream.close()
         if targets:
             yield pa.record_batch({"attempt": [attempt] * len(targets), "target": targets})
 
@@ -83,7 +92,7 @@ def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool
                         raise
             yield batch
 
-    texts = rows.select("target", F.concat("line", F.lit("\n")).alias("text"))
+    texts = rows.withColumn("line", F.concat("line", F.lit("\n")))
     written = texts.mapInArrow(write, "attempt string, target string")
     # Python cannot tell the end of its input from a failure of the task that feeds it. Only the
     # output of a task that succeeded crosses a shuffle, so the renames stand behind one. Its key
@@ -94,7 +103,8 @@ def _write_with_arrow(rows: DataFrame, staging: str, folder: str, compress: bool
 
 def _write_with_hadoop(rows: DataFrame, staging: str, folder: str, compress: bool) -> int:
     """Spark writes a subfolder per target, and the one file of each is then renamed."""
-    ordered = rows.withColumn("place", F.monotonically_increasing_id())
+    copies = rows.select(F.explode(F.array(*rows.drop("line").columns)).alias("target"), "line")
+    ordered = copies.withColumn("place", F.monotonically_increasing_id())
     writer = ordered.sortWithinPartitions("target", "place").select("target", "line").write
     options = {"compression": "gzip" if compress else "none", "maxRecordsPerFile": 0}
     writer.partitionBy("target").options(**options).text(staging)

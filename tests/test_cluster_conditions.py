@@ -7,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 
 from sproutline.functions.periods import DAY
-from sproutline.jobs import ingest
+from sproutline.jobs import ingest, layout
 from sproutline.jobs.datasets import restore_files
 from sproutline.operators.numbering import arrange_in_parts
 from sproutline.site import Site
 from sproutline.sources import archive, lists
+from sproutline.sources.tables import VersionedFolder
 from tests.compare import rows
 from tests.factory import creation_line, lines_frame
 
@@ -59,3 +60,11 @@ def test_a_list_keeps_its_order_on_any_hadoop_file_system(spark):
     lists.replace_list(entries, path, "entry", order_by="place")
     written = [line for _, _, line in rows(archive.read_numbered_lines(spark, path))]
     assert written == [str(number) for number in reversed(range(500))]
+
+
+def test_shards_restore_their_file_on_any_hadoop_file_system(spark):
+    lines, output = [str(n) for n in range(90)], VersionedFolder(spark, hadoop_only_folder())
+    layout.reshard_largest_file(lines_frame(spark, {"a.json": lines}), output, [2, 7], 16)
+    for pattern in ("2-*", "7-*"):
+        shards = archive.read_numbered_lines(spark, output.current(), pattern)
+        assert [line for _, _, line in rows(shards)] == lines

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,13 @@ from tests.compare import ordered, rows, run_sql
 from tests.factory import frame
 
 
+@pytest.fixture(params=["plain", "salted"])
+def joins(request, monkeypatch):
+    """Runs a test with ordinary joins, and again with the hubs of its small graph taken as hot."""
+    if request.param == "salted":
+        monkeypatch.setattr(graphs, "join_lookup", partial(graphs.join_lookup, hot_key_rows=100))
+
+
 def components_of(edges):
     neighbours = defaultdict(set)
     for a, b in edges:
@@ -26,7 +34,7 @@ def components_of(edges):
     return sorted(components)
 
 
-def test_roots_are_found_along_long_chains_and_never_in_circles(spark):
+def test_roots_are_found_along_long_chains_and_never_in_circles(spark, joins):
     chain = random.Random(0).sample(range(1000, 9000), 300)
     parents = dict(zip(chain[1:], chain)) | {node: chain[0] for node in range(100, 400)}
     parents |= {1: 2, 2: 3, 3: 1, 4: 3, 5: 4, 6: 7, 7: 6}
@@ -42,7 +50,7 @@ def test_roots_are_found_along_long_chains_and_never_in_circles(spark):
     assert rows(traced) == ordered((node, parent, *walk(node)) for node, parent in parents.items())
 
 
-def test_components_of_paths_stars_and_random_edges(spark):
+def test_components_of_paths_stars_and_random_edges(spark, joins):
     rng = random.Random(0)
     edges = [(n, n + 1) for n in range(200)] + [(-1, n) for n in range(1000, 1300)]
     edges += [tuple(rng.sample(range(5000, 5600), 2)) for _ in range(330)] + [(2**63 - 1, -(2**63))]

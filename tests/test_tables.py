@@ -103,6 +103,8 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     assert rows(table.events(), "id", "event_date") == expected
     assert rows(table.quarantine(), "file_name") == [("b.json",)]
     assert Path(tmp_path, "rows", "area=events", "event_date=2019-01-03").is_dir()
+    obsolete_days = [Path(path).parent.name for (path,) in rows(table.obsolete())]
+    assert obsolete_days == ["event_date=2019-01-02", "event_date=2019-01-03"]
 
 
 @pytest.mark.parametrize("batches", [["abc"], ["c", "b", "a"], ["ab", "ab", "bc"]])
