@@ -63,7 +63,7 @@ def _history(args: argparse.Namespace) -> None:
 
 def _present(args: argparse.Namespace) -> None:
     """Extend the stored series through the target day, from recent files only."""
-    series.run(_site(args), "present", args.target_day)
+    series.run(_site(args), "present", args.target_day, args.from_day)
 
 
 def _nightly(args: argparse.Namespace) -> None:
@@ -227,9 +227,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("history", _history, site)
-    command("present", _present, site).add_argument(
-        "--target-day", type=date.fromisoformat, default=last_complete_day(now)
-    )
+    present = command("present", _present, site)
+    present.add_argument("--target-day", type=date.fromisoformat, default=last_complete_day(now))
+    present.add_argument("--from-day", type=date.fromisoformat, help="default: the last stored day")
     command("nightly", _nightly, site, clock, web).add_argument(
         "--merge-late", action="store_true", help="also add late arrivals to closed days"
     )
