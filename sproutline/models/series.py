@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.times import ARCHIVE_START
-from sproutline.operators.calendar import days_between
+from sproutline.operators.calendar import days_between, fill_calendar
 
 # Gains and coefficients smaller than this are rounding noise.
 _NOISE = 1e-9
@@ -22,6 +22,12 @@ _LEVEL_DAYS = 42
 _TRAINING_DAYS = 364
 # The trend may move the forecast by at most this much, on the log scale.
 _MAX_DRIFT = 0.25
+# A weekday's factor starts as 1 with the weight of this many creations.
+_PRIOR_COUNT = 50
+# Where this many creations were to be expected, finding none means an outage.
+_OUTAGE_COUNT = 8
+# An ordinary day lies between these multiples of the median, give or take some standard deviations.
+_LEAST_FACTOR, _GREATEST_FACTOR, _OUTLIER_DEVIATIONS = 0.4, 1.3, 3
 
 
 def smooth(
@@ -128,39 +134,41 @@ def fit_trend(
 def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     """Forecast ``n_days`` from ``first_day`` out of the days before, beside the actual counts.
 
-    On the log scale a count is a level, a trend and a weekday effect. Each is estimated by
-    medians, which a spam wave or a half-fetched day cannot move far. Days without any count are
-    taken for outages and skipped. Without any history the forecast is 0.
+    A count is modelled as a level times a weekday factor, with steady growth between the newest
+    weeks and the year before them. Without any history the forecast is 0.
     """
-    day, recency = F.unix_date("period"), F.col("recency")
-    same_week = Window.orderBy(day).rangeBetween(-3, 3)
+    day, weekday = F.unix_date("period"), F.weekday("period")
+    same_weekday = Window.partitionBy(weekday)
     history = (
-        daily.where(F.col("period") < F.lit(first_day))
-        .withColumn("recency", F.row_number().over(Window.orderBy(F.desc("period"))))
-        .where(recency <= _TRAINING_DAYS)
-        .withColumn("swing", F.log("n") - F.percentile(F.log("n"), 0.5).over(same_week))
-        .withColumn("effect", F.median("swing").over(Window.partitionBy(F.weekday("period"))))
-        .withColumn("adjusted", F.log("n") - F.col("effect"))
+        _ordinary_days(daily.where(F.col("period") < F.lit(first_day)))
+        .withColumn("is_recent", F.row_number().over(Window.orderBy(day.desc())) <= _LEVEL_DAYS)
+        .withColumn("week_mean", F.avg("n").over(Window.orderBy(day).rangeBetween(-3, 3)))
+        .withColumn(
+            "factor",
+            (F.sum("n").over(same_weekday) + _PRIOR_COUNT)
+            / (F.sum("week_mean").over(same_weekday) + _PRIOR_COUNT),
+        )
     )
 
-    def medians(value: Column) -> tuple[Column, Column]:
-        is_recent = recency <= _LEVEL_DAYS
-        return F.median(F.when(is_recent, value)), F.median(F.when(~is_recent, value))
+    def level_and_day(among: Column) -> tuple[Column, Column]:
+        n, factor = (F.sum(F.when(among, F.col(name))) for name in ("n", "factor"))
+        return n / factor, F.avg(F.when(among, day))
 
-    (level, old_level), (level_day, old_day) = medians(F.col("adjusted")), medians(day)
-    effects = [F.max(F.when(F.weekday("period") == d, F.col("effect"))) for d in range(7)]
+    level, level_day = level_and_day(F.col("is_recent"))
+    old_level, old_day = level_and_day(~F.col("is_recent"))
+    factors = [F.max(F.when(weekday == number, F.col("factor"))) for number in range(7)]
     model = history.agg(
         level.alias("level"),
         level_day.alias("level_day"),
-        F.zeroifnull((level - old_level) / (level_day - old_day)).alias("slope"),
-        F.array(*effects).alias("effects"),
+        F.zeroifnull((F.log(level) - F.log(old_level)) / (level_day - old_day)).alias("slope"),
+        F.array(*factors).alias("factors"),
     )
 
     horizon = days_between(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
     drift = F.col("slope") * (day - F.col("level_day"))
     bounded_drift = F.greatest(F.least(drift, F.lit(_MAX_DRIFT)), F.lit(-_MAX_DRIFT))
-    effect = F.zeroifnull(F.get("effects", F.weekday("period")))
-    predicted = F.zeroifnull(F.exp(F.col("level") + bounded_drift + effect))
+    factor = F.coalesce(F.get("factors", weekday), F.lit(1.0))
+    predicted = F.zeroifnull(F.col("level") * F.exp(bounded_drift) * factor)
     return (
         model.withColumn("period", F.explode(horizon))
         .join(daily, "period", "left")
@@ -168,6 +176,31 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     )
 
 
+def _ordinary_days(daily: DataFrame) -> DataFrame:
+    """The last year of a series, empty days included, but without outages and spam waves.
+
+    A run of empty days is an outage if many creations were to be expected in it, and otherwise a
+    quiet spell. Any other day is left out if chance and weekdays cannot explain its distance
+    from the median of its neighbours.
+    """
+    day, n, usual = F.unix_date("period"), F.col("n"), F.col("usual")
+    by_day = Window.orderBy(day)
+    whole_year = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    run_length = F.count_if(n == 0).over(Window.partitionBy("run"))
+    chance = _OUTLIER_DEVIATIONS * F.sqrt(usual + 1)
+    return (
+        fill_calendar(daily)
+        .withColumn("age", F.max(day).over(whole_year) - day)
+        .where(F.col("age") < _TRAINING_DAYS)
+        .withColumns({"run": F.count_if(n > 0).over(by_day), "mean": F.avg(n).over(whole_year)})
+        .withColumn("expected_in_run", run_length * F.col("mean"))
+        .where((n > 0) | (F.col("expected_in_run") < _OUTAGE_COUNT))
+        .withColumn("usual", F.percentile(n, 0.5).over(by_day.rangeBetween(-10, 10)))
+        .where(n.between(_LEAST_FACTOR * usual - chance, _GREATEST_FACTOR * usual + chance))
+        .select("period", "n")
+    )
+
+
 def _as_dates(rows: DataFrame, *columns: str) -> DataFrame:
     """Days pass through pandas as numbers, because Spark has dates that Python lacks."""
     return rows.withColumns({name: F.date_from_unix_date(name) for name in columns})
