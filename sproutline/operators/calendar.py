@@ -1,4 +1,4 @@
-"""Rows for every hour or day of a range."""
+"""Rows for every hour or day of a range. The calendar bounds their number, not the events."""
 
 from collections.abc import Sequence
 

@@ -87,7 +87,10 @@ def normalize(ledger: DataFrame, base_url: str) -> DataFrame:
 
 
 def outage_ranges(files: DataFrame) -> DataFrame:
-    """The maximal runs of hours without a file, between the first and the last covered hour."""
+    """The maximal runs of hours without a file, between the first and the last covered hour.
+
+    The window sees each covered hour once, at most 8,784 rows a year, so it needs no partition.
+    """
     covered = hours_covered_by_files(files).select(hour_number("archive_hour").alias("number"))
     gaps = covered.select(
         (F.col("number") + 1).alias("start"),

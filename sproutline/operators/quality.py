@@ -9,13 +9,14 @@ from sproutline.functions.names import file_day
 from sproutline.functions.periods import DAY, MONTH, growth_rate
 from sproutline.functions.times import event_time
 from sproutline.operators.events import activity, creations, dated, with_column_once, with_time
-from sproutline.operators.growth import base_value
+from sproutline.operators.growth import base_value, count_by_period
 from sproutline.operators.parsing import (
     counting_fields,
     line_events,
     parse_lines,
     parse_marked_fields,
 )
+from sproutline.scratch import materialize
 from sproutline.sources import schemas
 
 
@@ -169,5 +170,31 @@ def restatements(events: DataFrame) -> DataFrame:
     )
 
 
+def nowcast(events: DataFrame, days: int = 28) -> DataFrame:
+    """What the counts of the newest ``days`` should reach once their late creations are in.
+
+    A day's age runs to the day of the newest file with a creation, whose files should all be in.
+    Older days show which share of a day's creations has arrived at each age, out of all that
+    arrive within ``days``.
+    """
+    lagged = dated(creations(events)).withColumn("lag_days", _lag_days())
+    arrivals = materialize(count_by_period(lagged, keys=["lag_days"]), "arrivals")
+    newest = arrivals.agg(F.max(F.date_add("period", "lag_days"))).scalar()
+    aged = arrivals.withColumn("age", F.datediff(newest, "period"))
+    arrived = (
+        aged.where(f"age >= {days} and lag_days <= {days}")
+        .selectExpr("n", f"explode(sequence(greatest(lag_days, 0), {days})) as age")
+        .groupBy("age")
+        .agg(F.sum("n").alias("n"))
+    )
+    share = F.col("n") / arrived.agg(F.max("n")).scalar()
+    recent = aged.where(f"age between 0 and {days - 1}").groupBy("period", "age")
+    return (
+        recent.agg(F.sum("n").alias("n"))
+        .join(arrived.select("age", share.alias("share_arrived")), "age", "left")
+        .selectExpr("period", "age", "n", "share_arrived", "n / share_arrived as n_expected")
+    )
+
+
 def _lag_days() -> Column:
     return F.datediff(file_day("file_name"), "event_date")

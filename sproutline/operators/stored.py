@@ -49,7 +49,10 @@ def pending_days(
 
 
 def file_day_progress(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each day with files: whether it is stored, and the latest stored day up to it."""
+    """For each day with files: whether it is stored, and the latest stored day up to it.
+
+    The running maximum sees one row per calendar day, so it needs no partition.
+    """
     file_days = (
         files.select("file_name")
         .distinct()

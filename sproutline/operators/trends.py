@@ -173,7 +173,10 @@ def month_to_date(daily: DataFrame) -> DataFrame:
 
 
 def dense_with_averages(daily: DataFrame) -> DataFrame:
-    """A daily series without gaps, with 7-day and 28-day means and the running total."""
+    """A daily series without gaps, with 7-day and 28-day means and the running total.
+
+    The windows have no partition, which is safe as they see just one row per calendar day.
+    """
     by_date = Window.orderBy("period")
     return fill_calendar(daily).select(
         "*",

@@ -55,3 +55,12 @@ def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_final`` and ``growth_final`` from all.
     """
     return quality.restatements(Dataset(spark, data_dir).events())
+
+
+def nowcast_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last four weeks with their late events allowed for, so that they do not look like a dip.
+
+    Each ``period`` has its ``age`` in days, its count ``n`` so far, the ``share_arrived`` that is
+    usual at that age, and the final count ``n_expected`` that these imply.
+    """
+    return quality.nowcast(Dataset(spark, data_dir).events())

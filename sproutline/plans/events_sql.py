@@ -50,3 +50,14 @@ days AS (
 SELECT period, n_first, {rate("n_first", "first_base")} AS growth_first,
     n_final, {rate("n_final", "final_base")} AS growth_final
 FROM days"""
+
+NOWCAST_RECENT_DAYS_SQL = f"""
+WITH {EVENTS},
+filed AS (SELECT day, {FILE_DAY} AS file_day FROM dated_creations),
+aged AS (SELECT day, file_day - day AS lag, (max(file_day) OVER () - day)::INT AS age FROM filed),
+settled AS (FROM aged WHERE age >= 28 AND lag <= 28),
+recent AS (
+    SELECT day AS period, age, count(*) AS n FROM aged WHERE age BETWEEN 0 AND 27 GROUP BY ALL)
+SELECT *, n / share_arrived AS n_expected
+FROM (SELECT *, (SELECT nullif(count(*), 0) FROM settled WHERE lag <= recent.age)
+    / (SELECT count(*) FROM settled) AS share_arrived FROM recent)"""
