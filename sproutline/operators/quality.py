@@ -1,5 +1,7 @@
 """What the archive holds, and what the series would silently lose of it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,17 +172,15 @@ def restatements(events: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(events: DataFrame, days: int = 28) -> DataFrame:
-    """What the counts of the newest ``days`` should reach once their late creations are in.
+def nowcast(events: DataFrame, as_of: date, days: int = 28) -> DataFrame:
+    """What the counts of the ``days`` through ``as_of`` should reach once late creations are in.
 
-    A day's age runs to the day of the newest file with a creation, whose files should all be in.
-    Older days show which share of a day's creations has arrived at each age, out of all that
-    arrive within ``days``.
+    Only the files through that day are used. Older days show which share of a day's creations has
+    arrived at each age, out of all that arrive within ``days``.
     """
-    lagged = dated(creations(events)).withColumn("lag_days", _lag_days())
-    arrivals = materialize(count_by_period(lagged, keys=["lag_days"]), "arrivals")
-    newest = arrivals.agg(F.max(F.date_add("period", "lag_days"))).scalar()
-    aged = arrivals.withColumn("age", F.datediff(newest, "period"))
+    known = dated(creations(events)).where(file_day("file_name") <= F.lit(as_of))
+    arrivals = count_by_period(known.withColumn("lag_days", _lag_days()), keys=["lag_days"])
+    aged = materialize(arrivals.withColumn("age", F.datediff(F.lit(as_of), "period")), "arrivals")
     arrived = (
         aged.where(f"age >= {days} and lag_days <= {days}")
         .selectExpr("n", f"explode(sequence(greatest(lag_days, 0), {days})) as age")

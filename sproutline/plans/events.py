@@ -1,10 +1,12 @@
 """Cleaned tables of events, and how API versions and late delivery affect the counts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.operators import quality
 from sproutline.operators.events import creation_table, deduplicate
-from sproutline.plans.defaults import scratch_site
+from sproutline.plans.defaults import TARGET_DAY, scratch_site
 from sproutline.sources.dataset import Dataset
 
 
@@ -57,10 +59,12 @@ def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restatements(Dataset(spark, data_dir).events())
 
 
-def nowcast_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def nowcast_recent_days(
+    spark: SparkSession, data_dir: str, target_day: date = TARGET_DAY
+) -> DataFrame:
     """The last four weeks with their late events allowed for, so that they do not look like a dip.
 
     Each ``period`` has its ``age`` in days, its count ``n`` so far, the ``share_arrived`` that is
     usual at that age, and the final count ``n_expected`` that these imply.
     """
-    return quality.nowcast(Dataset(spark, data_dir).events())
+    return quality.nowcast(Dataset(spark, data_dir).events(), target_day)

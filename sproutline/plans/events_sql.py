@@ -1,6 +1,6 @@
 """The results of :mod:`sproutline.plans.events` in DuckDB SQL."""
 
-from sproutline.plans.common_sql import EVENTS, FILE_DAY, rate, start_of
+from sproutline.plans.common_sql import EVENTS, FILE_DAY, TARGET_DAY, rate, start_of
 
 EXTRACT_CREATIONS_SQL = f"""
 WITH {EVENTS}
@@ -54,7 +54,9 @@ FROM days"""
 NOWCAST_RECENT_DAYS_SQL = f"""
 WITH {EVENTS},
 filed AS (SELECT day, {FILE_DAY} AS file_day FROM dated_creations),
-aged AS (SELECT day, file_day - day AS lag, (max(file_day) OVER () - day)::INT AS age FROM filed),
+aged AS (
+    SELECT day, file_day - day AS lag, ({TARGET_DAY} - day)::INT AS age FROM filed
+    WHERE file_day <= {TARGET_DAY}),
 settled AS (FROM aged WHERE age >= 28 AND lag <= 28),
 recent AS (
     SELECT day AS period, age, count(*) AS n FROM aged WHERE age BETWEEN 0 AND 27 GROUP BY ALL)
