@@ -21,6 +21,10 @@ class Grain:
         """The first day of the period that holds ``day``. Weeks start on Monday."""
         return day if self.name == "day" else F.trunc(day, self.name)
 
+    def named_start(self, day: Column) -> Column:
+        """A struct of ``grain, period``, for tables that hold several grains."""
+        return F.struct(F.lit(self.name).alias("grain"), self.start(day).alias("period"))
+
     def base_period(self, period: Column) -> Column:
         """The period that ``period`` is compared with."""
         return F.add_months(period, -self.lag) if self.in_months else F.date_sub(period, self.lag)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.periods import DAY, WEEK, growth_rate
 from sproutline.functions.times import hour_of_day, utc_date
-from sproutline.operators.calendar import hour_spine
+from sproutline.operators.calendar import spanned_hours
 from sproutline.operators.growth import base_value
 from sproutline.operators.ledger import hours_covered_by_files, hours_covered_by_ledger
 from sproutline.operators.trends import hourly_creations
@@ -60,10 +60,9 @@ def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
 def _hours(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """Hourly counts with ``is_archived``, which is null outside the ledger's span."""
     listed = hours_covered_by_ledger(ledger)
-    span = listed.agg(F.min("archive_hour").alias("first"), F.max("archive_hour").alias("last"))
     archived = listed.union(hours_covered_by_files(events))
     return (
-        hour_spine(span, F.col("first"), F.col("last"))
+        spanned_hours(listed)
         .withColumn("in_span", F.lit(True))
         .unionByName(archived.withColumn("has_file", F.lit(True)), allowMissingColumns=True)
         .unionByName(hourly_creations(events), allowMissingColumns=True)

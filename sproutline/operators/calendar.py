@@ -18,6 +18,12 @@ def hour_spine(ranges: DataFrame, first: Column, last: Column, step_hours: int =
     return hours.select(hour_from_number(F.col("number")).alias("archive_hour"))
 
 
+def spanned_hours(hours: DataFrame) -> DataFrame:
+    """Every hour from the first ``archive_hour`` of a table to its last."""
+    span = hours.agg(F.min("archive_hour").alias("first"), F.max("archive_hour").alias("last"))
+    return hour_spine(span, F.col("first"), F.col("last"))
+
+
 def day_spine(ranges: DataFrame, first: Column, last: Column) -> DataFrame:
     """One ``period`` per day from ``first`` through ``last``, for each row of ``ranges``."""
     return ranges.select(F.explode(days_between(first, last)).alias("period"))

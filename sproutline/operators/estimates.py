@@ -36,10 +36,7 @@ def daily_actor_sketches(events: DataFrame) -> DataFrame:
 
 def distinct_actors(sketches: DataFrame, grains: Sequence[Grain] = (DAY, MONTH, YEAR)) -> DataFrame:
     """Estimated distinct accounts and creators per period, by merging daily sketches."""
-    holders = [
-        F.struct(F.lit(grain.name).alias("grain"), grain.start(F.col("period")).alias("period"))
-        for grain in grains
-    ]
+    holders = [grain.named_start(F.col("period")) for grain in grains]
     return (
         sketches.select(F.inline(F.array(*holders)), "n_events", "actors", "creators")
         .groupBy("grain", "period")

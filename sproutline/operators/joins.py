@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is worth spreading over several tasks.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
 # Only this many keys are spread. Any further one holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 # The most rows that are broadcast: the names of about 28 years of hourly files.

@@ -162,10 +162,7 @@ def audit(stored: DataFrame, counted: DataFrame) -> DataFrame:
 def reconcile_grains(daily: DataFrame, coarser: Mapping[Grain, DataFrame]) -> DataFrame:
     """Set the sums of a stored daily series beside the stored series of coarser grains."""
     days = greatest_counts(daily.dropna(subset=["period", "n"]))
-    holders = [
-        F.struct(F.lit(grain.name).alias("grain"), grain.start(F.col("period")).alias("period"))
-        for grain in coarser
-    ]
+    holders = [grain.named_start(F.col("period")) for grain in coarser]
     rows = days.select(F.inline(F.array(*holders)), F.col("n").alias("n_of_day"))
     for holder, series in zip(holders, coarser.values()):
         stored = series.dropna(subset=["period", "n"]).select(F.inline(F.array(holder)), "n")

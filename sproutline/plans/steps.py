@@ -172,9 +172,7 @@ def archive_object_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from the first that the files cover to the last."""
-    hours = _file_hours(spark, data_dir)
-    span = hours.agg(F.min("archive_hour").alias("first"), F.max("archive_hour").alias("last"))
-    return calendar.hour_spine(span, F.col("first"), F.col("last"))
+    return calendar.spanned_hours(_file_hours(spark, data_dir))
 
 
 def complete_day_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
