@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sproutline.operators.joins import join_small
 from sproutline.operators.parsing import classify_lines
 from sproutline.site import Site
-from sproutline.sources import schemas
+from sproutline.sources import schemas, storage
 from sproutline.sources.tables import VersionedTable, read_appended
 
 _EVENTS = f"""line_id bigint, file_name string, status string, {schemas.RAW_EVENT},
@@ -68,12 +68,23 @@ class EventTable:
         return self._read("quarantine", _QUARANTINE).drop("event_date")
 
     def obsolete(self) -> DataFrame:
-        """The ``path`` of each Parquet file that holds no valid row, and so can be removed."""
-        keys = ["file_name", "batch"]
-        rows = self.spark.read.schema(_BATCHES).parquet(f"{self.path}/rows")
-        contents = rows.select(F.col("_metadata.file_path").alias("path"), *keys).distinct()
-        needed = contents.join(self._valid_batches().read(), keys, "left_semi")
-        return contents.select("path").subtract(needed.select("path"))
+        """The ``path`` of each Parquet file that holds no valid row, and so can be removed.
+
+        Files newer than all valid ones are spared, as their batch may yet be committed.
+        """
+        if not storage.exists(self.spark, f"{self.path}/rows"):
+            return schemas.empty(self.spark, "path string")
+        valid = self._valid_batches().read()
+        contents = (
+            self.spark.read.schema(_BATCHES)
+            .parquet(f"{self.path}/rows")
+            .selectExpr("*", "_metadata.file_path", "_metadata.file_modification_time as written")
+            .distinct()
+        )
+        needed = contents.join(valid, valid.columns, "left_semi")
+        older = contents.where(F.col("written") < needed.agg(F.max("written")).scalar())
+        unneeded = older.select("file_path").subtract(needed.select("file_path"))
+        return unneeded.selectExpr("url_decode(replace(file_path, '+', '%2B')) as path")
 
     def _read(self, area: str, schema: str) -> DataFrame:
         rows = read_appended(self.spark, f"{self.path}/rows/area={area}", schema)

@@ -104,10 +104,11 @@ def _acts(events: DataFrame) -> DataFrame:
 
     is_creation = ever(F.col("is_creation"))
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("created_time"))
-    act = ["actor_id", of_creation("created_time").alias("creation_time"), of_creation("repo_id")]
+    act = ["actor_id", of_creation("created_time").alias("creation_time"), of_creation("subject")]
     return (
         dated(activity(events))
         .where("actor_id is not null")
+        .withColumn("subject", F.coalesce(F.col("repo_id").cast("string"), "id"))
         .groupBy(*act)
         .agg(
             F.when(is_creation, 1).otherwise(F.count("*")).alias("n_events"),

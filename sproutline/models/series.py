@@ -11,8 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutline.functions.periods import DAY
 from sproutline.functions.times import ARCHIVE_START
 from sproutline.operators.calendar import days_between, fill_calendar
+from sproutline.operators.growth import roll_up
 
 # Gains and coefficients smaller than this are rounding noise.
 _NOISE = 1e-9
@@ -22,12 +24,10 @@ _LEVEL_DAYS = 42
 _TRAINING_DAYS = 364
 # The trend may move the forecast by at most this much, on the log scale.
 _MAX_DRIFT = 0.25
-# A weekday's factor starts as 1 with the weight of this many creations.
-_PRIOR_COUNT = 50
 # Where this many creations were to be expected, finding none means an outage.
 _OUTAGE_COUNT = 8
-# An ordinary day lies between these multiples of the median, give or take some standard deviations.
-_LEAST_FACTOR, _GREATEST_FACTOR, _OUTLIER_DEVIATIONS = 0.4, 1.3, 3
+# A day pulls on the level with at most this many standard deviations.
+_MAX_PULL = 3
 
 
 def smooth(
@@ -134,41 +134,43 @@ def fit_trend(
 def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     """Forecast ``n_days`` from ``first_day`` out of the days before, beside the actual counts.
 
-    A count is modelled as a level times a weekday factor, with steady growth between the newest
-    weeks and the year before them. Without any history the forecast is 0.
+    On the log scale a count is a level, a trend and a weekday effect. Each is estimated by medians,
+    which spam waves and half-fetched days cannot move far. Medians of small counts are coarse, so
+    the recent days' mean residual is added, each clipped to what chance could explain. Without
+    any history the forecast is 0.
     """
-    day, weekday = F.unix_date("period"), F.weekday("period")
-    same_weekday = Window.partitionBy(weekday)
+    day, weekday, y = F.unix_date("period"), F.weekday("period"), F.log1p("n")
+    same_week = Window.orderBy(day).rangeBetween(-3, 3)
     history = (
-        _ordinary_days(daily.where(F.col("period") < F.lit(first_day)))
-        .withColumn("is_recent", F.row_number().over(Window.orderBy(day.desc())) <= _LEVEL_DAYS)
-        .withColumn("week_mean", F.avg("n").over(Window.orderBy(day).rangeBetween(-3, 3)))
-        .withColumn(
-            "factor",
-            (F.sum("n").over(same_weekday) + _PRIOR_COUNT)
-            / (F.sum("week_mean").over(same_weekday) + _PRIOR_COUNT),
-        )
+        _days_outside_outages(daily, first_day - timedelta(days=1))
+        .withColumn("recency", F.row_number().over(Window.orderBy(day.desc())))
+        .where(F.col("recency") <= _TRAINING_DAYS)
+        .withColumn("is_recent", F.col("recency") <= _LEVEL_DAYS)
+        .withColumn("swing", y - F.percentile(y, 0.5).over(same_week))
+        .withColumn("effect", F.median("swing").over(Window.partitionBy(weekday)))
+        .withColumn("level", F.median(y - F.col("effect")).over(Window.partitionBy("is_recent")))
     )
 
-    def level_and_day(among: Column) -> tuple[Column, Column]:
-        n, factor = (F.sum(F.when(among, F.col(name))) for name in ("n", "factor"))
-        return n / factor, F.avg(F.when(among, day))
+    def recent(value: Column, is_recent: bool = True) -> Column:
+        return F.when(F.col("is_recent") == is_recent, value)
 
-    level, level_day = level_and_day(F.col("is_recent"))
-    old_level, old_day = level_and_day(~F.col("is_recent"))
-    factors = [F.max(F.when(weekday == number, F.col("factor"))) for number in range(7)]
+    typical = F.expm1(F.col("level") + F.col("effect"))
+    residual = _clipped(F.col("n") - typical, _MAX_PULL * F.sqrt(typical + 1))
+    rise = F.max(recent(F.col("level"))) - F.max(recent(F.col("level"), False))
+    run = F.median(recent(day)) - F.median(recent(day, False))
+    effects = [F.max(F.when(weekday == number, F.col("effect"))) for number in range(7)]
     model = history.agg(
-        level.alias("level"),
-        level_day.alias("level_day"),
-        F.zeroifnull((F.log(level) - F.log(old_level)) / (level_day - old_day)).alias("slope"),
-        F.array(*factors).alias("factors"),
+        F.max(recent(F.col("level"))).alias("level"),
+        F.median(recent(day)).alias("level_day"),
+        F.avg(recent(residual)).alias("correction"),
+        F.zeroifnull(rise / run).alias("slope"),
+        F.array(*effects).alias("effects"),
     )
 
     horizon = days_between(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
-    drift = F.col("slope") * (day - F.col("level_day"))
-    bounded_drift = F.greatest(F.least(drift, F.lit(_MAX_DRIFT)), F.lit(-_MAX_DRIFT))
-    factor = F.coalesce(F.get("factors", weekday), F.lit(1.0))
-    predicted = F.zeroifnull(F.col("level") * F.exp(bounded_drift) * factor)
+    drift = _clipped(F.col("slope") * (day - F.col("level_day")), F.lit(_MAX_DRIFT))
+    fitted = F.expm1(F.col("level") + drift + F.zeroifnull(F.get("effects", weekday)))
+    predicted = F.greatest(fitted + F.col("correction"), F.lit(0.0))
     return (
         model.withColumn("period", F.explode(horizon))
         .join(daily, "period", "left")
@@ -176,31 +178,31 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     )
 
 
-def _ordinary_days(daily: DataFrame) -> DataFrame:
-    """The last year of a series, empty days included, but without outages and spam waves.
+def _days_outside_outages(daily: DataFrame, last_day: date) -> DataFrame:
+    """A series through ``last_day`` with its quiet days as 0, but without its outages.
 
-    A run of empty days is an outage if many creations were to be expected in it, and otherwise a
-    quiet spell. Any other day is left out if chance and weekdays cannot explain its distance
-    from the median of its neighbours.
+    A run of empty days is an outage if many creations were to be expected in it. A day that is not
+    empty has one creation at least, so only what it typically has beyond that one is expected.
     """
-    day, n, usual = F.unix_date("period"), F.col("n"), F.col("usual")
-    by_day = Window.orderBy(day)
-    whole_year = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    run_length = F.count_if(n == 0).over(Window.partitionBy("run"))
-    chance = _OUTLIER_DEVIATIONS * F.sqrt(usual + 1)
+    closing_day = daily.sparkSession.range(1).select(F.lit(last_day), F.lit(0))
+    through_last = daily.where(F.col("period") <= F.lit(last_day)).union(closing_day)
+    by_day = Window.orderBy("period")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    run_length = F.count_if(F.col("n") == 0).over(Window.partitionBy("run"))
     return (
-        fill_calendar(daily)
-        .withColumn("age", F.max(day).over(whole_year) - day)
-        .where(F.col("age") < _TRAINING_DAYS)
-        .withColumns({"run": F.count_if(n > 0).over(by_day), "mean": F.avg(n).over(whole_year)})
-        .withColumn("expected_in_run", run_length * F.col("mean"))
-        .where((n > 0) | (F.col("expected_in_run") < _OUTAGE_COUNT))
-        .withColumn("usual", F.percentile(n, 0.5).over(by_day.rangeBetween(-10, 10)))
-        .where(n.between(_LEAST_FACTOR * usual - chance, _GREATEST_FACTOR * usual + chance))
+        fill_calendar(roll_up(through_last, DAY))
+        .withColumn("run", F.count_if(F.col("n") > 0).over(by_day))
+        .withColumn("expected", F.percentile(F.nullifzero("n"), 0.5).over(all_days) - 1)
+        .withColumn("expected_in_run", run_length * F.col("expected"))
+        .where((F.col("n") > 0) | (F.col("expected_in_run") < _OUTAGE_COUNT))
         .select("period", "n")
     )
 
 
+def _clipped(value: Column, limit: Column) -> Column:
+    return F.greatest(F.least(value, limit), -limit)
+
+
 def _as_dates(rows: DataFrame, *columns: str) -> DataFrame:
     """Days pass through pandas as numbers, because Spark has dates that Python lacks."""
     return rows.withColumns({name: F.date_from_unix_date(name) for name in columns})

@@ -57,7 +57,8 @@ filed AS (SELECT day, {FILE_DAY} AS file_day FROM dated_creations),
 aged AS (
     SELECT day, file_day - day AS lag, ({TARGET_DAY} - day)::INT AS age FROM filed
     WHERE file_day <= {TARGET_DAY}),
-settled AS (FROM aged WHERE age >= 28 AND lag <= 28),
+settled AS (
+    FROM aged WHERE age >= 28 AND lag <= 28 AND day IN (SELECT day FROM aged WHERE lag = 0)),
 recent AS (
     SELECT day AS period, age, count(*) AS n FROM aged WHERE age BETWEEN 0 AND 27 GROUP BY ALL)
 SELECT *, n / share_arrived AS n_expected

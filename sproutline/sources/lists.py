@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.names import trimmed
 from sproutline.sources import schemas, storage
-from sproutline.sources.textfiles import LINE_END, write_empty_file, write_named_files
+from sproutline.sources.textfiles import write_empty_file, write_named_files
 
 
 def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
     """The trimmed, non-empty lines of a file or a folder of files. A missing list is empty."""
     if not storage.exists(spark, path):
         return schemas.empty(spark, f"{column} string")
-    return _entries(spark.read.options(**LINE_END).text(path), column)
+    return _entries(spark.read.text(path), column)
 
 
 def stream_list(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """The entries of a list that is kept as a folder, as a stream that picks up added ones."""
-    reader = spark.readStream.options(**LINE_END, **storage.FILE_STREAM_OPTIONS)
+    reader = spark.readStream.options(**storage.FILE_STREAM_OPTIONS)
     return _entries(reader.text(folder), column)
 
 
@@ -48,7 +48,9 @@ def _write_entries(entries: DataFrame, path: str, column: str, order_by: str) ->
     """Write a file if there are entries, and tell whether there were."""
     folder, name = posixpath.split(path)
     ordered = entries.repartition(1).sortWithinPartitions(order_by)
-    lines = ordered.select(F.lit(name).alias("target"), F.col(column).alias("line"))
+    # Readers take a carriage return for a line end, so one inside an entry is percent-encoded.
+    line = F.replace(column, F.lit("\r"), F.lit("%0D"))
+    lines = ordered.select(F.lit(name).alias("target"), line.alias("line"))
     return write_named_files(lines, folder or ".") > 0
 
 

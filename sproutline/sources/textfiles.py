@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from sproutline.session import core_count
 from sproutline.sources import storage
 
-# Only a line feed ends a line, so that a stray carriage return stays inside its line.
-LINE_END = {"lineSep": "\n"}
-
 _GZIP_LEVEL = 3
 
 

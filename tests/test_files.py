@@ -9,6 +9,7 @@ import pytest
 from sproutline.jobs import layout
 from sproutline.jobs.datasets import restore_files
 from sproutline.operators.files import match_patterns
+from sproutline.operators.ledger import listed_hours
 from sproutline.operators.numbering import arrange_in_parts, with_line_offset
 from sproutline.session import session_settings
 from sproutline.sources import archive, lists, schemas
@@ -106,8 +107,15 @@ def test_only_the_star_is_special_in_a_pattern(spark):
     assert rows(matched) == [("a.json", 1), ("a_%\\.json", 2), ("ab.json", 2)]
 
 
-def test_a_missing_list_is_empty_and_only_spaces_and_tabs_are_trimmed(spark, tmp_path):
+def test_a_missing_list_is_empty_and_entries_are_trimmed(spark, tmp_path):
     path = str(tmp_path / "todo.txt")
     assert rows(lists.read_list(spark, path, "path")) == []
     Path(path).write_text(" a \t\n\n\t\nb\r\nb")
-    assert rows(lists.read_list(spark, path, "path")) == [("a",), ("b",), ("b\r",)]
+    assert rows(lists.read_list(spark, path, "path")) == [("a",), ("b",), ("b",)]
+
+
+def test_a_carriage_return_in_an_entry_neither_splits_it_nor_makes_it_valid(spark, tmp_path):
+    urls = frame(spark, [("2019-01-01-1.json.gz\r",), ("2019-01-01-2.json.gz\rx",)], "url string")
+    lists.append_to_list(urls, str(tmp_path), "url", order_by="url")
+    read_back = lists.read_list(spark, str(tmp_path), "url")
+    assert read_back.count() == 2 and listed_hours(read_back).isEmpty()

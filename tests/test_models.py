@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.times import event_time
 from sproutline.models import automation, clusters, outages, series, survival
+from sproutline.operators.quality import nowcast
 from sproutline.plans import models
 from sproutline.plans.common_sql import EVENTS, counts
 from sproutline.sources.dataset import Dataset
@@ -140,6 +141,23 @@ def test_the_forecast_sees_through_spikes_and_outages_but_never_ahead(spark):
     assert forecasts([0] * 210 + [5] * 28) == [0.0] * 28
 
 
+@pytest.mark.parametrize(
+    ("history", "week", "tolerance"),
+    [
+        ([1000] * 185 + [30_000] * 12 + [1000] * 13, [1000] * 7, 30),
+        ([1000] * 204 + [30_000] * 6, [1000] * 7, 30),
+        ([1000] * 180 + [0] * 29 + [30_000], [1000] * 7, 30),
+        (([1000] * 5 + [300, 1500]) * 30, [1000] * 5 + [300, 1500], 1),
+        ([1, 0, 0, 0] * 12 + [1000, 0] + [1, 0, 0, 0] * 40, [0.25] * 7, 0.05),
+        ([1] + [0] * 209, [0] * 7, 0.01),
+    ],
+    ids=["wave", "final wave", "spike after outage", "strong weekend", "sparse", "gone quiet"],
+)
+def test_the_forecast_holds_on_awkward_histories(spark, history, week, tolerance):
+    days = series.forecast(daily_frame(spark, history), MONDAY + timedelta(days=210))
+    assert [row[2] for row in rows(days)] == pytest.approx(week * 4, abs=tolerance)
+
+
 def test_survival_is_ranked_and_calibrated_on_later_repositories(spark, datasets):
     scored = models.predict_repository_survival(spark, datasets["large"]).toPandas()
     n_pushed, ranks = scored.was_pushed.sum(), scored.probability.rank()
@@ -241,9 +259,21 @@ def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
 
 
 def test_a_redelivered_creation_does_not_make_a_burst(spark):
-    copies = events_frame(spark, [creation(datetime(2018, 1, 1), repo=1, actor=1)] * 50)
-    scores = automation.score_creators(copies)
-    assert rows(scores, "n_creations", "is_automated") == [(1, False)]
+    copies = [creation(datetime(2018, 1, 1), repo=1, actor=1)] * 50
+    distinct = [creation(datetime(2018, 1, 1), actor=2, id=str(n)) for n in range(50)]
+    scores = automation.score_creators(events_frame(spark, copies + distinct))
+    assert rows(scores, "n_creations", "is_automated") == [(1, False), (50, True)]
+
+
+def test_the_nowcast_foresees_the_counts_that_later_files_bring(spark):
+    records = [
+        creation(datetime(2019, 1, 5) + timedelta(n - lag), file_name=f"{filed}-0.json")
+        for n, filed in enumerate(date(2019, 1, 5) + timedelta(n) for n in range(45))
+        for lag in [0] * 9 + [10]
+    ]
+    days = nowcast(events_frame(spark, records), date(2019, 2, 2))
+    assert rows(days, "age", "n") == [(age, 9 if age < 10 else 10) for age in range(28)]
+    assert [n for (n,) in rows(days, "n_expected")] == pytest.approx([10] * 28)
 
 
 def test_outage_losses_are_close_to_the_creations_of_held_out_hours(spark, datasets):

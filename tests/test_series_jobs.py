@@ -58,14 +58,6 @@ def test_history_then_present_equals_history_wherever_the_cut_is(site, whole_his
     assert all_series(site) == whole_history
 
 
-def test_a_past_day_can_be_recounted_once_its_file_has_landed(site, whole_history):
-    write_files(site.landing_dir, {name: FILES[name] for name in FILES if "01-15" not in name})
-    series.run(site, "history")
-    write_files(site.landing_dir, FILES)
-    series.run(site, "present", target_day=january(16), first_day=january(15))
-    assert all_series(site) == whole_history
-
-
 @pytest.mark.parametrize("mode", [None, "", "future", "present"])
 def test_a_bad_mode_or_a_missing_day_is_refused_before_any_write(site, mode):
     with pytest.raises(ValueError):

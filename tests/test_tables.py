@@ -86,6 +86,7 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
         return creation_line(datetime(2019, 1, day), id=id)
 
     table = EventTable(spark, str(tmp_path))
+    assert rows(table.obsolete()) == []
     first = {"a.json": [line(1, "a1"), line(2, "a2"), "{cut"], "b.json": [line(1, "b"), " ", "{}"]}
     table.land(lines_frame(spark, first))
     assert rows(table.quarantine(), "file_name", "line", "reason") == [
@@ -97,6 +98,7 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     with stopped_at(storage, "create_record"):
         table.land(again)
     assert rows(table.events(), "id") == [(None,), ("a1",), ("a2",), ("b",)]
+    assert rows(table.obsolete()) == []
 
     table.land(again)
     expected = [(None, None), ("a3", date(2019, 1, 3)), ("b", date(2019, 1, 1))]
