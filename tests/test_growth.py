@@ -93,6 +93,15 @@ def test_written_dates_keep_an_evening_event_on_its_local_day(events):
     assert date(2012, 1, 31) in days and date(2012, 2, 1) not in days
 
 
+@pytest.mark.parametrize(
+    ("n", "verdict"), [(3, "low"), (4, "normal"), (28, "normal"), (29, "high")]
+)
+def test_a_score_of_exactly_three_is_still_normal(spark, n, verdict):
+    mondays = [(date(2018, 1, day), 16) for day in (1, 8, 15, 22)] + [(date(2018, 1, 29), n)]
+    scored = trends.weekday_anomalies(frame(spark, mondays, "period date, n bigint"))
+    assert rows(scored, "usual", "verdict") == [(16.0, verdict)]
+
+
 def test_the_feed_orders_repeated_periods_with_nulls_first_and_nan_last(spark):
     day = date(2019, 1, 1)
     stored = [(day, 5, float("nan")), (day, 5, 0.5), (day, 5, None), (day, None, 0.1)]
