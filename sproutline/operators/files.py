@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from sproutline.functions import names
 from sproutline.functions.events import is_creation
 from sproutline.functions.times import hour_of_day, utc_date
+from sproutline.operators.joins import join_small
 from sproutline.operators.numbering import arrange_in_parts, with_line_offset
 from sproutline.operators.parsing import parse_lines
+from sproutline.scratch import materialize
 
 
 def match_patterns(files: DataFrame, todo: DataFrame) -> DataFrame:
@@ -57,6 +59,24 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
 
 
+def file_readability(lines: DataFrame) -> DataFrame:
+    """Each file's number of lines, and whether it ``is_readable``: holds at least one event.
+
+    A file's first line nearly always settles that, so only the other files are parsed in full.
+    """
+
+    def parsed(chosen: DataFrame) -> DataFrame:
+        candidates = join_small(lines, chosen, chosen.columns, ["line_id"], "left_semi")
+        return parse_lines(candidates, "id string")
+
+    sizes = [F.count("*").alias("n_lines"), F.min("line_id").alias("line_id")]
+    files = materialize(lines.groupBy("file_name").agg(*sizes), "files")
+    bad_starts = parsed(files.select("line_id")).where("event is null").select("file_name")
+    doubtful = parsed(materialize(bad_starts, "doubtful-files"))
+    verdicts = doubtful.groupBy("file_name").agg((F.count("event") > 0).alias("is_readable"))
+    return files.drop("line_id").join(verdicts, "file_name", "left").fillna(True)
+
+
 def file_contents(lines: DataFrame) -> DataFrame:
     """Each file's number of events and of repository creations."""
     parsed = parse_lines(lines).select("file_name", "event", "event.*")

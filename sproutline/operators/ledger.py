@@ -21,8 +21,7 @@ from sproutline.functions.times import (
 )
 from sproutline.operators.calendar import hour_spine
 from sproutline.operators.events import with_column_once
-from sproutline.operators.files import file_line_counts
-from sproutline.operators.parsing import parse_lines
+from sproutline.operators.files import file_line_counts, file_readability
 
 
 def listed_hours(urls: DataFrame) -> DataFrame:
@@ -128,20 +127,15 @@ def hourly_volumes(
 def reconcile_with_files(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Per hour, what the ledger lists and what has landed, and a ``status`` for the pair."""
     entries = listed_hours(ledger).groupBy("archive_hour").agg(F.count("*").alias("n_entries"))
-    files = (
-        parse_lines(lines, "id string")
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_lines"), F.count("event").alias("n_events"))
-    )
-    landed = _by_file_hour(files).agg(
+    landed = _by_file_hour(file_readability(lines)).agg(
         F.count("*").alias("n_files"),
         F.sum("n_lines").alias("n_lines"),
-        F.sum("n_events").alias("n_events"),
+        F.bool_or("is_readable").alias("is_readable"),
     )
     status = (
         F.when(F.col("n_files") == 0, "not_landed")
         .when(F.col("n_entries") == 0, "not_listed")
-        .when(F.col("n_events") == 0, "unreadable")
+        .when(~F.col("is_readable"), "unreadable")
         .otherwise("ok")
     )
     return (

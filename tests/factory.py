@@ -168,6 +168,7 @@ def odd_tables(seed=0, n_events=2500):
     named += [(name, _CREATION) for name in _ODD_FILE_NAMES] + [("2018-12-02-5.json", "cut {")]
     named += _margin_lines() + _thinning_files()
     rng.shuffle(named)
+    named += [("2018-12-03-5.json", line) for line in ("first line lost", "{}")]
     line_ids = sorted(rng.sample(range(-(2**61), 2**61), len(named)))
 
     hours = [f"{day}-{hour}" for day in days for hour in range(24)]
