@@ -1,3 +1,5 @@
+"""The session, datasets and site that the tests share."""
+
 import os
 
 import pytest

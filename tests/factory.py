@@ -83,6 +83,7 @@ def read_files(folder):
     return {path.name: path.read_bytes().decode().split("\n")[:-1] for path in paths}
 
 
+# Made-up times that must all count as undated.
 BAD_TIMES = [
     None,
     "",
@@ -120,6 +121,7 @@ _ODD_FILE_NAMES = [
 _CREATION_FIELDS = '"type":"CreateEvent","created_at":"2019-01-05T03:00:00Z"'
 _CREATION = f'{{{_CREATION_FIELDS},"payload":{{"ref_type":"repository"}}}}'
 
+# Made-up lines: blank, deliberately corrupted, or valid in unusual ways.
 ODD_LINES = [
     "",
     " \t ",

@@ -1,3 +1,5 @@
+"""The commands, end to end. The events and the broken line are made up for these tests."""
+
 import re
 from datetime import date
 from pathlib import Path

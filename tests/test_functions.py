@@ -1,3 +1,5 @@
+"""Column expressions, value by value."""
+
 from datetime import date, datetime, timedelta, timezone
 
 import pytest

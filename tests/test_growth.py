@@ -1,4 +1,4 @@
-"""The growth series on a small archive whose results were worked out by hand."""
+"""The growth series on a small made-up archive whose results were worked out by hand."""
 
 import json
 from datetime import date

@@ -1,3 +1,5 @@
+"""Listing and landing hours. All files, sound or broken, are made up for these tests."""
+
 import dataclasses
 import gzip
 from datetime import date, datetime

@@ -1,3 +1,5 @@
+"""Building and correcting the stored series. The broken lines are made up for these tests."""
+
 from datetime import date, datetime, timedelta
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""Stored tables and scratch space. The broken lines are made up for these tests."""
+
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
