@@ -1,7 +1,9 @@
 """Result tables in a relational database, over JDBC."""
 
+import math
+import sys
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -17,6 +19,13 @@ SETTINGS_PREFIX = "spark.sproutline.jdbc."
 
 _MAX_CONNECTIONS = 8
 
+# Derby has no NaN and no infinities, so there the most extreme finite numbers stand for them.
+_DERBY_STAND_INS = [
+    (math.nan, sys.float_info.max),
+    (math.inf, math.nextafter(sys.float_info.max, 0)),
+    (-math.inf, -sys.float_info.max),
+]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -53,7 +62,8 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        rows = self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return self._swap_doubles(rows, ((stored, value) for value, stored in _DERBY_STAND_INS))
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, which is created if it does not exist."""
@@ -64,7 +74,7 @@ class Database:
         self._write(rows, table, replace=True)
 
     def _write(self, rows: DataFrame, table: str, replace: bool) -> None:
-        rows = self._storable(rows)
+        rows = self._swap_doubles(rows, _DERBY_STAND_INS)
         properties = {"numPartitions": str(_MAX_CONNECTIONS), **self.properties}
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         # Numbering equal rows tells a true repeat from the work of a retried task.
@@ -90,12 +100,11 @@ class Database:
                 statement.executeUpdate(f"DROP TABLE {staging}")
             raise
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        """Derby has no NaN or infinity, so there such a value is stored as null."""
+    def _swap_doubles(self, rows: DataFrame, swaps: Iterable[tuple[float, float]]) -> DataFrame:
         if not self.url.startswith("jdbc:derby:"):
             return rows
         doubles = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType)]
-        return rows.withColumns({c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in doubles})
+        return rows.replace(dict(swaps), subset=doubles)
 
     @contextmanager
     def _transaction(self) -> Iterator:

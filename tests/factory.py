@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -291,6 +292,7 @@ def _odd_url(rng, hour):
 
 def _odd_series(rng, periods, counts=(0, 5, 10, 10, 1234567)):
     rates = [0.0, 0.0, 1.0, 0.0625, 0.1875, -0.0004, -1 / 3, 12.5, None]
+    rates += [math.nan, math.inf, -math.inf]
     chosen = [period for period in periods if rng.random() < 0.8] + periods[-3:] + [None, None]
     return [(period, rng.choice(counts), rng.choice(rates)) for period in chosen]
 
