@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -25,6 +26,8 @@ from sproutline.sources.tables import VersionedFolder
 from sproutline.streaming import arrivals, first_push
 from sproutline.streaming import series as series_streams
 
+_LOG = logging.getLogger(__name__)
+
 # The streams that are fed with the events of the landing zone.
 _EVENT_STREAMS = {
     "daily_counts": series_streams.keep_daily_counts,
@@ -63,7 +66,11 @@ def _history(args: argparse.Namespace) -> None:
 
 def _present(args: argparse.Namespace) -> None:
     """Extend the stored series through the target day, from recent files only."""
-    series.run(_site(args), "present", args.target_day)
+    site = _site(args)
+    daily = site.series(DAY).read()
+    if not daily.where(daily.period > args.target_day).isEmpty():
+        _LOG.warning("Later days are stored: recounting %s drops its late events", args.target_day)
+    series.run(site, "present", args.target_day)
 
 
 def _nightly(args: argparse.Namespace) -> None:

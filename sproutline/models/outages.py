@@ -28,8 +28,8 @@ def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An hour is unarchived if it lies within the ledger's span, the ledger lacks it, and no event
     came from a file of that hour. Creations of such an hour that arrived in other files are not
-    lost, and reduce the estimate. ``is_interpolated`` marks days so deep in a gap that the level
-    had to be drawn between its two ends.
+    lost, and reduce the estimate. Across whole missing days the level is drawn between the gap's
+    two ends, and ``is_far_from_data`` marks the days over two weeks from both.
     """
     hours = _with_weight(_hours(events, ledger))
     days = hours.groupBy("period").agg(
@@ -53,7 +53,7 @@ def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
         "n_lost",
         "n_corrected",
         growth_rate(F.col("n_corrected"), base_value("n_corrected", DAY)).alias("growth_rate"),
-        F.expr("n_hours_missing > 0 and level is null as is_interpolated"),
+        "is_far_from_data",
     )
 
 
@@ -91,25 +91,29 @@ def _with_weight(hours: DataFrame) -> DataFrame:
 
 
 def _with_level(days: DataFrame) -> DataFrame:
-    """Add ``level``: creations per unit of weight in the nearby archived hours, spikes trimmed."""
+    """Add ``level``: creations per unit of weight in the nearby archived hours, spikes trimmed.
+
+    Only a day with an archived hour of its own gets one. Further into a gap, the window would
+    hold ever fewer hours, and at last a single one.
+    """
     nearby = Window.orderBy(F.unix_date("period")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
     usual_level = F.percentile(F.try_divide("n_archived", "archived_weight"), 0.5).over(nearby)
     ceiling = F.col("usual") + _SPIKE_LIMIT * F.sqrt(F.col("usual") + 1)
+    weight = F.sum("archived_weight").over(nearby)
+    level = F.try_divide(F.sum("n_trimmed").over(nearby), weight)
     return (
         days.withColumn("usual", usual_level * F.col("archived_weight"))
         .withColumn("n_trimmed", F.least("n_archived", ceiling))
-        .withColumn(
-            "level",
-            F.try_divide(F.sum("n_trimmed").over(nearby), F.sum("archived_weight").over(nearby)),
-        )
+        .withColumn("level", F.when(F.col("archived_weight") > 0, level))
+        .withColumn("is_far_from_data", (F.col("n_hours_missing") > 0) & (weight == 0))
     )
 
 
 def _interpolated(level: Column) -> Column:
-    """Steady growth from the last day with a level to the next."""
+    """A straight line from the last day with a level to the next."""
     day = F.unix_date("period")
     known = F.when(level.isNotNull(), F.struct(day.alias("day"), level.alias("level")))
     before = F.last(known, ignorenulls=True).over(Window.orderBy(day))
     after = F.last(known, ignorenulls=True).over(Window.orderBy(day.desc()))
     progress = F.try_divide(day - before.day, after.day - before.day)
-    return F.pow(before.level, 1 - progress) * F.pow(after.level, progress)
+    return before.level + progress * (after.level - before.level)

@@ -192,6 +192,8 @@ def _days_outside_outages(daily: DataFrame, last_day: date) -> DataFrame:
     return (
         fill_calendar(roll_up(through_last, DAY))
         .withColumn("run", F.count_if(F.col("n") > 0).over(by_day))
+        .withColumn("later_runs", F.max("run").over(all_days) - F.col("run"))
+        .where(F.col("later_runs") < _TRAINING_DAYS)
         .withColumn("expected", F.percentile(F.nullifzero("n"), 0.5).over(all_days) - 1)
         .withColumn("expected_in_run", run_length * F.col("expected"))
         .where((F.col("n") > 0) | (F.col("expected_in_run") < _OUTAGE_COUNT))

@@ -176,15 +176,16 @@ def nowcast(events: DataFrame, as_of: date, days: int = 28) -> DataFrame:
     """What the counts of the ``days`` through ``as_of`` should reach once late creations are in.
 
     Only the files through that day are used. Older days show which share of a day's creations has
-    arrived at each age, out of all that arrive within ``days``. Days whose own files are absent
-    have only late arrivals, and are left out of that.
+    arrived at each age, out of all that arrive within ``days``. A day with none on time is taken
+    to lack its own files and is left out, so the series should have several creations a day.
     """
     known = dated(creations(events)).where(file_day("file_name") <= F.lit(as_of))
     arrivals = count_by_period(known.withColumn("lag_days", _lag_days()), keys=["lag_days"])
     aged = materialize(arrivals.withColumn("age", F.datediff(F.lit(as_of), "period")), "arrivals")
+    has_prompt_one = F.bool_or(F.col("lag_days") == 0).over(Window.partitionBy("period"))
     arrived = (
-        aged.withColumn("has_own_files", F.expr("bool_or(lag_days = 0) over (partition by period)"))
-        .where(f"has_own_files and age >= {days} and lag_days <= {days}")
+        aged.withColumn("has_prompt_one", has_prompt_one)
+        .where(f"has_prompt_one and age >= {days} and lag_days <= {days}")
         .selectExpr("n", f"explode(sequence(greatest(lag_days, 0), {days})) as age")
         .groupBy("age")
         .agg(F.sum("n").alias("n"))

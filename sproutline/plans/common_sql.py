@@ -1,7 +1,8 @@
 """Shared pieces of the DuckDB statements in the ``*_sql`` modules.
 
 The statements say each result in the plainest way, with self-joins and correlated subqueries,
-and so share no technique with the Spark code that they check.
+and so share no technique with the Spark code that they check. DuckDB also takes NaN and trailing
+commas for JSON, so such lines are checked against Python's parser instead.
 """
 
 DATE = r"\d{4}-\d\d-\d\d"
@@ -23,6 +24,7 @@ def utc_time(text: str) -> str:
     offset = f"""CASE WHEN {text}[20] = 'Z' THEN 0 ELSE CASE {text}[20] WHEN '+' THEN 1 ELSE -1 END
         * (TRY_CAST({text}[21:22] AS INT) * 60 + TRY_CAST({text}[24:25] AS INT)) END"""
     return f"""CASE WHEN regexp_full_match({text}, '{form}') AND {text} >= '0001'
+        AND abs({offset}) <= 18 * 60
         THEN TRY_CAST({text}[1:19] AS TIMESTAMP) - to_minutes({offset}) END"""
 
 

@@ -96,7 +96,7 @@ def estimate_outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series with an estimate of the creations of never archived hours added back.
 
     Each ``period`` has ``n_hours_missing``, ``n_observed``, the estimate ``n_lost``, their sum
-    ``n_corrected`` and its ``growth_rate``. ``is_interpolated`` warns that no archived hour lies
+    ``n_corrected`` and its ``growth_rate``. ``is_far_from_data`` warns that no archived hour lies
     within two weeks.
     """
     data = Dataset(spark, data_dir)

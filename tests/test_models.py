@@ -150,11 +150,12 @@ def test_the_forecast_sees_through_spikes_and_outages_but_never_ahead(spark):
         (([1000] * 5 + [300, 1500]) * 30, [1000] * 5 + [300, 1500], 1),
         ([1, 0, 0, 0] * 12 + [1000, 0] + [1, 0, 0, 0] * 40, [0.25] * 7, 0.05),
         ([1] + [0] * 209, [0] * 7, 0.01),
+        ([1] * 420 + [1000] * 395 + [0] * 25, [1000] * 7, 30),
     ],
-    ids=["wave", "final wave", "spike after outage", "strong weekend", "sparse", "gone quiet"],
+    ids=["wave", "final wave", "late spike", "weekend", "sparse", "gone quiet", "final outage"],
 )
 def test_the_forecast_holds_on_awkward_histories(spark, history, week, tolerance):
-    days = series.forecast(daily_frame(spark, history), MONDAY + timedelta(days=210))
+    days = series.forecast(daily_frame(spark, history), MONDAY + timedelta(days=len(history)))
     assert [row[2] for row in rows(days)] == pytest.approx(week * 4, abs=tolerance)
 
 
@@ -301,7 +302,16 @@ def test_only_unarchived_hours_are_corrected_less_what_arrived_late(spark):
     days = outages.corrected_daily_series(events_frame(spark, records), ledger)
 
     assert [n for (n,) in rows(days, "n_corrected")] == pytest.approx([24.0] * 70)
-    by_day = {row[0]: row[1:] for row in rows(days, "period", "n_lost", "is_interpolated")}
+    by_day = {row[0]: row[1:] for row in rows(days, "period", "n_lost", "is_far_from_data")}
     assert by_day[date(2018, 1, 14)] == (0.0, False)
     assert by_day[date(2018, 1, 15)] == (pytest.approx(20), False)
     assert by_day[date(2018, 2, 1)] == (pytest.approx(24), True)
+
+
+def test_one_empty_hour_at_the_edge_does_not_decide_a_long_gap(spark):
+    hours = [datetime(2018, 1, 1) + timedelta(hours=n) for n in range(24 * 130)]
+    before, empty_hour, after = hours[: 24 * 20], hours[24 * 20], hours[24 * 110 :]
+    urls = [(f"{hour:%Y-%m-%d-%H}.json.gz",) for hour in [*before, empty_hour, *after]]
+    events = events_frame(spark, map(creation, before + after))
+    days = outages.corrected_daily_series(events, frame(spark, urls, "url string"))
+    assert rows(days.groupBy().sum("n_lost")) == [(pytest.approx(24 * 90, rel=0.01),)]

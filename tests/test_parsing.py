@@ -47,7 +47,7 @@ def damaged_lines():
             inserted, n_removed = rng.choice(["", *'{}[]",:\\ 0x']), rng.choice([0, 1, 1, 9])
             line = line[:at] + inserted + line[at + n_removed :]
         lines.append(line)
-    return lines + ODD_LINES
+    return lines + ODD_LINES + [WHOLE[:-1] + ending for ending in (",}", ', "x": NaN}')]
 
 
 def test_events_are_exactly_the_lines_with_one_json_object(spark):

@@ -149,6 +149,13 @@ def test_new_files_are_appended_exactly_once(site):
         assert rows(arrivals.streamed_creations(site), "id") == [("a",), ("a",), ("b",), ("b",)]
 
 
+def test_streams_can_start_before_anything_has_landed(site):
+    arrivals.append_new_creations(site)
+    arrivals.keep_day_completeness(site)
+    assert arrivals.streamed_creations(site).isEmpty()
+    assert arrivals.day_completeness(site).read().isEmpty()
+
+
 def test_an_hour_fetched_later_completes_its_day(site):
     def urls(hours):
         return [f"http://data.example.org/2019-01-01-{hour}.json.gz" for hour in hours]
