@@ -14,6 +14,7 @@ from sproutline.operators.calendar import spanned_hours
 from sproutline.operators.growth import base_value
 from sproutline.operators.ledger import hours_covered_by_files, hours_covered_by_ledger
 from sproutline.operators.trends import hourly_creations
+from sproutline.scratch import materialize
 
 # The level of a day is taken from this many days on each side.
 _NEARBY_DAYS = 14
@@ -26,8 +27,9 @@ _PRIOR_HOURS = 24
 def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """The daily creations, with an estimate ``n_lost`` for the day's unarchived hours added.
 
-    An hour is unarchived if it lies within the ledger's span, the ledger lacks it, and no event
-    came from a file of that hour. Creations of such an hour that arrived in other files are not
+    An hour is unarchived if the ledger lacks it and no event came from a file of that hour. Where
+    the files reach beyond the ledger, such an hour may just have been quiet, so there only whole
+    days without a file count. Creations of an unarchived hour that arrived in other files are not
     lost, and reduce the estimate. Across whole missing days the level is drawn between the gap's
     two ends, and ``is_far_from_data`` marks the days over two weeks from both.
     """
@@ -58,20 +60,27 @@ def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _hours(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Hourly counts with ``is_archived``, which is null outside the ledger's span."""
-    listed = hours_covered_by_ledger(ledger)
-    archived = listed.union(hours_covered_by_files(events))
+    """Hourly counts with ``is_archived``, which is null outside the span of the archive."""
+    listed = hours_covered_by_ledger(ledger).withColumn("is_listed", F.lit(True))
+    known = listed.unionByName(hours_covered_by_files(events), allowMissingColumns=True)
+    archived = materialize(known.withColumn("has_file", F.lit(True)), "archived-hours")
+    first, last = (archived.where("is_listed").agg(end("archive_hour")) for end in (F.min, F.max))
+    in_ledger_span = F.col("archive_hour").between(first.scalar(), last.scalar())
+    day_has_file = F.bool_or("has_file").over(Window.partitionBy("period"))
+    is_archived = F.when(in_ledger_span, F.col("has_file")).otherwise(day_has_file)
     return (
-        spanned_hours(listed)
+        spanned_hours(archived)
         .withColumn("in_span", F.lit(True))
-        .unionByName(archived.withColumn("has_file", F.lit(True)), allowMissingColumns=True)
+        .unionByName(archived, allowMissingColumns=True)
         .unionByName(hourly_creations(events), allowMissingColumns=True)
         .groupBy("archive_hour")
         .agg(
             F.expr("coalesce(sum(n), 0) as n"),
-            F.expr("if(bool_or(in_span), count(has_file) > 0, null) as is_archived"),
+            F.expr("count(in_span) > 0 as in_span"),
+            F.expr("count(has_file) > 0 as has_file"),
         )
         .withColumn("period", utc_date("archive_hour"))
+        .withColumn("is_archived", F.when(F.col("in_span"), is_archived))
     )
 
 

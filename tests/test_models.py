@@ -315,3 +315,11 @@ def test_one_empty_hour_at_the_edge_does_not_decide_a_long_gap(spark):
     events = events_frame(spark, map(creation, before + after))
     days = outages.corrected_daily_series(events, frame(spark, urls, "url string"))
     assert rows(days.groupBy().sum("n_lost")) == [(pytest.approx(24 * 90, rel=0.01),)]
+
+
+def test_beyond_the_ledger_only_whole_days_without_files_are_outages(spark):
+    days = [datetime(2018, 1, day, 12) for day in range(1, 31) if day != 25]
+    events = events_frame(spark, [creation(day, file_name=f"{day:%F}-12.json") for day in days])
+    ledger = frame(spark, [(f"{day:%F}.json",) for day in days[:20]], "url string")
+    corrected = outages.corrected_daily_series(events, ledger).where("n_hours_missing > 0")
+    assert rows(corrected, "period", "n_lost") == [(date(2018, 1, 25), pytest.approx(1, abs=0.05))]
