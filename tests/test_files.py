@@ -42,6 +42,12 @@ def test_offsets_are_exact_and_parts_bounded_whatever_the_ids(spark, id_range):
     assert max(rows(arranged.groupBy("file_name", "part_start").count(), "count")) <= (45,)
 
 
+def test_one_long_file_among_short_ones_is_the_only_one_in_parts(spark):
+    lines = lines_frame(spark, {"short.json": ["x"], "long.json": numbered("line", 24)})
+    parts = arrange_in_parts(lines, part_lines=8).select("file_name", "part_start").distinct()
+    assert rows(parts) == [("long.json", 0), ("long.json", 8), ("long.json", 16), ("short.json", 0)]
+
+
 @pytest.mark.parametrize("gzip", [False, True])
 def test_files_come_back_with_their_names_lines_and_order(spark, tmp_path, gzip):
     files = {

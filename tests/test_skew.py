@@ -45,6 +45,13 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, lookup, are_copies):
     assert max(per_task.values()) < 3000 / 4
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2500, True), (2499, False)])
+def test_only_a_lookup_within_the_limit_is_broadcast(skewed, lookup, capsys, limit, is_broadcast):
+    with session_settings(skewed.sparkSession, SHUFFLE_ONLY):
+        join_small(skewed, lookup, ["key"], ["id"], broadcast_rows=limit).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_lower_medians_are_exact(spark):
     rng = random.Random(0)
     groups = {
