@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import join_lookup
-from sproutline.scratch import materialize_counted
+from sproutline.scratch import materialize, materialize_counted, release
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -58,17 +58,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge, n_nodes = materialize_counted(_merge_step(graph, n_edges, len(merges)), "merges")
         merges.append((merge, n_nodes))
         # Once one end is relabelled, a star's edges are all alike, so they are told apart before.
-        graph = graph.withColumn("edge", F.xxhash64("a", "b"))
+        before, moved = graph, graph.withColumn("edge", F.xxhash64("a", "b"))
         for end in ("a", "b"):
-            moved = join_lookup(graph, merge.toDF(end, "into"), [end], ["edge"], n_rows=n_edges)
-            graph = moved.drop(end).withColumnRenamed("into", end)
-        graph, n_edges = materialize_counted(_distinct_edges(graph), "edges")
+            moved = join_lookup(moved, merge.toDF(end, "into"), [end], ["edge"], n_rows=n_edges)
+            moved = moved.drop(end).withColumnRenamed("into", end)
+        graph, n_edges = materialize_counted(_distinct_edges(moved), "edges")
+        release(before)
 
     labels = graph.toDF("node", "component")
     for merge, n_nodes in reversed(merges):
         later = labels.toDF("into", "component")
         traced = join_lookup(merge, later, ["into"], ["node"], "left", n_nodes)
         labels = traced.select("node", F.coalesce("component", "into").alias("component"))
+    labels = materialize(labels, "components")
+    release(graph, *(merge for merge, _ in merges))
     return labels
 
 

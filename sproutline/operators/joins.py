@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
-Both join skewed ``rows`` to a ``lookup`` with one row per key, and give the result of the plain
+All join skewed ``rows`` to a ``lookup`` with one row per key, and give the result of the plain
 join. ``how`` may be inner, left, left_semi or left_anti.
 """
 
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sproutline.session import partition_count
+
 # A key with more rows than this is worth spreading over several tasks.
 HOT_KEY_ROWS = 50_000
 # Only this many keys are spread. Any further one holds less than a thousandth of the rows.
@@ -48,13 +50,44 @@ def join_lookup(
     if not hot_hashes:
         return rows.join(lookup, list(keys), how)
 
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 4 * partition_count(rows.sparkSession)
     salts = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_counted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str,
+    n_rows: int,
+) -> DataFrame:
+    """Join to a stored lookup whose column ``n`` says how many of the ``n_rows`` have each key.
+
+    A key gets one salt for each half of a partition's fair share that its rows amount to. So at
+    most twice as many keys as there are partitions are salted, and only their hashes are broadcast.
+    """
+    rows_per_salt = n_rows // (2 * partition_count(rows.sparkSession)) + 1
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot = (
+        lookup.where(F.col("n") > rows_per_salt)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.max("n") / rows_per_salt).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_small(
     rows: DataFrame,
     lookup: DataFrame,

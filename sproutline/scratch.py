@@ -1,28 +1,39 @@
-"""Working space that every executor can reach and that outlives any one of them."""
+"""Working space that every executor can reach and that outlives any one of them.
+
+A scratch table lasts until it is released, or else until the process that made it ends.
+"""
 
 import atexit
+import contextlib
 import functools
+import io
 import shutil
 import tempfile
 import uuid
+import weakref
+import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.session import is_local
+from sproutline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The scratch tables that this process has made: where each one is, and how to remove it.
+_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_removers: dict[str, Callable[[], None]] = {}
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new, unused folder under the cluster's checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_root()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -31,9 +42,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and gives the optimizer the true size of the result.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, remove = storage.new_folder(spark, _root(spark), label)
+    _removers[path] = remove
+    rows.write.parquet(path, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -49,9 +63,44 @@ def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tup
     return stored, measures["n"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _removers.pop(_paths.pop(table))()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not they have it."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_dir(spark, 'library')}.zip"
+    storage.create_record(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(storage.qualified(spark, path))
+    _shipped_to.add(spark.sparkContext)
+
+
+def _root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return (root or _local_root()).rstrip("/")
+
+
 @functools.cache
 def _local_root() -> str:
     """A temporary folder that this process makes, and removes when it exits."""
     root = tempfile.mkdtemp(prefix="sproutline-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)
     return f"file://{Path(root).as_posix()}"
+
+
+@atexit.register
+def _release_all() -> None:
+    # Without the JVM, which may have ended first, the file system is out of reach.
+    with contextlib.suppress(Py4JError, ConnectionError):
+        while _removers:
+            _removers.popitem()[1]()

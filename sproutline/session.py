@@ -38,6 +38,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions a shuffle has."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master

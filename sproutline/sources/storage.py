@@ -4,7 +4,7 @@ Paths resolve through the cluster's Hadoop configuration, exactly as they do for
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
@@ -29,6 +29,12 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with the scheme of the file system that it lies on."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
@@ -61,13 +67,13 @@ def read_record(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_record(spark: SparkSession, path: str, text: str) -> None:
+def create_record(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Make a small file appear whole, or fail if it is already there."""
     filesystem, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
@@ -94,15 +100,21 @@ def rename_onto(spark: SparkSession, draft: str, path: str) -> None:
     context.rename(source, hadoop.Path(path), options)
 
 
+def new_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+    """The path of a folder that does not exist yet, and the only means of removing it again."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    return path, lambda: filesystem.delete(location, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder for the length of a block."""
-    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    path, remove = new_folder(spark, parent, "_staging")
     try:
         yield path
     finally:
-        filesystem, location = _resolve(spark, path)
-        filesystem.delete(location, True)
+        remove()
 
 
 def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str] | None:
