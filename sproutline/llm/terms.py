@@ -21,7 +21,7 @@ from sproutline.llm.tasks import Batches, map_batches, map_text, values
 MAX_CANDIDATES = 2_048
 
 _WORD = re.compile(r"[^\W_]+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _STEM_MARK = "*"
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
