@@ -90,7 +90,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
         "record_type",
         "refers_to",
-        "url",
     )
 
 

@@ -27,7 +27,9 @@ from sproutline.sources import storage
 REVISIT_BYTES = 1_000
 FILE_RECORDS = 100_000
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PLACE = "file string, offset long, length long"
 _CAPTURE = f"{_PLACE}, original struct<file: string, offset: long, length: long>"
@@ -166,8 +168,8 @@ def _page_record(page: dict, date: str) -> tuple[bytes, dict]:
             "Refers-To-Page-ID": response["page_id"],
         }
     block = _HTTP_HEAD.format(len(payload)).encode() + (b"" if is_revisit else payload)
-    key = capture_index.url_key(page["url"])
-    return _record(fields, block), {"key": key, "content": page["content"], "is_revisit": is_revisit}
+    note = {"key": capture_index.url_key(page["url"]), "content": page["content"]}
+    return _record(fields, block), note | {"is_revisit": is_revisit}
 
 
 def _info(first_page: dict, date: str) -> tuple[bytes, dict]:
