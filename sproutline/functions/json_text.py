@@ -13,6 +13,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_MARK = "s"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A number with a fraction or an exponent, or minus zero: those that Spark would spell anew.
+_RESPELT_NUMBER = r"(?:-?\d++[.eE][\d.eE+-]*+|-0)(?=\s*+[,}])"
 
 
 def is_blank(line: Column | str) -> Column:
@@ -31,6 +34,18 @@ def may_hold_word(line: Column, word: str) -> Column:
     return line.rlike(rf'"{word}"') | line.contains("\\u00")
 
 
+def keep_number_text(json: Column) -> Column:
+    """Make a string field take a number exactly as it is written: ``1.50``, and not ``1.5``.
+
+    Each member with such a number is followed by a copy that has it in quotes. A string field takes
+    the copy, and a field of any other type refuses it and keeps the number.
+    """
+    value = rf"\s*+:\s*+({_RESPELT_NUMBER})"
+    next_member = rf'\G(?:[^"]++|{_STRING}(?!{value}))*+({_STRING}){value}'
+    doubled = F.regexp_replace(json, next_member, '$0,$2:"$3"')
+    return F.when(json.rlike(rf":\s*+{_RESPELT_NUMBER}"), doubled).otherwise(json)
+
+
 def hide_nested_values(json: Column, keys: Iterable[str]) -> Column:
     """Rename ``keys`` wherever their value is an object or an array, so that no schema finds them.
 

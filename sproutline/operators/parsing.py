@@ -87,7 +87,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse_struct(lines: DataFrame, text: Column, schema: str) -> DataFrame:
-    parsed = _parse(lines, text, f"struct<{schema}, {_END} string>")
+    parsed = _parse(lines, json_text.keep_number_text(text), f"struct<{schema}, {_END} string>")
     return parsed.withColumn("event", F.col("event").dropFields(_END))
 
 

@@ -20,6 +20,7 @@ WHOLE = json.dumps(
         "repo": {"id": 5, "name": "a/b"},
         "payload": {"commits": [{"sha": "c", "author": {"name": "d\n"}}], "ref_type": "repository"},
         "public": True,
+        "score": 1.5e-07,
         "created_at": "2019-01-05T23:30:00-08:00",
     }
 )
@@ -79,6 +80,19 @@ def test_the_counting_view_skips_blank_lines_and_blanks_malformed_ones(spark):
     assert rows(view) == [(None, None, None, None), ("true", "7", None, None)]
 
 
+def test_a_number_in_a_string_field_keeps_its_text(spark):
+    numbers = ["1.50", "1e3", "-0", "12345678901234567890.5", "-0.0E+2", "7"]
+    template = """{"note": "\\"id\\":2.50,", "\\u0069d" : # , "repo": {"id":-0}, "type":#,
+        "payload": {"size": 2.50, "description":#}}"""
+    lines = lines_frame(spark, {"a.json": [template.replace("#", number) for number in numbers]})
+    assert rows(counting_view(lines), "type") == sorted(zip(numbers))
+    assert rows(first_events(lines, 9), "line_id", "type") == list(enumerate(numbers))
+    assert rows(line_events(lines, schemas.IDENTIFIED), "line_id", "id") == list(enumerate(numbers))
+    typed = rows(classify_lines(lines), "id", "payload.description", "repo.id", "payload.size")
+    assert typed == sorted((number, number, 0, None) for number in numbers)
+    assert rows(line_events(lines, "note string").select("note").distinct()) == [('"id":2.50,',)]
+
+
 def test_a_wrongly_typed_field_spoils_no_other(spark):
     wrong = {"actor": "plain", "org": [1], "public": "yes", "id": {"a": 1}}
     line = json.dumps({**wrong, **{k: v for k, v in json.loads(WHOLE).items() if k not in wrong}})
