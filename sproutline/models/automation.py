@@ -1,62 +1,74 @@
 """Telling automated creators, bots and spammers alike, from people.
 
-Nobody has labelled the accounts, but some are beyond doubt: a login that declares a bot, or dozens
-of repositories in one hour, on one side; an unhurried account on the other. A classifier learns
-from those which timing, names and activity go with automation, and decides the cases between.
+Nobody need label the accounts, as some are beyond doubt. A login that declares a bot, dozens of
+repositories within an hour, or creations that keep time like a clock mark a program. Coming back on
+many days to do other things marks a person. A classifier learns from such examples which volume,
+timing, names and activity go with automation. It is shown none of the columns that flag an account,
+so it has to find evidence of its own, and it alone decides every account that no rule flags.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.events import PUSH, declares_bot, has_type
-from sproutline.functions.times import hour_number, hour_of_day
+from sproutline.functions.times import hour_of_day
 from sproutline.models.logistic import fit_probability
 from sproutline.operators.events import activity, creations, dated
 from sproutline.operators.growth import count_by_period, with_growth
 from sproutline.scratch import materialize
 
-# More creations in one clock hour than a person makes, and as few as raise no suspicion.
+# More creations within any sixty minutes than a person makes, or makes and then leaves alone.
 SURELY_AUTOMATED_PEAK = 20
-SURELY_HUMAN_PEAK = 2
+ABANDONED_PEAK = 5
+# Clockwork: this many pauses between creations, and most of all, as long as the one before.
+SURELY_AUTOMATED_BEATS = 10
+# A person does something other than create on at least this many days.
+SURELY_HUMAN_DAYS = 3
+# Fewer creations show too little for the classifier to flag an account.
+LEAST_CREATIONS = 3
 
 # Features are rounded, so that the many similar accounts merge into few training examples.
 _FEATURES = {
-    "peak": "round(ln(peak_per_hour), 1)",
-    "pace": "round(ln(n_creations / n_creating_hours), 1)",
+    "volume": "round(ln(n_creations), 1)",
+    "haste": "round(n_short_pauses / n_creations, 1)",
     "round_the_clock": "round(bit_count(hours_of_day) / 24, 1)",
     "creation_share": "round(n_creations / n_events, 1)",
     "follow_up": "round(ln((n_pushes + 1) / (n_creations + 1)), 1)",
     "described_share": "round(n_described / n_creations, 1)",
     "numbered_name_share": "round(n_numbered_names / n_creations, 1)",
     "numbered_login": "has_numbered_login",
-    "bot_login": "has_bot_login",
 }
+_SHORT_PAUSE_MINUTES = 5
 
 
 def score_creators(events: DataFrame) -> DataFrame:
     """Each account with a dated creation: its ``score`` from 0 to 1, and ``is_automated``.
 
-    ``evidence`` says what decided: ``login``, ``burst``, ``unhurried`` or ``model``.
+    ``evidence`` says what decided: ``login``, ``burst``, ``clockwork`` or ``model``. ``example_of``
+    is ``program`` or ``person`` for the accounts that the model learnt from.
     """
     profiles = materialize(_profiles(events), "creator-profiles")
+    keeps_time = F.expr(f"n_beats >= greatest({SURELY_AUTOMATED_BEATS}, n_pauses / 2)")
     evidence = (
         F.when(F.col("has_bot_login"), "login")
         .when(F.col("peak_per_hour") >= SURELY_AUTOMATED_PEAK, "burst")
-        .when(F.col("peak_per_hour") <= SURELY_HUMAN_PEAK, "unhurried")
+        .when(keeps_time, "clockwork")
         .otherwise("model")
     )
     features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
-    label = F.when(evidence != "model", evidence != "unhurried")
-    accounts = profiles.withColumns({**features, "evidence": evidence, "label": label})
-    certain = accounts.where("label is not null")
-    score = fit_probability(certain, list(features), "label", balanced=True)
+    accounts = profiles.withColumns({**features, "evidence": evidence}).select("*", _example_of())
+    examples = accounts.selectExpr("*", "example_of = 'program' as label").dropna(subset="label")
+    learnt = fit_probability(examples, list(features), "label", balanced=True)
+    score = F.when(F.col("evidence") == "model", learnt).otherwise(1.0)
+    is_likely = (score > 0.5) & (F.col("n_creations") >= LEAST_CREATIONS)
     return accounts.select(
         "actor_id",
         "n_creations",
         "peak_per_hour",
         score.alias("score"),
-        F.coalesce("label", score >= 0.5).alias("is_automated"),
+        ((F.col("evidence") != "model") | is_likely).alias("is_automated"),
         "evidence",
+        "example_of",
     )
 
 
@@ -75,26 +87,50 @@ def growth_without_automated(events: DataFrame, scores: DataFrame) -> DataFrame:
     return with_growth(days.withColumn("n", F.col("n_all") - F.col("n_automated")))
 
 
+def _example_of() -> Column:
+    """Small abandoned bursts flag nobody, but they keep the model from going by volume alone."""
+    peak, working_days = F.col("peak_per_hour"), F.col("n_working_days")
+    is_abandoned = (peak >= ABANDONED_PEAK) & (peak > 2 * working_days)
+    works_on = working_days >= F.greatest(F.lit(SURELY_HUMAN_DAYS), "n_creations")
+    program = F.when((F.col("evidence") != "model") | is_abandoned, "program")
+    return program.when(works_on, "person").alias("example_of")
+
+
 def _profiles(events: DataFrame) -> DataFrame:
-    """Per account, counts in which a redelivered creation is one creation."""
+    """Per account, counts in which a redelivered creation is one creation.
+
+    Creations are first summed by minute, so the calendar bounds even the busiest account's window.
+    """
     counts = ["n_events", "n_creations", "n_pushes", "n_described", "n_numbered_names"]
-    marks = ["has_bot_login", "has_numbered_login"]
     totals = [
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.bool_or(name).alias(name) for name in marks),
+        *(F.sum(name).alias(name) for name in [*counts, "n_working_days"]),
+        *(F.bool_or(name).alias(name) for name in ["has_bot_login", "has_numbered_login"]),
         F.bit_or("hours_of_day").alias("hours_of_day"),
     ]
-    hours = _acts(events).groupBy("actor_id", hour_number("creation_time")).agg(*totals)
-    accounts = hours.groupBy("actor_id").agg(
+    minute = F.floor(F.unix_seconds("creation_time") / 60).alias("minute")
+    in_time = Window.partitionBy("actor_id").orderBy("minute")
+    pause = F.col("pause")
+    minutes = (
+        _acts(events)
+        .groupBy("actor_id", minute)
+        .agg(*totals)
+        .withColumn("in_last_hour", F.sum("n_creations").over(in_time.rangeBetween(-59, 0)))
+        .withColumn("pause", F.col("minute") - F.lag("minute").over(in_time))
+        .withColumn("is_beat", F.abs(pause - F.lag(pause).over(in_time)) <= 1)
+    )
+    is_long = pause > _SHORT_PAUSE_MINUTES
+    accounts = minutes.groupBy("actor_id").agg(
         *totals,
-        F.max("n_creations").alias("peak_per_hour"),
-        F.count_if(F.col("n_creations") > 0).alias("n_creating_hours"),
+        F.max("in_last_hour").alias("peak_per_hour"),
+        F.count_if(is_long).alias("n_pauses"),
+        F.count_if(is_long & F.col("is_beat")).alias("n_beats"),
+        (F.sum("n_creations") - F.count_if(is_long) - 1).alias("n_short_pauses"),
     )
     return accounts.where("n_creations > 0")
 
 
 def _acts(events: DataFrame) -> DataFrame:
-    """One row for each distinct creation of an account, and one for all its other events."""
+    """One row for each distinct creation of an account, and one for each day's other events."""
 
     def of_creation(column: str) -> Column:
         return F.when(F.col("is_creation"), F.col(column))
@@ -103,16 +139,17 @@ def _acts(events: DataFrame) -> DataFrame:
         return F.count_if(condition) > 0
 
     is_creation = ever(F.col("is_creation"))
-    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("created_time"))
-    act = ["actor_id", of_creation("created_time").alias("creation_time"), of_creation("subject")]
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(of_creation("created_time")))
+    act = [of_creation("created_time").alias("creation_time"), of_creation("subject")]
     return (
         dated(activity(events))
         .where("actor_id is not null")
         .withColumn("subject", F.coalesce(F.col("repo_id").cast("string"), "id"))
-        .groupBy(*act)
+        .groupBy("actor_id", "event_date", *act)
         .agg(
             F.when(is_creation, 1).otherwise(F.count("*")).alias("n_events"),
             is_creation.cast("int").alias("n_creations"),
+            (~is_creation).cast("int").alias("n_working_days"),
             F.count_if(has_type(PUSH)).alias("n_pushes"),
             ever(of_creation("description") != "").cast("int").alias("n_described"),
             ever(of_creation("repo_name").rlike(r"\d\z")).cast("int").alias("n_numbered_names"),

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.scratch import materialize_measured
+from sproutline.scratch import materialize_measured, release
 
 _PENALTY = 0.001
 
@@ -19,7 +19,7 @@ def fit_probability(
 
     Equal examples are merged into weighted ones first, so the optimizer's passes are short. If
     only one outcome occurs, or none, the prediction is a constant that leans towards it. With
-    ``balanced``, both outcomes weigh the same in all, however rare one of them is.
+    ``balanced``, both outcomes weigh the same, however rare one is, and that constant is 0.5.
     """
     weighted, seen = materialize_measured(
         examples.groupBy(*features, label).agg(F.count("*").alias("weight")),
@@ -28,7 +28,7 @@ def fit_probability(
         positive=F.zeroifnull(F.sum(F.when(F.col(label), F.col("weight")))),
     )
     if seen["positive"] in (0, seen["total"]):
-        return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
+        return F.lit(0.5 if balanced else (seen["positive"] + 1) / (seen["total"] + 2))
 
     values = [F.col(name).cast("double") for name in features]
     boost = (seen["total"] - seen["positive"]) / seen["positive"] if balanced else 1.0
@@ -38,5 +38,6 @@ def fit_probability(
         (F.col("weight") * F.when(F.col(label), boost).otherwise(1.0)).alias("weight"),
     )
     model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
+    release(weighted)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,14 +5,15 @@ of day. Both are learnt from the archived hours. All steps after the first count
 hour or per day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sproutline.functions import names
 from sproutline.functions.periods import DAY, WEEK, growth_rate
-from sproutline.functions.times import hour_of_day, utc_date
+from sproutline.functions.times import hour_of_day, hour_on, utc_date
 from sproutline.operators.calendar import spanned_hours
 from sproutline.operators.growth import base_value
-from sproutline.operators.ledger import hours_covered_by_files, hours_covered_by_ledger
+from sproutline.operators.ledger import hours_covered_by_ledger
 from sproutline.operators.trends import hourly_creations
 from sproutline.scratch import materialize
 
@@ -22,18 +23,23 @@ _NEARBY_DAYS = 14
 _SPIKE_LIMIT = 4
 # Weights start as this many hours of average activity, which steadies them on little data.
 _PRIOR_HOURS = 24
+# Where this many events were to be expected, chance brings none about once in 8,000 times.
+_IMPLAUSIBLE_SILENCE = 9
 
 
 def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """The daily creations, with an estimate ``n_lost`` for the day's unarchived hours added.
 
-    An hour is unarchived if the ledger lacks it and no event came from a file of that hour. Where
-    the files reach beyond the ledger, such an hour may just have been quiet, so there only whole
-    days without a file count. Creations of an unarchived hour that arrived in other files are not
-    lost, and reduce the estimate. Across whole missing days the level is drawn between the gap's
-    two ends, and ``is_far_from_data`` marks the days over two weeks from both.
+    An hour without a file may just have been quiet. It is unarchived if the ledger lacks it too,
+    or, beyond the ledger's ends, if its whole day has no file. As the ledger also lists failed
+    transfers, so is any run of such hours whose silence is implausible. Creations of an unarchived
+    hour that arrived in other files are not lost, and reduce the estimate.
+
+    Across whole missing days the level is drawn between the gap's two ends. Over two weeks from
+    both, that is a mere guess: such a day ``is_far_from_data``, and has ``n_guessed`` in place of a
+    loss, a corrected count and a growth rate. Nor is it the base of another day's growth.
     """
-    hours = _with_weight(_hours(events, ledger))
+    hours = _with_weight(_hours(events, ledger), F.when(F.col("is_archived"), F.col("n")))
     days = hours.groupBy("period").agg(
         F.expr("count_if(not is_archived) as n_hours_missing"),
         F.expr("sum(n) as n_observed"),
@@ -43,52 +49,94 @@ def corrected_daily_series(events: DataFrame, ledger: DataFrame) -> DataFrame:
         F.expr("sum(if(not is_archived, weight, 0)) as missing_weight"),
     )
     expected = F.coalesce("level", _interpolated(F.col("level"))) * F.col("missing_weight")
+    estimate = F.greatest(expected - F.col("n_recovered"), F.lit(0.0))
+    is_far = F.col("is_far_from_data")
     corrected = (
         _with_level(days)
-        .withColumn("n_lost", F.greatest(expected - F.col("n_recovered"), F.lit(0.0)))
+        .withColumns({"n_lost": F.when(~is_far, estimate), "n_guessed": F.when(is_far, estimate)})
         .withColumn("n_corrected", F.col("n_observed") + F.col("n_lost"))
     )
+    rate = growth_rate(F.col("n_corrected"), base_value("n_corrected", DAY))
     return corrected.select(
         "period",
         "n_hours_missing",
         "n_observed",
         "n_lost",
         "n_corrected",
-        growth_rate(F.col("n_corrected"), base_value("n_corrected", DAY)).alias("growth_rate"),
+        F.when(is_far | base_value(is_far, DAY), None).otherwise(rate).alias("growth_rate"),
         "is_far_from_data",
+        "n_guessed",
     )
 
 
 def _hours(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """Hourly counts with ``is_archived``, which is null outside the span of the archive."""
     listed = hours_covered_by_ledger(ledger).withColumn("is_listed", F.lit(True))
-    known = listed.unionByName(hours_covered_by_files(events), allowMissingColumns=True)
-    archived = materialize(known.withColumn("has_file", F.lit(True)), "archived-hours")
-    first, last = (archived.where("is_listed").agg(end("archive_hour")) for end in (F.min, F.max))
+    known = materialize(listed.unionByName(_delivered(events), allowMissingColumns=True), "hours")
+    first, last = (known.where("is_listed").agg(end("archive_hour")) for end in (F.min, F.max))
     in_ledger_span = F.col("archive_hour").between(first.scalar(), last.scalar())
-    day_has_file = F.bool_or("has_file").over(Window.partitionBy("period"))
-    is_archived = F.when(in_ledger_span, F.col("has_file")).otherwise(day_has_file)
-    return (
-        spanned_hours(archived)
+    has_file, day_has_file = F.col("n_delivered") > 0, F.col("day_delivered") > 0
+    seems_archived = has_file | F.when(in_ledger_span, F.col("is_listed")).otherwise(day_has_file)
+    hours = (
+        spanned_hours(known)
         .withColumn("in_span", F.lit(True))
-        .unionByName(archived, allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .unionByName(hourly_creations(events), allowMissingColumns=True)
         .groupBy("archive_hour")
         .agg(
             F.expr("coalesce(sum(n), 0) as n"),
+            F.expr("coalesce(sum(n_delivered), 0) as n_delivered"),
             F.expr("count(in_span) > 0 as in_span"),
-            F.expr("count(has_file) > 0 as has_file"),
+            F.expr("count(is_listed) > 0 as is_listed"),
         )
         .withColumn("period", utc_date("archive_hour"))
-        .withColumn("is_archived", F.when(F.col("in_span"), is_archived))
+        .withColumn("day_delivered", F.sum("n_delivered").over(Window.partitionBy("period")))
+        .withColumn("seems_archived", F.when(F.col("in_span"), seems_archived))
+    )
+    is_plausible = has_file | (F.col("expected_in_run") < _IMPLAUSIBLE_SILENCE)
+    is_archived = F.when(F.col("in_span"), F.col("seems_archived") & is_plausible)
+    return _with_expected_in_run(hours).withColumn("is_archived", is_archived)
+
+
+def _delivered(events: DataFrame) -> DataFrame:
+    """The events of any type in each hour's files. A whole-day file's are shared out evenly."""
+    hour, day = names.file_hour("file_name"), names.file_whole_day("file_name")
+    whole_day = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda number: hour_on(day, number))
+    hours = F.when(day.isNotNull(), whole_day).when(hour.isNotNull(), F.array(hour))
+    return (
+        events.groupBy("file_name")
+        .count()
+        .withColumn("hours", hours)
+        .selectExpr("explode(hours) as archive_hour", "count / size(hours) as n_delivered")
+    )
+
+
+def _with_expected_in_run(hours: DataFrame) -> DataFrame:
+    """Add how many events the seemingly archived hours of each run without files should have had.
+
+    A day with a file has one event at least, so only what it typically has beyond that is expected.
+    """
+    usual = F.percentile(F.nullifzero("day_delivered"), 0.5).over(_nearby()).alias("usual")
+    days = hours.select("period", "day_delivered").distinct().select("period", usual)
+    weighted = _with_weight(hours, F.when(F.col("day_delivered") > 0, F.col("n_delivered")))
+    is_silent = F.col("seems_archived") & (F.col("n_delivered") == 0)
+    expected = F.when(is_silent, (F.col("usual") - 1) / 24 * F.col("weight"))
+    in_time, same_run = Window.orderBy("archive_hour"), Window.partitionBy("run")
+    return (
+        weighted.join(days, "period", "left")
+        .withColumn("run", F.count_if(F.col("n_delivered") > 0).over(in_time))
+        .withColumn("expected_in_run", F.zeroifnull(F.sum(expected).over(same_run)))
     )
 
 
-def _with_weight(hours: DataFrame) -> DataFrame:
+def _nearby() -> WindowSpec:
+    return Window.orderBy(F.unix_date("period")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+
+
+def _with_weight(hours: DataFrame, count: Column) -> DataFrame:
     """Counts are taken relative to their week, so that neither growth nor one spike dominates."""
-    archived_n = F.when(F.col("is_archived"), F.col("n"))
     week = Window.partitionBy(WEEK.start(F.col("period")))
-    relative = hours.withColumn("relative", F.try_divide(archived_n, F.avg(archived_n).over(week)))
+    relative = hours.withColumn("relative", F.try_divide(count, F.avg(count).over(week)))
 
     def factor(slot: Column) -> Column:
         alike = Window.partitionBy(slot)
@@ -105,7 +153,7 @@ def _with_level(days: DataFrame) -> DataFrame:
     Only a day with an archived hour of its own gets one. Further into a gap, the window would
     hold ever fewer hours, and at last a single one.
     """
-    nearby = Window.orderBy(F.unix_date("period")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    nearby = _nearby()
     usual_level = F.percentile(F.try_divide("n_archived", "archived_weight"), 0.5).over(nearby)
     ceiling = F.col("usual") + _SPIKE_LIMIT * F.sqrt(F.col("usual") + 1)
     weight = F.sum("archived_weight").over(nearby)

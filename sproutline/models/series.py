@@ -19,9 +19,10 @@ from sproutline.operators.growth import roll_up
 # Gains and coefficients smaller than this are rounding noise.
 _NOISE = 1e-9
 
-# The forecast takes its level from the newest days, and its trend and weekdays from a year.
+# The forecast takes its level from the newest days, and its trend and weekdays from all of them.
 _LEVEL_DAYS = 42
-_TRAINING_DAYS = 364
+# Weights are whole numbers, from this for the newest day down to 1.
+_FULL_WEIGHT = 1_000_000
 # The trend may move the forecast by at most this much, on the log scale.
 _MAX_DRIFT = 0.25
 # Where this many creations were to be expected, finding none means an outage.
@@ -131,24 +132,27 @@ def fit_trend(
     return fitted.where(determined).withColumns(cleaned)
 
 
-def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
+def forecast(
+    daily: DataFrame, first_day: date, n_days: int = 28, half_life_days: int = 182
+) -> DataFrame:
     """Forecast ``n_days`` from ``first_day`` out of the days before, beside the actual counts.
 
     On the log scale a count is a level, a trend and a weekday effect. Each is estimated by medians,
     which spam waves and half-fetched days cannot move far. Medians of small counts are coarse, so
-    the recent days' mean residual is added, each clipped to what chance could explain. Without
-    any history the forecast is 0.
+    the recent days' mean residual is added, each clipped to what chance could explain. Every
+    earlier day takes part, with a weight that halves for each ``half_life_days`` of data after it.
+    Without any history the forecast is 0.
     """
     day, weekday, y = F.unix_date("period"), F.weekday("period"), F.log1p("n")
     same_week = Window.orderBy(day).rangeBetween(-3, 3)
     history = (
-        _days_outside_outages(daily, first_day - timedelta(days=1))
+        _days_outside_outages(daily, first_day - timedelta(days=1), half_life_days)
         .withColumn("recency", F.row_number().over(Window.orderBy(day.desc())))
-        .where(F.col("recency") <= _TRAINING_DAYS)
+        .withColumn("weight", _weight(F.col("recency"), half_life_days))
         .withColumn("is_recent", F.col("recency") <= _LEVEL_DAYS)
         .withColumn("swing", y - F.percentile(y, 0.5).over(same_week))
-        .withColumn("effect", F.median("swing").over(Window.partitionBy(weekday)))
-        .withColumn("level", F.median(y - F.col("effect")).over(Window.partitionBy("is_recent")))
+        .withColumn("effect", _median(F.col("swing")).over(Window.partitionBy(weekday)))
+        .withColumn("level", _median(y - F.col("effect")).over(Window.partitionBy("is_recent")))
     )
 
     def recent(value: Column, is_recent: bool = True) -> Column:
@@ -157,11 +161,11 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     typical = F.expm1(F.col("level") + F.col("effect"))
     residual = _clipped(F.col("n") - typical, _MAX_PULL * F.sqrt(typical + 1))
     rise = F.max(recent(F.col("level"))) - F.max(recent(F.col("level"), False))
-    run = F.median(recent(day)) - F.median(recent(day, False))
+    run = _median(recent(day)) - _median(recent(day, False))
     effects = [F.max(F.when(weekday == number, F.col("effect"))) for number in range(7)]
     model = history.agg(
         F.max(recent(F.col("level"))).alias("level"),
-        F.median(recent(day)).alias("level_day"),
+        _median(recent(day)).alias("level_day"),
         F.avg(recent(residual)).alias("correction"),
         F.zeroifnull(rise / run).alias("slope"),
         F.array(*effects).alias("effects"),
@@ -178,7 +182,7 @@ def forecast(daily: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     )
 
 
-def _days_outside_outages(daily: DataFrame, last_day: date) -> DataFrame:
+def _days_outside_outages(daily: DataFrame, last_day: date, half_life_days: int) -> DataFrame:
     """A series through ``last_day`` with its quiet days as 0, but without its outages.
 
     A run of empty days is an outage if many creations were to be expected in it. A day that is not
@@ -193,14 +197,23 @@ def _days_outside_outages(daily: DataFrame, last_day: date) -> DataFrame:
         fill_calendar(roll_up(through_last, DAY))
         .withColumn("run", F.count_if(F.col("n") > 0).over(by_day))
         .withColumn("later_runs", F.max("run").over(all_days) - F.col("run"))
-        .where(F.col("later_runs") < _TRAINING_DAYS)
-        .withColumn("expected", F.percentile(F.nullifzero("n"), 0.5).over(all_days) - 1)
+        .withColumn("weight", _weight(F.col("later_runs"), half_life_days))
+        .withColumn("expected", _median(F.nullifzero("n")).over(all_days) - 1)
         .withColumn("expected_in_run", run_length * F.col("expected"))
         .where((F.col("n") > 0) | (F.col("expected_in_run") < _OUTAGE_COUNT))
         .select("period", "n")
     )
 
 
+def _weight(age: Column, half_life: int) -> Column:
+    return F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life)), F.lit(1))
+
+
+def _median(value: Column) -> Column:
+    """The median by the rows' ``weight``."""
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
 def _clipped(value: Column, limit: Column) -> Column:
     return F.greatest(F.least(value, limit), -limit)
 

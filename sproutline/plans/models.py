@@ -77,7 +77,8 @@ def automated_creator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creator's likelihood of being a bot or a spammer, and what the verdict rests on.
 
     Each ``actor_id`` has ``n_creations``, its ``peak_per_hour``, the ``score``, ``is_automated``
-    and the ``evidence``: login, burst, unhurried or model.
+    and the ``evidence``: login, burst, clockwork or model. If the model learnt from it, it is an
+    ``example_of`` a program or a person.
     """
     return automation.score_creators(Dataset(spark, data_dir).events())
 
@@ -96,8 +97,8 @@ def estimate_outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series with an estimate of the creations of never archived hours added back.
 
     Each ``period`` has ``n_hours_missing``, ``n_observed``, the estimate ``n_lost``, their sum
-    ``n_corrected`` and its ``growth_rate``. ``is_far_from_data`` warns that no archived hour lies
-    within two weeks.
+    ``n_corrected`` and its ``growth_rate``. A day with no archived hour within two weeks
+    ``is_far_from_data``, and has only a rough ``n_guessed`` in place of those three.
     """
     data = Dataset(spark, data_dir)
     return outages.corrected_daily_series(data.events(), data.ledger())

@@ -159,6 +159,15 @@ def test_the_forecast_holds_on_awkward_histories(spark, history, week, tolerance
     assert [row[2] for row in rows(days)] == pytest.approx(week * 4, abs=tolerance)
 
 
+def test_days_of_any_age_take_part_in_the_forecast(spark):
+    def sunday(old_weeks):
+        history = old_weeks * 110 + [1000] * 7 * 60
+        first_day = MONDAY + timedelta(days=len(history))
+        return rows(series.forecast(daily_frame(spark, history), first_day, 7, 5000))[-1][2]
+
+    assert sunday([1000] * 6 + [500]) < 0.8 * sunday([1000] * 7)
+
+
 def test_survival_is_ranked_and_calibrated_on_later_repositories(spark, datasets):
     scored = models.predict_repository_survival(spark, datasets["large"]).toPandas()
     n_pushed, ranks = scored.was_pushed.sum(), scored.probability.rank()
@@ -224,41 +233,62 @@ def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, shares):
 
 
 def test_automation_is_recognized_in_accounts_that_no_rule_labels(spark):
-    """The accounts are made up: people from 0, busy people from 1000, spammers from 2000."""
+    """The accounts are made up: people from 0, busy people from 1000, programs from 2000."""
     rng = random.Random(0)
 
-    def account(actor, n_creations, n_pushes):
-        start = datetime(2018, 1, 1) + timedelta(hours=rng.randrange(2000))
+    def account(actor, n_creations, n_pushes, pause):
+        start = moment = datetime(2018, 1, 1, 0, 55) + timedelta(hours=rng.randrange(2000))
         is_spam = actor >= 2000
         for n in range(n_creations):
             name = f"x/offer{n}" if is_spam and actor % 2 else "x/tool"
             text = "notes" if rng.random() < (0.1 if is_spam else 0.7) else None
-            moment = start + timedelta(seconds=30 * n)
             yield creation(moment, text, repo=n, actor=actor, repo_name=name)
+            moment += timedelta(seconds=rng.randint(*pause))
         for _ in range(n_pushes):
             yield event(start + timedelta(hours=rng.randrange(500)), actor=actor)
 
-    sizes = {actor: (rng.randint(1, 2), rng.randrange(9)) for actor in range(400)}
-    sizes |= {actor: (3, rng.randint(4, 12)) for actor in range(1000, 1030)}
-    sizes |= {actor: (rng.randint(9, 19), rng.randrange(2)) for actor in range(2000, 2030)}
-    sizes |= {actor: (rng.randint(20, 60), 0) for actor in range(2030, 2040)}
+    hasty, uneven, steady = (30, 30), (600, 90_000), (1795, 1805)
+    sizes = {actor: (rng.randint(1, 4), rng.randrange(15), uneven) for actor in range(400)}
+    sizes |= {actor: (3, rng.randint(4, 12), hasty) for actor in range(1000, 1030)}
+    sizes |= {actor: (40, rng.randint(80, 200), uneven) for actor in range(1030, 1040)}
+    sizes |= {actor: (rng.randint(9, 19), rng.randrange(2), hasty) for actor in range(2000, 2030)}
+    sizes |= {actor: (rng.randint(15, 300), 0, uneven) for actor in range(2030, 2050)}
+    sizes |= {actor: (4, 0, hasty) for actor in range(2050, 2070)}
+    sizes |= {actor: (rng.randint(20, 29), 0, hasty) for actor in range(3000, 3010)}
+    sizes |= {3101: (5000, 0, steady), 3102: (30, 0, steady)}
     records = [record for actor, size in sizes.items() for record in account(actor, *size)]
-    records += [creation(datetime(2018, 1, 1), actor=3000, login="helper[bot]")]
+    records += [creation(datetime(2018, 1, 1), actor=3200, login="helper[bot]")]
     records += [creation(datetime(2018, 1, 1))]
     events = events_frame(spark, records)
 
     scores = automation.score_creators(events)
 
-    undecided = rows(scores.where("evidence = 'model'"), "actor_id", "is_automated")
-    assert len(undecided) == 60
-    assert sum(verdict == (actor >= 2000) for actor, verdict in undecided) >= 57
+    verdicts = rows(scores, "actor_id", "evidence", "is_automated")
+    # Every burst starts five minutes before a full hour, so no clock hour holds twenty creations.
+    by_rule = [evidence for actor, evidence, flagged in verdicts if actor >= 3000 and flagged]
+    assert by_rule == ["burst"] * 10 + ["clockwork"] * 2 + ["login"]
+    assert all(evidence == "model" for actor, evidence, _ in verdicts if actor < 3000)
+    assert not any(flagged for actor, _, flagged in verdicts if 1000 <= actor < 2000)
+    unlabelled = dict(rows(scores.where("example_of is null"), "actor_id", "is_automated"))
+    hits = [flagged for actor, flagged in unlabelled.items() if actor >= 2000]
+    assert len(hits) == 40 and len(unlabelled) > 100
+    assert sum(hits) >= 0.95 * len(hits) and sum(hits) >= 0.9 * sum(unlabelled.values())
     flagged = sum(n for (n,) in rows(scores.where("is_automated"), "n_creations"))
-    total = sum(n for n, _ in sizes.values()) + 2
+    total = sum(n for n, _, _ in sizes.values()) + 2
     days = automation.growth_without_automated(events, scores)
     totals = days.groupBy().sum("n_all", "n_automated", "n")
     assert rows(totals) == [(total, flagged, total - flagged)]
 
 
+def test_the_model_agrees_with_moderators_whose_reviews_it_never_saw(spark, datasets):
+    data = Dataset(spark, datasets["large"])
+    reviews = spark.read.parquet(data.path("account_reviews"))
+    scores = automation.score_creators(data.events()).where("evidence = 'model'")
+    found = scores.join(reviews.where("verdict in ('automated', 'human')"), "actor_id").toPandas()
+    truth = found.verdict == "automated"
+    assert truth[found.is_automated].mean() >= 0.9 and found.is_automated[truth].mean() >= 0.7
+
+
 def test_a_redelivered_creation_does_not_make_a_burst(spark):
     copies = [creation(datetime(2018, 1, 1), repo=1, actor=1)] * 50
     distinct = [creation(datetime(2018, 1, 1), actor=2, id=str(n)) for n in range(50)]
@@ -277,14 +307,24 @@ def test_the_nowcast_foresees_the_counts_that_later_files_bring(spark):
     assert [n for (n,) in rows(days, "n_expected")] == pytest.approx([10] * 28)
 
 
-def test_outage_losses_are_close_to_the_creations_of_held_out_hours(spark, datasets):
+@pytest.mark.parametrize(
+    ("hidden", "is_unlisted"),
+    [
+        (r"2018-(02-0[5-9]-|06-1\d-1\d|08-2[56]-|11-\d[16]-)", True),
+        (r"2018-(02-0[5-9]-|06-1\d-1\d|08-2[56]-|11-\d[16]-)", False),
+        (r"2019-01-[12]\d-([6-9]|1\d|2[0-3])\.", False),
+    ],
+    ids=["unlisted", "still listed", "after the ledger"],
+)
+def test_outage_losses_are_close_to_the_creations_of_held_out_hours(
+    spark, datasets, hidden, is_unlisted
+):
     data = Dataset(spark, datasets["large"])
-    hidden = r"2018-(02-0[5-9]-|06-1\d-1\d|08-2[56]-|11-\d[16]-)"
     events = data.events().where(~F.col("file_name").rlike(hidden))
-    ledger = data.ledger().where(~F.col("url").rlike(hidden))
+    ledger = data.ledger().where(~(F.col("url").rlike(hidden) & is_unlisted))
 
     def totals(series):
-        return rows(series.where("year(period) = 2018").groupBy().sum("n_observed", "n_lost"))[0]
+        return rows(series.where("year(period) > 2017").groupBy().sum("n_observed", "n_lost"))[0]
 
     observed, lost = totals(outages.corrected_daily_series(data.events(), data.ledger()))
     still_observed, now_lost = totals(outages.corrected_daily_series(events, ledger))
@@ -301,11 +341,27 @@ def test_only_unarchived_hours_are_corrected_less_what_arrived_late(spark):
 
     days = outages.corrected_daily_series(events_frame(spark, records), ledger)
 
-    assert [n for (n,) in rows(days, "n_corrected")] == pytest.approx([24.0] * 70)
-    by_day = {row[0]: row[1:] for row in rows(days, "period", "n_lost", "is_far_from_data")}
-    assert by_day[date(2018, 1, 14)] == (0.0, False)
-    assert by_day[date(2018, 1, 15)] == (pytest.approx(20), False)
-    assert by_day[date(2018, 2, 1)] == (pytest.approx(24), True)
+    columns = ["n_lost", "n_corrected", "growth_rate", "is_far_from_data", "n_guessed"]
+    by_day = {row[0]: row[1:] for row in rows(days, "period", *columns)}
+    assert [row[1] or row[4] for row in by_day.values()] == pytest.approx([24.0] * 70)
+    assert by_day[date(2018, 1, 14)] == (0.0, 24.0, 0.0, False, None)
+    assert by_day[date(2018, 1, 15)][:3] == pytest.approx((20, 24, 0))
+    assert by_day[date(2018, 2, 1)] == (None, None, None, True, pytest.approx(24))
+    assert by_day[date(2018, 2, 8)][1:4] == (pytest.approx(24), None, False)
+
+
+@pytest.mark.parametrize(
+    ("hidden", "n_listed"),
+    [(range(480, 504), 1000), (range(721, 744), 600)],
+    ids=["still listed", "after the ledger"],
+)
+def test_an_implausible_silence_is_an_outage_whatever_the_ledger_says(spark, hidden, n_listed):
+    hours = [datetime(2018, 1, 1) + timedelta(hours=n) for n in range(1000)]
+    urls = frame(spark, [(f"{hour:%F-%H}.json.gz",) for hour in hours[:n_listed]], "url string")
+    landed = [hour for number, hour in enumerate(hours) if number not in hidden]
+    events = events_frame(spark, [creation(h, file_name=f"{h:%F-%H}.json") for h in landed] * 10)
+    lost = outages.corrected_daily_series(events, urls).where("n_lost > 0")
+    assert rows(lost, "n_lost") == [(pytest.approx(10 * len(hidden), rel=0.02),)]
 
 
 def test_one_empty_hour_at_the_edge_does_not_decide_a_long_gap(spark):
@@ -314,7 +370,8 @@ def test_one_empty_hour_at_the_edge_does_not_decide_a_long_gap(spark):
     urls = [(f"{hour:%Y-%m-%d-%H}.json.gz",) for hour in [*before, empty_hour, *after]]
     events = events_frame(spark, map(creation, before + after))
     days = outages.corrected_daily_series(events, frame(spark, urls, "url string"))
-    assert rows(days.groupBy().sum("n_lost")) == [(pytest.approx(24 * 90, rel=0.01),)]
+    [estimates] = rows(days.groupBy().sum("n_lost", "n_guessed"))
+    assert sum(estimates) == pytest.approx(24 * 90, rel=0.01)
 
 
 def test_beyond_the_ledger_only_whole_days_without_files_are_outages(spark):
