@@ -5,11 +5,13 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 whatever their names, and give no rows for none. A null text counts as empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.llm import exact_dedup, queries, secret_scan, simhash, toxicity
-from sproutline.scratch import materialize, release
+from sproutline.scratch import materialize_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
     docs, stored = queries.table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(partial(stage, spark, docs, sf_dir), name)
         release(*stored)
         stored = [docs]
     return docs

@@ -13,6 +13,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable
+from contextvars import ContextVar
 from pathlib import Path
 
 from py4j.protocol import Py4JError
@@ -28,6 +29,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The scratch tables that this process has made: where each one is, and how to remove it.
 _paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _removers: dict[str, Callable[[], None]] = {}
+# The paths of the tables made so far for a result that will be stored itself.
+_working_paths: ContextVar[list[str]] = ContextVar("working_paths")
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -44,6 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path, remove = storage.new_folder(spark, _root(spark), label)
     _removers[path] = remove
+    _working_paths.get([]).append(path)
     rows.write.parquet(path, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(path)
     _paths[table] = path
@@ -63,6 +67,20 @@ def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tup
     return stored, measures["n"]
 
 
+def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and release every scratch table that it made on the way."""
+    paths: list[str] = []
+    outer = _working_paths.set(paths)
+    try:
+        rows = compute()
+    finally:
+        _working_paths.reset(outer)
+    result = materialize(rows, label)
+    for path in _removers.keys() & paths:
+        _removers.pop(path)()
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing will read them again."""
     for table in tables:
