@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sproutline.functions.periods import DAY
 from sproutline.functions.times import ARCHIVE_START, last_complete_day
 from sproutline.jobs import datasets, ingest, layout, maintenance, register, series
+from sproutline.jobs.dashboard import Dashboard
 from sproutline.jobs.event_table import EventTable
 from sproutline.operators.parsing import line_events
-from sproutline.operators.stored import is_from_later_file
 from sproutline.plans import catalog
 from sproutline.scratch import materialize
 from sproutline.session import build_session
@@ -47,6 +47,7 @@ _APPENDED_TABLES = {
     "archive_events": lambda site: Dataset(site.spark, site.dataset_dir).events(),
     "streamed_creations": arrivals.streamed_creations,
     "push_matches": first_push.first_pushes,
+    "repositories": register.read_register,
     "events": lambda site: EventTable.of(site).events(),
     "quarantine": lambda site: EventTable.of(site).quarantine(),
 }
@@ -69,10 +70,20 @@ def _present(args: argparse.Namespace) -> None:
     site = _site(args)
     daily = site.series(DAY).read()
     if not daily.where(daily.period > args.target_day).isEmpty():
-        _LOG.warning("Later days are stored: recounting %s drops its late events", args.target_day)
+        _LOG.warning("Later days are stored: run merge-late after recounting %s", args.target_day)
     series.run(site, "present", args.target_day)
 
 
+def _catch_up(args: argparse.Namespace) -> None:
+    """Extend the series through the target day, late creations included."""
+    maintenance.catch_up(_site(args), args.target_day)
+
+
+def _refresh_dashboard(args: argparse.Namespace) -> None:
+    """Extend the dashboard's own tables through the target day, resuming from its daily table."""
+    series.refresh_dashboard(_site(args), _dashboard(args), args.target_day)
+
+
 def _nightly(args: argparse.Namespace) -> None:
     """List the new hours, land them, and extend the series through yesterday."""
     ingest.nightly(_site(args), args.run_time, args.download, args.merge_late)
@@ -102,20 +113,19 @@ def _repair(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Fill the holes in the daily series from a dataset's events.
-
-    Files after the last stored day are left to ``merge-late``, which would add them again.
-    """
-    site = _site(args)
-    daily = site.series(DAY)
-    events = _data(args).events().where(~is_from_later_file(daily.read()))
-    _finish_correction(site, maintenance.backfill_holes(daily, events), args)
+    """Fill the holes in the daily series from a dataset's events."""
+    site, events = _site(args), _data(args).events()
+    _finish_correction(site, maintenance.backfill_holes(site.series(DAY), events), args)
 
 
 def _merge_late(args: argparse.Namespace) -> None:
-    """Add the late creations of newly landed files to closed days; run it before ``present``."""
-    site = _site(args)
-    _finish_correction(site, maintenance.merge_late_files(site), args)
+    """Add every landed creation that the stored days lack, exactly once."""
+    _deliver(maintenance.merge_late_files(_site(args)), args)
+
+
+def _repair_holes(args: argparse.Namespace) -> None:
+    """Land the past hours that the ledger skipped, and add their creations to the series."""
+    _deliver(ingest.repair_holes(_site(args), args.download), args)
 
 
 def _register(args: argparse.Namespace) -> None:
@@ -160,7 +170,7 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Replace the dashboard's database tables with the stored series."""
-    series.export(_site(args), _database(args), args.prefix)
+    _dashboard(args).publish(_site(args).series(DAY).read())
 
 
 def _adopt(args: argparse.Namespace) -> None:
@@ -211,10 +221,11 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc)
-    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    site, data, files, output, clock, web = option_groups
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    site, data, files, output, clock, target, web, tables = option_groups
     site.add_argument("--root", required=True, help="the site's folder")
     site.add_argument("--source", help="folder of gzip files (default: ROOT/source)")
+    site.add_argument("--mirror", action="append", default=[], help="a further such folder")
     site.add_argument("--landing", help="folder of landed files (default: ROOT/landing)")
     site.add_argument("--base-url", default=BASE_URL, help="what urls in the lists start with")
     site.add_argument("--first-day", type=date.fromisoformat, default=ARCHIVE_START)
@@ -223,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new folder to write the result to, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="UTC")
+    target.add_argument("--target-day", type=date.fromisoformat, default=last_complete_day(now))
+    tables.add_argument("--prefix", help="what the dashboard's table names start with")
     web.add_argument("--download", action="store_true", help="fetch files from the base url")
 
     parser = argparse.ArgumentParser(prog="sproutline")
@@ -234,8 +247,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("history", _history, site)
-    present = command("present", _present, site)
-    present.add_argument("--target-day", type=date.fromisoformat, default=last_complete_day(now))
+    command("present", _present, site, target)
+    command("catch-up", _catch_up, site, target)
+    command("refresh-dashboard", _refresh_dashboard, site, target, tables)
     command("nightly", _nightly, site, clock, web).add_argument(
         "--merge-late", action="store_true", help="also add late arrivals to closed days"
     )
@@ -247,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, site, output)
     command("backfill", _backfill, site, data, output)
     command("merge-late", _merge_late, site, output)
+    command("repair-holes", _repair_holes, site, web, output)
     command("register", _register, site, data)
     command("land-events", _land_events, site, files)
     command("compact", _compact, data).add_argument("folder")
@@ -256,9 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, site)
     follow.add_argument("table", choices=["series", *_EVENT_STREAMS, *_SITE_STREAMS])
     follow.add_argument("--every", help="keep running at this interval, such as '60 seconds'")
-    command("export", _export, site).add_argument(
-        "--prefix", default="creations_", help="what the table names start with"
-    )
+    command("export", _export, site, tables)
     command("adopt", _adopt, site).add_argument("table")
     command("capture", _capture, site, data, files)
     command("show", _show, site, output).add_argument("table")
@@ -281,7 +294,8 @@ def _spark(args: argparse.Namespace) -> SparkSession:
 
 
 def _site(args: argparse.Namespace) -> Site:
-    return Site(_spark(args), args.root, args.source, args.landing, args.base_url, args.first_day)
+    folders = args.root, args.source, args.landing
+    return Site(_spark(args), *folders, args.base_url, args.first_day, args.mirror)
 
 
 def _data(args: argparse.Namespace) -> Dataset:
@@ -295,6 +309,10 @@ def _database(args: argparse.Namespace) -> Database:
     return database
 
 
+def _dashboard(args: argparse.Namespace) -> Dashboard:
+    return Dashboard(_database(args), args.prefix or Dashboard.from_settings(_spark(args)).prefix)
+
+
 def _finish_correction(site: Site, changed_days: DataFrame, args: argparse.Namespace) -> None:
     series.rebuild_from_days(site)
     _deliver(changed_days, args)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sproutline.functions.names import file_day
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.operators.numbering import arrange_in_parts
 from sproutline.operators.parsing import line_events
@@ -38,7 +39,18 @@ def restore_files(
     lines: DataFrame, folder: str, gzip: bool = False, part_lines: int | None = None
 ) -> None:
     """Write a table of lines as the files that they came from."""
-    archive.write_parts(arrange_in_parts(lines, part_lines=part_lines), folder, gzip)
+    archive.write_parts(arrange_in_parts(lines, part_lines=part_lines), folder, gzip=gzip)
+
+
+def restore_days(lines: DataFrame, folder: str) -> None:
+    """Write a table of lines as one file per day, in no order, for jobs that only count them.
+
+    That takes a twenty-fourth as many files, and no numbering. A heavy day is spread over tasks.
+    """
+    day = F.coalesce(file_day("file_name").cast("string"), F.lit("undated"))
+    days = lines.select(F.concat(day, F.lit(".json")).alias("file_name"), "line")
+    parts = days.hint("rebalance", "file_name").withColumn("part_start", F.lit(0))
+    archive.write_parts(parts, folder, order_by=[])
 
 
 def restore_ledger(ledger: DataFrame, site: Site) -> None:

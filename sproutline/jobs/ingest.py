@@ -1,11 +1,11 @@
 """Bringing new hourly files into the landing zone, and the nightly job built on that."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
@@ -16,7 +16,6 @@ from sproutline.operators.files import file_line_counts
 from sproutline.scratch import materialize_counted
 from sproutline.site import Site
 from sproutline.sources import archive, gzip_files, lists
-from sproutline.sources.textfiles import write_named_files
 
 _LOG = logging.getLogger(__name__)
 
@@ -44,26 +43,36 @@ def plan_missing_hours(site: Site, run_time: datetime) -> DataFrame:
 def land_pending(site: Site, download: bool = False) -> DataFrame:
     """Decompress the pending hours into the landing zone, record them and empty the list.
 
-    The files come from the site's source folder or, with ``download``, from under its base url.
+    The files come from the site's source folders or, with ``download``, from under its base url.
     The order makes a stop harmless. An hour reaches the ledger only after its files are stored,
-    and one that was stored but not recorded is landed again, in place of the first copy.
+    and what was stored but not recorded is not landed again.
 
     Returns each pending ``archive_hour`` with its ``status``: ``landed``, ``skipped`` if the
     ledger already had it, or ``missing`` if there is no intact file for it.
     """
     pending = ledger.listed_hours(lists.read_list(site.spark, site.pending_list, "url")).distinct()
     recorded = ledger.listed_hours(read_ledger(site)).distinct().withColumn("known", F.lit(True))
-    hours = pending.join(recorded, "archive_hour", "left")
-    work = _land_downloads(site, hours) if download else _land_from_source(site, hours)
-
-    url = F.when(F.col("status") == "landed", names.hour_url("archive_hour", site.base_url))
-    outcome = work.select("archive_hour", "status").distinct().withColumn("ledger_url", url)
-    entries = outcome.where("status = 'landed'")
-    lists.append_to_list(entries, site.ledger_dir, "ledger_url", order_by="archive_hour")
+    outcome = _land(site, pending.join(recorded, "archive_hour", "left"), download)
+    _record(site, outcome)
     lists.clear_list(site.spark, site.pending_list)
     return outcome
 
 
+def repair_holes(site: Site, download: bool = False) -> DataFrame:
+    """Land the past hours that the ledger skipped, and add their creations to the series.
+
+    Only those hours' files are opened, and an hour without one stays open. The ledger is written
+    last, so after a stop the same holes are found again; receipts keep them from counting twice.
+    Returns the days that changed.
+    """
+    listed = ledger.listed_hours(read_ledger(site))
+    holes = ledger.holes(listed, _offered_files(site), site.first_day)
+    outcome = _land(site, holes.withColumn("known", F.lit(None).cast("boolean")), download)
+    changes = maintenance.merge_skipped_files(site, _files_landed(site, outcome))
+    _record(site, outcome)
+    return changes
+
+
 def record_landed(site: Site, files: DataFrame) -> None:
     """Add to the ledger the hours of landed files that it lacks, as after a copy made by hand.
 
@@ -78,9 +87,7 @@ def record_landed(site: Site, files: DataFrame) -> None:
 def landing_report(site: Site, outcome: DataFrame) -> DataFrame:
     """The result of :func:`land_pending`, with each landed hour's lines counted from storage."""
     hour = names.file_hour("file_name").alias("archive_hour")
-    files = archive.list_files(site.spark, site.landing_dir).select("path", hour)
-    landed = files.join(outcome.where("status = 'landed'"), "archive_hour", "left_semi")
-    per_file = file_line_counts(archive.read_listed(landed))
+    per_file = file_line_counts(archive.read_listed(_files_landed(site, outcome)))
     per_hour = per_file.groupBy(hour).agg(F.sum("n_lines").alias("n_lines"))
     return outcome.join(per_hour, "archive_hour", "left").select(
         "archive_hour",
@@ -96,59 +103,87 @@ def nightly(
 ) -> DataFrame:
     """List the new hours, land them, and refresh the series through yesterday.
 
-    With ``merge_late``, creations in the new files that belong to closed days are added to those
-    days. That must come before the refresh, after which the files no longer count as new.
+    With ``merge_late``, every other landed creation that the series lacks is added as well, so that
+    it equals a full recount.
 
     A stage that fails raises, so no later one starts. Each takes its input from storage, so the
     cure for any stop is to run the job again. Returns the recounted days.
     """
     plan_new_hours(site, run_time)
     land_pending(site, download)
-    if merge_late:
-        maintenance.merge_late_files(site)
-    return series.refresh(site, last_complete_day(run_time))
+    extend = maintenance.catch_up if merge_late else series.refresh
+    return extend(site, last_complete_day(run_time))
+
+
+def _land(site: Site, hours: DataFrame, download: bool) -> DataFrame:
+    """Land each ``archive_hour`` that is not ``known``, and add ``status`` and ``ledger_url``.
+
+    The result is stored, because the lists that it comes from are about to change.
+    """
+    wanted = hours.where("known is null").select("archive_hour")
+    whole = _land_downloads(site, wanted) if download else _land_from_source(site, wanted)
+    found = whole.select("archive_hour", F.lit(True).alias("is_whole")).distinct()
+    status = F.expr("case when known then 'skipped' when is_whole then 'landed' else 'missing' end")
+    url = F.when(status == "landed", names.hour_url("archive_hour", site.base_url))
+    outcome, n_missing = materialize_counted(
+        hours.join(found, "archive_hour", "left").select(
+            "archive_hour", status.alias("status"), url.alias("ledger_url")
+        ),
+        "landing-outcome",
+        where="status = 'missing'",
+    )
+    if n_missing:
+        _LOG.warning("No intact file was found for %d pending hours", n_missing)
+    return outcome
 
 
 def _land_from_source(site: Site, hours: DataFrame) -> DataFrame:
-    """Files are checked only after a copy has failed, so a sound night reads each just once."""
-    offered = archive.list_files(site.spark, site.source_dir).where(F.col("path").endswith(".gz"))
-    work = _with_status(hours, offered)
-    try:
-        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-        damaged = archive.damaged_files(work.where("status = 'landed'"))
-        bad_hours = damaged.select(names.file_hour("file_name").alias("bad_hour"))
-        sound = offered.join(bad_hours, names.file_hour("file_name") == bad_hours.bad_hour, "anti")
-        work = _with_status(hours, sound)
-        archive.copy_decompressed(work.where("status = 'landed'"), site.landing_dir)
-    return work
+    """Copy what the landing zone lacks of the hours' files. Returns the hours that are whole."""
+    offered = _offered_files(site).join(hours, "archive_hour", "left_semi")
+    absent = offered.join(_files(site, site.landing_dir), ["file_name", "part_start"], "left_anti")
+    damaged = gzip_files.copy_sound_files(
+        archive.paths_of(absent),
+        read=partial(archive.read_paths, site.spark),
+        copy=partial(archive.copy_decompressed, site.spark, folder=site.landing_dir),
+    )
+    is_sound = F.bool_and(~F.col("path").isin(damaged)).alias("is_sound")
+    return offered.groupBy("archive_hour").agg(is_sound).where("is_sound")
 
 
 def _land_downloads(site: Site, hours: DataFrame) -> DataFrame:
     """A file in the landing zone is always whole, so its hour is not fetched again."""
-    present = archive.list_files(site.spark, site.landing_dir)
-    is_present = names.file_hour("file_name") == F.col("archive_hour")
-    absent = hours.where("known is null").join(present, is_present, "anti")
-    wanted = absent.select(
-        names.hour_object_name("archive_hour").alias("target"),
-        names.hour_url("archive_hour", site.base_url).alias("url"),
-    )
-    intact = gzip_files.with_integrity(gzip_files.download(wanted)).where("is_intact")
-    write_named_files(gzip_files.decompressed_lines(intact), site.landing_dir)
-    return _with_status(hours, archive.list_files(site.spark, site.landing_dir))
 
+    def copy(urls: Sequence[str]) -> None:
+        order = {"part_start": F.lit(0), "line_id": F.monotonically_increasing_id()}
+        archive.write_parts(fetch(urls).withColumns(order), site.landing_dir)
 
-def _with_status(hours: DataFrame, files: DataFrame) -> DataFrame:
-    """Each hour with its status, once for each ``path`` that ``files`` has for it.
+    fetch = partial(gzip_files.download_lines, site.spark)
+    absent = hours.join(_files(site, site.landing_dir), "archive_hour", "left_anti")
+    urls = absent.select(names.hour_url("archive_hour", site.base_url).alias("path"))
+    gzip_files.copy_sound_files(archive.paths_of(urls), fetch, copy)
+    return _files(site, site.landing_dir)
 
-    The result is stored, because the lists that it comes from are about to change.
-    """
-    paths = files.select(names.file_hour("file_name").alias("archive_hour"), "path")
-    status = F.when(F.col("known"), "skipped").when(F.isnull("path"), "missing").otherwise("landed")
-    work = hours.join(paths, "archive_hour", "left").withColumn("status", status)
-    work, n_missing = materialize_counted(work, "landing-work", where="status = 'missing'")
-    if n_missing:
-        _LOG.warning("No intact file was found for %d pending hours", n_missing)
-    return work
+
+def _record(site: Site, outcome: DataFrame) -> None:
+    entries = outcome.where("status = 'landed'")
+    lists.append_to_list(entries, site.ledger_dir, "ledger_url", order_by="archive_hour")
+
+
+def _offered_files(site: Site) -> DataFrame:
+    """Each hour's gzip files, from the first of the source and its mirrors that has any."""
+    folders = enumerate([site.source_dir, *site.mirrors])
+    listings = (_files(site, folder).withColumn("rank", F.lit(rank)) for rank, folder in folders)
+    offered = reduce(DataFrame.unionByName, listings).where(F.col("path").endswith(".gz"))
+    first = F.min("rank").over(Window.partitionBy("archive_hour"))
+    return offered.withColumn("first", first).where("rank = first")
+
+
+def _files_landed(site: Site, outcome: DataFrame) -> DataFrame:
+    landed = outcome.where("status = 'landed'")
+    return _files(site, site.landing_dir).join(landed, "archive_hour", "left_semi")
+
+
+def _files(site: Site, folder: str) -> DataFrame:
+    """The hourly files in a folder, each with its ``archive_hour``."""
+    files = archive.list_files(site.spark, folder)
+    return files.withColumn("archive_hour", names.file_hour("file_name")).dropna()

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators import files
-from sproutline.operators.numbering import arrange_in_parts, with_line_offset
+from sproutline.operators.numbering import MAX_PART_LINES, arrange_in_parts, with_line_offset
+from sproutline.session import partition_count
 from sproutline.sources import archive
 from sproutline.sources.tables import VersionedFolder
-from sproutline.sources.textfiles import write_named_files
 
 SHARD_COUNTS = range(6, 61, 6)
 
@@ -19,11 +19,12 @@ def compact_days(
 ) -> DataFrame:
     """Replace ``output`` with one file per day, itself an archive that every job can read.
 
+    A day's folder gives any reader of text all its lines, and its parts' paths sort in their order.
     Returns each line's ``day_file`` and its ``position`` there, from 1.
     """
     combined = files.combine_into_days(lines, part_lines)
     with output.replacement() as folder:
-        archive.write_parts(combined, folder)
+        archive.write_parts(combined, folder, order_by=["offset"])
     return combined.selectExpr("line_id", "file_name as day_file", "offset + 1 as position")
 
 
@@ -35,9 +36,9 @@ def reshard_largest_file(
 ) -> DataFrame:
     """Split the file with the most lines into contiguous shards, once for each shard count.
 
-    ``output`` is replaced with files named ``<n_shards>-<file>-<shard>.json``, so that one pattern
-    reads one layout. The text is shuffled and sorted once, and each task then writes its lines to
-    all layouts at the same time. Returns the size and the ends of each shard.
+    ``output`` is replaced with a folder ``n_shards=N/shard=K`` for each shard. That holds one file,
+    unless the shard is longer than ``part_lines``; then it may hold several, whose names sort in
+    the order of their lines. Returns the size and the ends of each shard.
     """
     largest = files.file_line_counts(lines).orderBy(F.desc("n_lines"), "file_name").first()
     file_name, n_lines = largest or ("", 0)
@@ -46,12 +47,16 @@ def reshard_largest_file(
     numbered = with_line_offset(arrange_in_parts(measured, part_lines=part_lines))
     layouts = sorted(set(shard_counts))
 
-    def target(n_shards: int) -> Column:
+    def place(n_shards: int) -> Column:
         shard, shard_start = files.shard_of_line(n_lines, n_shards)
-        prefix = archive.encoded_name(F.lit(f"{n_shards}-{file_name.removesuffix('.json')}-"))
-        suffix = archive.part_suffix(F.col("part_start") - shard_start)
-        return F.concat(prefix, shard.cast("string"), F.lit(".json"), suffix).alias(f"of{n_shards}")
-
+        part = F.floor((F.col("offset") - shard_start) / (part_lines or MAX_PART_LINES))
+        return F.struct(F.lit(n_shards).alias("n_shards"), shard.alias("shard"), part.alias("part"))
+
+    copies = (
+        numbered.select("line", "offset", F.inline(F.array(*map(place, layouts))))
+        .repartitionByRange(partition_count(lines.sparkSession), "n_shards", "shard", "part")
+        .sortWithinPartitions("n_shards", "shard", "offset")
+    )
     with output.replacement() as folder:
-        write_named_files(numbered.select("line", *map(target, layouts)), folder)
+        copies.drop("offset", "part").write.partitionBy("n_shards", "shard").text(folder)
     return files.shard_summary(numbered, n_lines, layouts)

@@ -1,14 +1,19 @@
 """Corrections to the stored daily series. Each job returns the days that it changed.
 
-Afterwards, :func:`sproutline.jobs.series.rebuild_from_days` brings the weeks and months in line.
+After a job that takes only the daily table, :func:`sproutline.jobs.series.rebuild_from_days` brings
+the weeks and months in line. Jobs that take a site see to that themselves.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sproutline.functions.events import is_creation
 from sproutline.functions.periods import DAY
-from sproutline.operators import stored
-from sproutline.operators.growth import count_creations
-from sproutline.operators.parsing import line_events
+from sproutline.jobs import series
+from sproutline.operators import receipts, stored
+from sproutline.operators.events import with_time
 from sproutline.scratch import materialize, materialize_counted
 from sproutline.site import Site
 from sproutline.sources import archive
@@ -23,35 +28,83 @@ def repair_series(daily: VersionedTable) -> DataFrame:
 
 
 def backfill_holes(daily: VersionedTable, events: DataFrame) -> DataFrame:
-    """Count the days missing inside the series from ``events``, and re-rate the days after them.
+    """Count the days missing inside the series from ``events``, and re-rate the days after them."""
+    before, through = daily.read(), series.adopted_through(daily)
+    read = receipts.after_reading(daily.receipts(), _contents(events), through)
+    settled = materialize(receipts.after_recount(read, stored.is_hole(before)), "receipts")
+    changes = stored.fill_holes(before, receipts.recounted_days(settled))
+    notes = daily.notes() | {"adopted_through": through}
+    daily.replace(stored.upsert(before, changes), settled, notes)
+    return changes
+
 
-    Where :func:`merge_late` is used too, leave the files after the last stored day to that job.
+def merge_late(daily: VersionedTable, events: DataFrame) -> DataFrame:
+    """Add to closed days, exactly once, the creations in files after the last stored day.
+
+    That day divides the two: it is still open, and its own files have been read.
     """
     before = daily.read()
-    changes = materialize(stored.fill_holes(before, count_creations(events)), "filled-days")
-    daily.replace(stored.upsert(before, changes))
-    return changes
+    found = _contents(events).where(stored.is_from_later_file(before))
+    return _merge(daily, found, F.col("period") < before.agg(F.max("period")).scalar())
 
 
-def merge_late(daily: VersionedTable, events: DataFrame) -> DataFrame:
-    """Add the creations that arrived after their day was closed, exactly once.
+def merge_late_files(site: Site, through: date | None = None) -> DataFrame:
+    """Add every landed creation that the series lacks: late, early, undated or of a refilled hole.
 
-    Adding is not repeatable, so the names of the applied files are committed together with the
-    new counts, and those files are passed over from then on.
+    Only files without a receipt are opened. Creations dated after ``through``, by default the last
+    stored day, wait for a later merge.
     """
-    before, applied = daily.read(), daily.receipts()
-    unapplied = stored.late_creations(before, events).join(applied, "file_name", "left_anti")
-    late, n_late = materialize_counted(unapplied, "late-creations")
-    changes = stored.add_counts(before, late)
-    if n_late:
-        receipts = applied.unionByName(late.select("file_name").distinct())
-        daily.replace(stored.upsert(before, changes), receipts)
+    daily = site.series(DAY)
+    landed = archive.list_files(site.spark, site.landing_dir)
+    unread = landed.join(daily.receipts(), "file_name", "left_anti").where(
+        ~receipts.is_taken_over(series.adopted_through(daily))
+    )
+    last_day = F.lit(through) if through else daily.read().agg(F.max("period")).scalar()
+    is_due = F.isnull("period") | (F.col("period") <= last_day)
+    changes = _merge(daily, series.file_contents(archive.read_listed(unread)), is_due)
+    series.rebuild_from_days(site)
     return changes
 
 
-def merge_late_files(site: Site) -> DataFrame:
-    """Run :func:`merge_late` on the landed files after the last stored day, opening no others."""
+def merge_skipped_files(site: Site, files: DataFrame) -> DataFrame:
+    """Add all creations of listed files that are known to be missing from the series, exactly once.
+
+    Unlike :func:`merge_late_files`, this also holds for the days of an adopted series.
+    """
     daily = site.series(DAY)
-    landed = archive.list_files(site.spark, site.landing_dir)
-    later = landed.where(stored.is_from_later_file(daily.read()))
-    return merge_late(daily, line_events(archive.read_listed(later)))
+    unread = files.join(daily.receipts(), "file_name", "left_anti")
+    found = series.file_contents(archive.read_listed(unread))
+    changes = _merge(daily, found, F.col("was_read"), were_skipped=True)
+    series.rebuild_from_days(site)
+    return changes
+
+
+def catch_up(site: Site, target_day: date) -> DataFrame:
+    """Refresh and merge, so that through ``target_day`` the series equals a full recount.
+
+    Returns the days that the refresh recounted.
+    """
+    recounted = series.refresh(site, target_day)
+    merge_late_files(site, target_day)
+    return recounted
+
+
+def _contents(events: DataFrame) -> DataFrame:
+    creations = events.where(is_creation()).select("file_name", "created_at")
+    return receipts.contents(with_time(creations))
+
+
+def _merge(
+    daily: VersionedTable, found: DataFrame, is_due: Column, were_skipped: bool = False
+) -> DataFrame:
+    """Adding is not repeatable, so the receipts are committed together with the new counts."""
+    before, through = daily.read(), series.adopted_through(daily)
+    read = receipts.after_reading(daily.receipts(), found, None if were_skipped else through)
+    settled, n_changed = materialize_counted(
+        receipts.after_merge(read, is_due), "receipts", where="was_read or is_added"
+    )
+    changes = stored.add_counts(before, settled.where("is_added"))
+    if n_changed:
+        notes = daily.notes() | {"adopted_through": through}
+        daily.replace(stored.upsert(before, changes), settled, notes)
+    return changes

@@ -1,4 +1,8 @@
-"""The register: one stored record per repository, kept up to date batch by batch."""
+"""The register: one record per repository, kept up to date batch by batch.
+
+A batch adds only its own records, and readers combine those of one repository. Once the additions
+outweigh the rest, all are rewritten as one table, so each record is rewritten only a few times.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +13,13 @@ from sproutline.operators.repositories import (
     combine_register_entries,
     register_entries,
 )
+from sproutline.scratch import materialize_counted, release
 from sproutline.site import Site
 from sproutline.sources.tables import VersionedTable
 
+# However small they are, no more additions than this are left for readers to open.
+_MAX_ADDITIONS = 64
+
 
 def merge_batch(site: Site, events: DataFrame) -> None:
     """Merge the events of some whole files, inserting new repositories and updating known ones.
@@ -21,15 +29,27 @@ def merge_batch(site: Site, events: DataFrame) -> None:
     """
     register = _table(site)
     merged_files = register.receipts()
-    entries, spread_by = register_entries(events), ["repo_id", F.spark_partition_id()]
-    unseen = join_small(entries, merged_files, ["file_name"], spread_by, "left_anti")
-    records = combine_register_entries(register.read().unionByName(unseen.drop("file_name")))
-    register.replace(records, receipts=merged_files.union(events.select("file_name")).distinct())
+    new_files, n_new = materialize_counted(
+        events.select("file_name").distinct().join(merged_files, "file_name", "left_anti"), "files"
+    )
+    if n_new:
+        _compact_if_due(register)
+        entries, spread_by = register_entries(events), ["repo_id", F.spark_partition_id()]
+        unseen = join_small(entries, new_files, ["file_name"], spread_by, "left_semi")
+        records = combine_register_entries(unseen.drop("file_name"))
+        register.add(records, receipts=merged_files.union(new_files))
+    release(new_files)
 
 
 def read_register(site: Site) -> DataFrame:
     """Each repository's current name, creation time, first and last event and event count."""
-    return _table(site).read().drop("named_time")
+    return combine_register_entries(_table(site).read()).drop("named_time")
+
+
+def _compact_if_due(register: VersionedTable) -> None:
+    base, *additions = register.sizes() or [0]
+    if len(additions) >= _MAX_ADDITIONS or sum(additions) > base:
+        register.replace(combine_register_entries(register.read()))
 
 
 def _table(site: Site) -> VersionedTable:

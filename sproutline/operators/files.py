@@ -27,9 +27,11 @@ def match_patterns(files: DataFrame, todo: DataFrame) -> DataFrame:
         F.substring_index("pattern", "*", 1).alias("prefix"),
         F.translate(escaped, "*", "%").alias("like_pattern"),
     )
-    lengths = F.explode(F.sequence(F.lit(0), F.length("file_name")))
+    lengths = searches.agg(F.collect_set(F.length("prefix"))).scalar()
     return (
-        files.withColumn("length", lengths)
+        files.withColumn("lengths", lengths)
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("file_name"))
         .withColumn("prefix", F.left("file_name", "length"))
         .join(searches, "prefix")
         .where(F.like("file_name", "like_pattern"))
@@ -39,8 +41,8 @@ def match_patterns(files: DataFrame, todo: DataFrame) -> DataFrame:
 
 
 def file_batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Deal all rows out into batches of whole files, to do a long backlog in several steps."""
-    batch = F.pmod(F.xxhash64("file_name"), n_batches)
+    """Deal all rows out into batches of whole days' files, to do a backlog in several steps."""
+    batch = F.pmod(F.xxhash64(names.file_day("file_name")), n_batches)
     return [rows.where(batch == number) for number in range(n_batches)]
 
 

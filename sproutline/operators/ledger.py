@@ -74,6 +74,14 @@ def missing_hours(
     )
 
 
+def holes(listed: DataFrame, offered: DataFrame, first_day: date = ARCHIVE_START) -> DataFrame:
+    """The unlisted hours before the last listed one: all from ``first_day``, and any offered."""
+    last = last_ingested_hour(listed, first_day)
+    expected = hour_spine(last, hour_on(F.lit(first_day), 0), F.col("archive_hour"))
+    is_past = F.col("archive_hour") < listed.agg(F.max("archive_hour")).scalar()
+    return expected.union(offered.select("archive_hour")).where(is_past).subtract(listed)
+
+
 def normalize(ledger: DataFrame, base_url: str) -> DataFrame:
     """Replace each ``url`` by its hour, object name and canonical url; all null if it is bad."""
     object_name = F.when(F.isnotnull("archive_hour"), names.url_object_name("url"))

@@ -152,13 +152,21 @@ def register_entries(events: DataFrame) -> DataFrame:
 
 
 def combine_register_entries(entries: DataFrame) -> DataFrame:
-    """One record per repository. Neither the order nor the grouping of entries matters."""
-    combined = entries.groupBy("repo_id").agg(
-        F.max(F.struct("named_time", "repo_name")).alias("latest"),
+    """One record per repository. Neither the order nor the grouping of entries matters.
+
+    Choosing among names needs a sort, so entries are first combined by name, which needs none.
+    """
+    totals = [
         F.min("created_time").alias("created_time"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("n_events").alias("n_events"),
+    ]
+    combined = (
+        entries.groupBy("repo_id", "repo_name")
+        .agg(F.max("named_time").alias("named_time"), *totals)
+        .groupBy("repo_id")
+        .agg(F.max(F.struct("named_time", "repo_name")).alias("latest"), *totals)
     )
     return combined.select("*", "latest.*").select(*entries.columns)
 

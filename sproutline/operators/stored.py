@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions import names
-from sproutline.functions.events import is_creation
 from sproutline.functions.periods import DAY, Grain
 from sproutline.functions.times import ARCHIVE_START
 from sproutline.operators.calendar import day_spine
-from sproutline.operators.events import with_time
-from sproutline.operators.growth import base_value, count_by_period, with_growth
+from sproutline.operators.growth import base_value, with_growth
 
 # A stored rate further than this from the recomputed one is stale.
 RATE_TOLERANCE = 1e-9
@@ -99,6 +97,12 @@ def repair(stored: DataFrame) -> DataFrame:
     return rated.select("period", "n", "growth_rate", "n_stored", reason.alias("reason"))
 
 
+def is_hole(stored: DataFrame) -> Column:
+    """Whether a row's ``period`` lies inside a stored series that lacks it."""
+    first, last, days = (stored.agg(of("period")).scalar() for of in (F.min, F.max, F.collect_set))
+    return F.col("period").between(first, last) & ~F.array_contains(days, F.col("period"))
+
+
 def fill_holes(stored: DataFrame, counted: DataFrame) -> DataFrame:
     """The rows that change when days missing inside a stored series are taken from ``counted``.
 
@@ -120,17 +124,6 @@ def is_from_later_file(stored: DataFrame) -> Column:
     return (names.file_day("file_name") > stored.agg(F.max("period")).scalar()).eqNullSafe(True)
 
 
-def late_creations(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Creations of closed days that came in later files, counted by ``file_name`` and day.
-
-    The last stored day divides the two: it is still open, and its own files have been read.
-    """
-    is_closed = F.col("event_date") < stored.agg(F.max("period")).scalar()
-    found = with_time(events.where(is_creation()).select("file_name", "created_at"))
-    late = found.where(is_closed & is_from_later_file(stored))
-    return count_by_period(late, keys=["file_name"])
-
-
 def add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The rows that change when the counts of ``added`` are added to a stored daily series.
 

@@ -1,12 +1,24 @@
-"""What queries assume unless they are told otherwise. No query reads the clock."""
+"""What queries assume unless told otherwise, and the scratch sites in which they rehearse jobs.
 
-from datetime import datetime, timezone
+No query reads the clock.
+"""
 
-from pyspark.sql import SparkSession
+from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sproutline.functions.periods import DAY
 from sproutline.functions.times import last_complete_day
+from sproutline.jobs.datasets import restore_files
+from sproutline.jobs.series import MARGIN
+from sproutline.operators.files import match_patterns
+from sproutline.operators.joins import join_small
+from sproutline.operators.stored import last_processed_day
 from sproutline.scratch import scratch_dir
 from sproutline.site import Site
+from sproutline.sources import lists
+from sproutline.sources.dataset import Dataset
 
 RUN_TIME = datetime(2019, 2, 3, 0, 15, tzinfo=timezone.utc)
 TARGET_DAY = last_complete_day(RUN_TIME)
@@ -16,5 +28,25 @@ LANDING_URL = "s3n://archive.example/"
 
 
 def scratch_site(spark: SparkSession, **settings) -> Site:
-    """A new, empty site in the shared scratch folder."""
-    return Site(spark, scratch_dir(spark, "site"), **settings)
+    """A new, empty site in the shared scratch folder, which never touches the real dashboard."""
+    return Site(spark, scratch_dir(spark, "site"), feeds_dashboard=False, **settings)
+
+
+def lines_in_window(data: Dataset, target_day: date) -> DataFrame:
+    """The lines of all files that a refresh of the dataset's series may open.
+
+    The files are chosen by a range of names, which the Parquet scan can apply.
+    """
+    first_day = last_processed_day(data.series(DAY), target_day).first().period - MARGIN
+    beyond = target_day + MARGIN + timedelta(days=1)
+    return data.lines().where(F.col("file_name").between(str(first_day), str(beyond)))
+
+
+def site_with_todo_files(data: Dataset) -> Site:
+    """A scratch site with the dataset's to-do list, and the files that it names."""
+    site, lines, todo = scratch_site(data.spark), data.lines(), data.table("todo_paths")
+    named = match_patterns(lines.select("file_name").distinct(), todo)
+    their_lines = join_small(lines, named, ["file_name"], ["line_id"], "left_semi")
+    restore_files(their_lines, site.landing_dir)
+    lists.replace_list(todo, site.todo_list, "path", order_by="line_no")
+    return site

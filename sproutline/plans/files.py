@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.jobs import layout, series
-from sproutline.jobs.datasets import restore_files
+from sproutline.jobs.datasets import restore_days
 from sproutline.jobs.event_table import EventTable
 from sproutline.operators import files, quality
 from sproutline.operators.parsing import counting_view
-from sproutline.plans.defaults import scratch_site
+from sproutline.plans.defaults import site_with_todo_files
 from sproutline.scratch import materialize, scratch_dir
-from sproutline.sources import archive, lists
+from sproutline.sources import archive
 from sproutline.sources.dataset import Dataset
 from sproutline.sources.tables import VersionedFolder
 
 
 def scan_json_glob(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
-    """Read the files that match a pattern, and show each line as the counting jobs see it.
+    """Read the day files that match a pattern, and show each line as the counting jobs see it.
 
     Every line but a blank one gives ``created_at``, ``type``, ``payload_object`` and
     ``payload_ref_type``. All are null for a malformed line.
     """
     folder = scratch_dir(spark, "archive")
-    restore_files(Dataset(spark, data_dir).lines(), folder)
+    restore_days(Dataset(spark, data_dir).lines(), folder)
     return counting_view(archive.read_lines(spark, folder, pattern))
 
 
@@ -31,9 +31,7 @@ def scan_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     Each ``file_name`` has the number ``n_patterns`` of patterns that name it, ``n_events`` and
     ``n_creations``.
     """
-    data, site = Dataset(spark, data_dir), scratch_site(spark)
-    restore_files(data.lines(), site.landing_dir)
-    lists.replace_list(data.table("todo_paths"), site.todo_list, "path", order_by="line_no")
+    site = site_with_todo_files(Dataset(spark, data_dir))
     matched = materialize(series.todo_files(site), "matched-files")
     contents = files.file_contents(archive.read_listed(matched))
     return matched.select("file_name", "n_patterns").distinct().join(contents, "file_name")

@@ -2,15 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sproutline.functions.names import file_hour
 from sproutline.functions.periods import DAY
-from sproutline.jobs import ingest
-from sproutline.jobs.datasets import restore_files, restore_ledger
+from sproutline.functions.times import last_complete_day
+from sproutline.jobs import ingest, series
+from sproutline.jobs.datasets import restore_days, restore_files, restore_ledger
 from sproutline.operators import ledger
 from sproutline.operators.joins import join_small
-from sproutline.plans.defaults import RUN_TIME, scratch_site
+from sproutline.plans.defaults import RUN_TIME, lines_in_window, scratch_site
 from sproutline.site import BASE_URL, Site
 from sproutline.sources import lists
 from sproutline.sources.dataset import Dataset
@@ -47,26 +49,48 @@ def land_gzip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     site = _site_with_ledger(data)
     lists.replace_list(data.table("coming_urls"), site.pending_list, "url", order_by="line_no")
-    restore_files(data.lines(), site.source_dir, gzip=True)
+    pending = ledger.listed_hours(data.table("coming_urls"))
+    restore_files(_of_hours(data.lines(), pending), site.source_dir, gzip=True)
     return ingest.landing_report(site, ingest.land_pending(site))
 
 
 def nightly_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """One night's work: list new hours, land them, refresh the series. Returns the recounted days.
 
-    The night starts with every file at the source, and those in the ledger already landed.
+    The night starts with the new hours' files at the source, and the ledger's recent ones landed.
 
     Each recounted ``period`` has ``n`` and ``growth_rate`` as they now stand in the daily table.
     """
     data = Dataset(spark, data_dir)
     site = _site_with_ledger(data)
     site.series(DAY).replace(data.series(DAY))
-    restore_files(data.lines(), site.source_dir, gzip=True)
-    restore_files(_lines_in_ledger(data), site.landing_dir)
+    new_hours = ledger.pending_hours(data.ledger(), run_time, site.base_url)
+    restore_files(_of_hours(data.lines(), new_hours), site.source_dir, gzip=True)
+    recent = lines_in_window(data, last_complete_day(run_time))
+    restore_days(_of_hours(recent, ledger.listed_hours(data.ledger())), site.landing_dir)
     recounted = ingest.nightly(site, run_time)
     return site.series(DAY).read().join(recounted, "period", "left_semi")
 
 
+def repair_archive_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the past hours that the ledger skipped, and add them to the series without a recount.
+
+    The series is first counted without the files of unlisted hours. Returns the whole repaired
+    daily table: ``period``, ``n``, the ``n_added`` by the repair, and ``growth_rate``.
+    """
+    data = Dataset(spark, data_dir)
+    site = _site_with_ledger(data)
+    file_hours = data.lines().select("file_name").distinct().select(_file_hour()).dropna()
+    unlisted = file_hours.subtract(ledger.listed_hours(data.ledger()))
+    restore_days(_of_hours(data.lines(), unlisted, "left_anti"), site.landing_dir)
+    restore_files(_of_hours(data.lines(), unlisted), site.source_dir, gzip=True)
+    series.build_history(site)
+
+    added = ingest.repair_holes(site).selectExpr("period as changed_period", "n_added")
+    days = site.series(DAY).read().join(added, F.expr("period <=> changed_period"), "left")
+    return days.select("period", "n", F.zeroifnull("n_added").alias("n_added"), "growth_rate")
+
+
 def normalize_ledger(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """Each ledger line's hour, stored name and canonical url. Nulls expose the bad lines.
 
@@ -109,7 +133,11 @@ def _site_with_ledger(data: Dataset) -> Site:
     return site
 
 
-def _lines_in_ledger(data: Dataset) -> DataFrame:
-    lines = data.lines().withColumn("archive_hour", file_hour("file_name"))
-    hours = ledger.listed_hours(data.ledger()).distinct()
-    return join_small(lines, hours, ["archive_hour"], spread_by=["line_id"], how="left_semi")
+def _file_hour() -> Column:
+    return file_hour("file_name").alias("archive_hour")
+
+
+def _of_hours(lines: DataFrame, hours: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The lines of the files of some hours or, with ``left_anti``, of all other files."""
+    distinct = hours.select("archive_hour").distinct()
+    return join_small(lines.select("*", _file_hour()), distinct, ["archive_hour"], ["line_id"], how)

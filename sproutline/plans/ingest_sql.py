@@ -55,6 +55,17 @@ landed AS (FROM line_creations WHERE {FILE_HOUR} IN (FROM ledger UNION FROM pend
 {refreshed("landed")}
 FROM ({growth("merged")}) SEMI JOIN fresh USING (period)"""
 
+REPAIR_ARCHIVE_HOLES_SQL = f"""
+WITH {LINES}, {LEDGER},
+delivered AS (
+    SELECT day, {FILE_HOUR} AS hour, hour IS NOT NULL AND hour NOT IN (FROM ledger) AS is_unlisted
+    FROM line_creations),
+repaired AS (
+    SELECT day AS period, count(*) AS n, count(*) FILTER (is_unlisted) AS n_added FROM delivered
+    WHERE NOT is_unlisted OR hour < (SELECT max(hour) FROM ledger)
+    GROUP BY 1)
+{growth("repaired")}"""
+
 NORMALIZE_LEDGER_SQL = f"""
 WITH names AS (SELECT line_no, regexp_extract({trimmed("url")}, '[^/]*$') AS name FROM saved_urls)
 SELECT line_no, {named_hour("name", ANY_NAME)} AS archive_hour,

@@ -1,16 +1,19 @@
 """Building, refreshing, correcting and serving the stored series."""
 
+import functools
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.functions.names import file_day
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.jobs import maintenance, series
-from sproutline.jobs.datasets import restore_files
+from sproutline.jobs.dashboard import Dashboard
+from sproutline.jobs.datasets import restore_days
 from sproutline.operators import serving, stored
 from sproutline.operators.growth import count_creations, roll_up, with_growth
-from sproutline.plans.defaults import LANDING_URL, TARGET_DAY, scratch_site
+from sproutline.plans.defaults import LANDING_URL, TARGET_DAY, lines_in_window, scratch_site
 from sproutline.scratch import materialize
 from sproutline.site import Site
 from sproutline.sources.database import Database
@@ -23,7 +26,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ``grain`` and ``period``, with ``n`` and ``growth_rate``.
     """
     site = scratch_site(spark)
-    restore_files(Dataset(spark, data_dir).lines(), site.landing_dir)
+    restore_days(Dataset(spark, data_dir).lines(), site.landing_dir)
     series.build_history(site)
     return serving.stack_grains({grain: site.series(grain).read() for grain in (DAY, MONTH)})
 
@@ -37,7 +40,7 @@ def incremental_refresh(
     """
     data = Dataset(spark, data_dir)
     site = _site_with_daily(data)
-    restore_files(data.lines(), site.landing_dir)
+    restore_days(lines_in_window(data, target_day), site.landing_dir)
     series.refresh(site, target_day)
     return site.series(DAY).read()
 
@@ -55,13 +58,58 @@ def history_then_present(
     """
     site, lines = scratch_site(spark), Dataset(spark, data_dir).lines()
     is_old = F.col("file_name") < first_new_file
-    restore_files(lines.where(is_old), site.landing_dir)
+    restore_days(lines.where(is_old), site.landing_dir)
     series.run(site, "history")
-    restore_files(lines.where(~is_old), site.landing_dir)
+    restore_days(lines.where(~is_old), site.landing_dir)
     series.run(site, "present", target_day)
     return site.series(MONTH).read()
 
 
+def catch_up_runs(
+    spark: SparkSession,
+    data_dir: str,
+    last_old_day: date = date(2018, 11, 30),
+    target_days: str = "2019-01-08,2019-01-09,2019-02-02",
+) -> DataFrame:
+    """Catch up after a pause, in runs that each leave the series equal to a full recount.
+
+    History is counted from the files through ``last_old_day``. Before each run, the files through
+    the day after its target land. Returns the daily table as each run left it, up to its
+    ``target_day``: ``period``, ``n`` and ``growth_rate``.
+    """
+    site, lines, day = scratch_site(spark), Dataset(spark, data_dir).lines(), file_day("file_name")
+    restore_days(lines.where(day <= last_old_day), site.landing_dir)
+    series.build_history(site)
+
+    tables, last_landed = [], last_old_day
+    for target_day in sorted(map(date.fromisoformat, target_days.split(","))):
+        is_new = (day > last_landed) & (day <= target_day + series.MARGIN)
+        restore_days(lines.where(is_new), site.landing_dir)
+        last_landed = max(last_landed, target_day + series.MARGIN)
+        maintenance.catch_up(site, target_day)
+        days = site.series(DAY).read().where(F.col("period") <= target_day)
+        tables.append(days.select(F.lit(target_day).alias("target_day"), "*"))
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def refresh_dashboard_database(
+    spark: SparkSession, data_dir: str, target_day: date = TARGET_DAY
+) -> DataFrame:
+    """Take recent files all the way to a dashboard's database, resuming from its daily table.
+
+    The database is the one in the ``spark.sproutline.jdbc.*`` settings, in which three tables named
+    ``rehearsal_*`` start as the stored series. Without such settings, a local session uses one in
+    its own memory. Returns the three tables: ``grain``, ``period``, ``n`` and ``growth_rate``.
+    """
+    data, site, grains = Dataset(spark, data_dir), scratch_site(spark), (DAY, WEEK, MONTH)
+    dashboard = Dashboard(Database.from_settings(spark) or Database.in_memory(spark), "rehearsal_")
+    for grain in grains:
+        dashboard.replace(data.series(grain), grain)
+    restore_days(lines_in_window(data, target_day), site.landing_dir)
+    series.refresh_dashboard(site, dashboard, target_day)
+    return serving.stack_grains({grain: dashboard.read(grain) for grain in grains})
+
+
 def pending_day_globs(
     spark: SparkSession, data_dir: str, target_day: date = TARGET_DAY, landing: str = LANDING_URL
 ) -> DataFrame:

@@ -47,6 +47,25 @@ monthly AS (
     SELECT {start_of("month", "period")} AS period, sum(n)::BIGINT AS n FROM merged GROUP BY 1)
 {growth("monthly", "1 MONTH")}"""
 
+CATCH_UP_RUNS_SQL = f"""
+WITH {LINES},
+runs AS (SELECT unnest(['2019-01-08', '2019-01-09', '2019-02-02']::DATE[]) AS target_day),
+recounted AS (
+    SELECT target_day, day AS period, count(*) AS n
+    FROM runs JOIN line_creations ON day <= target_day AND file_day <= target_day + 1
+    GROUP BY ALL)
+{growth("recounted", key="target_day")}"""
+
+REFRESH_DASHBOARD_DATABASE_SQL = f"""
+WITH {LINES}, {STORED}, {refreshed("line_creations")},
+weekly AS (
+    SELECT {start_of("week", "period")} AS period, sum(n)::BIGINT AS n FROM merged GROUP BY 1),
+monthly AS (
+    SELECT {start_of("month", "period")} AS period, sum(n)::BIGINT AS n FROM merged GROUP BY 1)
+SELECT 'day' AS grain, * FROM ({growth("merged")})
+UNION ALL SELECT 'week', * FROM ({growth("weekly")})
+UNION ALL SELECT 'month', * FROM ({growth("monthly", "1 MONTH")})"""
+
 PENDING_DAY_GLOBS_SQL = f"""
 WITH {STORED},
 days AS (

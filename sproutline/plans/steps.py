@@ -13,12 +13,18 @@ from sproutline.functions import labels, names, times
 from sproutline.functions.events import CREATE_TYPES, has_type, is_creation, names_kind
 from sproutline.functions.periods import DAY, MONTH, WEEK, Grain, baseline
 from sproutline.jobs import ingest, series
-from sproutline.jobs.datasets import restore_files, restore_ledger
+from sproutline.jobs.datasets import restore_ledger
 from sproutline.operators import calendar, files, ledger, quality, serving, stored
 from sproutline.operators.events import dated, with_time
 from sproutline.operators.growth import count_creations, creation_growth, with_base, with_growth
 from sproutline.operators.parsing import counting_view
-from sproutline.plans.defaults import LANDING_URL, RUN_TIME, TARGET_DAY, scratch_site
+from sproutline.plans.defaults import (
+    LANDING_URL,
+    RUN_TIME,
+    TARGET_DAY,
+    scratch_site,
+    site_with_todo_files,
+)
 from sproutline.site import BASE_URL
 from sproutline.sources import archive, lists, schemas, tables
 from sproutline.sources.dataset import Dataset
@@ -205,9 +211,7 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files on the to-do list, as the counting jobs see them."""
-    data, site = Dataset(spark, data_dir), scratch_site(spark)
-    restore_files(data.lines(), site.landing_dir)
-    lists.replace_list(data.table("todo_paths"), site.todo_list, "path", order_by="line_no")
+    site = site_with_todo_files(Dataset(spark, data_dir))
     return counting_view(archive.read_listed(series.todo_files(site)))
 
 

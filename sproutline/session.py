@@ -1,6 +1,7 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def side_by_side(*actions: Callable[[], object]) -> None:
+    """Run independent actions at once. One at a time, small ones would leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(action) for action in actions]:
+            outcome.result()
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,5 +1,6 @@
 """Where one installation keeps its files, lists and tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +22,9 @@ class Site:
     """The folders under ``root``, which may be on any file system that the cluster shares.
 
     The two archive folders are large and often kept elsewhere, so each can be given on its own.
+    ``mirrors`` are further folders of gzip files, for the hours that the source lacks. If the
+    session names a database, every change of the series also goes there, unless
+    ``feeds_dashboard`` is off.
     """
 
     spark: SparkSession
@@ -29,6 +33,8 @@ class Site:
     landing: str | None = None
     base_url: str = BASE_URL
     first_day: date = ARCHIVE_START
+    mirrors: Sequence[str] = ()
+    feeds_dashboard: bool = True
 
     @property
     def source_dir(self) -> str:
@@ -68,7 +74,8 @@ class Site:
 
     def series(self, grain: Grain) -> VersionedTable:
         """The daily, weekly or monthly series of repository creations."""
-        return self.table(SERIES_NAMES[grain.name], schemas.SERIES)
+        folder = self.table_dir(SERIES_NAMES[grain.name])
+        return VersionedTable(self.spark, folder, schemas.SERIES, schemas.RECEIPTS)
 
     def progress_dir(self, stream_name: str) -> str:
         """Where a stream saves what it has read, and its state."""

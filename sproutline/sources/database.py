@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType
 from sproutline.session import is_local
 
 # Session settings with this prefix give the address (``url``) and any further JDBC options, such
-# as ``user`` and ``password``.
+# as ``user``, ``password`` and the JDBC ``driver`` class.
 SETTINGS_PREFIX = "spark.sproutline.jdbc."
 
 _MAX_CONNECTIONS = 8
@@ -62,7 +62,9 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A whole table."""
-        rows = self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        # A time without a zone must not be shifted by the zone of this machine or session.
+        properties = {"preferTimestampNTZ": "true", **self.properties}
+        rows = self.spark.read.jdbc(self.url, table, properties=properties)
         return self._swap_doubles(rows, ((stored, value) for value, stored in _DERBY_STAND_INS))
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -79,8 +81,7 @@ class Database:
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         # Numbering equal rows tells a true repeat from the work of a retried task.
         copy_no = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(*rows.columns))
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
+        columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
 
         rows.limit(0).write.jdbc(self.url, table, "ignore", properties)
         numbered = rows.withColumn("copy_no", copy_no)
@@ -106,13 +107,16 @@ class Database:
         doubles = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType)]
         return rows.replace(dict(swaps), subset=doubles)
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     @contextmanager
     def _transaction(self) -> Iterator:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        """Connects as Spark's own writer does, and so finds the same classes and credentials."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "_"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()

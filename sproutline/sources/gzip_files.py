@@ -1,75 +1,81 @@
-"""Gzip files as rows with their compressed ``content``: fetched, checked and split into lines.
-
-Spark's own reader is faster, but at a damaged file it either fails the whole job or silently keeps
-the lines before the damage. These steps see each compressed file whole, so they can tell.
-"""
+"""Gzip files that may be damaged, or have to be fetched. No file is ever held in memory whole."""
 
 import gzip
-import io
+import re
 import urllib.error
 import urllib.request
-import zlib
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.functions.names import url_object_name
+
 # The publisher's server, not the cluster, is what limits a download.
 CONNECTIONS = 16
 
 _TIMEOUT_SECONDS = 120
 _BATCH_BYTES = 2**23
+# How Spark's reader and Python's report a file that cannot be read to its end.
+_DAMAGE = re.compile(r"FAILED_READ_FILE|BadGzipFile|zlib\.error|end-of-stream marker")
 
 
-def download(files: DataFrame, connections: int = CONNECTIONS) -> DataFrame:
-    """From rows of ``target, url`` to rows of ``target, content``.
+def download_lines(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """Stream gzip files from their urls, as ``file_name, line``, each in order and by one task.
 
-    A file that does not exist gives no row. Any other fault, such as a cut-off transfer, fails the
+    A file that does not exist gives no rows. Any other fault, such as a cut-off transfer, fails the
     task, which Spark then tries again.
     """
 
     def fetch(batches):
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        for url in (url for batch in batches for url in batch["url"].to_pylist()):
             try:
-                with urllib.request.urlopen(file["url"], timeout=_TIMEOUT_SECONDS) as response:
-                    content = response.read()
+                response = urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS)
             except urllib.error.URLError as error:
                 if getattr(error, "code", 0) == 404 or isinstance(error.reason, FileNotFoundError):
                     continue
                 raise
-            yield pa.record_batch({"target": [file["target"]], "content": [content]})
-
-    spread = files.select("target", "url").repartition(connections, "url")
-    return spread.mapInArrow(fetch, "target string, content binary")
-
-
-def with_integrity(files: DataFrame) -> DataFrame:
-    """Add ``is_intact``: whether the ``content`` decompresses to its end, with a right checksum."""
-
-    def is_intact(content: bytes) -> bool:
-        try:
-            with gzip.open(io.BytesIO(content)) as text:
-                while text.read(_BATCH_BYTES):
-                    pass
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return False
-        return True
-
-    @F.arrow_udf("boolean")
-    def check(contents: pa.Array) -> pa.Array:
-        return pa.array([is_intact(content.as_py()) for content in contents], pa.bool_())
+            with response, gzip.open(response) as text:
+                while lines := [line.removesuffix(b"\n") for line in text.readlines(_BATCH_BYTES)]:
+                    yield pa.record_batch({"url": [url] * len(lines), "line": lines})
 
-    return files.withColumn("is_intact", check("content"))
+    wanted = spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
+    raw = wanted.repartition(CONNECTIONS, "url").mapInArrow(fetch, "url string, line binary")
+    return raw.select(url_object_name("url").alias("file_name"), F.col("line").cast("string"))
 
 
-def decompressed_lines(files: DataFrame) -> DataFrame:
-    """From rows of ``target, content`` to ``target, line``, each file's lines together in order."""
+def copy_sound_files(
+    files: Sequence[str],
+    read: Callable[[Sequence[str]], DataFrame],
+    copy: Callable[[Sequence[str]], None],
+) -> list[str]:
+    """Copy all files but the damaged ones, and return those.
 
-    def split(batches):
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with gzip.open(io.BytesIO(file["content"])) as text:
-                while lines := [line.removesuffix(b"\n") for line in text.readlines(_BATCH_BYTES)]:
-                    yield pa.record_batch({"target": [file["target"]] * len(lines), "line": lines})
+    Files are checked only after the copy has failed, so a sound night reads each just once. The
+    check streams them through the same reader, halving the list wherever that fails.
+    """
 
-    raw = files.select("target", "content").mapInArrow(split, "target string, line binary")
-    return raw.selectExpr("target", "cast(line as string) as line")
+    def damaged_among(suspects: Sequence[str]) -> list[str]:
+        if not _meets_damage(lambda: read(suspects).count()):
+            return []
+        half = len(suspects) // 2
+        return damaged_among(suspects[:half]) + damaged_among(suspects[half:]) if half else suspects
+
+    if not _meets_damage(lambda: copy(files)):
+        return []
+    damaged = damaged_among(list(files))
+    copy(sorted(set(files) - set(damaged)))
+    return damaged
+
+
+def _meets_damage(action: Callable[[], object]) -> bool:
+    try:
+        action()
+    except (Py4JJavaError, PySparkException) as error:
+        if _DAMAGE.search(str(error)):
+            return True
+        raise
+    return False

@@ -6,13 +6,13 @@ that other tools can take as it is.
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.functions.names import trimmed
 from sproutline.sources import schemas, storage
-from sproutline.sources.textfiles import write_empty_file, write_named_files
 
 
 def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
@@ -35,9 +35,14 @@ def replace_list(entries: DataFrame, path: str, column: str, order_by: str) -> N
         clear_list(entries.sparkSession, path)
 
 
+def write_list(spark: SparkSession, path: str, entries: Iterable[str]) -> None:
+    """Replace a list file with a few entries that are already at hand."""
+    storage.replace_record(spark, path, "".join(f"{entry}\n" for entry in entries))
+
+
 def clear_list(spark: SparkSession, path: str) -> None:
     """Leave a list file empty."""
-    write_empty_file(spark, path)
+    write_list(spark, path, [])
 
 
 def append_to_list(entries: DataFrame, folder: str, column: str, order_by: str) -> None:
@@ -47,12 +52,17 @@ def append_to_list(entries: DataFrame, folder: str, column: str, order_by: str)
 
 def _write_entries(entries: DataFrame, path: str, column: str, order_by: str) -> bool:
     """Write a file if there are entries, and tell whether there were."""
-    folder, name = posixpath.split(path)
-    ordered = entries.repartition(1).sortWithinPartitions(order_by)
+    spark = entries.sparkSession
     # Readers take a carriage return for a line end, so one inside an entry is percent-encoded.
     line = F.replace(column, F.lit("\r"), F.lit("%0D"))
-    lines = ordered.select(F.lit(name).alias("target"), line.alias("line"))
-    return write_named_files(lines, folder or ".") > 0
+    lines = entries.repartition(1).sortWithinPartitions(order_by).select(line)
+    with storage.staging_folder(spark, posixpath.dirname(path) or ".") as staging:
+        lines.write.options(compression="none", maxRecordsPerFile=0).text(staging)
+        drafts = storage.matching_paths(spark, f"{staging}/part-*")
+        has_entries = any(storage.size_in_bytes(spark, draft) for draft in drafts)
+        if has_entries:
+            storage.rename_onto(spark, *drafts, path)
+    return has_entries
 
 
 def _entries(text: DataFrame, column: str) -> DataFrame:

@@ -32,6 +32,7 @@ EVENT = _event("", "")
 
 LINES = "line_id bigint, file_name string, line string"
 SERIES = "period date, n bigint, growth_rate double"
+RECEIPTS = "file_name string, period date, n bigint, state string"
 
 # The column names of the stored series that existing dashboards read, by grain.
 LEGACY_COLUMNS = {

@@ -3,11 +3,12 @@
 Paths resolve through the cluster's Hadoop configuration, exactly as they do for Spark itself.
 """
 
+import os
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 from sproutline.session import core_count
@@ -19,10 +20,6 @@ FILE_STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(2**40),
 }
 
-# The file systems that tasks write to through Arrow, by Hadoop's name and by Arrow's. In an
-# object store a rename copies the data, so it must not be left to a single process.
-_ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
-
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings under which Spark looks up many paths with one task per core, not per path."""
@@ -50,11 +47,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest file name that a path pattern matches. Hadoop sorts the matches by name."""
+def has_match(spark: SparkSession, pattern: str) -> bool:
     filesystem, location = _resolve(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return bool(filesystem.globStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def read_record(spark: SparkSession, path: str) -> str:
@@ -71,33 +71,37 @@ def create_record(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Make a small file appear whole, or fail if it is already there."""
     filesystem, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(content.encode() if isinstance(content, str) else content)
-    finally:
-        stream.close()
+    _write(filesystem, draft, content)
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(path)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
+def replace_record(spark: SparkSession, path: str, content: str) -> None:
+    """Make a small file appear whole, in place of any earlier file of that name."""
+    with staging_folder(spark, posixpath.dirname(path) or ".") as staging:
+        _write(*_resolve(spark, f"{staging}/draft"), content)
+        rename_onto(spark, f"{staging}/draft", path)
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _resolve(spark, path)
-    filesystem.create(location, True).close()
+    filesystem.mkdirs(location)
 
 
 def rename_onto(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file its name, in place of any earlier file of that name."""
-    filesystem, source = _resolve(spark, draft)
+    """Give a finished file its name, in place of any earlier file of that name.
+
+    On a mounted disk it takes no checksum file along, so that people can edit it afterwards.
+    """
+    (filesystem, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if filesystem.getUri().getScheme() == "file":
+        os.replace(*(filesystem.pathToFile(end).getPath() for end in (source, target)))
+        return
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
-    context.rename(source, hadoop.Path(path), options)
+    context.rename(source, target, options)
 
 
 def new_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
@@ -117,19 +121,12 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         remove()
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str] | None:
-    """A path as an Arrow file system, which can be sent to tasks, and a place in it.
-
-    That is offered for mounted folders, S3 and Google Cloud Storage. All others give None.
-    """
-    filesystem, location = _resolve(spark, path)
-    uri = filesystem.makeQualified(location).toUri()
-    scheme, rest = uri.toASCIIString().split(":", 1)
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), uri.getPath()
-    if scheme in _ARROW_SCHEMES:
-        return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{rest}")
-    return None
+def _write(filesystem, location, content: str | bytes) -> None:
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content.encode() if isinstance(content, str) else content)
+    finally:
+        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):

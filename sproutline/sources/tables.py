@@ -6,20 +6,21 @@ readers to it. Nothing is deleted; ``obsolete`` tells the operator what can go.
 may write to a table.
 """
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sproutline.session import session_settings
+from sproutline.session import session_settings, side_by_side
 from sproutline.sources import schemas, storage
 
-_RECEIPTS = "file_name string"
-
 
 def append(rows: DataFrame, folder: str) -> None:
     """Add rows to a plain Parquet table, which is created if it does not exist."""
@@ -51,10 +52,10 @@ class VersionedFolder:
     def obsolete(self) -> list[str]:
         """The subfolders of earlier versions that the committed content does not need."""
         commit = self._last_commit()
+        needed = {*_data_folders(commit), commit.get("receipts")}
 
         def is_obsolete(name: str) -> bool:
-            version = int(name.split("-")[1])
-            return version < commit.get("version", 0) and name != commit.get("receipts")
+            return int(name.split("-")[1]) < commit.get("version", 0) and name not in needed
 
         subfolders = storage.matching_paths(self.spark, f"{self.path}/{{data,receipts}}-*")
         return [path for path in subfolders if is_obsolete(path.rpartition("/")[2])]
@@ -68,14 +69,21 @@ class VersionedFolder:
         self._commit(version, data=data)
 
     def _commit(self, version: int, **fields) -> None:
-        record = json.dumps({"version": version, **fields})
-        storage.create_record(self.spark, f"{self.path}/commits/{version:010d}.json", record)
+        record = json.dumps({"version": version, **fields}, default=str)
+        storage.create_record(self.spark, self._record_path(version), record)
 
     def _last_commit(self) -> dict:
-        name = storage.last_name(self.spark, f"{self.path}/commits/*.json")
-        if name is None:
-            return {}
-        return json.loads(storage.read_record(self.spark, f"{self.path}/commits/{name}"))
+        """Versions have no gaps, so the last is found by doubling and halving, not by listing."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, self._record_path(version))
+
+        beyond = next(filter(is_missing, (2**power for power in itertools.count())))
+        last = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return json.loads(storage.read_record(self.spark, self._record_path(last))) if last else {}
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -83,44 +91,76 @@ class VersionedTable(VersionedFolder):
     """A Parquet table. With a ``schema`` it reads as empty until its first commit."""
 
     schema: str | None = None
+    receipts_schema: str = "file_name string"
 
     def read(self) -> DataFrame:
         """The committed rows. Later commits do not change the returned DataFrame."""
         commit = self._last_commit()
         if commit:
-            return self._parquet(commit["data"], StructType.fromJson(commit["schema"]))
+            return self._parquet(_data_folders(commit), StructType.fromJson(commit["schema"]))
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been committed at {self.path}")
         return schemas.empty(self.spark, self.schema)
 
     def receipts(self) -> DataFrame:
-        """The names of the input files that have been added into the table's figures."""
+        """The record of the input files that have gone into the table's figures."""
         subfolder = self._last_commit().get("receipts")
         if subfolder:
-            return self._parquet(subfolder, _RECEIPTS)
-        return schemas.empty(self.spark, _RECEIPTS)
+            return self._parquet([subfolder], self.receipts_schema)
+        return schemas.empty(self.spark, self.receipts_schema)
 
     def notes(self) -> dict:
-        """What the writer of the committed rows noted about them."""
+        """What was last noted about the rows, with dates as text."""
         return self._last_commit().get("notes") or {}
 
+    def sizes(self) -> list[int]:
+        """The bytes of the last replacement, and of each addition since."""
+        folders = _data_folders(self._last_commit())
+        return [storage.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+
     def replace(
         self, rows: DataFrame, receipts: DataFrame | None = None, notes: dict | None = None
     ) -> DataFrame:
-        """Replace the rows, and the receipts if given, in one commit. Return the stored rows."""
+        """Replace the rows, and any receipts and notes given, in one commit. Return the rows."""
+        return self._write(self._last_commit(), [], rows, receipts, notes)
+
+    def add(self, rows: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`replace`, but the earlier rows stay, and are not written again."""
         last = self._last_commit()
+        return self._write(last, _data_folders(last), rows, receipts, None)
+
+    def _write(
+        self,
+        last: dict,
+        earlier: list[str],
+        rows: DataFrame,
+        receipts: DataFrame | None,
+        notes: dict | None,
+    ) -> DataFrame:
         version = last.get("version", 0) + 1
-        data, receipts_folder = _subfolder("data", version), last.get("receipts")
-        rows.write.parquet(f"{self.path}/{data}")
+        contents = {"data": rows}
         if receipts is not None:
-            receipts_folder = _subfolder("receipts", version)
-            receipts.select("file_name").write.parquet(f"{self.path}/{receipts_folder}")
-        schema = rows.schema.jsonValue()
-        self._commit(version, data=data, receipts=receipts_folder, notes=notes, schema=schema)
-        return self._parquet(data, rows.schema)
-
-    def _parquet(self, subfolder: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{subfolder}")
+            contents["receipts"] = receipts.select(StructType.fromDDL(self.receipts_schema).names)
+        folders = {kind: _subfolder(kind, version) for kind in contents}
+        side_by_side(
+            *(partial(contents[k].write.parquet, f"{self.path}/{folders[k]}") for k in contents)
+        )
+        self._commit(
+            version,
+            **{"receipts": last.get("receipts"), **folders},
+            earlier=earlier,
+            notes=last.get("notes") if notes is None else notes,
+            schema=rows.schema.jsonValue(),
+        )
+        return self._parquet([*earlier, folders["data"]], rows.schema)
+
+    def _parquet(self, subfolders: list[str], schema: StructType | str) -> DataFrame:
+        paths = (f"{self.path}/{subfolder}" for subfolder in subfolders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _data_folders(commit: dict) -> list[str]:
+    return [*commit.get("earlier", []), commit["data"]] if commit else []
 
 
 def _subfolder(kind: str, version: int) -> str:

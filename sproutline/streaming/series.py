@@ -18,7 +18,7 @@ from sproutline.operators.events import creations, dated
 from sproutline.operators.growth import count_by_period, count_creations
 from sproutline.operators.parsing import line_creations
 from sproutline.operators.serving import headline
-from sproutline.operators.stored import greatest_counts
+from sproutline.operators.stored import overlay_counts
 from sproutline.operators.trends import daily_counts_by_type
 from sproutline.site import Site
 from sproutline.sources.tables import VersionedTable
@@ -86,14 +86,22 @@ def keep_growth_series(site: Site, lines: DataFrame, every: str | None = None) -
     """Keep the site's daily, weekly and monthly series from a stream of raw lines.
 
     Each batch upserts the days that it changed. The weeks, the months and all rates are then
-    derived again, which also corrects the periods that have a changed one as their base. A stored
-    count is never lowered, since it may come from files that this stream has not seen.
+    derived again, which also corrects the periods that have a changed one as their base.
+
+    The stream's totals cannot be squared with counts from elsewhere, which may or may not hold the
+    same files. So a site whose series another job has filled or extended is refused.
     """
+    daily, own_notes = site.series(DAY), {"kept_by": "stream"}
+
+    def refuse_other_counts() -> None:
+        if daily.notes() != own_notes and not daily.read().isEmpty():
+            raise ValueError("The site's series holds counts that this stream did not make")
 
     def upsert(changed_days: DataFrame, _batch_id: int) -> None:
-        stored_days = site.series(DAY).read().select("period", "n")
-        publish(site, greatest_counts(stored_days.unionByName(changed_days)))
+        refuse_other_counts()
+        publish(site, overlay_counts(daily.read(), changed_days), own_notes)
 
+    refuse_other_counts()
     counts = count_by_period(line_creations(lines))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return run_stream(site, "growth_series", writer, every, CALENDAR_STATE)

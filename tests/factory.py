@@ -78,10 +78,21 @@ def write_files(folder, files):
         Path(folder, name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
 
+def visible_files(folder):
+    """The paths of all files under a folder that Spark would read, in order."""
+    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    return sorted(p for p in paths if all(s[0] not in "._" for s in p.relative_to(folder).parts))
+
+
 def read_files(folder):
-    """The visible files of a folder, in name order, each as its lines."""
-    paths = sorted(path for path in Path(folder).iterdir() if path.name[0] not in "._")
-    return {path.name: path.read_bytes().decode().split("\n")[:-1] for path in paths}
+    """The lines of the files under a folder, by the name of their file, or else of their shard."""
+    files = {}
+    for path in visible_files(folder):
+        place = path.relative_to(folder)
+        named = dict(part.split("=") for part in place.parent.parts)
+        name = named.get("file") or str(place.parent if named else place)
+        files.setdefault(name, []).extend(path.read_bytes().decode().split("\n")[:-1])
+    return files
 
 
 # Made-up times that must all count as undated.

@@ -99,6 +99,29 @@ def test_exported_tables_can_be_fetched_and_adopted(spark, installed, site, caps
     assert "month_created_at_1" in capsys.readouterr().out
 
 
+def test_the_jobs_end_in_the_database_if_one_is_configured(spark, site):
+    database = Database.in_memory(spark)
+    settings = {
+        "spark.sproutline.jdbc.url": database.url,
+        "spark.sproutline.jdbc.driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+        "spark.sproutline.dashboard.prefix": "repos_",
+    }
+    commands = [
+        ["history"],
+        ["present", "--target-day", "2019-01-02"],
+        ["nightly", "--first-day", "2019-01-03", "--run-time", "2019-01-04"],
+        ["refresh-dashboard", "--target-day", "2019-01-04"],
+    ]
+    for day, command in enumerate(commands, start=1):
+        line = creation_line(f"2019-01-0{day}T05:00:00Z")
+        write_files(site.landing_dir, {f"2019-01-0{day}-5.json": [line]})
+        with session_settings(spark, settings):
+            main([*command, "--root", site.root])
+        assert database.read("repos_daily").count() == day
+        for table in ("repos_weekly", "repos_monthly"):
+            assert rows(database.read(table), "count_1") == [(day,)]
+
+
 def test_corrections_in_turn_count_a_late_creation_once(site):
     write_files(site.landing_dir, FILES)
     main(["history", "--root", site.root])
@@ -131,7 +154,7 @@ def test_the_register_and_the_event_table_are_built(installed, capsys):
     ("command", "names"),
     [
         (["compact"], ["2019-01-01.json", "2019-01-08.json"]),
-        (["reshard", "--shards", "2"], ["2-2019-01-01-5-0.json", "2-2019-01-01-5-1.json"]),
+        (["reshard", "--shards", "2"], ["n_shards=2/shard=0", "n_shards=2/shard=1"]),
     ],
 )
 def test_rewritten_files_are_in_the_printed_folder(installed, tmp_path, capsys, command, names):

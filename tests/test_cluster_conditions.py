@@ -14,7 +14,7 @@ from sproutline.site import Site
 from sproutline.sources import archive, lists
 from sproutline.sources.tables import VersionedFolder
 from tests.compare import rows
-from tests.factory import creation_line, lines_frame
+from tests.factory import creation_line, lines_frame, read_files, write_files
 
 
 def hadoop_only_folder():
@@ -35,13 +35,19 @@ def test_a_task_lost_in_the_middle_of_a_file_leaves_every_file_whole(spark, tmp_
     folder = hadoop_only_folder() if on_hadoop else str(tmp_path)
     arranged = arrange_in_parts(lines_frame(spark, files), part_lines=64)
 
-    for _ in range(2):
-        archive.write_parts(arranged.mapInArrow(lost_on_first_attempt, arranged.schema), folder)
+    archive.write_parts(arranged.mapInArrow(lost_on_first_attempt, arranged.schema), folder)
 
     written = [row[1:] for row in rows(archive.read_numbered_lines(spark, folder))]
     assert written == [(name, line) for name, lines in files.items() for line in lines]
 
 
+def test_what_a_killed_job_left_uncommitted_is_not_published_by_the_next(spark, tmp_path):
+    leftover = "_temporary/0/task_20190101000000_0000_m_000000/day=none/file=a.json/part=0"
+    write_files(tmp_path / leftover, {"part-00000.txt": ["once"]})
+    restore_files(lines_frame(spark, {"a.json": ["once"]}), str(tmp_path))
+    assert read_files(tmp_path) == {"a.json": ["once"]}
+
+
 def test_the_nightly_run_works_on_any_hadoop_file_system(spark):
     site = Site(spark, hadoop_only_folder(), first_day=date(2019, 1, 1))
     files = {"2019-01-01-5.json": [creation_line("2019-01-01T05:00:00Z")] * 20}
@@ -65,6 +71,7 @@ def test_a_list_keeps_its_order_on_any_hadoop_file_system(spark):
 def test_shards_restore_their_file_on_any_hadoop_file_system(spark):
     lines, output = [str(n) for n in range(90)], VersionedFolder(spark, hadoop_only_folder())
     layout.reshard_largest_file(lines_frame(spark, {"a.json": lines}), output, [2, 7], 16)
-    for pattern in ("2-*", "7-*"):
-        shards = archive.read_numbered_lines(spark, output.current(), pattern)
-        assert [line for _, _, line in rows(shards)] == lines
+    for n_shards in (2, 7):
+        text = spark.read.text(f"{output.current()}/n_shards={n_shards}", wholetext=True)
+        contents = rows(text, "_metadata.file_path", "value")
+        assert "".join(content for _, content in contents).split() == lines

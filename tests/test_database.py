@@ -1,16 +1,21 @@
 """JDBC round trips through a Derby database inside the test process."""
 
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from sproutline.functions.periods import DAY, MONTH
+from sproutline.jobs.dashboard import Dashboard
+from sproutline.jobs.series import refresh_dashboard
+from sproutline.plans.series import history_backfill
 from sproutline.session import session_settings
 from sproutline.sources import schemas
 from sproutline.sources.database import Database
 from tests.compare import ordered, rows
-from tests.factory import frame
+from tests.factory import creation_line, frame, write_files
+from tests.faults import stopped_at
 
 SERIES = [(date(2019, 1, 1), 2**40, 1 / 3), (date(2019, 1, 1), 2**40, 1 / 3), (None, 1, None)]
 
@@ -66,3 +71,27 @@ def test_the_address_and_credentials_are_settings(spark):
         database = Database.from_settings(spark)
     assert {"url": database.url, **database.properties} == options
     assert "not-real" not in repr(database)
+
+
+def test_a_dashboard_refresh_survives_a_stop_and_a_rerun(site, database):
+    dashboard, stored = Dashboard(database), [(date(2018, 12, 29), 4, 0.0), *SERIES]
+    dashboard.replace(frame(site.spark, stored, schemas.SERIES), DAY)
+    # The first file's creation is early: a rerun that started at the target day would miss it.
+    fifth = [creation_line(datetime(2019, 1, 5))]
+    write_files(site.landing_dir, {"2019-01-02-0.json": fifth, "2019-01-05-0.json": fifth})
+
+    with stopped_at(Database, "replace", call=3):
+        refresh_dashboard(site, dashboard, date(2019, 1, 5))
+    assert rows(dashboard.read(DAY)) == ordered(stored)
+
+    for _ in range(2):
+        refresh_dashboard(site, dashboard, date(2019, 1, 5))
+        assert rows(dashboard.read(DAY))[-1] == (date(2019, 1, 5), 2, -0.5)
+        months = [(None, 1), (date(2018, 12, 1), 4), (date(2019, 1, 1), 2**40 + 2)]
+        assert rows(dashboard.read(MONTH), "period", "n") == months
+
+
+def test_a_rehearsal_leaves_the_configured_dashboard_alone(spark, database, datasets):
+    with session_settings(spark, {"spark.sproutline.jdbc.url": database.url}):
+        history_backfill(spark, datasets["empty"])
+    assert database.read("sys.systables").where("tabletype = 'T'").isEmpty()

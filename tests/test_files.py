@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from sproutline.jobs import layout
-from sproutline.jobs.datasets import restore_files
+from sproutline.jobs.datasets import restore_days, restore_files
 from sproutline.operators.files import match_patterns
 from sproutline.operators.ledger import listed_hours
 from sproutline.operators.numbering import arrange_in_parts, with_line_offset
@@ -15,15 +16,7 @@ from sproutline.session import session_settings
 from sproutline.sources import archive, lists, schemas
 from sproutline.sources.tables import VersionedFolder
 from tests.compare import rows
-from tests.factory import frame, lines_frame, read_files, write_files
-
-
-def whole_files(folder):
-    """A folder's files with their parts put together."""
-    files = {}
-    for name, lines in read_files(folder).items():
-        files.setdefault(name.partition(".part-")[0], []).extend(lines)
-    return files
+from tests.factory import frame, lines_frame, read_files, visible_files, write_files
 
 
 def numbered(prefix, n):
@@ -55,10 +48,11 @@ def test_files_come_back_with_their_names_lines_and_order(spark, tmp_path, gzip)
         "../escape.json": ["up"],
         "_a b+c%41*[x]:.gz": numbered("odd", 20),
         ".json.part-3": [""],
+        "": ["nameless"],
+        "~é=": ["tilde"],
     }
     folder = str(tmp_path / "archive")
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        restore_files(lines_frame(spark, files), folder, gzip, part_lines=8)
+    restore_files(lines_frame(spark, files), folder, gzip, part_lines=8)
 
     assert [path.name for path in tmp_path.iterdir()] == ["archive"]
     expected = [(name, line) for name in sorted(files) for line in files[name]]
@@ -82,7 +76,7 @@ def test_compaction_orders_hours_as_numbers_and_a_rerun_replaces_it(spark, tmp_p
     layout.compact_days(lines_frame(spark, files), output, part_lines=8)
     day = [line for name in reversed(names) for line in numbered(name, 7)]
     expected = {"2019-01-01.json": day, "retry.json": files["retry.json"]}
-    assert whole_files(output.current()) == expected
+    assert read_files(output.current()) == expected
 
     layout.compact_days(lines_frame(spark, {"2019-01-01-3.json": ["only"]}), output)
     assert read_files(output.current()) == {"2019-01-01.json": ["only"]}
@@ -98,14 +92,59 @@ def test_shards_in_order_restore_the_file(spark, tmp_path, n_lines, sizes):
 
     summary = layout.reshard_largest_file(table, output, [1, 3], part_lines=8)
 
-    files = whole_files(output.current())
-    assert files.pop("1-big-0.json") == lines
-    assert list(files) == [f"3-big-{shard}.json" for shard in range(len(sizes))]
+    files = read_files(output.current())
+    assert files.pop("n_shards=1/shard=0") == lines
+    assert list(files) == [f"n_shards=3/shard={shard}" for shard in range(len(sizes))]
     assert list(itertools.chain(*files.values())) == lines
     assert list(map(len, files.values())) == sizes
     assert rows(summary.where("n_shards = 3"), "shard", "n_lines") == list(enumerate(sizes))
 
 
+@pytest.mark.parametrize("n_lines", [12, 130_000])
+def test_a_day_or_a_shard_is_one_path_at_every_size(spark, tmp_path, n_lines):
+    lines = numbered("line", n_lines)
+    table = lines_frame(spark, {"2019-01-01-5.json": lines})
+    days, shards = (VersionedFolder(spark, f"{tmp_path}/{name}") for name in ("days", "shards"))
+
+    layout.compact_days(table, days)
+    layout.reshard_largest_file(table, shards, [6])
+
+    assert spark.read.text(f"{days.current()}/day=2019-01-01").count() == n_lines
+    assert read_files(days.current()) == {"2019-01-01.json": lines}
+    assert (len(visible_files(days.current())) > 1) == (n_lines > 12)
+    assert len(visible_files(shards.current())) == 6
+    third = spark.read.text(f"{shards.current()}/n_shards=6/shard=2").collect()
+    assert [row.value for row in third] == lines[2 * (n_lines // 6) : 3 * (n_lines // 6)]
+
+
+def test_days_are_read_from_their_folders_and_from_files_that_stand_alone(spark, tmp_path):
+    folder = str(tmp_path / "a [b]")
+    restore_days(lines_frame(spark, {f"2019-01-0{n}-7.json": [f"{n}"] for n in (1, 2, 3)}), folder)
+    write_files(folder, {"2019-01-02-8.json.gz": ["alone"], "2019-01-04.json": ["later"]})
+
+    found = archive.read_days(spark, folder, [date(2019, 1, day) for day in (2, 3, 9)])
+
+    expected = [("2019-01-02-8.json", "alone"), ("2019-01-02.json", "2"), ("2019-01-03.json", "3")]
+    assert rows(found) == expected
+    assert rows(archive.files_behind(found)) == [(name,) for name, _ in expected]
+    assert archive.read_days(spark, folder, [date(2020, 1, 1)]).isEmpty()
+    assert archive.read_lines(spark, folder, "*-02*").count() == 2
+
+
+def test_full_paths_may_lie_in_several_folders(spark, tmp_path):
+    paths = [tmp_path / folder / "2019-01-01-1.json" for folder in ("one", "other")]
+    for path in paths:
+        write_files(path.parent, {path.name: [path.parent.name]})
+    assert rows(archive.read_paths(spark, map(str, paths * 2)), "line") == [("one",), ("other",)]
+
+
+def test_a_written_list_can_be_edited_by_hand(spark, tmp_path):
+    path = str(tmp_path / "todo.txt")
+    lists.replace_list(frame(spark, [("a",)], "path string"), path, "path", order_by="path")
+    Path(path).write_text("b\n")
+    assert rows(lists.read_list(spark, path, "path")) == [("b",)]
+
+
 def test_only_the_star_is_special_in_a_pattern(spark):
     files = frame(spark, [("a.json",), ("ab.json",), ("a_%\\.json",)], "file_name string")
     paths = ["x/a*", "y/a*", "a?json", "A.json", "a", "*_%\\.json", "*b*n"]

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
-from sproutline.jobs import ingest
+from sproutline.jobs import ingest, series
+from sproutline.session import session_settings
 from sproutline.site import BASE_URL, Site
 from sproutline.sources import archive, lists, storage
 from tests.compare import rows
-from tests.factory import creation_line, read_files, write_files
+from tests.factory import creation_line, read_files, visible_files, write_files
 from tests.faults import stopped_at
 
 RUN_TIME = datetime(2019, 2, 3, 0, 15)
@@ -94,7 +95,8 @@ def test_downloaded_files_land_byte_for_byte(site):
     outcome = ingest.land_pending(site, download=True)
 
     assert [status for _, status, _ in rows(outcome)] == ["landed", "missing"]
-    assert Path(site.landing_dir, "2019-01-01-1.json").read_bytes() == content
+    [landed] = visible_files(f"{site.landing_dir}/day=2019-01-01/file=2019-01-01-1.json")
+    assert landed.read_bytes() == content
     assert rows(ingest.read_ledger(site)) == [(f"{site.base_url}/2019-01-01-1.json.gz",)]
 
 
@@ -109,7 +111,9 @@ def test_damaged_files_are_left_out_and_hold_up_no_others(site, download, caplog
         Path(site.source_dir, f"{hour}.json.gz").write_bytes(content)
     set_pending(site, map(url, hours))
 
-    outcome = ingest.land_pending(site, download)
+    # No file fits into one value under this limit.
+    with session_settings(site.spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
+        outcome = ingest.land_pending(site, download)
 
     assert [status for _, status, _ in rows(outcome)] == ["landed"] + ["missing"] * 3
     assert read_files(site.landing_dir) == {"2019-01-01-0.json": list(map(str, range(50_000)))}
@@ -122,8 +126,8 @@ def test_a_copy_that_fails_halfway_publishes_nothing(site):
     file = Path(site.source_dir) / "2019-01-01-1.json.gz"
     file.write_bytes(file.read_bytes()[:-500])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        archive.copy_decompressed(archive.list_files(site.spark, site.source_dir), site.landing_dir)
-    assert list(Path(site.landing_dir).iterdir()) == []
+        archive.copy_decompressed(site.spark, [str(file)], site.landing_dir)
+    assert visible_files(site.landing_dir) == []
 
 
 def prepare_night(spark, root):
@@ -183,3 +187,51 @@ def test_nights_that_merge_late_arrivals_add_up_to_the_whole_history(spark, tmp_
         ingest.nightly(site, datetime(2019, 1, night), merge_late=True)
     expected = [(date(2019, 1, day), 5 - day) for day in (1, 2, 3, 4)]
     assert rows(site.series(DAY).read(), "period", "n") == expected
+
+
+def site_with_holes(site):
+    """Hours 1 and 5 are counted. Of the holes between, 2 is at the source and 3 at a mirror."""
+    site = dataclasses.replace(site, first_day=date(2019, 1, 1), mirrors=[f"{site.root}/mirror"])
+    first, eighth = (creation_line(datetime(2019, 1, day)) for day in (1, 8))
+    write_files(site.landing_dir, {"2019-01-01-1.json": [first], "2019-01-08-5.json": [eighth] * 2})
+    write_files(site.ledger_dir, {"old.txt": [url("2019-01-01-1"), url("2019-01-08-5")]})
+    offered = {"2019-01-01-2.json.gz": [first, first], "2019-01-09-0.json.gz": [first]}
+    write_files(site.source_dir, offered)
+    write_files(*site.mirrors, offered | {"2019-01-01-03.json.gz": [first, creation_line("never")]})
+    return site
+
+
+@pytest.mark.parametrize(("owner", "step"), [(storage, "create_record"), (lists, "append_to_list")])
+def test_repaired_holes_count_once_and_no_counted_file_is_opened(site, owner, step):
+    site = site_with_holes(site)
+    series.build_history(site)
+    # Made-up damage: this counted file now fails any job that opens it.
+    counted = Path(site.landing_dir, "2019-01-01-1.json")
+    counted.rename(f"{counted}.gz")
+
+    with stopped_at(owner, step):
+        ingest.repair_holes(site)
+    ingest.repair_holes(site)
+
+    expected = [(None, 1, 0.0), (date(2019, 1, 1), 4, 0.0), (date(2019, 1, 8), 2, -0.5)]
+    assert rows(site.series(DAY).read()) == expected
+    assert rows(site.series(MONTH).read(), "n") == [(1,), (6,)]
+    assert ingest.read_ledger(site).count() == 4
+
+
+def test_holes_are_also_added_to_a_series_that_was_taken_over(site):
+    site = site_with_holes(site)
+    days = [(date(2019, 1, 1), 1), (date(2019, 1, 8), 2)]
+    series.publish(site, site.spark.createDataFrame(days, "period date, n bigint"))
+    ingest.repair_holes(site)
+    ingest.nightly(site, datetime(2019, 1, 9), merge_late=True)
+    assert [n for _, n, _ in rows(site.series(DAY).read())] == [1, 4, 2]
+
+
+def test_a_hole_landed_from_the_pending_list_is_counted_by_the_next_night(site):
+    site, run_time = site_with_holes(site), datetime(2019, 1, 9)
+    series.build_history(site)
+    ingest.plan_missing_hours(site, run_time)
+    ingest.land_pending(site)
+    ingest.nightly(site, run_time, merge_late=True)
+    assert [n for _, n, _ in rows(site.series(DAY).read())] == [1, 4, 2]

@@ -1,16 +1,20 @@
 """Building and correcting the stored series. The broken lines are made up for these tests."""
 
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.jobs import maintenance, series
+from sproutline.jobs.datasets import restore_files
 from sproutline.site import Site
-from sproutline.sources import schemas, storage
+from sproutline.sources import archive, schemas, storage
 from tests.compare import assert_same, rows
-from tests.factory import creation, creation_line, events_frame, frame, write_files
+from tests.factory import creation, creation_line, events_frame, frame, lines_frame, write_files
 from tests.faults import stopped_at
 
 DAYS = [datetime(2019, 1, 10, 12) + timedelta(days=n) for n in range(30) if n != 11]
@@ -93,6 +97,15 @@ def test_a_refresh_opens_only_the_files_near_its_window(site):
     assert Path(site.todo_list).read_text().splitlines() == patterns
 
 
+def test_a_refresh_lists_only_the_folders_of_its_window(site):
+    daily_table(site, [(january(15), 1, None)])
+    restore_files(lines_frame(site.spark, FILES), site.landing_dir)
+    with mock.patch.object(archive, "files_behind", wraps=archive.files_behind) as listed:
+        series.refresh(site, january(16))
+    folders = [Path(path).parents[2].name for path in listed.call_args.args[0].inputFiles()]
+    assert sorted(folders) == [f"day={january(day)}" for day in (14, 15, 16, 17)]
+
+
 def test_repair_survives_a_stop_and_then_finds_nothing(site):
     stored = [(january(1), 2, 0.0), (january(1), 4, 0.0), (january(2), 1, 1e-10)]
     table = daily_table(site, stored + [(january(8), 6, float("nan")), (january(9), 3, None)])
@@ -142,3 +155,47 @@ def test_late_files_are_added_exactly_once(site, after_commit):
     for _ in range(2):
         maintenance.merge_late(table, events_frame(site.spark, [first, second, not_late]))
     assert_same(rows(table.read()), [(None, 1, 0.0), (january(1), 5, 0.0), (january(8), 10, 1.0)])
+
+
+def test_a_creation_read_by_a_refresh_and_by_a_merge_counts_once(site):
+    first, second, third = (creation_line(datetime(2019, 1, day)) for day in (1, 2, 3))
+    files = {"2019-01-01-0.json": [first], "2019-01-02-0.json": [second]}
+    write_files(site.landing_dir, files | {"2019-01-03-0.json": [first, third]})
+    series.refresh(site, january(2))
+    maintenance.merge_late_files(site)
+    series.refresh(site, january(3))
+    in_turn = all_series(site)
+    series.build_history(site)
+    assert in_turn == all_series(site) and [n for _, n, _ in in_turn[0]] == [2, 1, 1]
+
+
+def test_a_merged_creation_survives_a_repeated_refresh(site):
+    daily_table(site, [(january(4), 7, 0.0), (january(5), 1, 0.0)])
+    fourth, fifth = (creation_line(datetime(2019, 1, day)) for day in (4, 5))
+    write_files(site.landing_dir, {f"2019-01-0{day}.json": [fourth, fifth] for day in (5, 9)})
+    series.refresh(site, january(6))
+    maintenance.merge_late_files(site)
+    series.refresh(site, january(6))
+    assert rows(site.series(DAY).read(), "period", "n") == [(january(4), 8), (january(5), 2)]
+
+
+def test_catching_up_equals_a_recount_however_late_or_early_creations_are(site):
+    rng, landed = random.Random(0), Counter()
+
+    def land(days):
+        for day in days:
+            dated = [min(max(day + rng.choice([0, 0, -1, 1, -8, 6]), 1), 31) for _ in range(6)]
+            lines = [creation_line(datetime(2019, 1, n)) for n in dated]
+            write_files(site.landing_dir, {f"{january(day)}-3.json": lines})
+            landed.update(dated)
+
+    land(range(1, 6))
+    series.build_history(site)
+    for first_new, target, commit in [(6, 12, 1), (14, 13, 4), (15, 22, 5)]:
+        land(range(first_new, target + 2))
+        with stopped_at(storage, "create_record", commit):
+            maintenance.catch_up(site, january(target))
+        maintenance.catch_up(site, january(target))
+        stored = site.series(DAY).read().where(f"period <= '{january(target)}'")
+        expected = [(january(day), n) for day, n in sorted(landed.items()) if day <= target]
+        assert rows(stored, "period", "n") == expected

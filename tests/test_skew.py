@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sproutline.operators.joins import join_lookup, join_small
+from sproutline.operators.joins import join_counted, join_lookup, join_small
 from sproutline.operators.ranking import lower_median
 from sproutline.session import session_settings
 from tests.compare import rows
@@ -45,6 +45,16 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, lookup, are_copies):
     assert max(per_task.values()) < 3000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_by_known_counts_equals_the_plain_join_and_spreads_its_hot_key(spark, skewed, how):
+    counted = skewed.where("key < 2500").groupBy("key").agg(F.count("*").alias("n"))
+    with session_settings(spark, SHUFFLE_ONLY):
+        joined = join_counted(skewed, counted, ["key"], ["id"], how, 3000)
+        assert rows(joined) == rows(skewed.join(counted, "key", how))
+        per_task = Counter(rows(joined.where("key = 7").select(F.spark_partition_id())))
+    assert max(per_task.values(), default=0) < 1500 / 2
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2500, True), (2499, False)])
 def test_only_a_lookup_within_the_limit_is_broadcast(skewed, lookup, capsys, limit, is_broadcast):
     with session_settings(skewed.sparkSession, SHUFFLE_ONLY):

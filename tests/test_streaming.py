@@ -103,11 +103,12 @@ def test_late_events_never_move_a_running_headline_back(site):
         query.stop()
 
 
-def test_the_growth_stream_keeps_counts_from_files_that_it_never_saw(site):
+def test_the_growth_stream_refuses_counts_from_files_that_it_never_saw(site):
     publish(site, frame(site.spark, [(date(2019, 1, 1), 500)], "period date, n bigint"))
     lines = [(day, "a.json", creation_line(datetime(2019, 1, day))) for day in (1, 2)]
-    series.keep_growth_series(site, deliver(site, "archive_lines", 0, lines))
-    assert [n for _, n, _ in rows(site.series(DAY).read())] == [500, 1]
+    with pytest.raises(ValueError, match="did not make"):
+        series.keep_growth_series(site, deliver(site, "archive_lines", 0, lines))
+    assert [n for _, n, _ in rows(site.series(DAY).read())] == [500]
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(site):

@@ -67,6 +67,22 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert scratch.scratch_dir(spark, "x").startswith(f"{shared}/x-")
 
 
+def test_only_a_scratch_table_can_be_released(spark):
+    table = scratch.materialize(spark.range(3), "released")
+    [folder] = Path(spark.conf.get("spark.checkpoint.dir")).glob("released-*")
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(table)
+    assert not folder.exists()
+
+
+def test_the_tables_behind_a_stored_result_are_released(spark):
+    result = scratch.materialize_result(lambda: scratch.materialize(spark.range(1), "step"), "end")
+    assert not any(Path(spark.conf.get("spark.checkpoint.dir")).glob("step-*"))
+    assert rows(result) == [(0,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
@@ -129,3 +145,18 @@ def test_the_register_is_the_same_for_any_batches(spark, tmp_path, batches):
         batch = [record for record in events if record["file_name"] in files]
         register.merge_batch(site, events_frame(spark, batch))
     assert rows(register.read_register(site)) == [(1, "o/new", days[1], days[0], days[3], 5)]
+
+
+def test_a_batch_writes_only_its_own_records_until_the_additions_outweigh_the_rest(site):
+    def merge(file_name, repos):
+        records = [event(datetime(2019, 1, 1), repo=n, file_name=file_name) for n in repos]
+        register.merge_batch(site, events_frame(site.spark, records))
+        return site.spark.read.parquet(table.current()).count(), len(table.sizes())
+
+    table = site.table("repositories")
+    assert merge("a", range(5000)) == (5000, 1)
+    assert merge("b", [1, 2]) == merge("b", [1, 2]) == (2, 2)
+    assert not any("/data-" in path for path in table.obsolete())
+    assert merge("c", range(30_000)) == (30_000, 3)
+    assert merge("d", [1]) == (1, 2)
+    assert rows(register.read_register(site).where("repo_id < 3"), "n_events") == [(2,), (3,), (4,)]
