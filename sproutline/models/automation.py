@@ -24,7 +24,7 @@ ABANDONED_PEAK = 5
 SURELY_AUTOMATED_BEATS = 10
 # A person does something other than create on at least this many days.
 SURELY_HUMAN_DAYS = 3
-# Fewer creations show too little for the classifier to flag an account.
+# Fewer creations show too little for the classifier to learn from an account, or to flag it.
 LEAST_CREATIONS = 3
 
 # Features are rounded, so that the many similar accounts merge into few training examples.
@@ -39,6 +39,8 @@ _FEATURES = {
     "numbered_login": "has_numbered_login",
 }
 _SHORT_PAUSE_MINUTES = 5
+# The examples are easy to tell apart, so only a firm penalty makes the model weigh every feature.
+_PENALTY = 0.03
 
 
 def score_creators(events: DataFrame) -> DataFrame:
@@ -57,10 +59,12 @@ def score_creators(events: DataFrame) -> DataFrame:
     )
     features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
     accounts = profiles.withColumns({**features, "evidence": evidence}).select("*", _example_of())
-    examples = accounts.selectExpr("*", "example_of = 'program' as label").dropna(subset="label")
-    learnt = fit_probability(examples, list(features), "label", balanced=True)
+    shows_enough = F.col("n_creations") >= LEAST_CREATIONS
+    labelled = accounts.withColumn("label", F.col("example_of") == "program")
+    examples = labelled.where(shows_enough & F.isnotnull("label"))
+    learnt = fit_probability(examples, list(features), "label", balanced=True, penalty=_PENALTY)
     score = F.when(F.col("evidence") == "model", learnt).otherwise(1.0)
-    is_likely = (score > 0.5) & (F.col("n_creations") >= LEAST_CREATIONS)
+    is_likely = shows_enough & (score > 0.5)
     return accounts.select(
         "actor_id",
         "n_creations",

@@ -13,7 +13,11 @@ _PENALTY = 0.001
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, balanced: bool = False
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    balanced: bool = False,
+    penalty: float = _PENALTY,
 ) -> Column:
     """Learn a boolean ``label`` from numeric ``features``; return the predicted probability.
 
@@ -37,7 +41,7 @@ def fit_probability(
         F.col(label).cast("double").alias("label"),
         (F.col("weight") * F.when(F.col(label), boost).otherwise(1.0)).alias("weight"),
     )
-    model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=penalty).fit(training)
     release(weighted)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
