@@ -84,7 +84,7 @@ def catch_up(site: Site, target_day: date) -> DataFrame:
 
     Returns the days that the refresh recounted.
     """
-    recounted = series.refresh(site, target_day)
+    recounted = series.recount_window(site, target_day)
     merge_late_files(site, target_day)
     return recounted
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -34,10 +35,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
-def side_by_side(*actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> None:
     """Run independent actions at once. One at a time, small ones would leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(action) for action in actions]:
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        first()
+        for outcome in outcomes:
             outcome.result()
 
 

@@ -142,9 +142,8 @@ class VersionedTable(VersionedFolder):
         if receipts is not None:
             contents["receipts"] = receipts.select(StructType.fromDDL(self.receipts_schema).names)
         folders = {kind: _subfolder(kind, version) for kind in contents}
-        side_by_side(
-            *(partial(contents[k].write.parquet, f"{self.path}/{folders[k]}") for k in contents)
-        )
+        writes = (partial(contents[k].write.parquet, f"{self.path}/{folders[k]}") for k in contents)
+        side_by_side(self.spark, *writes)
         self._commit(
             version,
             **{"receipts": last.get("receipts"), **folders},

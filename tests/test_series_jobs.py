@@ -191,7 +191,7 @@ def test_catching_up_equals_a_recount_however_late_or_early_creations_are(site):
 
     land(range(1, 6))
     series.build_history(site)
-    for first_new, target, commit in [(6, 12, 1), (14, 13, 4), (15, 22, 5)]:
+    for first_new, target, commit in [(6, 12, 1), (14, 13, 2), (15, 22, 3)]:
         land(range(first_new, target + 2))
         with stopped_at(storage, "create_record", commit):
             maintenance.catch_up(site, january(target))
