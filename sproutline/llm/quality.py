@@ -34,6 +34,8 @@ N_FEATURES = 2**16
 _LEAST_WORDS, _LEAST_CHARACTERS = 20, 120
 _EXAMPLES_PER_TASK = 4_096
 _STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 150, 2.0, 0.9, 1e-5
+# Anything but letters, digits, white space and the marks of ordinary sentences.
+_SYMBOL = r"""[^\p{L}\s.,\p{M}\p{N}\p{Pd}\p{Pi}\p{Pf}'"。、，]"""
 _SHAPE_RULES = [
     (regex.compile(r"\p{Lu}"), "A"),
     (regex.compile(r"[^\P{L}A][\p{Ll}\p{Lo}\p{M}]*"), "a"),
@@ -70,7 +72,7 @@ def _monotony(text: Column) -> Column:
 
 # Each common flaw is seen by at least two of these, which lets them vouch for one another.
 LABELLERS = (
-    Labeller("symbols", _character_share(r"""[^\p{L}\s.,\p{M}\p{N}'"-]"""), 0.02, 0.04),
+    Labeller("symbols", _character_share(_SYMBOL), 0.02, 0.04),
     Labeller("symbol runs", _word_share(r"([^\p{L}\s.\p{N}])\1+"), 0.05, 0.15),
     Labeller("stray marks", _word_share(r" [^\p{L}\s\p{N}]++(?!\S)"), 0.08, 0.15),
     Labeller("capitals", _character_share(r"\p{Lu}"), 0.12, 0.25),

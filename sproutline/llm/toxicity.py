@@ -124,13 +124,9 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``doc_id, toxic, text``, drawn by a hash of their ids."""
     majority = (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")
-    drawn = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id")
-        .agg(majority)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(majority)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(labelled.count() + 1))
+    drawn = labelled.where(lot < 2 * limit).orderBy(lot, "doc_id").limit(limit)
     return (
         docs.select("doc_id", or_empty().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
