@@ -69,6 +69,7 @@ def join_counted(
 
     A key gets one salt for each half of a partition's fair share that its rows amount to. So at
     most twice as many keys as there are partitions are salted, and only their hashes are broadcast.
+    The lookup itself never is: its compressed size on disk is no bound on its size in memory.
     """
     rows_per_salt = n_rows // (2 * partition_count(rows.sparkSession)) + 1
     key_hash = F.xxhash64(*keys).alias("_key_hash")
@@ -85,7 +86,7 @@ def join_counted(
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_small(
