@@ -9,6 +9,7 @@ side by side. Each pool has the corpus's mix of lengths, whatever its sources or
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from sproutline.llm import token_ids
 from sproutline.llm.documents import TOKEN_ID, or_empty, unpacked, whole_row
-from sproutline.llm.tasks import map_rows
+from sproutline.llm.tasks import Batches, in_portions, map_to_rows
 from sproutline.scratch import materialize_measured, ship_library
 
 POOL_PIECES = 16_384
 
-_ID_BYTES = TOKEN_ID.itemsize
+# Tokenizing takes about ten times the memory of the text.
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -33,24 +35,21 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     ``ids`` holds little-endian unsigned 32-bit integers. Repeated rows each give their pieces.
     Every executor must have the ``tokenizers`` file under ``tokenizer_path``.
     """
-    end_mark = np.array([end_id], TOKEN_ID).tobytes()
 
-    def cut(rows):
+    def cut(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        ids = np.append(ids, end_id).astype(TOKEN_ID)
+        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
+            start = max(0, end - capacity)
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+
+    def pieces(batches: Batches) -> Iterator[tuple]:
         encoder = token_ids.load(tokenizer_path)
-        for row in rows:
-            ids = encoder.encode(row["text"]) + end_mark
-            for piece, end in enumerate(reversed(range(len(ids) // _ID_BYTES, 0, -capacity))):
-                start = max(0, end - capacity)
-                yield {
-                    "doc_id": row["doc_id"],
-                    "piece": piece,
-                    "start": start,
-                    "length": end - start,
-                    "ids": ids[start * _ID_BYTES : end * _ID_BYTES],
-                }
-
-    texts = docs.select("doc_id", or_empty().alias("text"))
-    return map_rows(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+        for batch in in_portions(batches, _TEXT_BYTES_AT_ONCE):
+            for document in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                yield from cut(*document)
+
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_to_rows(docs.select("doc_id", or_empty().alias("text")), pieces, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:

@@ -1,13 +1,14 @@
 """The ways in which these operators run Python inside Spark's tasks."""
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from sproutline.llm.documents import or_empty
@@ -46,18 +47,28 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Batches], Iterable[dict | tuple]], schema: str
+) -> DataFrame:
+    """Turn each partition's Arrow batches into a stream of rows."""
+    row_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def convert(batches: Batches) -> Batches:
+        for some in itertools.batched(function(batches), _SLICE_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return map_batches(rows, convert, schema)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of rows into another. Rows are dictionaries."""
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def convert(batches: Batches) -> Batches:
-        results = function(row for batch in _slices(batches) for row in batch.to_pylist())
-        for some in itertools.batched(results, _SLICE_ROWS):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+    def convert(batches: Batches) -> Iterable[dict]:
+        return function(row for batch in _slices(batches) for row in batch.to_pylist())
 
-    return map_batches(rows, convert, schema)
+    return map_to_rows(rows, convert, schema)
 
 
 def sum_vectors(
@@ -83,7 +94,14 @@ def values(batches: Batches, *columns: str) -> Iterator[tuple]:
         yield from zip(*(batch[column].to_pylist() for column in columns))
 
 
-def _slices(batches: Iterable) -> Iterator:
+def in_portions(batches: Batches, n_bytes: int) -> Batches:
+    """Cut each batch into equal numbers of rows that have at most ``n_bytes`` on average."""
+    for batch in batches:
+        n_rows = math.ceil(len(batch) / (batch.nbytes // n_bytes + 1))
+        yield from _slices([batch], max(n_rows, 1))
+
+
+def _slices(batches: Iterable, n_rows: int = _SLICE_ROWS) -> Iterator:
     for batch in batches:
-        for start in range(0, len(batch), _SLICE_ROWS):
-            yield batch.slice(start, _SLICE_ROWS)
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)

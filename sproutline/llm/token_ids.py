@@ -2,23 +2,18 @@
 
 import functools
 import itertools
-import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sproutline.llm.documents import TOKEN_ID
 
-_CACHED_WORDS = 500_000
-_WORDS_AT_ONCE = 10_000
-# Python counts four separator controls as white space, and Unicode does not.
-_SPACE, _NOT_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-# Stretches of text at whose ends a byte-level tokenizer splits in any case: Latin letters before
-# an ASCII character, a single line break, or anything up to the next white space.
-_WORD = re.compile(
-    rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\x00-\x7f])|\n(?={_NOT_SPACE})|{_SPACE}*+{_NOT_SPACE}+|{_SPACE}+"
-)
+_WORDS_AT_ONCE = 2_000
+# The words that are remembered from batch to batch take at most about this much memory.
+_KNOWN_BYTES = 24 * 2**20
 
 
 class TokenIds:
@@ -28,36 +23,84 @@ class TokenIds:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
         self._words_are_independent = (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level vocabulary spells each byte as one character.
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
-    def encode(self, text: str) -> bytes:
-        """A text's ids, as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of a batch without nulls."""
         if not self._words_are_independent:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, TOKEN_ID).tobytes()
-        return b"".join(map(self._look_up, itertools.batched(_WORD.findall(text), _WORDS_AT_ONCE)))
-
-    def _look_up(self, words: tuple[str, ...]) -> bytes:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        if new := list(set(itertools.filterfalse(self._known.__contains__, words))):
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, TOKEN_ID).tobytes()
-            borders = TOKEN_ID.itemsize * np.searchsorted(found.word_ids, range(len(new) + 1))
-            for word, (start, end) in zip(new, itertools.pairwise(borders.tolist())):
-                self._known[word] = ids[start:end]
-        return b"".join(map(self._known.__getitem__, words))
+            return [self._encode([text]) for text in texts.to_pylist()]
+
+        words, text_borders = _split_words(texts.cast(pa.large_string()))
+        numbers = self._learn(words)
+        in_order = self._known_ids.take(numbers)
+        ids, borders = in_order.values.to_numpy(), in_order.offsets.to_numpy()[text_borders]
+        if self._known_words.nbytes > _KNOWN_BYTES:
+            self._forget()
+        return [ids[start:end] for start, end in itertools.pairwise(borders)]
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode those words that are new, and return each word's place among the known ones."""
+        n_known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = coded.dictionary[n_known:]
+        portions = (new.slice(n, _WORDS_AT_ONCE) for n in range(0, len(new) + 1, _WORDS_AT_ONCE))
+        ids = np.concatenate([self._encode(portion.to_pylist()) for portion in portions])
+        word_ends = np.cumulative_sum(pc.binary_length(new), include_initial=True)
+        borders = np.searchsorted(self._n_bytes[ids].cumsum(), word_ends, "right")
+        new_ids = pa.ListArray.from_arrays(borders, ids)
+        self._known_words = coded.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return coded.indices[n_known:]
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _encode(self, parts: list[str]) -> np.ndarray:
+        """The ids of parts that are each encoded alone, one after another."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return np.array(self._tokenizer.encode_batch_fast([parts], **options)[0].ids, TOKEN_ID)
 
 
 @functools.lru_cache(maxsize=1)
 def load(tokenizer_path: str) -> TokenIds:
     return TokenIds(Tokenizer.from_file(tokenizer_path))
+
+
+def _split_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a byte-level tokenizer splits in any case, without copying them.
+
+    That is before white space or a mark that ends a word, and after a single line break. Returns
+    the words, and the number of words before each text and after the last.
+    """
+    _, offsets, content = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]]
+    second_last, last, this = data[:-2], data[1:-1], data[2:]
+
+    def within(octets: np.ndarray, first: str, final: str) -> np.ndarray:
+        return (octets >= ord(first)) & (octets <= ord(final))
+
+    # No character of two bytes that starts with one of these is white space.
+    follows_ink = within(last, "!", "~") | within(second_last, "\xc3", "\xdf")
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[2:-1] = follows_ink & ((this == ord(" ")) | (this == ord("\n")))
+    cuts[2:-1] |= within(last, "a", "z") & within(this, ",", "/")
+    cuts[2:-1] |= within(second_last, "!", "~") & (last == ord("\n")) & within(this, "!", "~")
+    cuts[borders - borders[0]] = True
+    places = np.flatnonzero(cuts) + borders[0]
+    words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), content)
+    return words, np.searchsorted(places, borders)
