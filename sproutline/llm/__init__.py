@@ -4,6 +4,7 @@ They take **documents**: any DataFrame with an integer ``doc_id`` and a string `
 operator says otherwise, these hold for all of them:
 
 - A null text counts as empty, and every text is processed whole, however long.
+- Where words or tokens are taken from a text, bytes that are no UTF-8 count as U+FFFD.
 - A null or repeated id is carried like any other, and each repeated row gets its own result.
 - Further columns may have any names. One named like a result column gives way to that column.
 - No documents give no rows, with the usual columns.

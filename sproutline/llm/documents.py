@@ -15,6 +15,11 @@ def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """A text that Python can take: null as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def whole_row() -> Column:
     """All columns as one struct, ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sproutline.llm.documents import unpacked, whole_row
-from sproutline.llm.tasks import map_text
+from sproutline.llm.tasks import map_text, map_values
 
 # With this many hashes, a likeness has a standard error of at most 0.032.
 SIGNATURE_SIZE = 256
@@ -56,6 +56,11 @@ def add_fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint)
 
 
+def likeness_of(one: Column | str, other: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+    """The likeness of two columns of stored fingerprints. A null one counts as that of no text."""
+    return map_values(lambda a, b: likeness(a or b"", b or b"", size), "double", one, other)
+
+
 def compare_texts(docs: DataFrame, others: Sequence[str], size: int = SIGNATURE_SIZE) -> DataFrame:
     """Fingerprint each document's text, and compare it with the texts in other columns of its row.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm import token_ids
-from sproutline.llm.documents import TOKEN_ID, or_empty, unpacked, whole_row
+from sproutline.llm.documents import TOKEN_ID, decodable, unpacked, whole_row
 from sproutline.llm.tasks import Batches, in_portions, map_to_rows
 from sproutline.scratch import materialize_measured, ship_library
 
@@ -49,7 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 yield from cut(*document)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_to_rows(docs.select("doc_id", or_empty().alias("text")), pieces, schema)
+    return map_to_rows(docs.select("doc_id", decodable().alias("text")), pieces, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:

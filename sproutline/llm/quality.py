@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm import label_model
-from sproutline.llm.documents import or_empty, unpacked, whole_row
+from sproutline.llm.documents import decodable, unpacked, whole_row
 from sproutline.llm.expressions import let
 from sproutline.llm.label_model import Labeller, LabelModel
 from sproutline.llm.tasks import Batches, map_text, sum_vectors, values
@@ -120,7 +120,7 @@ def fit(
 
     n_docs = max(int(counts.sum()), 1)
     examples = (
-        docs.select(or_empty().alias("text"))
+        docs.select(decodable().alias("text"))
         .where(F.pmod(F.xxhash64("text"), F.lit(n_docs)) < max_examples)
         .distinct()
         .repartition(math.ceil(min(n_docs, max_examples) / _EXAMPLES_PER_TASK), "text")

@@ -42,7 +42,8 @@ BASE_RULES = {
     "hex": Rule("[0-9a-f]{16,}"),
 }
 
-_TOKEN = "[A-Za-z0-9+/_-]{20,}"
+# The padding belongs to the span, but is not tested.
+_TOKEN = Rule("([A-Za-z0-9+/_-]{20,})=*", group=1)
 # Classes of length per doubling, and levels of p-value per halving down to the last level.
 _LENGTH_CLASSES = 2
 _P_LEVELS = 8
@@ -56,9 +57,10 @@ def discovery_levels(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dic
     P-values are rounded up to fixed levels, which errs on the safe side. So all tokens are ranked
     through a histogram of bounded size, and one number is collected per encoding and length class.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
+    tokens = F.regexp_extract_all("text", F.lit(_TOKEN.pattern), _TOKEN.group)
     histogram = (
-        tokens.select(F.inline(F.array(_test(F.col("token")))))
+        docs.select(F.explode(tokens).alias("token"))
+        .select(F.inline(F.array(_test(F.col("token")))))
         .where("stratum is not null")
         .groupBy("stratum", "level")
         .count()
@@ -93,7 +95,7 @@ def secret_spans(text: Column | str, levels: Mapping[str, int]) -> Column:
 
         return let(_reached_before(spans), listed)
 
-    discoveries = F.filter(_matches(text, Rule(_TOKEN)), is_discovery)
+    discoveries = F.filter(_matches(text, _TOKEN), is_discovery)
     spans = F.concat(
         *(spans_of(rule, kind) for kind, rule in enumerate(BASE_RULES.values())),
         F.transform(discoveries, lambda match: _span(match, len(BASE_RULES))),

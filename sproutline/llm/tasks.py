@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sproutline.llm.documents import or_empty
+from sproutline.llm.documents import decodable
 from sproutline.scratch import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -32,13 +32,15 @@ def map_values(function: Callable, result_type: str, *columns: Column | str) ->
             arguments = (column.to_pylist() for column in rows.flatten())
             yield pa.array(list(map(function, *arguments)), arrow_type)
 
+    given = (F.col(column) if isinstance(column, str) else column for column in columns)
+    fields = (column.alias(f"argument{number}") for number, column in enumerate(given))
     # The mark keeps the optimizer from evaluating the function once more for each use of it.
-    return apply.asNondeterministic()(F.struct(*columns))
+    return apply.asNondeterministic()(F.struct(*fields))
 
 
 def map_text(function: Callable, result_type: str, *texts: Column | str) -> Column:
     """Apply a function to the whole texts of each row, with null as the empty text."""
-    return map_values(function, result_type, *map(or_empty, texts))
+    return map_values(function, result_type, *map(decodable, texts))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

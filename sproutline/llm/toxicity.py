@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.block_max import BlockMaxIndex, Vector
-from sproutline.llm.documents import or_empty, unpacked, whole_row
+from sproutline.llm.documents import decodable, unpacked, whole_row
 from sproutline.llm.tasks import Batches, map_rows, map_text, sum_vectors, values
 from sproutline.llm.terms import Vocabulary, select_terms
 from sproutline.scratch import materialize, release
@@ -128,7 +128,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(labelled.count() + 1))
     drawn = labelled.where(lot < 2 * limit).orderBy(lot, "doc_id").limit(limit)
     return (
-        docs.select("doc_id", or_empty().alias("text"))
+        docs.select("doc_id", decodable().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
@@ -147,7 +147,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             totals[[*vocabulary.count(text), n_terms]] += 1
         return totals
 
-    totals = sum_vectors(docs.select(or_empty().alias("text")), frequencies, n_terms + 1)
+    totals = sum_vectors(docs.select(decodable().alias("text")), frequencies, n_terms + 1)
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 

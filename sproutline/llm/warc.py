@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm import capture_index
-from sproutline.llm.documents import or_empty
+from sproutline.llm.documents import decodable, or_empty
 from sproutline.llm.member_files import MemberFolder
 from sproutline.llm.tasks import map_rows
 from sproutline.operators.joins import join_counted
@@ -42,7 +42,7 @@ _RECORD = (
 def target_url() -> Column:
     """The address under which a page is archived. One without a URL is named after its id."""
     fallback = F.concat(F.lit("urn:page:"), or_empty(F.col("page_id").cast("string")))
-    return F.coalesce(F.nullif("url", F.lit("")), fallback).alias("url")
+    return F.coalesce(F.nullif(decodable("url"), F.lit("")), fallback).alias("url")
 
 
 def write_archive(

@@ -21,7 +21,7 @@ ODD_ROWS = [
     (5, "other words under that id"),
     (None, "the same words again"),
     (None, None),
-    (-(2**62), "﻿naïve 数据 😀\x00 <|endoftext|>"),
+    (-(2**62), "\ufeffnaïve 数据 😀\x00 <|endoftext|>"),
     (2**62 + 1, " ".join(f"word{n}" for n in range(150_000))),
 ]
 

@@ -16,7 +16,7 @@ from tests.compare import ordered, rows
 from tests.factory import frame
 from tests.llm.corpus import ODD_ROWS
 
-FRAGMENTS = [*"ab e'st \n\t\r0189.=-é数😀 \x1c\x85", "the", "tion", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab e'st \n\t\r0189.=-é数😀\xa0\x1c\x85", "the", "tion", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
 
 

@@ -26,7 +26,7 @@ def test_texts_that_part_at_any_depth_are_told_apart(spark):
     lengths = [length + step for length in (1, 64, 2112, 67_648) for step in (-1, 0, 1)]
     texts = ["x" * length + ending for length in lengths for ending in ("", "", "é", "è", "\0")]
     texts += [f"{text[:5]} \t\n\x0b\x0c\r{text[5:]}" for text in random.Random(0).sample(texts, 20)]
-    texts += ["x ", "x\x1c"]
+    texts += ["x\xa0", "x\x1c"]
     assert rows(exact_dedup.mark_duplicates(documents(spark, texts)), *RESULT) == brute_force(texts)
 
 

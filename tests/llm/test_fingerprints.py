@@ -9,6 +9,7 @@ from sproutline.llm.fingerprints import (
     add_fingerprints,
     compare_texts,
     likeness,
+    likeness_of,
     phrases,
     signature,
 )
@@ -50,6 +51,13 @@ def test_odd_rows_each_get_their_fingerprint(odd_docs, no_docs):
     assert rows(add_fingerprints(no_docs), "fingerprint") == []
 
 
+def test_stored_fingerprints_can_be_compared_later(odd_docs):
+    nothing = F.lit(None).cast("binary")
+    likenesses = [likeness_of("fingerprint", other) for other in ("fingerprint", nothing)]
+    found = rows(add_fingerprints(odd_docs), F.array(*likenesses))
+    assert found == ordered(([1.0, 0.0 if text else 1.0],) for _, text in ODD_ROWS)
+
+
 def test_an_empty_text_is_like_only_another(odd_docs):
     with_null = odd_docs.withColumn("other", F.lit(None).cast("string"))
     found = rows(compare_texts(with_null, ["text", "other"]), "text", "compared.likeness")

@@ -96,7 +96,7 @@ def test_the_bar_rises_with_the_number_of_tokens_of_the_same_length(spark):
 def test_masking_covers_overlapping_spans_and_nothing_else(spark):
     key, clean = token(random.Random(1), "base64", 48), prose(random.Random(0), 500)
     cases = {
-        f'﻿😀 token = "{HEX}" ﻿é {key}.': '﻿😀 [SECRET]" ﻿é [SECRET].',
+        f'\ufeff😀 token = "{HEX}" \ufeffé {key}==.': '\ufeff😀 [SECRET]" \ufeffé [SECRET].',
         f"{HEX}AKIA{'Z' * 14}": "[SECRET]",
         f"passwd={HEX}x{HEX}-tail {clean}": f"[SECRET] {clean}",
         f"token=short {clean}": f"token=short {clean}",

@@ -50,7 +50,7 @@ def awkward_fingerprints():
 
 @pytest.mark.parametrize("text", [text or "" for _, text in ODD_ROWS], ids=range(len(ODD_ROWS)))
 def test_fingerprints_follow_their_definition(text):
-    for variant in (text, f"A\x0bÉ b\x1c {text}"):
+    for variant in (text, f"A\x0bÉ\xa0b\x1c {text}"):
         assert simhash.simhash(variant) % 2**64 == plain_simhash(variant)
 
 
