@@ -5,6 +5,7 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 whatever their names, and give no rows for none. A null text counts as empty throughout.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sproutline.llm import exact_dedup, queries, secret_scan, simhash, toxicity
 from sproutline.scratch import materialize_result, release
+from sproutline.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the plan to, as Parquet")
+    args = parser.parse_args()
+    run(build_session("sproutline corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
