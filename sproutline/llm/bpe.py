@@ -53,6 +53,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
+        self._longest = max(map(len, ranks))
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         self._encode_match = functools.lru_cache(_CACHED_MATCHES)(self._encode_whole)
@@ -67,7 +68,8 @@ class ByteBpe:
         def cut(place: int) -> int:
             """A match that is itself a token stays whole, as merges need not lead to it."""
             index = bisect.bisect_right(borders, place) - 1
-            inside_token = borders[index] < place and matches[index].encode() in self._ranks
+            inside_short = borders[index] < place and len(matches[index]) <= self._longest
+            inside_token = inside_short and matches[index].encode() in self._ranks
             return borders[index] if inside_token else place
 
         def leaf(start: int, end: int) -> list[int]:
