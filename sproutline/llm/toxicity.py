@@ -48,7 +48,7 @@ class ToxicityModel:
     neighbours: int
     curve: tuple[float, float] = (0.0, 0.0)
 
-    def judge(self, text: str) -> tuple[float, list[str], list[tuple]]:
+    def assess(self, text: str) -> tuple[float, list[str], list[tuple]]:
         """A text's score, the terms found in it, and the examples that voted."""
         vector = _unit_vector(self.vocabulary.count(text), self.idf)
         rows, cosines = self.index.nearest(vector, self.neighbours)
@@ -117,7 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    verdict = map_text(lambda text: shared.value.judge(text), _RESULT, "text")
+    verdict = map_text(lambda text: shared.value.assess(text), _RESULT, "text")
     return docs.select(whole_row(), verdict.alias("verdict")).select("row", "verdict.*")
 
 

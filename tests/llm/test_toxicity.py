@@ -58,7 +58,7 @@ def model(spark):
     return toxicity.fit(documents(spark, texts), frame(spark, labels, LABELS))
 
 
-def test_new_texts_are_judged_by_their_insults_with_evidence(spark, model):
+def test_new_texts_are_scored_by_their_insults_with_evidence(spark, model):
     rng = random.Random(1)
     texts = [prose(rng, rng.choice([20, 200, 5000])) for _ in range(100)]
     texts[:20] = [insulting(rng, text) for text in texts[:20]]
@@ -74,7 +74,7 @@ def test_new_texts_are_judged_by_their_insults_with_evidence(spark, model):
 
 def test_odd_rows_are_scored_by_their_text_alone(odd_docs, no_docs, model):
     scored = rows(toxicity.score_documents(odd_docs, model), "score", "predicted", "evidence")
-    assert scored == [(model.judge("")[0], 0, [])] * len(ODD_ROWS)
+    assert scored == [(model.assess("")[0], 0, [])] * len(ODD_ROWS)
     assert rows(toxicity.drop_toxic(odd_docs, model)) == rows(odd_docs)
     assert rows(toxicity.score_documents(no_docs, model), "score") == []
 
@@ -83,7 +83,7 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, no_docs, model):
 def test_without_telling_terms_the_score_is_the_toxic_share(spark, n_toxic, expected):
     labels = frame(spark, [(n, int(n < n_toxic)) for n in range(100)], LABELS)
     model = toxicity.fit(documents(spark, [f"text {n}" for n in range(100)]), labels)
-    assert model.judge("text")[0] == pytest.approx(expected, abs=0.02)
+    assert model.assess("text")[0] == pytest.approx(expected, abs=0.02)
 
 
 def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_root):
