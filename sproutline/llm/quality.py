@@ -1,7 +1,7 @@
 """A quality classifier that needs no labelled documents.
 
 Overlapping heuristics vote on every document, and a label model turns their votes into
-probabilities. Those train a logistic scorer on hashed words and word shapes, which also judges the
+probabilities. Those train a logistic scorer on hashed words and word shapes, which also rates the
 texts on which the heuristics are silent or split.
 """
 
@@ -10,13 +10,12 @@ import itertools
 import math
 import operator
 import re
+import unicodedata
 import zlib
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +31,26 @@ N_FEATURES = 2**16
 
 # Shares are taken of at least this many items, so that one oddity does not condemn a short text.
 _LEAST_WORDS, _LEAST_CHARACTERS = 20, 120
-_EXAMPLES_PER_TASK = 4_096
-_STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 150, 2.0, 0.9, 1e-5
-# Anything but letters, digits, white space and the marks of ordinary sentences.
-_SYMBOL = r"""[^\p{L}\s.,\p{M}\p{N}\p{Pd}\p{Pi}\p{Pf}'"。、，]"""
-_SHAPE_RULES = [
-    (regex.compile(r"\p{Lu}"), "A"),
-    (regex.compile(r"[^\P{L}A][\p{Ll}\p{Lo}\p{M}]*"), "a"),
-    (re.compile(r"\d+"), "0"),
-    (re.compile(r"(.)\1+"), r"\1\1"),
-]
+_EXAMPLES_PER_TASK, _EXAMPLES_PER_STEP = 4_096, 128
+_STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 256, 1.5, 0.9, 1e-5
+
+# These first pass over the commonest characters, which is much cheaper than asking Unicode.
+_CAPITAL = r"[^\x20-@a-z](?<=\p{Lu})"
+_MARK = r"[^ a-z.](?<![\p{L}\s\p{M}\p{N}])"
+# A mark that ordinary sentences do not have.
+_SYMBOL = _MARK + r"""(?<![,'"。、，\p{Pd}\p{Pi}\p{Pf}])"""
+
+
+class _Outlines(dict):
+    """For ``str.translate``: a capital is ``A``, any other letter ``a``, and a digit ``0``."""
+
+    def __missing__(self, code_point: int) -> str:
+        category = unicodedata.category(chr(code_point))
+        outline = {"L": "a", "M": "a", "N": "0"}.get(category[0], chr(code_point))
+        return self.setdefault(code_point, "A" if category == "Lu" else outline)
+
+
+_OUTLINES = _Outlines()
 
 
 def _word_share(pattern: str) -> Callable[[Column], Column]:
@@ -73,10 +82,10 @@ def _monotony(text: Column) -> Column:
 # Each common flaw is seen by at least two of these, which lets them vouch for one another.
 LABELLERS = (
     Labeller("symbols", _character_share(_SYMBOL), 0.02, 0.04),
-    Labeller("symbol runs", _word_share(r"([^\p{L}\s.\p{N}])\1+"), 0.05, 0.15),
-    Labeller("stray marks", _word_share(r" [^\p{L}\s\p{N}]++(?!\S)"), 0.08, 0.15),
-    Labeller("capitals", _character_share(r"\p{Lu}"), 0.12, 0.25),
-    Labeller("shouting", _word_share(r"\p{Lu}{2,}+(?![\p{L}\p{N}])"), 0.15, 0.3),
+    Labeller("symbol runs", _word_share(rf"({_MARK})\1+"), 0.05, 0.15),
+    Labeller("stray marks", _word_share(rf" (?:{_MARK})++(?!\S)"), 0.08, 0.15),
+    Labeller("capitals", _character_share(_CAPITAL), 0.12, 0.25),
+    Labeller("shouting", _word_share(_CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"), 0.15, 0.3),
     Labeller("stutter", _word_share(r" (\S++)(?= \1(?!\S))"), 0.08, 0.15),
     Labeller("monotony", _monotony, 0.12, 0.16),
 )
@@ -100,11 +109,12 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     Feature 0 is a constant, and feature 1 stands for words that repeat the one before.
     """
-    words = text.split()
-    counts = Counter(itertools.chain.from_iterable(map(_word_features, words)))
-    counts[0], counts[1] = len(words), sum(map(operator.eq, words, words[1:]))
-    shares = np.fromiter(counts.values(), np.float32) / max(len(words), 1)
-    return np.fromiter(counts, np.int32), np.sqrt(shares)
+    words = text.lower().encode().split()
+    outlines = text.translate(_OUTLINES).encode().split()
+    hashes = np.fromiter(itertools.chain(map(zlib.crc32, words), map(_shape, outlines)), np.uint32)
+    places, counts = np.unique(2 + hashes % (N_FEATURES - 2), return_counts=True)
+    counts = np.append([len(words), sum(map(operator.eq, words, words[1:]))], counts)
+    return np.append([0, 1], places), np.sqrt(counts / max(len(words), 1), dtype=np.float32)
 
 
 def fit(
@@ -124,6 +134,7 @@ def fit(
         .where(F.pmod(F.xxhash64("text"), F.lit(n_docs)) < max_examples)
         .distinct()
         .repartition(math.ceil(min(n_docs, max_examples) / _EXAMPLES_PER_TASK), "text")
+        .sortWithinPartitions(F.xxhash64("text"))
         .select("text", untrained.weak_label().alias("target"))
     )
     totals = sum_vectors(examples, _train, N_FEATURES + 1)
@@ -147,41 +158,32 @@ def score_documents(
     return unpacked(scored.withColumn("kept", F.col("score") >= threshold), ["score", "kept"])
 
 
-@functools.lru_cache(maxsize=300_000)
-def _word_features(word: str) -> tuple[int, int]:
-    return _hashed(f"word {word.lower()}"), _hashed(f"shape {_shape(word)}")
-
-
-def _shape(word: str) -> str:
-    """A word's outline, such as ``Aa,`` for "Hello," or ``AA!!`` for "STOP!!!"."""
-    if word.islower() and word.isalpha():
-        return "a"
-    for pattern, replacement in _SHAPE_RULES:
-        word = pattern.sub(replacement, word)
-    return word
-
-
-def _hashed(name: str) -> int:
-    return 2 + zlib.crc32(name.encode()) % (N_FEATURES - 2)
+@functools.lru_cache(maxsize=4_096)
+def _shape(outline: bytes) -> int:
+    """Hash an outline with its runs cut short: ``Aa,`` for "Hello,", ``AA!!`` for "STOP!!!"."""
+    return zlib.crc32(b"shape " + re.sub(rb"(a)+|(.)\2+", rb"\1\2\2", outline))
 
 
 def _train(batches: Batches) -> np.ndarray:
     """Logistic regression on soft targets. Returns the weights and 1, times the examples."""
-    examples = [(*features(text), target) for text, target in values(batches, "text", "target")]
-    if not examples:
-        return np.zeros(0)
-    places, amounts, targets = zip(*examples)
-    sizes = np.array([len(some) for some in places])
-    starts = sizes.cumsum() - sizes
-    places, amounts = np.concatenate(places), np.concatenate(amounts)
+    examples = ((*features(text), target) for text, target in values(batches, "text", "target"))
+    steps = [
+        (np.concatenate(places), np.concatenate(amounts), np.array([*map(len, places)]), targets)
+        for places, amounts, targets in (
+            zip(*some) for some in itertools.batched(examples, _EXAMPLES_PER_STEP)
+        )
+    ]
+    n_examples = sum(len(targets) for *_, targets in steps)
+    step_size = _LEARNING_RATE / max(min(n_examples, _EXAMPLES_PER_STEP), 1)
 
     weights, velocity = np.zeros((2, N_FEATURES))
-    for _ in range(_STEPS):
-        errors = _sigmoid(np.add.reduceat(weights[places] * amounts, starts)) - targets
-        gradient = np.bincount(places, errors.repeat(sizes) * amounts, N_FEATURES) / len(sizes)
-        velocity = _MOMENTUM * velocity - _LEARNING_RATE * (gradient + _PENALTY * weights)
+    for places, amounts, sizes, targets in itertools.islice(itertools.cycle(steps), _STEPS):
+        log_odds = np.add.reduceat(weights[places] * amounts, sizes.cumsum() - sizes)
+        errors = (_sigmoid(log_odds) - targets).repeat(sizes)
+        gradient = np.bincount(places, errors * amounts, N_FEATURES)
+        velocity = _MOMENTUM * velocity - step_size * (gradient + _PENALTY * len(sizes) * weights)
         weights += velocity
-    return len(sizes) * np.append(weights, 1)
+    return n_examples * np.append(weights, 1)
 
 
 def _sigmoid(log_odds):
