@@ -8,6 +8,7 @@ from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.operators.numbering import arrange_in_parts
 from sproutline.operators.parsing import line_events
 from sproutline.operators.serving import with_legacy_columns
+from sproutline.session import partition_count
 from sproutline.site import Site
 from sproutline.sources import archive, lists, schemas
 from sproutline.sources.dataset import SERIES_TABLES, Dataset
@@ -48,11 +49,17 @@ def restore_days(lines: DataFrame, folder: str) -> None:
     That takes a twenty-fourth as many files, and no numbering. A heavy day is spread over tasks.
     """
     day = F.coalesce(file_day("file_name").cast("string"), F.lit("undated"))
-    days = lines.select(F.concat(day, F.lit(".json")).alias("file_name"), "line")
-    parts = days.hint("rebalance", "file_name").withColumn("part_start", F.lit(0))
+    days = lines.withColumn("file_name", F.concat(day, F.lit(".json")))
+    spread = days.repartitionByRange(partition_count(lines.sparkSession), "file_name", "line_id")
+    parts = spread.withColumn("part_start", F.lit(0))
     archive.write_parts(parts, folder, order_by=[])
 
 
+def restore_lines(lines: DataFrame, folder: str) -> None:
+    """Write a table of lines as one file per task, without a shuffle, for jobs that read it all."""
+    lines.select("line").write.mode("append").text(folder)
+
+
 def restore_ledger(ledger: DataFrame, site: Site) -> None:
     """Write a table of ``line_no, url`` into the site's ledger."""
     lists.append_to_list(ledger, site.ledger_dir, "url", order_by="line_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.jobs import layout, series
-from sproutline.jobs.datasets import restore_days
+from sproutline.jobs.datasets import restore_files, restore_lines
 from sproutline.jobs.event_table import EventTable
 from sproutline.operators import files, quality
 from sproutline.operators.parsing import counting_view
@@ -15,13 +15,14 @@ from sproutline.sources.tables import VersionedFolder
 
 
 def scan_json_glob(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
-    """Read the day files that match a pattern, and show each line as the counting jobs see it.
+    """Read the files that match a pattern, and show each line as the counting jobs see it.
 
     Every line but a blank one gives ``created_at``, ``type``, ``payload_object`` and
     ``payload_ref_type``. All are null for a malformed line.
     """
     folder = scratch_dir(spark, "archive")
-    restore_days(Dataset(spark, data_dir).lines(), folder)
+    restore = restore_lines if pattern == "*" else restore_files
+    restore(Dataset(spark, data_dir).lines(), folder)
     return counting_view(archive.read_lines(spark, folder, pattern))
 
 

@@ -9,7 +9,7 @@ from sproutline.functions.names import file_hour
 from sproutline.functions.periods import DAY
 from sproutline.functions.times import last_complete_day
 from sproutline.jobs import ingest, series
-from sproutline.jobs.datasets import restore_days, restore_files, restore_ledger
+from sproutline.jobs.datasets import restore_days, restore_files, restore_ledger, restore_lines
 from sproutline.operators import ledger
 from sproutline.operators.joins import join_small
 from sproutline.plans.defaults import RUN_TIME, lines_in_window, scratch_site
@@ -82,7 +82,7 @@ def repair_archive_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     site = _site_with_ledger(data)
     file_hours = data.lines().select("file_name").distinct().select(_file_hour()).dropna()
     unlisted = file_hours.subtract(ledger.listed_hours(data.ledger()))
-    restore_days(_of_hours(data.lines(), unlisted, "left_anti"), site.landing_dir)
+    restore_lines(_of_hours(data.lines(), unlisted, "left_anti"), site.landing_dir)
     restore_files(_of_hours(data.lines(), unlisted), site.source_dir, gzip=True)
     series.build_history(site)
 

@@ -10,7 +10,7 @@ from sproutline.functions.names import file_day
 from sproutline.functions.periods import DAY, MONTH, WEEK
 from sproutline.jobs import maintenance, series
 from sproutline.jobs.dashboard import Dashboard
-from sproutline.jobs.datasets import restore_days
+from sproutline.jobs.datasets import restore_days, restore_lines
 from sproutline.operators import serving, stored
 from sproutline.operators.growth import count_creations, roll_up, with_growth
 from sproutline.plans.defaults import LANDING_URL, TARGET_DAY, lines_in_window, scratch_site
@@ -26,7 +26,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ``grain`` and ``period``, with ``n`` and ``growth_rate``.
     """
     site = scratch_site(spark)
-    restore_days(Dataset(spark, data_dir).lines(), site.landing_dir)
+    restore_lines(Dataset(spark, data_dir).lines(), site.landing_dir)
     series.build_history(site)
     return serving.stack_grains({grain: site.series(grain).read() for grain in (DAY, MONTH)})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.functions.periods import DAY, MONTH, WEEK
-from sproutline.jobs.datasets import restore_days, restore_ledger
+from sproutline.jobs.datasets import restore_ledger, restore_lines
 from sproutline.operators.files import file_batches
 from sproutline.operators.serving import stack_grains
 from sproutline.plans.defaults import scratch_site
@@ -18,7 +18,7 @@ def stream_new_files(spark: SparkSession, data_dir: str, n_runs: int = 2) -> Dat
     """
     site = scratch_site(spark)
     for delivery in file_batches(Dataset(spark, data_dir).lines(), n_runs):
-        restore_days(delivery, site.landing_dir)
+        restore_lines(delivery, site.landing_dir)
         arrivals.append_new_creations(site)
     return arrivals.streamed_creations(site)
 
