@@ -1,8 +1,12 @@
 """Weak supervision: heuristic labellers vote, and their agreement shows how far to trust each.
 
-Every labeller has one accuracy on good documents and one on bad ones. Expectation-maximisation
-estimates these without any true label. (After Dawid and Skene, 1979.) It needs only the number of
-documents with each pattern of votes, so the whole corpus comes down to a table of bounded size.
+A document is good, or else has one of several flaws, and every labeller has an accuracy on each of
+these classes. With one class for all bad documents, the commonest flaw would claim it, and the
+labellers of the others would pass for noise.
+
+Expectation-maximisation estimates the accuracies without any true label. (After Dawid and Skene,
+1979.) It needs only the number of documents with each pattern of votes, so the whole corpus comes
+down to a table of bounded size.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.documents import or_empty
-from sproutline.llm.expressions import let
+from sproutline.llm.expressions import let, total
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # Bounds the patterns of votes that are collected: at most 3 to this power.
 MAX_LABELLERS = 12
 
-# Before the data, each labeller counts as having been right in 4 of 5 cases of either class.
+# Before the data, each labeller counts as having been right about its flaw in 4 of 5 cases.
 _PRIOR_RIGHT, _PRIOR_CASES = 4, 5
 _MAX_ITERATIONS = 500
 
@@ -29,13 +33,14 @@ class Labeller:
     """Votes by how much of a text shows a flaw, and abstains in between or on a null measure."""
 
     name: str
+    flaw: str
     measure: Callable[[Column], Column]
     good_below: float
     bad_above: float
 
     def vote(self, text: Column) -> Column:
-        def decide(flaw: Column) -> Column:
-            verdict = F.when(flaw < self.good_below, GOOD).when(flaw > self.bad_above, BAD)
+        def decide(amount: Column) -> Column:
+            verdict = F.when(amount < self.good_below, GOOD).when(amount > self.bad_above, BAD)
             return verdict.otherwise(ABSTAIN)
 
         return let(self.measure(text), decide)
@@ -43,31 +48,58 @@ class Labeller:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's accuracy on good and on bad ones."""
+    """Each class's share of the documents, and how often each labeller's vote on it is "bad".
+
+    The good documents are class 0, and each flaw has one of the others.
+    """
+
+    shares: np.ndarray
+    rejections: np.ndarray
+
+    @property
+    def good_share(self) -> float:
+        return float(self.shares[0])
 
-    good_share: float
-    on_good: np.ndarray
-    on_bad: np.ndarray
+    @property
+    def on_good(self) -> np.ndarray:
+        """Each labeller's accuracy on good documents."""
+        return 1 - self.rejections[0]
+
+    @property
+    def on_bad(self) -> np.ndarray:
+        """Each labeller's accuracy on bad documents, whatever their flaw."""
+        return np.average(self.rejections[1:], axis=0, weights=self.shares[1:])
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with these votes is good."""
-        prior, weights = self._log_odds()
-        table = F.array(*map(F.lit, weights))
-        evidence = F.zip_with(table, votes, lambda by_vote, vote: by_vote[vote - BAD])
-        return 1 / (1 + F.exp(-F.aggregate(evidence, F.lit(prior), lambda a, b: a + b)))
+        flaws = (
+            F.struct(F.lit(prior).alias("prior"), F.array(*map(F.lit, table)).alias("table"))
+            for prior, table in zip(*self._log_odds())
+        )
+
+        def odds(flaw: Column, cast: Column) -> Column:
+            evidence = F.zip_with(flaw.table, cast, lambda by_vote, vote: by_vote[vote - BAD])
+            return F.exp(flaw.prior + total(evidence, lambda weight: weight))
+
+        return 1 / (1 + let(votes, lambda cast: total(F.array(*flaws), lambda f: odds(f, cast))))
 
     def posteriors(self, patterns: np.ndarray) -> np.ndarray:
         """The same for an array with a row of votes per pattern."""
-        prior, weights = self._log_odds()
-        evidence = weights[np.arange(len(weights)), patterns - BAD].sum(axis=1)
-        return 1 / (1 + np.exp(-prior - evidence))
+        return self.memberships(patterns)[0]
+
+    def memberships(self, patterns: np.ndarray) -> np.ndarray:
+        """The probability of each class, by row, for each pattern, by column."""
+        priors, weights = self._log_odds()
+        evidence = weights[:, np.arange(patterns.shape[1]), patterns - BAD].sum(axis=2)
+        odds = np.vstack([np.ones(len(patterns)), np.exp(priors[:, None] + evidence)])
+        return odds / odds.sum(axis=0)
 
-    def _log_odds(self) -> tuple[float, np.ndarray]:
-        """The odds of "good" before any vote, and what each vote of each labeller adds."""
-        for_bad = np.log((1 - self.on_good) / self.on_bad)
-        for_good = np.log(self.on_good / (1 - self.on_bad))
-        prior = float(np.log(self.good_share / (1 - self.good_share)))
-        return prior, np.column_stack([for_bad, np.zeros(len(for_bad)), for_good])
+    def _log_odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each flaw's odds against "good", and what each vote of each labeller adds to them."""
+        good, flawed = self.rejections[0], self.rejections[1:]
+        for_bad, for_good = np.log(flawed / good), np.log((1 - flawed) / (1 - good))
+        weights = np.stack([for_bad, np.zeros_like(for_bad), for_good], axis=2)
+        return np.log(self.shares[1:] / self.shares[0]), weights
 
 
 def cast_votes(labellers: Sequence[Labeller], text: Column | str = "text") -> Column:
@@ -84,21 +116,28 @@ def count_patterns(docs: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.n
     return patterns, np.array([n for _, n in found], float)
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Fit the model, starting from the view that a single vote for "bad" is probably right."""
-    good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
+def estimate(
+    patterns: np.ndarray, counts: np.ndarray, flaws: Sequence[str] | None = None
+) -> LabelModel:
+    """Fit the model, starting from the view that a single vote for "bad" is probably right.
+
+    ``flaws`` names the flaw that each labeller looks for. By default all look for the same.
+    """
+    sought = np.array(flaws or [""] * patterns.shape[1])
+    looks_for = np.unique(sought)[:, None] == sought
+    expected = np.vstack([np.zeros(len(sought), bool), looks_for])
+    prior_rejections = np.where(expected, _PRIOR_RIGHT, _PRIOR_CASES - _PRIOR_RIGHT)
+    rejected, judged = (patterns == BAD).astype(float), (patterns != ABSTAIN).astype(float)
+
+    odds = np.vstack([np.full(len(patterns), 0.1), looks_for @ rejected.T])
+    memberships = odds / odds.sum(axis=0)
     for _ in range(_MAX_ITERATIONS):
+        members = memberships * counts
         model = LabelModel(
-            (counts @ good + 1) / (counts.sum() + 2),
-            _accuracies(patterns, counts * good, GOOD),
-            _accuracies(patterns, counts * (1 - good), BAD),
+            (members.sum(axis=1) + 1) / (counts.sum() + len(members)),
+            (members @ rejected + prior_rejections) / (members @ judged + _PRIOR_CASES),
         )
-        before, good = good, model.posteriors(patterns)
-        if np.allclose(before, good, rtol=0, atol=1e-9):
+        before, memberships = memberships, model.memberships(patterns)
+        if np.allclose(before, memberships, rtol=0, atol=1e-9):
             break
     return model
-
-
-def _accuracies(patterns: np.ndarray, weights: np.ndarray, truth: int) -> np.ndarray:
-    right, cases = weights @ (patterns == truth), weights @ (patterns != ABSTAIN)
-    return (right + _PRIOR_RIGHT) / (cases + _PRIOR_CASES)

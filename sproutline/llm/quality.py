@@ -81,13 +81,13 @@ def _monotony(text: Column) -> Column:
 
 # Each common flaw is seen by at least two of these, which lets them vouch for one another.
 LABELLERS = (
-    Labeller("symbols", _character_share(_SYMBOL), 0.02, 0.04),
-    Labeller("symbol runs", _word_share(rf"({_MARK})\1+"), 0.05, 0.15),
-    Labeller("stray marks", _word_share(rf" (?:{_MARK})++(?!\S)"), 0.08, 0.15),
-    Labeller("capitals", _character_share(_CAPITAL), 0.12, 0.25),
-    Labeller("shouting", _word_share(_CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"), 0.15, 0.3),
-    Labeller("stutter", _word_share(r" (\S++)(?= \1(?!\S))"), 0.08, 0.15),
-    Labeller("monotony", _monotony, 0.12, 0.16),
+    Labeller("symbols", "clutter", _character_share(_SYMBOL), 0.02, 0.04),
+    Labeller("symbol runs", "clutter", _word_share(rf"({_MARK})\1+"), 0.05, 0.15),
+    Labeller("stray marks", "clutter", _word_share(rf" (?:{_MARK})++(?!\S)"), 0.08, 0.15),
+    Labeller("capitals", "upper case", _character_share(_CAPITAL), 0.12, 0.25),
+    Labeller("shouting", "upper case", _word_share(_CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"), 0.15, 0.3),
+    Labeller("stutter", "repetition", _word_share(r" (\S++)(?= \1(?!\S))"), 0.08, 0.15),
+    Labeller("monotony", "repetition", _monotony, 0.12, 0.16),
 )
 
 
@@ -126,7 +126,8 @@ def fit(
     most ``max_examples``. Each task fits its share, and the weights are averaged.
     """
     patterns, counts = label_model.count_patterns(docs, labellers)
-    untrained = QualityModel(labellers, label_model.estimate(patterns, counts), np.zeros(0))
+    labels = label_model.estimate(patterns, counts, [labeller.flaw for labeller in labellers])
+    untrained = QualityModel(labellers, labels, np.zeros(0))
 
     n_docs = max(int(counts.sum()), 1)
     examples = (
@@ -138,7 +139,7 @@ def fit(
         .select("text", untrained.weak_label().alias("target"))
     )
     totals = sum_vectors(examples, _train, N_FEATURES + 1)
-    return QualityModel(labellers, untrained.labels, totals[:-1] / max(totals[-1], 1))
+    return QualityModel(labellers, labels, totals[:-1] / max(totals[-1], 1))
 
 
 def score_documents(

@@ -1,5 +1,7 @@
 """The label model against simulated voters, and the scorer against labels that it never saw."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from sproutline.llm import label_model, quality, queries
 from sproutline.llm.label_model import ABSTAIN, BAD, GOOD
 from tests.compare import rows
 from tests.factory import frame
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 def test_accuracies_are_recovered_from_votes_alone(spark):
@@ -28,6 +30,23 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     assert in_spark == pytest.approx(model.posteriors(patterns))
 
 
+def test_a_flaw_that_no_document_has_takes_no_good_ones():
+    patterns = np.array([[GOOD, GOOD, GOOD, GOOD], [BAD, BAD, GOOD, GOOD]])
+    model = label_model.estimate(patterns, np.array([9_000, 1_000]), ["a", "a", "b", "b"])
+    assert model.posteriors(patterns) == pytest.approx([1, 0], abs=0.001)
+
+
+def test_a_rare_flaw_is_not_drowned_by_a_common_one(spark):
+    # Made-up texts, spoilt on purpose: many with capitals and symbols, a few by repeating words.
+    rng = random.Random(0)
+    good = [prose(rng, 100) for _ in range(1_500)]
+    loud = [prose(rng, 100).upper().replace(" ", " $$$ ") for _ in range(400)]
+    repetitive = ["".join(f"{word} " * 20 for word in prose(rng, 8).split()) for _ in range(60)]
+    docs = documents(spark, good + loud + repetitive)
+    kept = quality.score_documents(docs, quality.fit(docs)).where("kept")
+    assert {doc_id for (doc_id,) in rows(kept, "doc_id")} == set(range(len(good)))
+
+
 def test_the_scorer_agrees_with_true_labels(spark, sample_dir):
     labels = queries.table(spark, sample_dir, "labels")
     found = queries.quality_scores(spark, sample_dir).join(labels, "doc_id").toPandas()
