@@ -7,7 +7,7 @@ language with endings, and let a form that no example holds be known by its rela
 import itertools
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from sproutline.llm.tasks import Batches, map_batches, map_text, values
 
 # The bound on the terms that are weighed against each other in one process.
 MAX_CANDIDATES = 2_048
+# The stem of no letters. Every word has it, so its count is the length of the text.
+ANY_WORD = "*"
 
 _WORD = re.compile(r"[^\W_]+")
 _STEM_LENGTHS = range(4, 9)
@@ -27,6 +29,8 @@ _STEM_MARK = "*"
 _SIGNIFICANT = 10.83
 # A candidate is at least this many times as common in the class as outside it.
 _LEAST_LIFT = 3
+# A term that recurs in a text is better evidence than a stray one, up to this many times.
+_MAX_REPEATS = 3
 # What is left of an example's weight each time that one of its terms is chosen.
 _DISCOUNT = 0.5
 _TEXTS_AT_ONCE = 4_096
@@ -41,17 +45,20 @@ class Vocabulary:
         self._heads = {term[: min(_STEM_LENGTHS)] for term in terms}
 
     def count(self, text: str) -> dict[int, int]:
-        """How often each term stands in a text, by its number."""
-        head, heads = min(_STEM_LENGTHS), self._heads
-        found = terms_of([word for word in words(text) if word[:head] in heads])
-        return dict(Counter(self._numbers[term] for term in found if term in self._numbers))
+        """How often each term stands in a text, by its number. ``ANY_WORD`` never stands alone."""
+        head, heads, all_words = min(_STEM_LENGTHS), self._heads, words(text)
+        found = terms_of([word for word in all_words if word[:head] in heads])
+        counts = dict(Counter(self._numbers[term] for term in found if term in self._numbers))
+        if counts and ANY_WORD in self._numbers:
+            counts[self._numbers[ANY_WORD]] = len(all_words)
+        return counts
 
 
 def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def terms_of(words: Sequence[str] | set[str]) -> list[str]:
+def terms_of(words: Sequence[str]) -> list[str]:
     stems = [word[:n] + _STEM_MARK for n in _STEM_LENGTHS for word in words if len(word) >= n]
     return [*words, *stems]
 
@@ -62,13 +69,13 @@ def select_terms(examples: DataFrame, label: str, limit: int) -> Vocabulary:
     ``examples`` is a stored table of bounded size. Its terms are counted by class in Spark, and the
     most significant are candidates. Those are then chosen one by one, each lowering the weight of
     the examples that it explains. So a term that merely keeps a true marker's company, as do all
-    the words of a much-copied text, is left out.
+    the words of a much-copied text, is left out. ``ANY_WORD`` comes last.
     """
     n_inside, n_outside = examples.select(F.count_if(label), F.count_if(~F.col(label))).first()
     if not n_inside or not n_outside:
-        return Vocabulary([])
+        return Vocabulary([ANY_WORD])
     candidates = _candidates(examples, label, n_inside, n_outside)
-    numbers = map_text(lambda text: list(candidates.count(text)), "array<short>", "text")
+    numbers = map_text(lambda text: _sightings(candidates.count(text)), "array<short>", "text")
     found = examples.select(label, numbers.alias("terms")).toArrow()
     is_inside = found[label].to_numpy()
     terms = pc.list_flatten(found["terms"]).to_numpy()
@@ -78,7 +85,7 @@ def select_terms(examples: DataFrame, label: str, limit: int) -> Vocabulary:
     outside = np.bincount(terms[~is_inside[holders]], minlength=n_terms)
     terms, holders = terms[is_inside[holders]], holders[is_inside[holders]]
     weights, chosen = np.ones(len(is_inside)), []
-    while len(chosen) < min(limit, n_terms):
+    while len(chosen) < min(limit - 1, n_terms):
         inside = np.bincount(terms, weights[holders], n_terms)
         strength = _significance(inside, outside, n_inside, n_outside, np.log)
         strength[inside * n_outside <= outside * n_inside] = 0
@@ -87,7 +94,12 @@ def select_terms(examples: DataFrame, label: str, limit: int) -> Vocabulary:
             break
         chosen.append(int(strength.argmax()))
         weights[holders[terms == chosen[-1]]] *= _DISCOUNT
-    return Vocabulary([candidates.terms[number] for number in chosen])
+    return Vocabulary([*(candidates.terms[number] for number in chosen), ANY_WORD])
+
+
+def _sightings[T](counts: Mapping[T, int]) -> list[T]:
+    """A text's terms, each as many times as it counts as evidence."""
+    return [term for before in range(_MAX_REPEATS) for term, n in counts.items() if n > before]
 
 
 def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int) -> Vocabulary:
@@ -97,7 +109,7 @@ def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int)
             counts = {False: Counter(), True: Counter()}
             for is_inside, text in itertools.islice(rows, _TEXTS_AT_ONCE):
                 # The empty term, which every text holds, shows that there were any texts left.
-                counts[is_inside].update({"", *terms_of(set(words(text)))})
+                counts[is_inside].update(["", *_sightings(Counter(terms_of(words(text))))])
             if not any(counts.values()):
                 return
             for is_inside, count in counts.items():
@@ -111,7 +123,7 @@ def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int)
         .groupBy("term")
         .agg(F.sum("inside").alias("inside"), F.sum(F.col("n") - inside).alias("outside"))
         .withColumn("strength", _significance(inside, outside, n_inside, n_outside, F.log))
-        .where(F.col("strength") >= _SIGNIFICANT)
+        .where((F.col("strength") >= _SIGNIFICANT) & (inside > _MAX_REPEATS))
         .where(inside * n_outside >= _LEAST_LIFT * outside * n_inside)
         .orderBy(F.desc("strength"), "term")
         .limit(MAX_CANDIDATES)
@@ -120,7 +132,7 @@ def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int)
 
 
 def _significance(inside, outside, n_inside: int, n_outside: int, log):
-    """The G statistic of a term's holders against the classes' sizes, for arrays or columns."""
+    """The G statistic of a term's sightings against the classes' sizes, for arrays or columns."""
     share = (inside + outside + 1e-9) / (n_inside + n_outside)
     classes = ((inside, n_inside), (outside, n_outside))
-    return 2 * sum(holders * log((holders + 1e-9) / (share * n)) for holders, n in classes)
+    return 2 * sum(seen * log((seen + 1e-9) / (share * n)) for seen, n in classes)

@@ -1,8 +1,9 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a long text toxic, so over all terms its neighbours would share its language and
-subject, not its tone. The vectors therefore span only the terms that the labels single out. A text
-without any has no neighbours, and gets the score of such examples.
+subject, not its tone. The vectors therefore span the terms that the labels single out, and one more
+that every word has. That one sets a stray term in a long text apart from a text that is full of it.
+A text without any telling term has no neighbours, and gets the score of such examples.
 
 Labels are learnt from a bounded sample, which bounds the index that every task holds. Document
 frequencies cover the whole corpus. Scoring shuffles nothing, and depends on the text alone.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sproutline.llm.block_max import BlockMaxIndex, Vector
 from sproutline.llm.documents import decodable, unpacked, whole_row
 from sproutline.llm.tasks import Batches, map_rows, map_text, sum_vectors, values
-from sproutline.llm.terms import Vocabulary, select_terms
+from sproutline.llm.terms import ANY_WORD, Vocabulary, select_terms
 from sproutline.scratch import materialize, release
 
 THRESHOLD = 0.3
@@ -55,7 +56,8 @@ class ToxicityModel:
         intercept, slope = self.curve
         score = 1 / (1 + math.exp(-intercept - slope * self.vote(rows, cosines)))
         evidence = zip(self.doc_ids[rows].tolist(), self.toxic[rows].tolist(), cosines.tolist())
-        return score, [self.vocabulary.terms[term] for term in vector.terms], list(evidence)
+        terms = (self.vocabulary.terms[number] for number in vector.terms)
+        return score, [term for term in terms if term != ANY_WORD], list(evidence)
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the neighbours' weights, which are likeness over distance."""
@@ -84,7 +86,7 @@ def fit(
     idf = _inverse_frequencies(docs, vocabulary)
 
     indexed = counted.where("size(counts) > 0").collect()
-    indexed.sort(key=lambda example: (sorted(example.counts), example.doc_id))
+    indexed.sort(key=lambda example: (*zip(*sorted(example.counts.items())), example.doc_id))
     model = ToxicityModel(
         vocabulary,
         idf,
@@ -148,6 +150,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         return totals
 
     totals = sum_vectors(docs.select(decodable().alias("text")), frequencies, n_terms + 1)
+    totals[vocabulary.terms.index(ANY_WORD)] = totals[-1]
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 

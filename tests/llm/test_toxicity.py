@@ -72,6 +72,20 @@ def test_new_texts_are_scored_by_their_insults_with_evidence(spark, model):
             assert any(word.startswith(row.terms[0].rstrip("*s")) for word in INSULTS)
 
 
+def test_a_stray_term_in_a_long_text_is_told_from_a_text_that_is_full_of_it(spark):
+    rng = random.Random(2)
+
+    def sprinkled(n_words, n_terms):
+        return prose(rng, n_words) + f" {INSULTS[0]}" * n_terms
+
+    toxic = [sprinkled(rng.randint(80, 200), rng.randint(3, 6)) for _ in range(40)]
+    clean = [sprinkled(rng.randint(400, 900), int(n < 90)) for n in range(200)]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(240)], LABELS)
+    model = toxicity.fit(documents(spark, toxic + clean), labels)
+    assert model.assess(sprinkled(150, 4))[0] > 0.9
+    assert model.assess(sprinkled(700, 1))[0] < 0.1
+
+
 def test_odd_rows_are_scored_by_their_text_alone(odd_docs, no_docs, model):
     scored = rows(toxicity.score_documents(odd_docs, model), "score", "predicted", "evidence")
     assert scored == [(model.assess("")[0], 0, [])] * len(ODD_ROWS)
@@ -91,5 +105,5 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_roo
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
     found = scored.join(queries.table(spark, data_dir, "labels"), "doc_id").toPandas()
     hits = (found.predicted & found.toxic).sum()
-    assert hits >= 0.85 * found.toxic.sum() and hits >= 0.85 * found.predicted.sum()
+    assert hits >= 0.9 * found.toxic.sum() and hits >= 0.9 * found.predicted.sum()
     assert found.score.mean() == pytest.approx(found.toxic.mean(), abs=0.02)
