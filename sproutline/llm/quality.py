@@ -87,6 +87,7 @@ LABELLERS = (
     Labeller("capitals", "upper case", _character_share(_CAPITAL), 0.12, 0.25),
     Labeller("shouting", "upper case", _word_share(_CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"), 0.15, 0.3),
     Labeller("stutter", "repetition", _word_share(r" (\S++)(?= \1(?!\S))"), 0.08, 0.15),
+    Labeller("word runs", "repetition", _word_share(r" (\S++)(?= \1 \1(?!\S))"), 0.05, 0.1),
     Labeller("monotony", "repetition", _monotony, 0.12, 0.16),
 )
 
