@@ -148,9 +148,12 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _reshard(args: argparse.Namespace) -> None:
-    """Split a dataset's largest file into shards, and print their folder."""
-    output = VersionedFolder(_spark(args), args.folder)
-    layout.reshard_largest_file(_data(args).lines(), output, args.shards)
+    """Split one of a dataset's files into shards, and print their folder."""
+    lines, output = _data(args).lines(), VersionedFolder(_spark(args), args.folder)
+    if args.file is None:
+        layout.reshard_largest_file(lines, output, args.shards)
+    else:
+        layout.reshard_file(lines, args.file, output, args.shards)
     print(output.current())
 
 
@@ -267,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, data).add_argument("folder")
     reshard = command("reshard", _reshard, data)
     reshard.add_argument("folder")
+    reshard.add_argument("--file", help="the name of the file to split; by default the largest")
     reshard.add_argument("--shards", type=int, nargs="+", default=layout.SHARD_COUNTS)
     follow = command("follow", _follow, site)
     follow.add_argument("table", choices=["series", *_EVENT_STREAMS, *_SITE_STREAMS])

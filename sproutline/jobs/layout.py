@@ -34,15 +34,40 @@ def reshard_largest_file(
     shard_counts: Sequence[int] = SHARD_COUNTS,
     part_lines: int | None = None,
 ) -> DataFrame:
-    """Split the file with the most lines into contiguous shards, once for each shard count.
+    """Apply :func:`reshard_file` to the file with the most lines, the first by name of equals."""
+    largest = files.file_line_counts(lines).orderBy(F.desc("n_lines"), "file_name").first()
+    file_name, n_lines = largest or ("", 0)
+    file_lines = lines.where(F.col("file_name") == file_name)
+    return _write_shards(file_lines, n_lines, output, shard_counts, part_lines)
+
+
+def reshard_file(
+    lines: DataFrame,
+    file_name: str,
+    output: VersionedFolder,
+    shard_counts: Sequence[int] = SHARD_COUNTS,
+    part_lines: int | None = None,
+) -> DataFrame:
+    """Split a file into contiguous shards, once for each shard count.
 
     ``output`` is replaced with a folder ``n_shards=N/shard=K`` for each shard. That holds one file,
     unless the shard is longer than ``part_lines``; then it may hold several, whose names sort in
     the order of their lines. Returns the size and the ends of each shard.
     """
-    largest = files.file_line_counts(lines).orderBy(F.desc("n_lines"), "file_name").first()
-    file_name, n_lines = largest or ("", 0)
     file_lines = lines.where(F.col("file_name") == file_name)
+    n_lines = file_lines.count()
+    if not n_lines:
+        raise FileNotFoundError(f"The archive has no lines of {file_name}")
+    return _write_shards(file_lines, n_lines, output, shard_counts, part_lines)
+
+
+def _write_shards(
+    file_lines: DataFrame,
+    n_lines: int,
+    output: VersionedFolder,
+    shard_counts: Sequence[int],
+    part_lines: int | None,
+) -> DataFrame:
     measured = file_lines.withColumn("n_bytes", F.octet_length("line") + 1)
     numbered = with_line_offset(arrange_in_parts(measured, part_lines=part_lines))
     layouts = sorted(set(shard_counts))
@@ -54,7 +79,7 @@ def reshard_largest_file(
 
     copies = (
         numbered.select("line", "offset", F.inline(F.array(*map(place, layouts))))
-        .repartitionByRange(partition_count(lines.sparkSession), "n_shards", "shard", "part")
+        .repartitionByRange(partition_count(output.spark), "n_shards", "shard", "part")
         .sortWithinPartitions("n_shards", "shard", "offset")
     )
     with output.replacement() as folder:

@@ -100,6 +100,17 @@ def test_shards_in_order_restore_the_file(spark, tmp_path, n_lines, sizes):
     assert rows(summary.where("n_shards = 3"), "shard", "n_lines") == list(enumerate(sizes))
 
 
+def test_a_named_file_is_split_and_an_unknown_name_changes_nothing(spark, tmp_path):
+    table = lines_frame(spark, {"big.json": numbered("line", 9), "small.json": ["a", "b", "c"]})
+    output = VersionedFolder(spark, str(tmp_path))
+
+    layout.reshard_file(table, "small.json", output, [2])
+    with pytest.raises(FileNotFoundError):
+        layout.reshard_file(table, "other.json", output, [2])
+
+    assert list(read_files(output.current()).values()) == [["a"], ["b", "c"]]
+
+
 @pytest.mark.parametrize("n_lines", [12, 130_000])
 def test_a_day_or_a_shard_is_one_path_at_every_size(spark, tmp_path, n_lines):
     lines = numbered("line", n_lines)
