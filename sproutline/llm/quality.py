@@ -36,6 +36,7 @@ _STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 256, 1.5, 0.9, 1e-5
 
 # These first pass over the commonest characters, which is much cheaper than asking Unicode.
 _CAPITAL = r"[^\x20-@a-z](?<=\p{Lu})"
+_SHOUTED_WORD = _CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"
 _MARK = r"[^ a-z.](?<![\p{L}\s\p{M}\p{N}])"
 # A mark that ordinary sentences do not have.
 _SYMBOL = _MARK + r"""(?<![,'"。、，\p{Pd}\p{Pi}\p{Pf}])"""
@@ -85,7 +86,7 @@ LABELLERS = (
     Labeller("symbol runs", "clutter", _word_share(rf"({_MARK})\1+"), 0.05, 0.15),
     Labeller("stray marks", "clutter", _word_share(rf" (?:{_MARK})++(?!\S)"), 0.08, 0.15),
     Labeller("capitals", "upper case", _character_share(_CAPITAL), 0.12, 0.25),
-    Labeller("shouting", "upper case", _word_share(_CAPITAL + r"\p{Lu}++(?![\p{L}\p{N}])"), 0.15, 0.3),
+    Labeller("shouting", "upper case", _word_share(_SHOUTED_WORD), 0.15, 0.3),
     Labeller("stutter", "repetition", _word_share(r" (\S++)(?= \1(?!\S))"), 0.08, 0.15),
     Labeller("word runs", "repetition", _word_share(r" (\S++)(?= \1 \1(?!\S))"), 0.05, 0.1),
     Labeller("monotony", "repetition", _monotony, 0.12, 0.16),
