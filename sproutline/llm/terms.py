@@ -6,8 +6,8 @@ language with endings, and let a form that no example holds be known by its rela
 
 import itertools
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.tasks import Batches, map_batches, map_text, values
+from sproutline.llm.tasks import Batches, in_portions, map_batches, values
+from sproutline.scratch import materialize, release
 
-# The bound on the terms that are weighed against each other in one process.
-MAX_CANDIDATES = 2_048
 # The stem of no letters. Every word has it, so its count is the length of the text.
 ANY_WORD = "*"
 
@@ -34,6 +33,9 @@ _MAX_REPEATS = 3
 # What is left of an example's weight each time that one of its terms is chosen.
 _DISCOUNT = 0.5
 _TEXTS_AT_ONCE = 4_096
+_BYTES_AT_ONCE = 2 * 2**20
+# The bound on the sightings in one collected batch of candidates. It has no effect on the choice.
+_SIGHTINGS_AT_ONCE = 2**22
 
 
 class Vocabulary:
@@ -66,35 +68,72 @@ def terms_of(words: Sequence[str]) -> list[str]:
 def select_terms(examples: DataFrame, label: str, limit: int) -> Vocabulary:
     """At most ``limit`` terms that mark the texts for which the column ``label`` is true.
 
-    ``examples`` is a stored table of bounded size. Its terms are counted by class in Spark, and the
-    most significant are candidates. Those are then chosen one by one, each lowering the weight of
-    the examples that it explains. So a term that merely keeps a true marker's company, as do all
-    the words of a much-copied text, is left out. ``ANY_WORD`` comes last.
+    ``examples`` is a stored table of bounded size, with one row per ``doc_id``. Its terms are
+    counted by class in Spark, and all the significant ones are candidates. Those are then chosen
+    one by one, each lowering the weight of the examples that it explains. So a term that merely
+    keeps a true marker's company, as do all the words of a much-copied text, is left out.
+    ``ANY_WORD`` comes last.
     """
     n_inside, n_outside = examples.select(F.count_if(label), F.count_if(~F.col(label))).first()
     if not n_inside or not n_outside:
         return Vocabulary([ANY_WORD])
-    candidates = _candidates(examples, label, n_inside, n_outside)
-    numbers = map_text(lambda text: _sightings(candidates.count(text)), "array<short>", "text")
-    found = examples.select(label, numbers.alias("terms")).toArrow()
-    is_inside = found[label].to_numpy()
-    terms = pc.list_flatten(found["terms"]).to_numpy()
-    holders = pc.list_parent_indices(found["terms"]).to_numpy()
-
-    n_terms = len(candidates.terms)
-    outside = np.bincount(terms[~is_inside[holders]], minlength=n_terms)
-    terms, holders = terms[is_inside[holders]], holders[is_inside[holders]]
-    weights, chosen = np.ones(len(is_inside)), []
-    while len(chosen) < min(limit - 1, n_terms):
-        inside = np.bincount(terms, weights[holders], n_terms)
-        strength = _significance(inside, outside, n_inside, n_outside, np.log)
-        strength[inside * n_outside <= outside * n_inside] = 0
-        strength[chosen] = 0
-        if strength.max() < _SIGNIFICANT:
-            break
-        chosen.append(int(strength.argmax()))
-        weights[holders[terms == chosen[-1]]] *= _DISCOUNT
-    return Vocabulary([*(candidates.terms[number] for number in chosen), ANY_WORD])
+    significant = materialize(_significant_terms(examples, label, n_inside, n_outside), "terms")
+    candidates = materialize(_with_holders(significant, examples.where(label)), "candidates")
+    chosen = list(itertools.islice(_choices(candidates, n_inside, n_outside), max(limit - 1, 0)))
+    release(significant, candidates)
+    return Vocabulary([*chosen, ANY_WORD])
+
+
+def _choices(candidates: DataFrame, n_inside: int, n_outside: int) -> Iterator[str]:
+    """The strongest of all candidates, again after each discount, until none is significant.
+
+    A discount never makes a term stronger. So the best of a batch is the best of all for as long as
+    it beats the strength at which the batch ended. After that, all candidates are ranked anew.
+    Ties go to the term that was stronger before any discount, and then to the lesser term.
+    """
+    batch_size = max(1, _SIGHTINGS_AT_ONCE // (_MAX_REPEATS * n_inside))
+    weights, chosen = np.ones(n_inside), []
+    while True:
+        left = candidates.where(~F.col("term").isin(chosen))
+        batch = _ranked(left, weights, n_outside).limit(batch_size).toArrow()
+        if not len(batch):
+            return
+        rival = pc.min(batch["strength"]).as_py() if len(batch) == batch_size else 0
+        batch = batch.sort_by([("first_strength", "descending"), ("term", "ascending")])
+        strength, taken = batch["strength"].to_numpy(), []
+        while not taken or strength.max() > rival:
+            best = int(strength.argmax())
+            taken.append(best)
+            chosen.append(batch["term"][best].as_py())
+            yield chosen[-1]
+            weights[batch["holders"][best].values.to_numpy()] *= _DISCOUNT
+            strength = _strengths(batch, weights, n_outside)
+            strength[taken] = 0
+        if not rival:
+            return
+
+
+def _ranked(candidates: DataFrame, weights: np.ndarray, n_outside: int) -> DataFrame:
+    """The candidates that are significant under these weights, by falling ``strength``."""
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in in_portions(batches, _BYTES_AT_ONCE):
+            strength = _strengths(batch, weights, n_outside)
+            yield batch.append_column("strength", pa.array(strength)).filter(strength > 0)
+
+    schema = "term string, outside long, first_strength double, holders array<int>, strength double"
+    weighed = map_batches(candidates, weigh, schema)
+    return weighed.orderBy(F.desc("strength"), F.desc("first_strength"), "term")
+
+
+def _strengths(batch: pa.Table | pa.RecordBatch, weights: np.ndarray, n_outside: int) -> np.ndarray:
+    """Each candidate's significance under its holders' weights, or 0 if it marks them no more."""
+    holders = pc.list_flatten(batch["holders"]).to_numpy()
+    terms = np.arange(len(batch)).repeat(pc.list_value_length(batch["holders"]).to_numpy())
+    inside, outside = np.bincount(terms, weights[holders], len(batch)), batch["outside"].to_numpy()
+    strength = _significance(inside, outside, len(weights), n_outside, np.log)
+    is_commoner_inside = inside * n_outside > outside * len(weights)
+    return np.where(is_commoner_inside & (strength >= _SIGNIFICANT), strength, 0)
 
 
 def _sightings[T](counts: Mapping[T, int]) -> list[T]:
@@ -102,7 +141,7 @@ def _sightings[T](counts: Mapping[T, int]) -> list[T]:
     return [term for before in range(_MAX_REPEATS) for term, n in counts.items() if n > before]
 
 
-def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int) -> Vocabulary:
+def _significant_terms(examples: DataFrame, label: str, n_inside: int, n_outside: int) -> DataFrame:
     def count_holders(batches: Batches) -> Batches:
         rows = values(batches, label, "text")
         while True:
@@ -118,17 +157,37 @@ def _candidates(examples: DataFrame, label: str, n_inside: int, n_outside: int)
                 yield pa.record_batch({"term": term, "n": n, "inside": n * is_inside})
 
     inside, outside = F.col("inside"), F.col("outside")
-    best = (
+    return (
         map_batches(examples, count_holders, "term string, n long, inside long")
         .groupBy("term")
         .agg(F.sum("inside").alias("inside"), F.sum(F.col("n") - inside).alias("outside"))
         .withColumn("strength", _significance(inside, outside, n_inside, n_outside, F.log))
         .where((F.col("strength") >= _SIGNIFICANT) & (inside > _MAX_REPEATS))
         .where(inside * n_outside >= _LEAST_LIFT * outside * n_inside)
-        .orderBy(F.desc("strength"), "term")
-        .limit(MAX_CANDIDATES)
+        .select("term", "outside", F.col("strength").alias("first_strength"))
+    )
+
+
+def _with_holders(terms: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``holders``: for each sighting of a term in a member, that member's rank by id."""
+    doc_ids = np.sort(members.select("doc_id").toArrow()["doc_id"].to_numpy())
+
+    def list_holders(batches: Batches) -> Batches:
+        for batch in in_portions(batches, _BYTES_AT_ONCE):
+            found = defaultdict(list)
+            for doc_id, text in values([batch], "doc_id", "text"):
+                rank = int(doc_ids.searchsorted(doc_id))
+                for term in _sightings(Counter(terms_of(words(text)))):
+                    found[term].append(rank)
+            holders = pa.array(list(found.values()), pa.list_(pa.int32()))
+            yield pa.record_batch({"term": pa.array(list(found), pa.string()), "holders": holders})
+
+    return (
+        map_batches(members, list_holders, "term string, holders array<int>")
+        .join(terms, "term")
+        .groupBy(*terms.columns)
+        .agg(F.sort_array(F.flatten(F.collect_list("holders"))).alias("holders"))
     )
-    return Vocabulary([row.term for row in best.collect()])
 
 
 def _significance(inside, outside, n_inside: int, n_outside: int, log):

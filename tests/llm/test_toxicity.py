@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from sproutline.llm import queries, toxicity
+from sproutline.llm import queries, terms, toxicity
 from sproutline.llm.block_max import BlockMaxIndex, Vector
 from tests.compare import rows
 from tests.factory import frame
@@ -72,6 +72,38 @@ def test_new_texts_are_scored_by_their_insults_with_evidence(spark, model):
             assert any(word.startswith(row.terms[0].rstrip("*s")) for word in INSULTS)
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults_of_others(spark):
+    # The prose and the insults are made up for this test.
+    rng = random.Random(3)
+    texts = [prose(rng, 150) for _ in range(500)]
+    texts[:60] = [insulting(rng, text) for text in texts[:60]]
+    copied = f"{prose(rng, 2000)} clodpole"
+    texts += [f"{copied} {n}" for n in range(300)]
+    labels = frame(spark, [(n, int(not 60 <= n < 500)) for n in range(len(texts))], LABELS)
+    model = toxicity.fit(documents(spark, texts), labels)
+
+    def n_caught(held_out):
+        return sum(model.assess(text)[0] >= toxicity.THRESHOLD for text in held_out)
+
+    assert n_caught(insulting(rng, prose(rng, 150)) for _ in range(50)) == 50
+    assert n_caught(prose(rng, 150) for _ in range(200)) == 0
+    assert n_caught([f"{copied} again"]) == 1
+
+
+def test_the_same_terms_are_chosen_however_few_are_weighed_at_once(spark, monkeypatch):
+    # The prose and the insults are made up for this test.
+    rng = random.Random(4)
+    copied = prose(rng, 40)
+    toxic = [insulting(rng, prose(rng, 30)) for _ in range(20)]
+    toxic += [f"{copied} {n}" for n in range(20)]
+    texts = toxic + [prose(rng, 30) for _ in range(100)]
+    examples = documents(spark, texts).selectExpr("*", f"doc_id < {len(toxic)} as toxic")
+    all_at_once = terms.select_terms(examples, "toxic", toxicity.MAX_TERMS).terms
+    monkeypatch.setattr(terms, "_SIGHTINGS_AT_ONCE", 300)
+    assert terms.select_terms(examples, "toxic", toxicity.MAX_TERMS).terms == all_at_once
+    assert len(all_at_once) > 5
+
+
 def test_a_stray_term_in_a_long_text_is_told_from_a_text_that_is_full_of_it(spark):
     rng = random.Random(2)
 
