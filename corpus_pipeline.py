@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences, in five stages.
+"""From raw documents to the packed tokens of training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept.
 ``sf_dir`` is the dataset's folder. All stages but the last return the columns that they are given,
@@ -45,8 +45,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and place its pieces in sequences. Returns one row per piece."""
-    return queries.packing_plan(docs)
+    """Tokenize every row, and place its pieces in sequences. Returns one row per piece.
+
+    Each piece keeps its ``ids``, since the masked texts that they stand for are not kept. So
+    ``packing.assemble_sequences`` builds the training sequences from this result alone.
+    """
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
@@ -71,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder to write the plan to, as Parquet")
+    parser.add_argument("output", help="a new folder to write the packed pieces to, as Parquet")
     args = parser.parse_args()
     run(build_session("sproutline corpus pipeline"), args.data).write.parquet(args.output)
 

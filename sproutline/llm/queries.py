@@ -46,6 +46,13 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`packing_plan` with their ``ids``, from which the sequences are built."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)

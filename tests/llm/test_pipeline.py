@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sproutline.llm import queries
+from sproutline.llm import packing, queries
 from sproutline.scratch import materialize
 from tests.compare import rows
 from tests.factory import frame
@@ -40,6 +40,24 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert max(sequence_lengths(packed)) == 1024
 
 
+def test_the_sequences_can_be_built_from_the_result_alone(spark, tmp_path):
+    rng = random.Random(1)
+    texts = [prose(rng, n_words) for n_words in (10, 40, 90, 1500)]
+    # The credential is made up for this test.
+    docs = documents(spark, [f"Use passwd=not-a-real-one here. {text}" for text in texts])
+
+    packed = corpus_pipeline.run(spark, write_dataset(tmp_path, docs, []))
+
+    assembled = packing.assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+    rebuilt = [[] for _ in texts]
+    for row in packed.orderBy("start").collect():
+        rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    encode = plain_encoder(queries.tokenizer_file("byte_bpe_50k.json"))
+    assert rebuilt == [[*encode(f"Use [SECRET] here. {text}"), 2] for text in texts]
+    assert sum(map(len, sequences.values())) == sum(map(len, rebuilt))
+
+
 @pytest.mark.parametrize(("corpus", "sizes"), [("odd_docs", [11, 6, 6, 6]), ("no_docs", [0] * 4)])
 def test_odd_and_empty_input_passes_every_stage(request, spark, tmp_path, corpus, sizes):
     docs = request.getfixturevalue(corpus)
